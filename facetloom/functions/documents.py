@@ -116,9 +116,9 @@ def key_member(document: Column | str, name: str) -> Column:
     return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
-def id_member(document: Column | str, name: str) -> Column:
-    """A member that is an id: digits only, bare or quoted, fitting a bigint."""
-    return parse_id(key_member(document, name))
+def id_member(document: Column | str, name: str, *, signed: bool = False) -> Column:
+    """A member that is an id, bare or quoted; see ``parse_id``."""
+    return parse_id(key_member(document, name), signed=signed)
 
 
 def with_member(document: Column | str, name: str, value: Column, *, replacing: str | None = None) -> Column:

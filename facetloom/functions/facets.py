@@ -65,9 +65,9 @@ def record_key(user_id: Column) -> Column:
     return F.concat(F.lit('{"user_id":'), user_id.cast("string"), F.lit("}"))
 
 
-def key_owner(key: Column | str) -> Column:
+def key_owner(key: Column | str, *, signed: bool = False) -> Column:
     """The user whom a parsed record key names. Older producers call the member ``id``."""
-    return F.coalesce(doc.id_member(key, "user_id"), doc.id_member(key, "id"))
+    return F.coalesce(*(doc.id_member(key, name, signed=signed) for name in ("user_id", "id")))
 
 
 def merged_event() -> Column:

@@ -42,9 +42,9 @@ def ngrams(text: Column | str, size: int) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{size}}}))."), 1)
 
 
-def parse_id(text: Column) -> Column:
-    """A whole number written in digits only that fits a bigint."""
-    return F.regexp_extract(text, r"\A\d+\z", 0).try_cast("bigint")
+def parse_id(text: Column, *, signed: bool = False) -> Column:
+    """A whole number that fits a bigint, written in digits only or, if ``signed``, after a minus."""
+    return F.regexp_extract(text, r"\A-?\d+\z" if signed else r"\A\d+\z", 0).try_cast("bigint")
 
 
 def parse_date(text: Column) -> Column:

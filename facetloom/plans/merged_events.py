@@ -125,8 +125,8 @@ def changes_to_marketing_end_to_end(spark: SparkSession, data_dir: str, output:
     workspace = Workspace(spark, output)
     changes, merged = replay_topic(workspace, "facet_changes"), _event_topic(workspace)
     builder = EventBuilder(workspace, read_table(spark, data_dir, "address_lines"), merged)
-    marketing = MarketingTable(workspace)
-    latest = LatestTable(workspace, deletes=True, followers=[marketing])
+    marketing = MarketingTable(workspace, signed_ids=True)
+    latest = LatestTable(workspace, deletes=True, signed_ids=True, followers=[marketing])
     tables = TableService(workspace, [HistoryTable(workspace), latest])
     for delivery in deliveries(read_for_parsing(spark, data_dir, "facet_changes"), "facet_changes"):
         changes.deliver(delivery)

@@ -106,7 +106,8 @@ class LatestTable(_NewestPerUser):
     Newest means last in the log. With ``guarded`` it means newest by ``msg_ts``, so a replayed or late
     older event overwrites nothing. With ``by_id``, users are told apart by their numeric id rather than
     by its text. With ``deletes``, which implies that, a tombstone removes the user whom its key names.
-    ``followers`` are refreshed from the rows that each batch changes here.
+    ``signed_ids`` admits negative ids, for events whose ids are known to be database keys. ``followers``
+    are refreshed from the rows that each batch changes here.
     """
 
     name = "user_profile_latest"
@@ -118,6 +119,7 @@ class LatestTable(_NewestPerUser):
         guarded: bool = False,
         by_id: bool = False,
         deletes: bool = False,
+        signed_ids: bool = False,
         followers: Sequence[EventSink] = (),
     ):
         super().__init__(workspace, _USER_AND_FACETS, TIME_ORDER if guarded else LOG_ORDER)
@@ -126,13 +128,14 @@ class LatestTable(_NewestPerUser):
         )
         self._by_id = by_id or deletes
         self._deletes = deletes
+        self._signed = signed_ids
         self._followers = followers
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         is_tombstone = F.col("payload").isNull()
-        owner = parse_id(F.col("user_id")) if self._by_id else F.col("user_id")
+        owner = parse_id(F.col("user_id"), signed=self._signed) if self._by_id else F.col("user_id")
         if self._deletes:
-            owner = F.when(is_tombstone, key_owner(doc.parse("msg_key"))).otherwise(owner)
+            owner = F.when(is_tombstone, key_owner(doc.parse("msg_key"), signed=self._signed)).otherwise(owner)
         reason = (
             F.when(is_tombstone, "tombstone_without_id" if self._deletes else "tombstone")
             .when(F.col("user_id").isNotNull(), "user_not_an_id")
@@ -164,16 +167,17 @@ class MarketingTable(_NewestPerUser):
 
     name = "marketing_profile_latest"
 
-    def __init__(self, workspace: Workspace):
+    def __init__(self, workspace: Workspace, *, signed_ids: bool = False):
         super().__init__(
             workspace,
             "user_id bigint, email string, zipcode string, notification_time string, "
             "marketing_consent string, eligibleAt timestamp",
         )
+        self._signed = signed_ids
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         stored = {
-            "user_id": parse_id(F.col("user_id")),
+            "user_id": parse_id(F.col("user_id"), signed=self._signed),
             "marketing_consent": F.col("marketing_consent").cast("string"),
             "eligibleAt": F.col("eligible_at"),
         }
