@@ -3,10 +3,15 @@
 A variant keeps apart what ``from_json`` blurs: a missing member (SQL null) from JSON null, and
 ``"true"`` or ``"41.7"`` from a boolean or a number. The ``*_member`` readers give null unless the
 member has exactly the type asked for.
+
+Turning a variant back into JSON costs several times as much as parsing it. Where JSON only passes
+through, ``member_texts`` and ``with_member_text`` therefore work on the text itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +26,8 @@ _JSON_TYPES = """map(
     'ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null',
     'BIG', 'number', 'DEC', 'number', 'DOU', 'number')"""
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_JSON_SPACE = " \t\r\n"
 _EXPONENT_NUMBER = r"\d\.\d+E-?\d+"
 _JSON_TOKEN = rf'"(?:[^"\\]++|\\.)*+"|{_EXPONENT_NUMBER}|(?s:.)'
 
@@ -28,24 +35,31 @@ _JSON_TOKEN = rf'"(?:[^"\\]++|\\.)*+"|{_EXPONENT_NUMBER}|(?s:.)'
 def parse(text: Column | str) -> Column:
     """The value of a whole RFC 8259 text; null for anything else.
 
-    ``try_parse_json`` stops after the first value and would accept ``{} junk``. A text is one value
-    and nothing more exactly if it fills one slot of an array, whether or not another slot follows.
+    Spark's parsers stop after the first value and would accept ``{} junk``. So the text is parsed as the
+    first item of a list whose second item is the text's own hash, which turns up in that place only if
+    the text was one value and nothing more.
     """
+    seal = F.xxhash64(text)
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))).try_cast("array<variant>")
+    return F.get(items, F.when(F.get(items, 1).try_cast("bigint") == seal, 0))
 
-    def slots(closing: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), text, F.lit(closing)))
-
-    return F.when((slots("]") == 1) & (slots(",0]") == 2), F.try_parse_json(text))
 
+def member_texts(text: Column | str, names: Sequence[str]) -> Column:
+    """A struct of the named members of a whole JSON object, read in one pass; null for any other text.
 
-def parse_or_keep(text: Column) -> Column:
-    """The JSON value of a text if it has one, and otherwise the text itself as a JSON string."""
-    return F.coalesce(parse(text), text.cast("variant"))
+    A string gives its content and any other value its JSON. JSON null reads like a missing member.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{names[0]}":'), seal, F.lit("}]}"))
+    fields = ", ".join(f"`{name}`: string" for name in names)
+    read = F.from_json(sealed, f"items array<struct<{fields}>>, broken string", _STRICT_JSON)
+    is_whole = (F.get(read["items"], 1)[names[0]] == seal) & read["broken"].isNull()
+    return F.get(read["items"], F.when(is_whole, 0))
 
 
 def structured(value: Column) -> Column:
     """Parse a value once if it is a string that holds JSON; leave any other value as it is."""
-    return F.when(json_type(value) == "string", parse_or_keep(value.cast("string"))).otherwise(value)
+    return F.coalesce(parse(as_string(value)), value)
 
 
 def is_object(value: Column | str) -> Column:
@@ -59,6 +73,23 @@ def json_type(value: Column | str) -> Column:
     return F.when(is_object(value), "object").otherwise(F.try_element_at(F.expr(_JSON_TYPES), prefix))
 
 
+def has_type(value: Column, expected: str) -> Column:
+    """Whether ``json_type`` would give ``expected``, found more cheaply for the commonest types."""
+    if expected in ("string", "boolean"):
+        return F.schema_of_variant(value) == expected.upper()
+    return json_type(value) == expected
+
+
+def as_string(value: Column) -> Column:
+    """A JSON string's content; null for any other value."""
+    return F.when(has_type(value, "string"), value.cast("string"))
+
+
+def as_number(value: Column) -> Column:
+    """A JSON number as a double; null for any other value."""
+    return F.when(has_type(value, "number"), value.try_cast("double"))
+
+
 def member(document: Column | str, name: str) -> Column:
     """A top-level member as a variant; null if it is missing or the document is no object."""
     return _get(document, name, "variant")
@@ -76,8 +107,7 @@ def list_member(document: Column | str, name: str) -> Column:
 
 def strings_member(document: Column | str, name: str) -> Column:
     """The string items of an array member, in order."""
-    strings = F.filter(list_member(document, name), lambda item: F.schema_of_variant(item) == "STRING")
-    return strings.cast("array<string>")
+    return F.filter(list_member(document, name), lambda item: has_type(item, "string")).cast("array<string>")
 
 
 def string_member(document: Column | str, name: str) -> Column:
@@ -92,11 +122,6 @@ def number_member(document: Column | str, name: str) -> Column:
     return as_number(member(document, name))
 
 
-def as_number(value: Column) -> Column:
-    """A JSON number as a double; null for any other value."""
-    return F.when(json_type(value) == "number", value.try_cast("double"))
-
-
 def micros_member(document: Column | str, name: str) -> Column:
     """An integer member read as microseconds since 1970; null outside the years 1 to 9999."""
     micros = _get_exactly(document, name, "BIGINT")
@@ -127,6 +152,19 @@ def with_member(document: Column | str, name: str, value: Column, *, replacing:
     return F.to_variant_object(F.map_concat(others, F.create_map(F.lit(name), value.cast("variant"))))
 
 
+def with_member_text(text: Column, name: str, value: Column) -> Column:
+    """The text of a JSON object with one member set to a value that is not null.
+
+    A new member is appended, which leaves the others exactly as they were written.
+    """
+    closed = F.rtrim(text, F.lit(_JSON_SPACE))
+    opened = F.rtrim(F.substring(closed, 1, F.length(closed) - 1), F.lit(_JSON_SPACE))
+    comma = F.when(opened.endswith("{"), "").otherwise(",")
+    appended = F.concat(opened, comma, F.substr(F.to_json(F.struct(value.alias(name))), F.lit(2)))
+    # Of a repeated member the parser keeps the last, so reading the text again drops an earlier value.
+    return F.when(text.contains(f'"{name}"'), F.to_json(F.try_parse_json(appended))).otherwise(appended)
+
+
 def canonical_json(rendered: Column) -> Column:
     """One spelling per JSON value, given the ``to_json`` text of its variant.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from facetloom.domain import FACETS, MEMBERS
 from facetloom.functions import documents as doc
-from facetloom.functions.text import parse_date, parse_instant
+from facetloom.functions.text import parse_date, parse_id, parse_instant
 
 _READERS = {
     "string": doc.string_member,
@@ -65,9 +65,11 @@ def record_key(user_id: Column) -> Column:
     return F.concat(F.lit('{"user_id":'), user_id.cast("string"), F.lit("}"))
 
 
-def key_owner(key: Column | str, *, signed: bool = False) -> Column:
-    """The user whom a parsed record key names. Older producers call the member ``id``."""
-    return F.coalesce(*(doc.id_member(key, name, signed=signed) for name in ("user_id", "id")))
+def key_owner(key: Column, *, signed: bool = False) -> Column:
+    """The user whom the JSON text of a record key names. Older producers call the member ``id``."""
+    names = ("user_id", "id")
+    members = doc.member_texts(key, names)
+    return F.coalesce(*(parse_id(members[name], signed=signed) for name in names))
 
 
 def merged_event() -> Column:

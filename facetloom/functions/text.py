@@ -13,7 +13,7 @@ _OUTER_SPACE = r"\A[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
 _SEPARATORS = r"[,\x00-\x20]+"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_INSTANT = rf"\A({_DATE}T{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?)(?:Z|[+-]{_HOUR_MINUTE})\z"
+_INSTANT = rf"\A{_DATE}T{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_HOUR_MINUTE})\z"
 _EMAIL = r"\A[^@\x00-\x20]++@(?=[^@\x00-\x20]++\z)[^@]+?\.[^@]"
 
 
@@ -44,12 +44,12 @@ def ngrams(text: Column | str, size: int) -> Column:
 
 def parse_id(text: Column, *, signed: bool = False) -> Column:
     """A whole number that fits a bigint, written in digits only or, if ``signed``, after a minus."""
-    return F.regexp_extract(text, r"\A-?\d+\z" if signed else r"\A\d+\z", 0).try_cast("bigint")
+    return F.when(text.rlike(r"\A-?\d+\z" if signed else r"\A\d+\z"), text.try_cast("bigint"))
 
 
 def parse_date(text: Column) -> Column:
     """A real date written as YYYY-MM-DD."""
-    return F.regexp_extract(text, rf"\A{_DATE}\z", 0).try_cast("date")
+    return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
 
 
 def parse_instant(text: Column) -> Column:
@@ -57,10 +57,9 @@ def parse_instant(text: Column) -> Column:
 
     The offset is applied here because RFC 3339 allows up to 23:59 and Spark's cast only 18:00.
     """
-    wall_clock = F.concat(F.regexp_extract(text, _INSTANT, 1), F.lit("Z")).try_cast("timestamp")
-    offset = F.replace(F.substring(text, -6, 6), F.lit(":")).try_cast("int")
-    minutes = (offset / 100).cast("int") * 60 + offset % 100
-    return F.timestamp_add("MINUTE", -F.coalesce(minutes, F.lit(0)), wall_clock)
+    wall_clock = F.overlay(text, F.lit("Z"), F.length(text) - 5, 6).try_cast("timestamp")
+    shifted = wall_clock - F.substring(text, -6, 6).try_cast("interval hour to minute")
+    return F.when(text.rlike(_INSTANT), F.when(text.endswith("Z"), text.try_cast("timestamp")).otherwise(shifted))
 
 
 def is_email(text: Column) -> Column:

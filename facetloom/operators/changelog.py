@@ -35,16 +35,36 @@ def is_tombstone() -> Column:
 
 def with_row(records: DataFrame) -> DataFrame:
     """Add ``row``, the parsed payload, and ``is_readable``."""
-    parsed = bind(records, row=doc.parse("payload"))
-    return parsed.withColumn("is_readable", is_tombstone() | doc.is_object("row"))
+    parsed = records.withColumn("row", doc.parse("payload"))
+    return bind(parsed, row=F.col("row"), is_readable=is_tombstone() | doc.is_object("row"))
 
 
 def with_document(rows: DataFrame) -> DataFrame:
-    """Add ``facet_member`` and ``document`` to records that have their ``row``."""
+    """Add ``document`` to records that have their ``row``, and the ``form`` in which it came.
+
+    The form is 'parsed' or 'kept_text' for a string member with or without JSON in it, 'as_is' for any
+    other member, 'whole_row' without the member, and 'absent' if there is no document.
+    """
     own_member = F.coalesce(*(F.when(F.col("facet") == facet, doc.member("row", facet)) for facet in FACETS))
-    whole_row = F.when(F.col("is_readable"), F.col("row"))
-    document = F.coalesce(doc.structured(F.col("facet_member")), whole_row)
-    return bind(rows.withColumn("facet_member", own_member), document=document)
+    parsed = (
+        rows.withColumn("member", own_member)
+        .withColumn("member_text", doc.as_string(F.col("member")))
+        .withColumns({"embedded": doc.parse("member_text"), "whole_row": F.when(F.col("is_readable"), F.col("row"))})
+    )
+    form = (
+        F.when(F.isnotnull("embedded"), "parsed")
+        .when(F.isnotnull("member_text"), "kept_text")
+        .when(F.isnotnull("member"), "as_is")
+        .when(F.isnotnull("whole_row"), "whole_row")
+        .otherwise("absent")
+    )
+    sources = ("embedded", "member", "whole_row")
+    return bind(parsed, document=F.coalesce(*sources), form=form).drop(*sources)
+
+
+def document_json() -> Column:
+    """A record's document as JSON text. One that came as text is passed on as it was written."""
+    return F.when(F.col("form") == "parsed", F.col("member_text")).otherwise(F.to_json("document"))
 
 
 def readable_records(changes: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame:
@@ -67,12 +87,11 @@ def triage(changes: DataFrame, *, strict: bool = False) -> DataFrame:
     records = with_document(with_row(facet_records(changes)))
     is_profile = F.col("facet") == "profile"
     no_object = ~is_tombstone() & ~doc.is_object("document")
-    member_text = F.when(doc.json_type("facet_member") == "string", F.col("facet_member").cast("string"))
     reason = (
         F.when(is_tombstone(), None)
         .when(F.col("row").isNull(), "payload_not_json")
         .when(~F.col("is_readable"), "payload_not_object")
-        .when(no_object & member_text.isNotNull() & doc.parse(member_text).isNull(), "document_not_json")
+        .when(F.col("form") == "kept_text", "document_not_json")
         .when(no_object, "document_not_object")
         .when(is_profile & typed("address", "document").isNull(), "no_address")
     )
@@ -117,7 +136,7 @@ def restructure_profiles(changes: DataFrame) -> DataFrame:
     records = documents(changes, ["profile"]).where(~is_tombstone())
     renamed = doc.member("row", "id").isNotNull()
     row_user_id = F.when(renamed, doc.id_member("row", "id")).otherwise(doc.id_member("row", "user_id"))
-    nested = F.when(F.col("facet_member").isNotNull(), doc.with_member("row", "profile", F.col("document")))
+    nested = F.when(F.col("form") != "whole_row", doc.with_member("row", "profile", F.col("document")))
     records = records.withColumns(
         {"renamed": renamed, "row_user_id": row_user_id, "nested": nested.otherwise(F.col("row"))}
     )
@@ -137,18 +156,11 @@ def restructure_profiles(changes: DataFrame) -> DataFrame:
 def merge_forms(changes: DataFrame) -> DataFrame:
     """What each preferences, privacy or compliance record puts into a merged event, and from which form."""
     records = documents(changes, [facet for facet in FACETS if facet != "profile"])
-    form = (
-        F.when(is_tombstone(), "absent")
-        .when(F.col("facet_member").isNull(), "whole_row")
-        .when(doc.json_type("facet_member") != "string", "as_is")
-        .when(doc.is_object("document") | doc.parse(F.col("facet_member").cast("string")).isNotNull(), "parsed")
-        .otherwise("kept_text")
-    )
     return records.select(
         *PLACE,
         "user_id",
-        form.alias("form"),
+        "form",
         doc.json_type("document").alias("json_type"),
         F.array_size(F.map_keys(doc.members("document"))).alias("members"),
-        F.to_json("document").alias("contribution"),
+        document_json().alias("contribution"),
     ).distinct()

@@ -22,9 +22,9 @@ def answered_flag() -> Column:
 
 
 def flagged_privacy(flag: Column) -> Column:
-    """The text ``privacy`` with the flag set; unchanged without a flag or if it is no object."""
-    flagged = F.to_json(doc.with_member(parsed_name("privacy"), DO_NOT_SELL, flag))
-    return F.coalesce(F.when(flag.isNotNull(), flagged), "privacy")
+    """The JSON object in the text ``privacy`` with the flag set; unchanged without a flag."""
+    privacy = F.col("privacy")
+    return F.when(flag.isNull(), privacy).otherwise(doc.with_member_text(privacy, DO_NOT_SELL, flag))
 
 
 def apply_policy(rows: DataFrame, answers: DataFrame | None = None, default: str = DEFAULT_DO_NOT_SELL) -> DataFrame:
@@ -40,14 +40,15 @@ def apply_policy(rows: DataFrame, answers: DataFrame | None = None, default: str
         newest = newest.select("user_id", F.lit(True).alias("was_asked"), answered_flag().alias("flag"))
         rows = rows.join(newest, "user_id", "left")
     never_asked = F.col("was_asked").isNull()
-    flag = F.when(doc.is_object(parsed_name("privacy")), F.when(never_asked, default).otherwise(F.col("flag")))
-    outcome = F.when(flag.isNull(), "unchanged").when(never_asked, "default").otherwise("policy")
+    chosen = F.when(doc.is_object(parsed_name("privacy")), F.when(never_asked, default).otherwise(F.col("flag")))
+    flag = F.col("flag")
     results = {
-        "outcome": outcome,
+        "outcome": F.when(flag.isNull(), "unchanged").when(never_asked, "default").otherwise("policy"),
         "do_not_sell": F.coalesce(flag, typed(DO_NOT_SELL)),
         "privacy": flagged_privacy(flag),
     }
-    return parse_facets(rows, ["privacy"]).withColumns(results).drop("was_asked", "flag", parsed_name("privacy"))
+    flagged = parse_facets(rows, ["privacy"]).withColumn("flag", chosen).withColumns(results)
+    return flagged.drop("was_asked", "flag", parsed_name("privacy"))
 
 
 def stale_flags(latest: DataFrame, answers: DataFrame) -> DataFrame:

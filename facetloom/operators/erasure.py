@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetloom.domain import LOG_ORDER
-from facetloom.functions import documents as doc
 from facetloom.functions.facets import key_owner
+from facetloom.functions.text import parse_id
 from facetloom.operators import changelog, events
 from facetloom.operators.relational import bind, latest_per_key, union_all
 
@@ -20,8 +20,8 @@ def _owned_by_column(rows: DataFrame) -> DataFrame:
 
 
 def _owned_by_payload_or_key(records: DataFrame) -> DataFrame:
-    owner = F.coalesce(doc.id_member("event", "user_id"), key_owner(doc.parse("msg_key")))
-    return bind(bind(records, event=doc.parse("payload")), owner=owner).drop("event")
+    owner = F.coalesce(parse_id(F.col("user_id")), key_owner(F.col("msg_key")))
+    return bind(events.with_user(records), owner=owner).drop("user_id")
 
 
 @dataclass(frozen=True)

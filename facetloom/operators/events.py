@@ -20,37 +20,36 @@ from facetloom.operators.relational import bind, latest_per_key
 PLACE = ["shard", "log_offset"]
 
 
-def with_user(records: DataFrame) -> DataFrame:
-    """Add ``event``, the parsed payload, and ``user_id``."""
-    return bind(records, event=doc.parse("payload")).withColumn("user_id", doc.key_member("event", "user_id"))
+def with_user(records: DataFrame, facets: Sequence[str] = ()) -> DataFrame:
+    """Add ``user_id`` and any ``facets`` as text: a string member's content, any other member's JSON."""
+    names = ["user_id", *facets]
+    return bind(records, members=doc.member_texts("payload", names)).select(*records.columns, "members.*")
 
 
-def with_event_documents(events: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame:
-    """Add the parsed document of each facet to records that have their ``event``."""
-    members = events.withColumns({f"_{facet}": doc.member("event", facet) for facet in facets})
-    parsed = bind(members, **{parsed_name(facet): doc.structured(F.col(f"_{facet}")) for facet in facets})
-    return parsed.drop(*(f"_{facet}" for facet in facets))
+def with_event_documents(records: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame:
+    """Add ``event``, the parsed payload, and the parsed document of each facet."""
+    members = records.withColumn("event", doc.parse("payload")).withColumns(
+        {parsed_name(facet): doc.member("event", facet) for facet in facets}
+    )
+    documents = {name: doc.structured(F.col(name)) for name in map(parsed_name, facets)}
+    return bind(members, event=F.col("event"), **documents)
 
 
 def as_table_rows(records: DataFrame, stamp: Column) -> DataFrame:
-    """Add the columns that the event tables store: the user and the facets as text, and the stamps.
-
-    A facet is a string member's content and any other member's JSON.
-    """
-    facets = {facet: doc.text_member("event", facet) for facet in FACETS}
+    """Add the columns that the event tables store: the user and the facets as text, and the stamps."""
     stamps = {"event_time": stamp, "ingestion_ts": stamp, "ingest_day": F.to_date(stamp)}
-    return with_user(records).withColumns(facets | stamps).drop("event")
+    return with_user(records, FACETS).withColumns(stamps)
 
 
 def latest_records(records: DataFrame) -> DataFrame:
-    """Each user's last record in log order, still unparsed, with ``user_id``."""
-    events = with_user(records).drop("event")
-    return latest_per_key(events.where(F.col("user_id").isNotNull()), ["user_id"], LOG_ORDER)
+    """Each user's last record in log order. Nothing but the user is read from the others."""
+    events = with_user(records).where(F.col("user_id").isNotNull())
+    return latest_per_key(events, ["user_id"], LOG_ORDER).select(*records.columns)
 
 
 def latest_documents(records: DataFrame, facets: Sequence[str]) -> DataFrame:
-    """Each user's last event with the parsed documents of some facets. Only the winners are structured."""
-    return with_event_documents(with_user(latest_records(records.select(*PLACE, "payload"))), facets)
+    """The parsed documents of some facets in each user's last event."""
+    return with_event_documents(latest_records(records.select(*PLACE, "payload")), facets)
 
 
 def newest_per_interval(records: DataFrame, interval: str) -> DataFrame:

@@ -86,7 +86,7 @@ def events_per_change(changes: DataFrame) -> DataFrame:
     Deleting a live profile gives a tombstone: ``is_deleted`` and a null ``payload``. The other facets
     outlive it and come back with the next profile.
     """
-    state = F.struct(F.to_json("document").alias("json"), *_own_members(HEADLINE_MEMBERS))
+    state = F.struct(changelog.document_json().alias("json"), *_own_members(HEADLINE_MEMBERS))
     records = changelog.usable_records(changes).select("user_id", *PLACE, state.alias("state")).distinct()
 
     def own(facet: str, value: Column) -> Column:

@@ -76,7 +76,7 @@ def audience_delta(records: DataFrame, last_export: datetime) -> DataFrame:
     keyed = events.with_user(records).where(F.col("user_id").isNotNull())
     keyed = keyed.select("user_id", (F.col("msg_ts") < last_export).alias("was_exported"), *LOG_ORDER, "payload")
     # Only a user's last record on either side of the export can matter, so only these are structured.
-    candidates = events.with_user(latest_per_key(keyed, ["user_id", "was_exported"], LOG_ORDER))
+    candidates = latest_per_key(keyed, ["user_id", "was_exported"], LOG_ORDER)
     contact = F.when(consents(), F.struct(*typed_columns("email", "zipcode")))
     version = F.struct(*LOG_ORDER, contact.alias("contact"))
     users = (

@@ -143,7 +143,7 @@ def daily_event_quality(records: DataFrame) -> DataFrame:
         is_present = member.isNotNull() & ~F.is_variant_null(member)
         return F.when(is_present, schema_checks.unexcused_count(found)).alias(facet)
 
-    published = events.with_event_documents(events.with_user(records).where(doc.is_object("event")))
+    published = events.with_event_documents(records).where(doc.is_object("event"))
     counts = published.select(*events.PLACE, F.to_date("msg_ts").alias("event_day"), *map(violation_count, FACETS))
     found = F.col("found")
     return (
@@ -161,7 +161,7 @@ def daily_event_quality(records: DataFrame) -> DataFrame:
 
 def daily_zipcode_quality(records: DataFrame, city: str) -> DataFrame:
     """Per day, how many published profiles carry a real zipcode, and why the others do not."""
-    profiles = events.with_event_documents(events.with_user(records), ["profile"])
+    profiles = events.with_event_documents(records, ["profile"])
     zipcode, address = typed("zipcode"), typed("address")
     outcome = (
         F.when(has_text(zipcode) & (zipcode != UNKNOWN_ZIPCODE), "resolved")

@@ -14,11 +14,12 @@ from facetloom.sources.workspace import materialize
 def bind(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, such as parsed JSON, so that each is computed once per row.
 
-    With ``withColumn``, Catalyst copies the expression into every later filter that mentions the
-    column. A one-row generator stops that, while filters on other columns still reach the scan.
+    With ``withColumn`` alone, Catalyst copies the expression into every later filter that mentions the
+    column. Passing the values through a one-row generator stops that, while filters on other columns
+    still reach the scan.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

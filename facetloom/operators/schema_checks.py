@@ -67,7 +67,7 @@ def _member_violations(spec: Member, document: Column | str) -> Column:
     excused = _EXCUSES[spec.name](document) if spec.name in _EXCUSES else None
     found = F.when(value.isNull(), _violation(spec.name, "required", excused) if spec.required else _none())
     if spec.type_checked:
-        found = found.when(doc.json_type(value) != spec.json_type, _violation(spec.name, "type"))
+        found = found.when(~doc.has_type(value, spec.json_type), _violation(spec.name, "type"))
     if spec.json_type == "array":
         return found.otherwise(_item_violations(spec, document))
     text = doc.text_member(document, spec.name)
@@ -91,7 +91,7 @@ def _item_violations(spec: Member, document: Column | str) -> Column:
 
 def _violation(member: str, rule: str, excused: Column | None = None) -> Column:
     excused = F.lit(False) if excused is None else excused
-    return F.array(F.struct(F.lit(member), F.lit(rule), excused)).cast(VIOLATIONS_TYPE)
+    return F.array(F.struct(F.lit(member).alias("member"), F.lit(rule).alias("rule"), excused.alias("excused")))
 
 
 def _none() -> Column:

@@ -26,7 +26,7 @@ def consent_policy_live_lookup(spark: SparkSession, data_dir: str, *, policy_url
     unchanged. Without a URL nothing is called and every document gets the default flag.
     """
     records = changelog.documents(read_for_parsing(spark, data_dir, "facet_changes"), ["privacy"])
-    changes = records.select("shard", "log_offset", "user_id", F.to_json("document").alias("privacy")).distinct()
+    changes = records.select("shard", "log_offset", "user_id", changelog.document_json().alias("privacy")).distinct()
     answers = None
     if policy_url:
         changes = materialize(changes)

@@ -8,7 +8,6 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetloom.functions import documents as doc
 from facetloom.functions.facets import key_owner
 from facetloom.sources import files
 
@@ -125,7 +124,7 @@ def from_kafka(messages: DataFrame) -> DataFrame:
     """Decode Kafka's binary rows into records, with ``user_id`` read from the JSON key."""
     key = F.col("key").cast("string")
     return messages.select(
-        key_owner(doc.parse(key)).alias("user_id"),
+        key_owner(key, signed=True).alias("user_id"),
         "topic",
         F.col("partition").alias("shard"),
         F.col("offset").alias("log_offset"),

@@ -91,7 +91,7 @@ class TableMirror(Service):
         return changes.select(
             *records.columns,
             "facet",
-            F.to_json("document").alias("document"),
+            changelog.document_json().alias("document"),
             F.coalesce(doc.micros_member("row", "updated_at"), self._load_time).alias("updated_at"),
             F.lit(False).alias("was_loaded"),
             F.coalesce("reason", F.when(no_object, "document_not_object")).alias("reason"),

@@ -85,7 +85,7 @@ def _changed_users(records: DataFrame) -> DataFrame:
     # In a stream this is the batch's own time, which stays the same if the batch runs again.
     now = F.unix_micros(F.current_timestamp())
     # Of two deliveries of a record the earlier ranks higher, so a repeat does not count as a change.
-    version = F.struct(*LOG_ORDER, (-now).alias("seniority"), F.to_json("document").alias("json"))
+    version = F.struct(*LOG_ORDER, (-now).alias("seniority"), changelog.document_json().alias("json"))
     gives_profile = (F.col("facet") == "profile") & ~changelog.is_tombstone()
     states = (
         records.select("user_id", "facet", version.alias("version"), F.when(gives_profile, now).alias("profiled"))

@@ -135,7 +135,7 @@ class LatestTable(_NewestPerUser):
         is_tombstone = F.col("payload").isNull()
         owner = parse_id(F.col("user_id"), signed=self._signed) if self._by_id else F.col("user_id")
         if self._deletes:
-            owner = F.when(is_tombstone, key_owner(doc.parse("msg_key"), signed=self._signed)).otherwise(owner)
+            owner = F.when(is_tombstone, key_owner(F.col("msg_key"), signed=self._signed)).otherwise(owner)
         reason = (
             F.when(is_tombstone, "tombstone_without_id" if self._deletes else "tombstone")
             .when(F.col("user_id").isNotNull(), "user_not_an_id")
