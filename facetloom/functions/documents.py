@@ -26,6 +26,9 @@ _JSON_TYPES = """map(
     'ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null',
     'BIG', 'number', 'DEC', 'number', 'DOU', 'number')"""
 
+# Every JSON value converts to a string, but only strings convert to this type: a type check for free.
+_ONLY_STRINGS = "binary"
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _JSON_SPACE = " \t\r\n"
 _EXPONENT_NUMBER = r"\d\.\d+E-?\d+"
@@ -82,7 +85,7 @@ def has_type(value: Column, expected: str) -> Column:
 
 def as_string(value: Column) -> Column:
     """A JSON string's content; null for any other value."""
-    return F.when(has_type(value, "string"), value.cast("string"))
+    return F.try_variant_get(value, "$", _ONLY_STRINGS).cast("string")
 
 
 def as_number(value: Column) -> Column:
@@ -90,6 +93,14 @@ def as_number(value: Column) -> Column:
     return F.when(has_type(value, "number"), value.try_cast("double"))
 
 
+def as_digits(value: Column) -> Column:
+    """A JSON integer as text; null for any other value, such as 17.0."""
+    kind = F.schema_of_variant(value)
+    # The parser makes a decimal of an integer only if it is too large for a bigint.
+    is_huge = kind.like("DECIMAL(%,0)") & value.try_cast("bigint").isNull()
+    return F.when((kind == "BIGINT") | is_huge, value.cast("string"))
+
+
 def member(document: Column | str, name: str) -> Column:
     """A top-level member as a variant; null if it is missing or the document is no object."""
     return _get(document, name, "variant")
@@ -107,11 +118,11 @@ def list_member(document: Column | str, name: str) -> Column:
 
 def strings_member(document: Column | str, name: str) -> Column:
     """The string items of an array member, in order."""
-    return F.filter(list_member(document, name), lambda item: has_type(item, "string")).cast("array<string>")
+    return F.array_compact(_get(document, name, f"array<{_ONLY_STRINGS}>").cast("array<string>"))
 
 
 def string_member(document: Column | str, name: str) -> Column:
-    return _get_exactly(document, name, "STRING")
+    return _get(document, name, _ONLY_STRINGS).cast("string")
 
 
 def boolean_member(document: Column | str, name: str) -> Column:
@@ -133,17 +144,9 @@ def text_member(document: Column | str, name: str) -> Column:
     return _get(document, name, "string")
 
 
-def key_member(document: Column | str, name: str) -> Column:
-    """Like ``text_member``, for members that identify something: 17.0 does not turn into 17."""
-    text = text_member(document, name)
-    is_decimal = F.schema_of_variant(member(document, name)).startswith("DECIMAL")
-    lost_fraction = is_decimal & ~text.contains(".") & text.try_cast("bigint").isNotNull()
-    return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
-
-
-def id_member(document: Column | str, name: str, *, signed: bool = False) -> Column:
+def id_member(document: Column | str, name: str) -> Column:
     """A member that is an id, bare or quoted; see ``parse_id``."""
-    return parse_id(key_member(document, name), signed=signed)
+    return parse_id(F.coalesce(string_member(document, name), as_digits(member(document, name))))
 
 
 def with_member(document: Column | str, name: str, value: Column, *, replacing: str | None = None) -> Column:
@@ -153,14 +156,15 @@ def with_member(document: Column | str, name: str, value: Column, *, replacing:
 
 
 def with_member_text(text: Column, name: str, value: Column) -> Column:
-    """The text of a JSON object with one member set to a value that is not null.
+    """The text of a JSON object with one member set.
 
     A new member is appended, which leaves the others exactly as they were written.
     """
     closed = F.rtrim(text, F.lit(_JSON_SPACE))
     opened = F.rtrim(F.substring(closed, 1, F.length(closed) - 1), F.lit(_JSON_SPACE))
     comma = F.when(opened.endswith("{"), "").otherwise(",")
-    appended = F.concat(opened, comma, F.substr(F.to_json(F.struct(value.alias(name))), F.lit(2)))
+    addition = F.to_json(F.struct(value.alias(name)), {"ignoreNullFields": "false"})
+    appended = F.concat(opened, comma, F.substr(addition, F.lit(2)))
     # Of a repeated member the parser keeps the last, so reading the text again drops an earlier value.
     return F.when(text.contains(f'"{name}"'), F.to_json(F.try_parse_json(appended))).otherwise(appended)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OUTER_SPACE = r"\A[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
+_WHITE_SPACE = "".join(map(chr, range(0x21)))
 _SEPARATORS = r"[,\x00-\x20]+"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
@@ -19,7 +19,7 @@ _EMAIL = r"\A[^@\x00-\x20]++@(?=[^@\x00-\x20]++\z)[^@]+?\.[^@]"
 
 def trim(text: Column | str) -> Column:
     """Cut white space from both ends. Spark's own ``trim`` would leave tabs and line breaks."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def fold(text: Column | str) -> Column:

@@ -15,26 +15,29 @@ from facetloom.operators.relational import bind, first_per_key, latest_per_key
 
 PROPERTIES = ("number", "street", "unit", "city", "region", "postcode")
 
+# Registers write some properties as numbers, so each is declared as a variant and checked when it is read.
+PROPERTIES_SCHEMA = f"struct<{', '.join(f'{name}: variant' for name in PROPERTIES)}>"
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its parsed ``feature`` and ``properties``, or the ``reason`` why it is skipped."""
-    parsed = bind(lines, feature=doc.parse("line_text"))
-    parsed = parsed.withColumn("properties", doc.member("feature", "properties"))
+    parsed = _with_properties(lines.withColumn("feature", doc.parse("line_text")))
     reason = (
         F.when(F.col("feature").isNull(), "not_json")
         .when(~doc.is_object("feature"), "not_object")
-        .when(~doc.is_object("properties"), "no_properties")
+        .when(F.col("properties").isNull(), "no_properties")
     )
     return parsed.withColumn("reason", reason)
 
 
 def skipped_lines(lines: DataFrame) -> DataFrame:
-    return parse_lines(lines).where(F.col("reason").isNotNull()).select("line_no", "line_text", "reason")
+    """The lines that do not count, with the ``reason``."""
+    return parse_lines(lines).where(F.col("properties").isNull()).select("line_no", "line_text", "reason")
 
 
 def line_features(lines: DataFrame) -> DataFrame:
     """The lines that count, with their properties as written, and the ``feature`` itself."""
-    features = parse_lines(lines).where(doc.is_object("properties"))
+    features = parse_lines(lines).where(F.col("properties").isNotNull())
     return features.select("line_no", *_property_columns(), "feature")
 
 
@@ -107,9 +110,8 @@ def last_postcodes(collections: DataFrame) -> DataFrame:
     """
     items = F.posexplode(doc.list_member(doc.parse("file_text"), "features")).alias("index", "feature")
     features = (
-        collections.select("file_no", items)
-        .withColumn("properties", doc.member("feature", "properties"))
-        .where(doc.is_object("properties"))
+        _with_properties(collections.select("file_no", items))
+        .where(F.col("properties").isNotNull())
         .select("file_no", "index", *_property_columns(), _property("postcode").isNotNull().alias("has_postcode"))
         .select(
             exact_key(F.concat_ws(" ", "number", "street"), F.col("city"), F.col("region")).alias("address_key"),
@@ -129,9 +131,14 @@ def exact_key(street_address: Column, city: Column, region: Column) -> Column:
     return F.lower(F.concat(street_address, F.lit(","), city, F.lit(","), region))
 
 
+def _with_properties(features: DataFrame) -> DataFrame:
+    properties = F.try_variant_get("feature", "$.properties", PROPERTIES_SCHEMA)
+    return bind(features, feature=F.col("feature"), properties=properties)
+
+
 def _property(name: str) -> Column:
-    text = doc.key_member("properties", name)
-    return F.coalesce(doc.string_member("properties", name), F.when(text.rlike(r"\A-?\d+\z"), text))
+    value = F.col("properties")[name]
+    return F.coalesce(doc.as_string(value), doc.as_digits(value))
 
 
 def _property_columns() -> list[Column]:

@@ -7,7 +7,7 @@ facet, parsed once if it is a string holding JSON, or the whole row if there is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,21 +45,20 @@ def with_document(rows: DataFrame) -> DataFrame:
     The form is 'parsed' or 'kept_text' for a string member with or without JSON in it, 'as_is' for any
     other member, 'whole_row' without the member, and 'absent' if there is no document.
     """
-    own_member = F.coalesce(*(F.when(F.col("facet") == facet, doc.member("row", facet)) for facet in FACETS))
-    parsed = (
-        rows.withColumn("member", own_member)
-        .withColumn("member_text", doc.as_string(F.col("member")))
-        .withColumns({"embedded": doc.parse("member_text"), "whole_row": F.when(F.col("is_readable"), F.col("row"))})
-    )
+
+    def own(read: Callable[[str, str], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("facet") == facet, read("row", facet)) for facet in FACETS))
+
+    parsed = rows.withColumn("member_text", own(doc.string_member)).withColumn("embedded", doc.parse("member_text"))
+    member, whole_row = own(doc.member), F.when(F.col("is_readable"), F.col("row"))
     form = (
         F.when(F.isnotnull("embedded"), "parsed")
         .when(F.isnotnull("member_text"), "kept_text")
-        .when(F.isnotnull("member"), "as_is")
-        .when(F.isnotnull("whole_row"), "whole_row")
+        .when(member.isNotNull(), "as_is")
+        .when(whole_row.isNotNull(), "whole_row")
         .otherwise("absent")
     )
-    sources = ("embedded", "member", "whole_row")
-    return bind(parsed, document=F.coalesce(*sources), form=form).drop(*sources)
+    return bind(parsed, document=F.coalesce("embedded", member, whole_row), form=form).drop("embedded")
 
 
 def document_json() -> Column:

@@ -5,6 +5,8 @@ The register grows with the data, so none of them assumes that it fits on one ma
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from facetloom.operators.text_joins import SubstringIndex, near_spellings
 from facetloom.operators.views import parse_facets
 from facetloom.sources.workspace import materialize
 
+# Addresses up to this length are looked up among the substrings of the keys; longer ones are searched for.
+_LONGEST_FRAGMENT = 80
+
 
 def profile_addresses(profiles: DataFrame) -> DataFrame:
     """Each user's ``address``; null if the profile has none."""
@@ -39,43 +44,54 @@ class ZipcodeEnricher:
         features = register.with_filled(register.folded_features(address_lines), "number", "street")
         keys = register.first_postcodes(features).select(F.col("address_key").alias("needle"), "postcode")
         self._index = SubstringIndex(keys)
+        # Only a key that itself mentions the city can contain an address that does.
+        self._city_keys = self._index.needles.where(F.col("needle").contains(self._city)).toDF("key", "postcode")
+        self._longest_city_key = self._city_keys.agg(F.max(F.length("key"))).first()[0] or 0
+        self._fragments = materialize(_best_hits(self._key_fragments())) if self._longest_city_key else None
 
     def match(self, rows: DataFrame) -> DataFrame:
         """Add ``matched_key`` and ``zipcode`` to rows with an ``address``."""
         plain = plain_address(F.col("address"))
         rows = rows.withColumn("address_id", _digest(plain))
-        addresses = rows.select("address_id", plain.alias("text")).where(F.col("text").contains(self._city))
-        addresses = addresses.distinct()
-        inside_address = self._index.find_in(addresses, "text")
-        around_address = addresses.join(self._fragments().hint("merge"), "address_id").drop("text")
-        hits = inside_address.unionByName(around_address).withColumn("shortness", -F.length("needle"))
-        best = first_per_key(hits, ["address_id"], ["shortness", "needle"]).select(
-            "address_id", F.col("needle").alias("matched_key"), F.col("postcode").alias("zipcode")
-        )
-        matched = lookup(rows, best, "address_id").drop("address_id")
-        return matched.withColumn("zipcode", F.coalesce("zipcode", F.lit(self._unknown)))
+        addresses = rows.select("address_id", plain.alias("text")).where(F.col("text").contains(self._city)).distinct()
+        inside = self._index.find_in(addresses, "text").withColumnRenamed("needle", "key")
+        # A key around an address is at least as long as any key inside it, so those come first.
+        rows = rows.withColumn("best", F.lit(None))
+        for hits in (*self._hits_around(addresses), materialize(_best_hits(inside))):
+            rows = rows.join(hits, "address_id", "left").withColumn("best", F.coalesce("best", "hit")).drop("hit")
+        found = {"matched_key": F.col("best.key"), "zipcode": F.coalesce("best.postcode", F.lit(self._unknown))}
+        return rows.withColumns(found).drop("address_id", "best")
 
     def enrich(self, rows: DataFrame) -> DataFrame:
         """Set ``zipcode`` in the JSON text ``profile`` wherever that is an object; other members stay.
 
         Also adds ``matched_key``, ``zipcode``, and the member's earlier value as ``old_zipcode``.
         """
-        parsed = parse_facets(rows, ["profile"])
-        matched = self.match(parsed.withColumns({"address": typed("address"), "old_zipcode": typed("zipcode")}))
-        enriched = F.to_json(doc.with_member(parsed_name("profile"), "zipcode", F.col("zipcode")))
-        return matched.withColumn("profile", F.coalesce(enriched, "profile")).drop("address", parsed_name("profile"))
-
-    def _fragments(self) -> DataFrame:
-        """Every address that a register key could contain: the substrings that take in the city's name."""
-        needle, city = F.col("needle"), F.lit(self._city)
-        city_at = F.position(city, needle, F.col("start"))
-        lengths = F.sequence(city_at + len(self._city) - F.col("start"), F.length(needle) + 1 - F.col("start"))
+        document, text = parsed_name("profile"), F.col("profile")
+        members = {"address": typed("address"), "old_zipcode": typed("zipcode"), "is_object": doc.is_object(document)}
+        matched = self.match(parse_facets(rows, ["profile"]).withColumns(members).drop(document))
+        enriched = F.when(F.col("is_object"), doc.with_member_text(text, "zipcode", F.col("zipcode"))).otherwise(text)
+        return matched.withColumn("profile", enriched).drop("address", "is_object")
+
+    def _hits_around(self, addresses: DataFrame) -> Iterator[DataFrame]:
+        """Tables of the best key that contains an address: one for short addresses and one for long ones."""
+        if self._fragments is not None:
+            yield self._fragments
+        if self._longest_city_key > _LONGEST_FRAGMENT:
+            long = addresses.where(F.length("text") > _LONGEST_FRAGMENT).withColumnRenamed("text", "needle")
+            keys = self._city_keys.where(F.length("key") > _LONGEST_FRAGMENT).withColumn("text", F.col("key"))
+            yield materialize(_best_hits(SubstringIndex(long).find_in(keys, "text")))
+
+    def _key_fragments(self) -> DataFrame:
+        """Every short address that a register key contains: the substrings that take in the city's name."""
+        stretch, length = F.col("stretch"), F.col("length")
+        shortest = F.instr(stretch, self._city) + len(self._city) - 1
         return (
-            self._index.needles.where(needle.contains(self._city))
-            .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(needle))))
-            .where(city_at > 0)
-            .withColumn("length", F.explode(lengths))
-            .select(_digest(needle.substr(F.col("start"), F.col("length"))).alias("address_id"), needle, "postcode")
+            self._city_keys.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("key"))))
+            .withColumn("stretch", F.substring("key", F.col("start"), _LONGEST_FRAGMENT))
+            .where(stretch.contains(self._city))
+            .withColumn("length", F.explode(F.sequence(shortest, F.length(stretch))))
+            .select(_digest(F.left(stretch, length)).alias("address_id"), "key", "postcode")
         )
 
 
@@ -162,6 +178,12 @@ def match_fuzzily(rows: DataFrame, address_lines: DataFrame, max_distance: int =
     return lookup(rows, best, list(parts)).drop(*parts)
 
 
+def _best_hits(hits: DataFrame) -> DataFrame:
+    """Each address's ``hit``: the longest key, then the smallest, with its postcode."""
+    best = F.min(F.struct((-F.length("key")).alias("shortness"), "key", "postcode"))
+    return hits.groupBy("address_id").agg(best.alias("hit"))
+
+
 def _piece(pieces: Column, index: int) -> Column:
     return trim(F.try_element_at(pieces, F.lit(index)))
 

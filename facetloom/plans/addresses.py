@@ -10,7 +10,7 @@ from facetloom.functions import documents as doc
 from facetloom.operators import address_parsing, postcode_areas, zipcodes
 from facetloom.operators import address_register as register
 from facetloom.operators.zipcodes import ZipcodeEnricher
-from facetloom.sources.inputs import read_for_parsing, read_table
+from facetloom.sources.inputs import read_for_parsing
 from facetloom.sources.workspace import Workspace, concurrently, materialize
 from facetloom.streaming.event_tables import LatestTable
 
@@ -20,9 +20,13 @@ _HOLD_OUT_EVERY = 5
 
 def address_register_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the line-delimited address file into a postcode table; the first line of an address wins."""
-    workspace, lines = Workspace(spark, output), read_table(spark, data_dir, "address_lines")
-    workspace.save("skipped_address_lines", register.skipped_lines(lines))
-    return workspace.save("address_register", register.first_postcodes(register.folded_features(lines)))
+    workspace, lines = Workspace(spark, output), _lines(spark, data_dir)
+    postcodes, _ = concurrently(
+        spark,
+        lambda: workspace.save("address_register", register.first_postcodes(register.folded_features(lines))),
+        lambda: workspace.save("skipped_address_lines", register.skipped_lines(lines)),
+    )
+    return postcodes
 
 
 def address_collection_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -34,32 +38,32 @@ def address_collection_load(spark: SparkSession, data_dir: str, output: str | No
 
 def city_street_postcodes(spark: SparkSession, data_dir: str, *, city: str = SERVED_CITY) -> DataFrame:
     """List one city's streets with their first postcode, and how many postcodes each has."""
-    return register.street_postcodes(register.folded_features(read_table(spark, data_dir, "address_lines")), city)
+    return register.street_postcodes(register.folded_features(_lines(spark, data_dir)), city)
 
 
 def address_postcode_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the addresses whose lines disagree, where the loading rule decides a user's zipcode."""
-    return register.postcode_conflicts(register.folded_features(read_table(spark, data_dir, "address_lines")))
+    return register.postcode_conflicts(register.folded_features(_lines(spark, data_dir)))
 
 
 def zipcode_enrichment(
     spark: SparkSession, data_dir: str, output: str | None = None, *, city: str = SERVED_CITY
 ) -> DataFrame:
     """Write the profiles with the zipcode of a register address that theirs contains, or is contained in."""
-    enricher = ZipcodeEnricher(read_table(spark, data_dir, "address_lines"), city)
-    enriched = enricher.enrich(read_table(spark, data_dir, "user_profile")).drop("old_zipcode")
+    enricher = ZipcodeEnricher(_lines(spark, data_dir), city)
+    enriched = enricher.enrich(read_for_parsing(spark, data_dir, "user_profile")).drop("old_zipcode")
     return Workspace(spark, output).save("enriched_profiles", enriched).select("user_id", "matched_key", "zipcode")
 
 
 def zipcode_enrichment_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find zipcodes in every city by whole words; an unknown zipcode is null instead of a placeholder."""
-    lines = read_table(spark, data_dir, "address_lines")
+    lines = _lines(spark, data_dir)
     return zipcodes.match_by_words(_addresses(spark, data_dir), lines).select("user_id", "line_no", "zipcode")
 
 
 def zipcode_fuzzy_match(spark: SparkSession, data_dir: str, *, max_distance: int = 2) -> DataFrame:
     """Find zipcodes despite misspelt streets, by the closest street with the same number and city."""
-    lines = read_table(spark, data_dir, "address_lines")
+    lines = _lines(spark, data_dir)
     matched = zipcodes.match_fuzzily(_addresses(spark, data_dir), lines, max_distance)
     return matched.select("user_id", "line_no", "distance", "zipcode")
 
@@ -75,7 +79,7 @@ def zipcode_backfill(spark: SparkSession, data_dir: str, output: str | None = No
     latest = LatestTable(Workspace(spark, output))
     enricher, _ = concurrently(
         spark,
-        lambda: ZipcodeEnricher(read_table(spark, data_dir, "address_lines")),
+        lambda: ZipcodeEnricher(_lines(spark, data_dir)),
         lambda: latest.load(read_for_parsing(spark, data_dir, "business_events")),
     )
     enriched = enricher.enrich(latest.read().where(doc.is_object(doc.parse("profile"))))
@@ -86,7 +90,7 @@ def zipcode_backfill(spark: SparkSession, data_dir: str, output: str | None = No
 
 def address_standardisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every address into number, street, unit, city and region, in the register's spelling."""
-    return address_parsing.standardise(_addresses(spark, data_dir), read_table(spark, data_dir, "address_lines"))
+    return address_parsing.standardise(_addresses(spark, data_dir), _lines(spark, data_dir))
 
 
 def postcode_imputation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -94,7 +98,7 @@ def postcode_imputation(spark: SparkSession, data_dir: str, output: str | None =
 
     Returns the predictions for the lines without a postcode and for the held-out ones.
     """
-    workspace, lines = Workspace(spark, output), read_table(spark, data_dir, "address_lines")
+    workspace, lines = Workspace(spark, output), _lines(spark, data_dir)
     located = materialize(postcode_areas.located_lines(lines))
     is_known = F.col("known_postcode").isNotNull()
     trains = is_known & (F.col("line_no") % _HOLD_OUT_EVERY != 0)
@@ -108,12 +112,16 @@ def postcode_imputation(spark: SparkSession, data_dir: str, output: str | None =
     return predictions.select("line_no", is_known.alias("held_out"), "known_postcode", "predicted_postcode")
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "address_lines")
+
+
 def _addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zipcodes.profile_addresses(read_table(spark, data_dir, "user_profile"))
+    return zipcodes.profile_addresses(read_for_parsing(spark, data_dir, "user_profile"))
 
 
 def _reported_collections(workspace: Workspace, data_dir: str) -> DataFrame:
     """The whole-document files, after the ones that cannot be read have been written to a report."""
-    collections = read_table(workspace.spark, data_dir, "address_collections")
+    collections = read_for_parsing(workspace.spark, data_dir, "address_collections")
     workspace.save("unreadable_address_files", register.unreadable_collections(collections))
     return collections

@@ -15,7 +15,7 @@ from facetloom.streaming.event_tables import LatestTable
 def consent_policy_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the do-not-sell flag in every privacy document from the policy service's logged answers."""
     answers = read_table(spark, data_dir, "policy_answers")
-    flagged = consent.apply_policy(read_table(spark, data_dir, "user_privacy"), answers)
+    flagged = consent.apply_policy(read_for_parsing(spark, data_dir, "user_privacy"), answers)
     return flagged.select("user_id", "outcome", "do_not_sell", "privacy")
 
 

@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from facetloom.operators import identity
-from facetloom.sources.inputs import read_table
+from facetloom.sources.inputs import read_for_parsing
 
 
 def duplicate_profile_pairs(spark: SparkSession, data_dir: str, *, threshold: float = 0.8) -> DataFrame:
     """Find all pairs of profiles with nearly the same name and address, which are likely one person."""
-    return identity.duplicate_pairs(read_table(spark, data_dir, "user_profile"), threshold)
+    return identity.duplicate_pairs(read_for_parsing(spark, data_dir, "user_profile"), threshold)
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group accounts that shared emails or phones connect, so that one refusal can cover them all."""
-    return identity.clusters(read_table(spark, data_dir, "user_profile"), read_table(spark, data_dir, "user_privacy"))
+    profiles = read_for_parsing(spark, data_dir, "user_profile")
+    return identity.clusters(profiles, read_for_parsing(spark, data_dir, "user_privacy"))
 
 
 def kyc_failure_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how closely shared emails or phones tie each account to one that failed KYC."""
-    compliance = read_table(spark, data_dir, "user_compliance")
-    return identity.distances_to_failed_kyc(read_table(spark, data_dir, "user_profile"), compliance)
+    profiles = read_for_parsing(spark, data_dir, "user_profile")
+    return identity.distances_to_failed_kyc(profiles, read_for_parsing(spark, data_dir, "user_compliance"))

@@ -24,7 +24,7 @@ _HOLD_OUT_EVERY = 5
 
 def campaign_audience(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the consenting users, with one folder per notification channel and time of day."""
-    tables = (read_table(spark, data_dir, f"user_{facet}") for facet in marketing.MARKETING_FACETS)
+    tables = (read_for_parsing(spark, data_dir, f"user_{facet}") for facet in marketing.MARKETING_FACETS)
     return Workspace(spark, output).save("campaign_audience", marketing.audience(*tables), ["channel", "slot"])
 
 
@@ -85,7 +85,7 @@ def stream_engagement_metrics(spark: SparkSession, data_dir: str, output: str |
 
 def stream_active_users_approx(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep an estimate of the active users per time zone current, without remembering any user."""
-    service = ActiveUserEstimates(Workspace(spark, output), read_table(spark, data_dir, "user_preferences"))
+    service = ActiveUserEstimates(Workspace(spark, output), read_for_parsing(spark, data_dir, "user_preferences"))
     return replay(service, data_dir, "user_activity").read()
 
 
@@ -103,7 +103,7 @@ def stream_timezone_population(spark: SparkSession, data_dir: str, output: str |
 
 def campaign_segments(spark: SparkSession, data_dir: str, output: str | None = None, *, count: int = 8) -> DataFrame:
     """Learn at most ``count`` segments from the preferences and save them; return every user's segment."""
-    users = materialize(segments.preference_traits(read_table(spark, data_dir, "user_preferences")))
+    users = materialize(segments.preference_traits(read_for_parsing(spark, data_dir, "user_preferences")))
     model = Workspace(spark, output).save("segment_model", segments.fit(users, count))
     assigned = segments.assign(users, model)
     # One row per segment.
@@ -128,4 +128,4 @@ def conversion_propensity(
 
 
 def _activity_and_preferences(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "user_activity"), read_table(spark, data_dir, "user_preferences")
+    return read_table(spark, data_dir, "user_activity"), read_for_parsing(spark, data_dir, "user_preferences")

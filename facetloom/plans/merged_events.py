@@ -14,7 +14,7 @@ from facetloom.operators import events
 from facetloom.operators.events import PLACE
 from facetloom.operators.relational import bind, latest_per_key, union_all
 from facetloom.operators.views import parse_facets
-from facetloom.sources.inputs import SCHEMAS, read_for_parsing, read_table
+from facetloom.sources.inputs import SCHEMAS, read_for_parsing
 from facetloom.sources.tables import unique_batch
 from facetloom.sources.topics import LATEST, FileTopic
 from facetloom.sources.workspace import Workspace
@@ -26,7 +26,7 @@ from facetloom.streaming.event_tables import (
     MarketingTable,
     TableService,
 )
-from facetloom.streaming.replay import deliveries, replay, replay_topic
+from facetloom.streaming.replay import RetainedLog, replay
 from facetloom.streaming.service import StreamSettings
 
 EVENT_LOG = "business_events"
@@ -36,8 +36,8 @@ LATE_START = datetime(2025, 2, 15, tzinfo=UTC)
 def business_event_builder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the facet topics into merged, enriched events; return each live user's last published one."""
     workspace = Workspace(spark, output)
-    topic = _event_topic(workspace)
-    replay(EventBuilder(workspace, read_table(spark, data_dir, "address_lines"), topic), data_dir, "facet_changes")
+    topic, address_lines = _event_topic(workspace), read_for_parsing(spark, data_dir, "address_lines")
+    replay(EventBuilder(workspace, address_lines, topic), data_dir, "facet_changes")
 
     last = latest_per_key(topic.read(), ["msg_key"], LOG_ORDER).where(F.col("payload").isNotNull())
     parsed = bind(last, event=doc.parse("payload"))
@@ -55,9 +55,10 @@ def events_to_tables(spark: SparkSession, data_dir: str, output: str | None = No
     """Keep the history and the latest table from one event stream; return what both hold of each user."""
     workspace = Workspace(spark, output)
     history, latest = HistoryTable(workspace), LatestTable(workspace)
-    service = TableService(workspace, [history, latest])
-    service.catch_up(replay_topic(workspace, EVENT_LOG))
-    replay(service, data_dir, EVENT_LOG)
+    service, log = TableService(workspace, [history, latest]), RetainedLog(workspace, data_dir, EVENT_LOG)
+    # The service is up before the first part of the log arrives.
+    service.catch_up(log.topic)
+    log.replay(service.catch_up)
 
     users = history.read().groupBy("user_id")
     totals = users.agg(F.count("*").alias("history_rows"), F.min("log_offset").alias("first_offset"))
@@ -123,15 +124,17 @@ def marketing_profile_campaign_layout(spark: SparkSession, data_dir: str, output
 def changes_to_marketing_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole chain: facet topics, merged events, history and latest table, marketing table."""
     workspace = Workspace(spark, output)
-    changes, merged = replay_topic(workspace, "facet_changes"), _event_topic(workspace)
-    builder = EventBuilder(workspace, read_table(spark, data_dir, "address_lines"), merged)
+    merged = _event_topic(workspace)
+    builder = EventBuilder(workspace, read_for_parsing(spark, data_dir, "address_lines"), merged)
     marketing = MarketingTable(workspace, signed_ids=True)
     latest = LatestTable(workspace, deletes=True, signed_ids=True, followers=[marketing])
     tables = TableService(workspace, [HistoryTable(workspace), latest])
-    for delivery in deliveries(read_for_parsing(spark, data_dir, "facet_changes"), "facet_changes"):
-        changes.deliver(delivery)
+
+    def run_stages(changes: FileTopic) -> None:
         builder.catch_up(changes)
         tables.catch_up(merged)
+
+    RetainedLog(workspace, data_dir, "facet_changes").replay(run_stages)
     return _marketing_rows(marketing)
 
 
@@ -144,18 +147,17 @@ def start_at_latest_and_resume(
     service is stopped, and saved progress rather than the start position decides where it goes on.
     """
     workspace = Workspace(spark, output)
-    log = read_table(spark, data_dir, EVENT_LOG)
-    starts = log.where(F.col("msg_ts") >= started_at).groupBy("shard").agg(F.min("log_offset").alias("start"))
+    log = RetainedLog(workspace, data_dir, EVENT_LOG, in_order=True)
+    starts = log.rows.where(F.col("msg_ts") >= started_at).groupBy("shard").agg(F.min("log_offset").alias("start"))
     # One row per shard.
-    marked = log.join(F.broadcast(starts), "shard", "left")
+    marked = log.rows.join(F.broadcast(starts), "shard", "left")
     is_backlog = F.col("start").isNull() | (F.col("log_offset") < F.col("start"))
 
     history = HistoryTable(workspace)
     service = TableService(workspace, [history], StreamSettings(start_at=LATEST))
-    topic = replay_topic(workspace, EVENT_LOG)
-    for delivery in (marked.where(is_backlog), *deliveries(marked.where(~is_backlog), EVENT_LOG)):
-        topic.deliver(delivery.drop("start"))
-        service.catch_up(topic)
+    log.topic.deliver(marked.where(is_backlog).drop("start"))
+    service.catch_up(log.topic)
+    log.replay(service.catch_up, marked.where(~is_backlog).drop("start"))
     return history.read().select(*PLACE, "msg_ts", "user_id")
 
 
@@ -169,7 +171,8 @@ def reset_and_rebuild(
     workspace = Workspace(spark, output)
     tables = [HistoryTable(workspace), LatestTable(workspace), MarketingTable(workspace)]
     service = TableService(workspace, tables)
-    topic, log = replay_topic(workspace, EVENT_LOG), read_for_parsing(spark, data_dir, EVENT_LOG)
+    topic = FileTopic(spark, workspace.path(f"replayed_{EVENT_LOG}"), SCHEMAS[EVENT_LOG])
+    log = read_for_parsing(spark, data_dir, EVENT_LOG)
     topic.deliver(log.where(F.col("msg_ts") >= started_at))
     service.catch_up(topic)
     before = [table.read().count() for table in tables]

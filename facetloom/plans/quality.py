@@ -79,7 +79,7 @@ def capture_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aml_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the distribution of AML scores for each KYC status."""
-    return monitoring.aml_distribution(read_table(spark, data_dir, "user_compliance"))
+    return monitoring.aml_distribution(read_for_parsing(spark, data_dir, "user_compliance"))
 
 
 def hot_users_approx(spark: SparkSession, data_dir: str, *, share: float = 0.02) -> DataFrame:
@@ -116,7 +116,8 @@ def stream_edit_bursts(
 
 def _check_table(workspace: Workspace, data_dir: str, facet: str, strict: bool = False) -> DataFrame:
     """Write both outputs in one pass, as the folders ``verdict=clean`` and ``verdict=quarantine``."""
-    checked = schema_checks.check_table(read_table(workspace.spark, data_dir, f"user_{facet}"), facet, strict=strict)
+    table = read_for_parsing(workspace.spark, data_dir, f"user_{facet}")
+    checked = schema_checks.check_table(table, facet, strict=strict)
     judged = checked.withColumn("verdict", F.when(F.col("is_valid"), "clean").otherwise("quarantine"))
     stored = workspace.save(f"checked_{facet}", judged.drop("is_valid"), ["verdict"])
     return stored.select("user_id", F.inline("violations"))

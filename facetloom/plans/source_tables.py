@@ -12,7 +12,7 @@ from facetloom.domain import FACETS, TOPIC_PREFIX
 from facetloom.functions import documents as doc
 from facetloom.operators import capture, changelog, views
 from facetloom.operators.relational import union_all
-from facetloom.sources.inputs import SCHEMAS, read_facet_tables
+from facetloom.sources.inputs import SCHEMAS, read_facet_tables, read_for_parsing
 from facetloom.sources.topics import FileTopic
 from facetloom.sources.workspace import Workspace
 from facetloom.streaming.capture import CaptureRouter, TableMirror
@@ -29,7 +29,8 @@ def full_user_view(spark: SparkSession, data_dir: str, *, view_name: str = "full
 
 def user_view_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the four documents into one typed row per user; a bad member is null, never an error."""
-    return views.typed_view(views.full_view(read_facet_tables(spark, data_dir)))
+    tables = read_facet_tables(spark, data_dir) | {"profile": read_for_parsing(spark, data_dir, "user_profile")}
+    return views.typed_view(views.full_view(tables))
 
 
 def facet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,29 @@ PREFERRED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # With a class loader of its own, every start of a stream would compile all generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# Preferred only on a single machine, where Spark's default starts a shell for every file that it renames.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+# These take effect only when a session is created.
+STARTUP_SETTINGS = {
+    # One micro-batch uses more generated classes than the default hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression doubles the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create a configured session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("facetloom").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("facetloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
@@ -41,7 +58,7 @@ def configure(spark: SparkSession) -> SparkSession:
         spark.conf.set(name, value)
     preferred = dict(PREFERRED_SETTINGS)
     if _is_local(spark):
-        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        preferred |= {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

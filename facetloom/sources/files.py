@@ -49,9 +49,14 @@ def appearing_at_once(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield a path that Spark's readers overlook, and give it the name ``folder`` once it is written."""
     hidden = f"{folder.rpartition('/')[0]}/_writing-{uuid.uuid4().hex}"
     yield hidden
-    file_system, source = _resolve(spark, hidden)
-    if not file_system.rename(source, _resolve(spark, folder)[1]):
-        raise OSError(f"Could not rename {hidden} to {folder}")
+    move(spark, hidden, folder)
+
+
+def move(spark: SparkSession, folder: str, target: str) -> None:
+    """Give a folder another name on the same file system."""
+    file_system, source = _resolve(spark, folder)
+    if not file_system.rename(source, _resolve(spark, target)[1]):
+        raise OSError(f"Could not rename {folder} to {target}")
 
 
 def remove_own(spark: SparkSession, folder: str) -> bool:

@@ -32,30 +32,39 @@ SCHEMAS = {
 }
 
 # Compressed JSON of this size keeps a core busy for longer than a shuffle of it takes.
-_WORTH_A_TASK = 256 << 10
+_WORTH_A_TASK = 96 << 10
 # Spark does not cut files into splits smaller than this.
 _SMALLEST_SPLIT = 4 << 20
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as a Parquet file or as a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table with its declared schema."""
+    return configure(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose JSON is about to be parsed.
 
-    Parsing costs far more than scanning, so a table too small to give every core a split is dealt
+    Parsing costs far more than scanning, so a table too small to give most cores a split is dealt
     out over the cores first. Larger tables are read as they are, without a shuffle.
     """
     rows = read_table(spark, data_dir, name)
-    cores, file_count = spark.sparkContext.defaultParallelism, len(rows.inputFiles())
-    if file_count >= cores:
+    file_count = len(rows.inputFiles())
+    if file_count >= spark.sparkContext.defaultParallelism:
         return rows
-    size = files.size_of(spark, f"{data_dir}/{name}.parquet")
-    tasks = min(cores, size // _WORTH_A_TASK)
-    splits = max(file_count, size // _SMALLEST_SPLIT)
-    return rows.repartition(tasks) if tasks > 2 * splits else rows
+    size = files.size_of(spark, table_path(data_dir, name))
+    tasks, splits = useful_tasks(spark, size), max(file_count, size // _SMALLEST_SPLIT, 1)
+    return rows.repartition(tasks) if tasks >= 2 * splits else rows
+
+
+def useful_tasks(spark: SparkSession, size: int) -> int:
+    """How many cores it pays to use for parsing ``size`` bytes of stored JSON."""
+    return max(1, min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK))
 
 
 def read_facet_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

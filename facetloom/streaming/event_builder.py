@@ -57,7 +57,9 @@ class EventBuilder(Service):
     def plan(self, records: DataFrame) -> DataFrame:
         triaged = changelog.triage(records, strict=self._strict)
         is_rejected = F.col("handling") == QUARANTINE
-        rejected = triaged.where(is_rejected).select(*self.quarantine.columns)
+        # Rejected records bypass the state. Naming the suspects spares that branch most document parsing.
+        suspects = triaged.where(~F.col("is_readable") | (F.col("facet") == "profile"))
+        rejected = suspects.where(is_rejected).select(*self.quarantine.columns)
         return union_all([_changed_users(triaged.where(~is_rejected)), rejected])
 
     def write(self, rows: DataFrame, batch: str) -> None:

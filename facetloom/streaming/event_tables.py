@@ -35,6 +35,13 @@ _INSTANT = timedelta(microseconds=1)
 
 
 class EventSink(Protocol):
+    """A table that the table service feeds."""
+
+    keeps_every_record: bool
+    """Whether a record that is delivered twice would be stored twice."""
+    passes: int
+    """How often ``absorb`` reads its rows."""
+
     def absorb(self, rows: DataFrame, batch: str) -> None:
         """Take in a batch of records that have the columns of ``events.as_table_rows``."""
 
@@ -43,6 +50,8 @@ class HistoryTable(AppendTable):
     """Every record of the topic, stored by the day of ``ingestion_ts``."""
 
     name = "user_profile_snapshot"
+    keeps_every_record = True
+    passes = 1
 
     def __init__(self, workspace: Workspace):
         schema = f"{_USER_AND_FACETS}, {_STAMPS_AND_PLACE}"
@@ -80,6 +89,8 @@ class _NewestPerUser(KeyedTable):
     """
 
     name: str
+    keeps_every_record = False
+    passes = 1
 
     def __init__(self, workspace: Workspace, columns: str, order: Sequence[str] = LOG_ORDER, key: str = "user_id"):
         super().__init__(
@@ -111,6 +122,7 @@ class LatestTable(_NewestPerUser):
     """
 
     name = "user_profile_latest"
+    passes = 2
 
     def __init__(
         self,
@@ -218,10 +230,11 @@ class TableService(Service):
     def __init__(self, workspace: Workspace, tables: Sequence[EventSink], settings: StreamSettings | None = None):
         super().__init__(workspace, settings)
         self._tables = tables
+        self.reads_batch_once = sum(table.passes for table in tables) == 1
 
     def plan(self, records: DataFrame) -> DataFrame:
         # A repeated record changes nothing in a keyed table, so only a history has to remember any.
-        if any(isinstance(table, HistoryTable) for table in self._tables):
+        if any(table.keeps_every_record for table in self._tables):
             records = self.without_repeats(records, events.PLACE)
         return events.as_table_rows(records, F.current_timestamp())
 

@@ -119,6 +119,8 @@ class StaleOverwrites(Service):
     or before that row's place is a repeat.
     """
 
+    needs_log_order = True
+
     def __init__(self, workspace: Workspace, settings: StreamSettings | None = None):
         super().__init__(workspace, settings)
         schema = "facet string, shard int, log_offset bigint, user_id bigint, updated_at timestamp"

@@ -44,6 +44,8 @@ class ActiveUserEstimates(Service):
     Adding a user to a sketch twice changes nothing, so neither users nor activities are remembered.
     """
 
+    reads_batch_once = True
+
     def __init__(self, workspace: Workspace, preferences: DataFrame, settings: StreamSettings | None = None):
         super().__init__(workspace, settings)
         self._zones = materialize(engagement.preferred_timezones(preferences))

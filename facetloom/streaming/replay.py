@@ -1,55 +1,88 @@
-"""Running a service over a retained log, to build its tables from the past."""
+"""Running services over a retained log, to build their tables from the past."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetloom.sources.inputs import SCHEMAS, read_for_parsing
+from facetloom.domain import LOG_ORDER
+from facetloom.sources import files
+from facetloom.sources.inputs import SCHEMAS, read_table, table_path, useful_tasks
 from facetloom.sources.topics import FileTopic
 from facetloom.sources.workspace import Workspace
 from facetloom.streaming.service import Service
 
 AnyService = TypeVar("AnyService", bound=Service)
 
-# The column in whose order each log arrives.
+# The columns in whose order each log arrived.
 ARRIVAL_ORDER = {
-    "facet_changes": "log_offset",
-    "business_events": "log_offset",
-    "change_envelopes": "change_seq",
-    "wide_updates": "write_no",
-    "user_activity": "received_at",
+    "facet_changes": LOG_ORDER,
+    "business_events": LOG_ORDER,
+    "change_envelopes": ("change_seq",),
+    "wide_updates": ("write_no",),
+    "user_activity": ("received_at",),
 }
 
-# A session setting: more deliveries make smaller batches, and less work to repeat after a failure.
-DELIVERIES_SETTING = "spark.facetloom.replay.deliveries"
-_DEFAULT_DELIVERIES = 3
+# A session setting: more batches are smaller ones, with less work to repeat after a failure.
+MIN_BATCHES_SETTING = "spark.facetloom.replay.minBatches"
+_DEFAULT_MIN_BATCHES = 2
+_BATCH_BYTES_PER_CORE = 128 << 20
 
 
-def replay(service: AnyService, data_dir: str, log: str) -> AnyService:
-    """Deliver a log to a service part by part. The service stops after each part and resumes with the next."""
-    topic = replay_topic(service.workspace, log)
-    for delivery in deliveries(read_for_parsing(service.spark, data_dir, log), log):
-        topic.deliver(delivery)
-        service.catch_up(topic)
-    return service
+class RetainedLog:
+    """An input table that services read as a ``topic``, in batches whose size follows the cluster's.
+
+    A table of several files is streamed where it lies. But Spark cannot end a batch inside a file, and
+    files have no order. So a single file, and any log that has to be read ``in_order``, is first sorted
+    into parts. These reach the topic one by one; its readers stop after each and resume with the next.
+
+    Either way, a replay that is run again in the same workspace goes on where it left off.
+    """
 
+    def __init__(self, workspace: Workspace, data_dir: str, name: str, *, in_order: bool = False):
+        self._spark, path = workspace.spark, table_path(data_dir, name)
+        self.rows = read_table(self._spark, data_dir, name)
+        size = files.size_of(self._spark, path)
+        fewest = int(self._spark.conf.get(MIN_BATCHES_SETTING, str(_DEFAULT_MIN_BATCHES)))
+        cores = self._spark.sparkContext.defaultParallelism
+        self._batches = max(fewest, math.ceil(size / (cores * _BATCH_BYTES_PER_CORE)))
+        self._batch_bytes = size // self._batches + 1
+        self._order = ARRIVAL_ORDER[name]
+        self._in_place = not in_order and len(self.rows.inputFiles()) > 1
+        # A log that has grown is another edition, which is delivered anew.
+        self._edition = f"{name}-{size}"
+        self._waiting = workspace.path(f"undelivered/{self._edition}")
+        if self._in_place:
+            self.topic = FileTopic(self._spark, path, SCHEMAS[name], {"maxBytesPerTrigger": str(self._batch_bytes)})
+        else:
+            self.topic = FileTopic(self._spark, workspace.path(f"replayed_{name}"), SCHEMAS[name])
 
-def replay_topic(workspace: Workspace, log: str) -> FileTopic:
-    """The topic in a workspace that a log is delivered to."""
-    return FileTopic(workspace.spark, workspace.path(f"replayed_{log}"), SCHEMAS[log])
+    def replay(self, catch_up: Callable[[FileTopic], None], rows: DataFrame | None = None) -> None:
+        """Call ``catch_up`` whenever the topic has grown. A log ``in_order`` can be cut down to some ``rows``."""
+        parts = [] if self._in_place else self._undelivered_parts(self.rows if rows is None else rows)
+        for part in parts:
+            files.move(self._spark, f"{self._waiting}/{part}", f"{self.topic.path}/{self._edition}-{part}")
+            catch_up(self.topic)
+        if not parts:
+            catch_up(self.topic)
 
+    def _undelivered_parts(self, rows: DataFrame) -> list[str]:
+        if not files.exists(self._spark, self._waiting):
+            tasks = useful_tasks(self._spark, self._batch_bytes)
+            # Numbering the rows lets the sort spread many copies of one record over several tasks.
+            numbered = rows.withColumn("copy", F.monotonically_increasing_id())
+            ordered = numbered.repartitionByRange(self._batches * tasks, *self._order, "copy").drop("copy")
+            part = F.lpad(F.floor(F.spark_partition_id() / tasks).cast("string"), 8, "0")
+            with files.appearing_at_once(self._spark, self._waiting) as hidden:
+                ordered.withColumn("part", part).write.partitionBy("part").parquet(hidden)
+        return files.names_in(self._spark, self._waiting, "part=")
 
-def deliveries(rows: DataFrame, log: str) -> Iterator[DataFrame]:
-    """Cut the rows of a log into consecutive parts of similar size, in order of arrival."""
-    position = F.col(ARRIVAL_ORDER[log])
-    count = int(rows.sparkSession.conf.get(DELIVERIES_SETTING, str(_DEFAULT_DELIVERIES)))
-    fractions = [part / count for part in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(position, fractions)).first()[0] if fractions else None
-    for cut in sorted(set(cuts or ())):
-        yield rows.where(position <= cut)
-        rows = rows.where(position > cut)
-    yield rows
+
+def replay(service: AnyService, data_dir: str, log: str) -> AnyService:
+    """Let a service work off the whole of a retained log."""
+    RetainedLog(service.workspace, data_dir, log, in_order=service.needs_log_order).replay(service.catch_up)
+    return service

@@ -46,6 +46,10 @@ class Service(ABC):
     """
 
     output_mode = "append"
+    needs_log_order = False
+    """Whether the result is right only if no record arrives in a later batch than one behind it."""
+    reads_batch_once = False
+    """Whether ``write`` is a single pass over the batch, which then need not be cached."""
 
     def __init__(self, workspace: Workspace, settings: StreamSettings | None = None):
         self.workspace = workspace
@@ -61,7 +65,7 @@ class Service(ABC):
 
     @abstractmethod
     def write(self, rows: DataFrame, batch: str) -> None:
-        """Store one non-empty batch of the plan's output."""
+        """Store one batch of the plan's output."""
 
     def start(self, topic: Topic) -> StreamingQuery:
         """Run in the background until stopped."""
@@ -101,16 +105,22 @@ class Service(ABC):
     def _run_batch(self, rows: DataFrame, number: int) -> None:
         # Batch numbers start over after a reset, and the query's id changes with them.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with _adaptive(rows.sparkSession), temporary_scratch(self.spark), cached(rows):
-            # Counting runs the whole plan, which Spark requires even if no write looks at the rows.
-            if rows.count():
-                self.write(rows, f"{query_id[:8]}-{number}")
+        batch = f"{query_id[:8]}-{number}"
+        with _adaptive(rows.sparkSession), temporary_scratch(self.spark):
+            if self.reads_batch_once:
+                self.write(rows, batch)
+                return
+            with cached(rows):
+                # Counting fills the cache, so that writes which run side by side do not each run the plan.
+                if rows.count():
+                    self.write(rows, batch)
 
 
 class AggregateService(Service):
     """A service whose plan is a streaming aggregation by ``key``; the changed groups are upserted."""
 
     output_mode = "update"
+    reads_batch_once = True
     table_name: str
     key: Sequence[str]
     schema: str
@@ -120,6 +130,9 @@ class AggregateService(Service):
         self._table = KeyedTable(self.spark, workspace.path(self.table_name), self.schema, self.key)
 
     def write(self, rows: DataFrame, batch: str) -> None:
+        if self._table.has_merged(batch):
+            # The table skips a repeated batch, but the plan has to run for Spark to save its state.
+            rows.write.format("noop").mode("append").save()
         self._table.merge(rows, batch)
 
     def read(self) -> DataFrame:

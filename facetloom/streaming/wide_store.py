@@ -15,6 +15,8 @@ from facetloom.streaming.service import Service, StreamSettings
 class WideRows(Service):
     """Merges cell-level writes into one stored row per user. Late and repeated writes do no harm."""
 
+    reads_batch_once = True
+
     def __init__(self, workspace: Workspace, settings: StreamSettings | None = None):
         super().__init__(workspace, settings)
         self.table = KeyedTable(
@@ -35,6 +37,8 @@ class WideRows(Service):
 class FacetFeeds(Service):
     """Splits the write log into one keyed change feed per public cell."""
 
+    reads_batch_once = True
+
     def __init__(self, workspace: Workspace, settings: StreamSettings | None = None):
         super().__init__(workspace, settings)
         self.table = AppendTable(
