@@ -11,6 +11,9 @@ from facetloom.domain import FACETS, MEMBERS
 from facetloom.functions import documents as doc
 from facetloom.functions.text import parse_date, parse_id, parse_instant
 
+# The members in which a record key may name its user. Older producers use the second.
+KEY_MEMBERS = ("user_id", "id")
+
 _READERS = {
     "string": doc.string_member,
     "boolean": doc.boolean_member,
@@ -66,10 +69,9 @@ def record_key(user_id: Column) -> Column:
 
 
 def key_owner(key: Column, *, signed: bool = False) -> Column:
-    """The user whom the JSON text of a record key names. Older producers call the member ``id``."""
-    names = ("user_id", "id")
-    members = doc.member_texts(key, names)
-    return F.coalesce(*(parse_id(members[name], signed=signed) for name in names))
+    """The user whom the JSON text of a record key names."""
+    members = doc.member_texts(key, KEY_MEMBERS)
+    return F.coalesce(*(parse_id(members[name], signed=signed) for name in KEY_MEMBERS))
 
 
 def merged_event() -> Column:

@@ -87,7 +87,8 @@ def triage(changes: DataFrame, *, strict: bool = False) -> DataFrame:
     is_profile = F.col("facet") == "profile"
     no_object = ~is_tombstone() & ~doc.is_object("document")
     reason = (
-        F.when(is_tombstone(), None)
+        F.when(F.isnull("user_id"), "no_key")
+        .when(is_tombstone(), None)
         .when(F.col("row").isNull(), "payload_not_json")
         .when(~F.col("is_readable"), "payload_not_object")
         .when(F.col("form") == "kept_text", "document_not_json")
@@ -95,7 +96,7 @@ def triage(changes: DataFrame, *, strict: bool = False) -> DataFrame:
         .when(is_profile & typed("address", "document").isNull(), "no_address")
     )
     failure = F.raise_error(F.format_string("Bad %s record at shard %s, offset %s: %s", *PLACE, reason))
-    unusable = ~F.col("is_readable") | (is_profile & no_object)
+    unusable = F.isnull("user_id") | ~F.col("is_readable") | (is_profile & no_object)
     handling = F.when(unusable, failure if strict else QUARANTINE).otherwise("pass")
     return bind(records, handling=handling).withColumn("reason", reason)
 

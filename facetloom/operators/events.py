@@ -23,7 +23,8 @@ PLACE = ["shard", "log_offset"]
 def with_user(records: DataFrame, facets: Sequence[str] = ()) -> DataFrame:
     """Add ``user_id`` and any ``facets`` as text: a string member's content, any other member's JSON."""
     names = ["user_id", *facets]
-    return bind(records, members=doc.member_texts("payload", names)).select(*records.columns, "members.*")
+    read = bind(records, members=doc.member_texts("payload", names))
+    return read.withColumns({name: F.col("members")[name] for name in names}).drop("members")
 
 
 def with_event_documents(records: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame:

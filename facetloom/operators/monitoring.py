@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from facetloom.domain import FACET_SCHEMAS, FACETS, LOG_ORDER, MEMBERS, UNKNOWN_ZIPCODE
 from facetloom.functions import documents as doc
-from facetloom.functions.facets import parsed_name, typed
-from facetloom.functions.text import has_text
+from facetloom.functions.facets import KEY_MEMBERS, parsed_name, typed
+from facetloom.functions.text import has_text, parse_id
 from facetloom.operators import changelog, events, facet_history, schema_checks
 from facetloom.operators.relational import bind, latest_per_key, union_all
 from facetloom.operators.views import parse_facets
@@ -102,9 +102,7 @@ def hot_users(changes: DataFrame, share: float) -> DataFrame:
 def reconcile(changes: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Compare the state that the topics add up to with the source tables, member by typed member."""
     key = ["facet", "user_id"]
-    compared = {
-        facet: [spec.name for spec in FACET_SCHEMAS[facet] if spec.name != "id"] for facet in FACETS
-    }
+    compared = {facet: [spec.name for spec in FACET_SCHEMAS[facet] if spec.name != "id"] for facet in FACETS}
     values = F.struct(
         *(
             F.when(F.col("facet") == facet, typed(name, "document")).alias(name)
@@ -138,7 +136,7 @@ def daily_event_quality(records: DataFrame) -> DataFrame:
     """Per day and facet, how many published events lack the facet, keep its schema or break it."""
 
     def violation_count(facet: str) -> Column:
-        found = schema_checks.violations(facet, parsed_name(facet))
+        found = schema_checks.violations(FACET_SCHEMAS[facet], parsed_name(facet))
         member = doc.member("event", facet)
         is_present = member.isNotNull() & ~F.is_variant_null(member)
         return F.when(is_present, schema_checks.unexcused_count(found)).alias(facet)
@@ -180,5 +178,28 @@ def daily_zipcode_quality(records: DataFrame, city: str) -> DataFrame:
     )
 
 
+def daily_key_audit(records: DataFrame) -> DataFrame:
+    """Per day and form of record key, how many published events name the same user as their key.
+
+    ``key_form`` is the member in which the key has its id, 'user_id' or 'id', and otherwise 'unusable'.
+    """
+    keyed = bind(events.with_user(records), key=doc.member_texts("msg_key", KEY_MEMBERS))
+    ids = {name: parse_id(F.col("key")[name]) for name in KEY_MEMBERS}
+    form = F.coalesce(*(F.when(found.isNotNull(), name) for name, found in ids.items()), F.lit("unusable"))
+    agrees = F.coalesce(*ids.values()) == parse_id(F.col("user_id"))
+    verdicts = {"event_day": F.to_date("msg_ts"), "key_form": form, "agrees": agrees}
+    return (
+        keyed.withColumns(verdicts)
+        .select(*events.PLACE, *verdicts)
+        .distinct()
+        .groupBy("event_day", "key_form")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if("agrees").alias("same_user"),
+            F.count_if(~F.col("agrees")).alias("other_user"),
+        )
+    )
+
+
 def _quantiles(value: Column) -> Column:
     return F.percentile_approx(value, list(QUANTILES.values()), _QUANTILE_ACCURACY)

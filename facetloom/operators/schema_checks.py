@@ -7,6 +7,8 @@ that is no object breaks only 'type', for the member '$'.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +36,9 @@ _EXCUSES = {
 }
 
 
-def violations(facet: str, document: Column | str) -> Column:
+def violations(schema: Sequence[Member], document: Column | str) -> Column:
     """All violations of a parsed document, in schema order; an empty array if it is valid."""
-    found = F.concat(*(_member_violations(spec, document) for spec in FACET_SCHEMAS[facet]))
+    found = F.concat(*(_member_violations(spec, document) for spec in schema))
     return F.when(doc.is_object(document), found).otherwise(_violation("$", "type"))
 
 
@@ -45,9 +47,12 @@ def unexcused_count(found: Column) -> Column:
     return F.size(F.array_remove(found["excused"], True))
 
 
-def check_table(table: DataFrame, facet: str, *, strict: bool = False) -> DataFrame:
-    """Add ``violations`` and ``is_valid`` to a source table. ``strict`` excuses nothing."""
-    checked = bind(parse_facets(table, [facet]), violations=violations(facet, parsed_name(facet)))
+def check_table(
+    table: DataFrame, facet: str, schema: Sequence[Member] | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Add ``violations`` of the facet's schema, or another, and ``is_valid``. ``strict`` excuses nothing."""
+    found = violations(schema or FACET_SCHEMAS[facet], parsed_name(facet))
+    checked = bind(parse_facets(table, [facet]), violations=found)
     counted = F.size("violations") if strict else unexcused_count(F.col("violations"))
     return checked.withColumn("is_valid", counted == 0).drop(parsed_name(facet))
 
@@ -57,7 +62,7 @@ def check_changes(changes: DataFrame) -> DataFrame:
     records = changelog.with_document(changelog.with_row(changelog.facet_records(changes)))
     found = F.when(changelog.is_tombstone(), _none()).when(~F.col("is_readable"), _violation("$", "unreadable"))
     for facet in FACETS:
-        found = found.when(F.col("facet") == facet, violations(facet, "document"))
+        found = found.when(F.col("facet") == facet, violations(FACET_SCHEMAS[facet], "document"))
     checked = records.select(*changes.columns, "facet", found.alias("violations"))
     return checked.withColumn("is_valid", unexcused_count(F.col("violations")) == 0)
 
@@ -82,10 +87,9 @@ def _member_violations(spec: Member, document: Column | str) -> Column:
 
 def _item_violations(spec: Member, document: Column | str) -> Column:
     strings = doc.strings_member(document, spec.name)
-    broken = {
-        "item_type": F.size(strings) < F.size(doc.list_member(document, spec.name)),
-        "item_enum": F.size(F.array_except(strings, F.lit(list(spec.allowed)))) > 0,
-    }
+    broken = {"item_type": F.size(strings) < F.size(doc.list_member(document, spec.name))}
+    if spec.allowed:
+        broken["item_enum"] = F.size(F.array_except(strings, F.lit(list(spec.allowed)))) > 0
     return F.concat(*(F.when(test, _violation(spec.name, rule)).otherwise(_none()) for rule, test in broken.items()))
 
 

@@ -7,14 +7,15 @@ that does not depend on how many there are.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetloom.domain import CHANNELS, LANGUAGES, TIME_SLOTS
 from facetloom.functions.facets import typed_columns
-from facetloom.operators.relational import first_per_key
 from facetloom.operators.views import parse_facets
 
 TRAITS = (*LANGUAGES, *CHANNELS, *TIME_SLOTS)
@@ -24,10 +25,10 @@ _RESTARTS = 40
 _MAX_ITERATIONS = 100
 
 
-def preference_traits(preferences: DataFrame) -> DataFrame:
-    """Each user's ``traits``: 1.0 or 0.0 for every entry of ``TRAITS``."""
-    members = parse_facets(preferences, ["preferences"]).select(
-        "user_id", *typed_columns("language", "notification_channels", "notification_time")
+def with_traits(rows: DataFrame) -> DataFrame:
+    """Add ``traits`` to rows with the JSON text ``preferences``: 1.0 or 0.0 for every entry of ``TRAITS``."""
+    members = parse_facets(rows, ["preferences"]).select(
+        *rows.columns, *typed_columns("language", "notification_channels", "notification_time")
     )
     tests = [
         *(F.col("language") == language for language in LANGUAGES),
@@ -35,7 +36,12 @@ def preference_traits(preferences: DataFrame) -> DataFrame:
         *(F.array_contains("notification_time", slot) for slot in TIME_SLOTS),
     ]
     traits = F.array(*(test.eqNullSafe(True).cast("double") for test in tests))
-    return members.select("user_id", traits.alias("traits"))
+    return members.select(*rows.columns, traits.alias("traits"))
+
+
+def preference_traits(preferences: DataFrame) -> DataFrame:
+    """Each user's ``traits``."""
+    return with_traits(preferences).select("user_id", "traits")
 
 
 def fit(users: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
@@ -53,18 +59,17 @@ def fit(users: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
 
 def assign(users: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``segment`` whose centre is nearest, also to users who came after the model was learnt."""
-    centres = model.select(F.collect_list(F.struct("segment", "centre"))).scalar()
-    squares = F.zip_with("traits", "centre", lambda trait, mean: (trait - mean) * (trait - mean))
-    distances = (
-        users.select("traits")
-        .distinct()
-        .withColumn("centres", centres)
-        .select("traits", F.inline("centres"))
-        .select("traits", "segment", F.aggregate(squares, F.lit(0.0), lambda total, x: total + x).alias("distance"))
-    )
-    # One row per kind of user.
-    nearest = F.broadcast(first_per_key(distances, ["traits"], ["distance", "segment"]).drop("distance"))
-    return users.join(nearest, "traits")
+
+    def distance(centre: Sequence[float]) -> Column:
+        # A trait is 0 or 1, so its squared difference from a mean is linear in it.
+        return sum(F.col("traits")[index] * (1 - 2 * mean) + mean**2 for index, mean in enumerate(centre))
+
+    # The model has one row per segment.
+    ranked = [
+        F.struct(distance(row.centre).alias("distance"), F.lit(row.segment).alias("segment")) for row in model.collect()
+    ]
+    nearest = F.array_min(F.array(*ranked))["segment"] if ranked else F.lit(None).cast("int")
+    return users.withColumn("segment", nearest)
 
 
 def _k_means(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:

@@ -143,12 +143,24 @@ def match_by_words(rows: DataFrame, address_lines: DataFrame) -> DataFrame:
 
 def match_exactly(rows: DataFrame, address_collections: DataFrame) -> DataFrame:
     """Add the ``lookup_key`` of each 'street, ..., city, region' address, and its ``postcode``."""
-    pieces = F.split("address", ",")
-    region = F.substring_index(_piece(pieces, -1), " ", 1)
-    key = F.when(F.size(pieces) >= 3, register.exact_key(_piece(pieces, 1), _piece(pieces, -2), region))
-    known = register.last_postcodes(address_collections).where("has_postcode")
-    known = known.select(F.col("address_key").alias("lookup_key"), "postcode")
-    return lookup(rows.withColumn("lookup_key", key), known, "lookup_key").fillna({"postcode": UNKNOWN_POSTCODE})
+    keyed = rows.withColumn("lookup_key", _exact_key_as_written())
+    return lookup(keyed, _known_postcodes(address_collections), "lookup_key").fillna({"postcode": UNKNOWN_POSTCODE})
+
+
+def match_exactly_or_respelt(rows: DataFrame, address_collections: DataFrame) -> DataFrame:
+    """Add the ``postcode`` of the address as written or else of the rows' ``lookup_key``, and ``found_as``."""
+    known = materialize(_known_postcodes(address_collections))
+    attempts = (
+        rows.withColumn("written_key", _exact_key_as_written())
+        .join(known.toDF("written_key", "written"), "written_key", "left")
+        .join(known.toDF("lookup_key", "standardised"), "lookup_key", "left")
+    )
+    spellings = ("written", "standardised")
+    return attempts.select(
+        *rows.columns,
+        F.coalesce(*spellings, F.lit(UNKNOWN_POSTCODE)).alias("postcode"),
+        F.coalesce(*(F.when(F.isnotnull(spelling), spelling) for spelling in spellings)).alias("found_as"),
+    )
 
 
 def match_fuzzily(rows: DataFrame, address_lines: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -184,6 +196,17 @@ def _best_hits(hits: DataFrame) -> DataFrame:
     return hits.groupBy("address_id").agg(best.alias("hit"))
 
 
+def _exact_key_as_written() -> Column:
+    pieces = F.split("address", ",")
+    region = F.substring_index(_piece(pieces, -1), " ", 1)
+    return F.when(F.size(pieces) >= 3, register.exact_key(_piece(pieces, 1), _piece(pieces, -2), region))
+
+
+def _known_postcodes(address_collections: DataFrame) -> DataFrame:
+    known = register.last_postcodes(address_collections).where("has_postcode")
+    return known.select(F.col("address_key").alias("lookup_key"), "postcode")
+
+
 def _piece(pieces: Column, index: int) -> Column:
     return trim(F.try_element_at(pieces, F.lit(index)))
 

@@ -93,6 +93,32 @@ def address_standardisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return address_parsing.standardise(_addresses(spark, data_dir), _lines(spark, data_dir))
 
 
+def standardised_postcode_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look every address up exactly, and where that fails, once more in the register's spelling.
+
+    ``found_as`` tells which attempt gave the postcode: 'written', 'standardised', or null for neither.
+    """
+    collections, addresses = read_for_parsing(spark, data_dir, "address_collections"), _addresses(spark, data_dir)
+    respelt = address_parsing.standardise(addresses, _lines(spark, data_dir)).select("user_id", "address", "lookup_key")
+    return zipcodes.match_exactly_or_respelt(respelt, collections).select("user_id", "postcode", "found_as")
+
+
+def zipcode_rule_disagreements(spark: SparkSession, data_dir: str, *, city: str = SERVED_CITY) -> DataFrame:
+    """List the users whose zipcode would change if enrichment matched whole words instead of characters.
+
+    ``effect`` is 'gained' or 'lost' if only one of the two rules finds a zipcode, and otherwise 'changed'.
+    """
+    lines = _lines(spark, data_dir)
+    by_characters = ZipcodeEnricher(lines, city, unknown=None).match(materialize(_addresses(spark, data_dir)))
+    old, new = F.nullif("by_characters", F.lit("")), F.col("zipcode")
+    effect = F.when(old.isNull(), "gained").when(new.isNull(), "lost").otherwise("changed")
+    return (
+        zipcodes.match_by_words(materialize(by_characters.withColumnRenamed("zipcode", "by_characters")), lines)
+        .where(~old.eqNullSafe(new))
+        .select("user_id", "matched_key", old.alias("by_characters"), new.alias("by_words"), effect.alias("effect"))
+    )
+
+
 def postcode_imputation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn postcode areas from coordinates; write the model, the filled register and the held-out accuracy.
 

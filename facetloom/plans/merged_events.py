@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from facetloom.domain import DO_NOT_SELL, FACETS, LOG_ORDER, MEMBERS
 from facetloom.functions import documents as doc
 from facetloom.functions.facets import facet_list, parsed_name, typed, typed_columns
-from facetloom.operators import events
+from facetloom.operators import capture, events, segments
 from facetloom.operators.events import PLACE
 from facetloom.operators.relational import bind, latest_per_key, union_all
 from facetloom.operators.views import parse_facets
-from facetloom.sources.inputs import SCHEMAS, read_for_parsing
+from facetloom.sources.inputs import SCHEMAS, read_facet_tables, read_for_parsing
 from facetloom.sources.tables import unique_batch
 from facetloom.sources.topics import LATEST, FileTopic
 from facetloom.sources.workspace import Workspace
+from facetloom.streaming.capture import CaptureRouter
 from facetloom.streaming.event_builder import EventBuilder
 from facetloom.streaming.event_tables import (
     CampaignProfileTable,
@@ -38,17 +39,27 @@ def business_event_builder(spark: SparkSession, data_dir: str, output: str | Non
     workspace = Workspace(spark, output)
     topic, address_lines = _event_topic(workspace), read_for_parsing(spark, data_dir, "address_lines")
     replay(EventBuilder(workspace, address_lines, topic), data_dir, "facet_changes")
+    return _last_events(topic)
 
-    last = latest_per_key(topic.read(), ["msg_key"], LOG_ORDER).where(F.col("payload").isNotNull())
-    parsed = bind(last, event=doc.parse("payload"))
-    return parsed.withColumns({parsed_name(facet): doc.member("event", facet) for facet in FACETS}).select(
-        doc.member("event", "user_id").cast("bigint").alias("user_id"),
-        F.col("payload").alias("event"),
-        facet_list(lambda facet: F.col(parsed_name(facet)).isNotNull()).alias("facets"),
-        *typed_columns("email", "zipcode", "language", "marketing_consent"),
-        typed(DO_NOT_SELL).alias("do_not_sell"),
-        *typed_columns("kyc_status", "aml_score"),
-    )
+
+def source_to_business_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build merged events straight from the database: its snapshot first, then its captured changes.
+
+    Both go through the facet topics, which are all that the event builder reads. Returns each live
+    user's last published event.
+    """
+    workspace = Workspace(spark, output)
+    facet_topics = FileTopic(spark, workspace.path("facet_topics"), SCHEMAS["facet_changes"], repeats_records=False)
+    facet_topics.publish(capture.snapshot_records(read_facet_tables(spark, data_dir)), "snapshot")
+    router, merged = CaptureRouter(workspace, facet_topics), _event_topic(workspace)
+    builder = EventBuilder(workspace, read_for_parsing(spark, data_dir, "address_lines"), merged)
+
+    def run_stages(envelopes: FileTopic) -> None:
+        router.catch_up(envelopes)
+        builder.catch_up(facet_topics)
+
+    RetainedLog(workspace, data_dir, "change_envelopes").replay(run_stages)
+    return _last_events(merged)
 
 
 def events_to_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -110,15 +121,16 @@ def marketing_profile_campaign_layout(spark: SparkSession, data_dir: str, output
     workspace = Workspace(spark, output)
     table = CampaignProfileTable(workspace)
     replay(TableService(workspace, [table]), data_dir, EVENT_LOG)
-    return table.read().select(
-        F.col("userId").alias("user_id"),
-        "email",
-        "zipcode",
-        F.col("preferredTime").alias("preferred_time"),
-        F.col("marketingConsent").alias("marketing_consent"),
-        F.col("campaignSegment").alias("campaign_segment"),
-        F.col("eligibleAt").alias("eligible_at"),
-    )
+    return _campaign_rows(table)
+
+
+def campaign_profile_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the campaign layout current with its segment column filled, by a model learnt from the preferences."""
+    workspace = Workspace(spark, output)
+    users = segments.preference_traits(read_for_parsing(spark, data_dir, "user_preferences"))
+    table = CampaignProfileTable(workspace, workspace.save("segment_model", segments.fit(users)))
+    replay(TableService(workspace, [table]), data_dir, EVENT_LOG)
+    return _campaign_rows(table)
 
 
 def changes_to_marketing_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -177,9 +189,7 @@ def reset_and_rebuild(
     service.catch_up(topic)
     before = [table.read().count() for table in tables]
 
-    for table in tables:
-        table.truncate()
-    service.reset_progress()
+    service.reset()
     emptied = [table.read().count() for table in tables]
 
     topic.deliver(log.where(F.col("msg_ts") < started_at))
@@ -199,6 +209,19 @@ def _event_topic(workspace: Workspace) -> FileTopic:
     return FileTopic(workspace.spark, workspace.path("business_event"), SCHEMAS[EVENT_LOG], repeats_records=False)
 
 
+def _last_events(topic: FileTopic) -> DataFrame:
+    last = latest_per_key(topic.read(), ["msg_key"], LOG_ORDER).where(F.col("payload").isNotNull())
+    parsed = bind(last, event=doc.parse("payload"))
+    return parsed.withColumns({parsed_name(facet): doc.member("event", facet) for facet in FACETS}).select(
+        doc.member("event", "user_id").cast("bigint").alias("user_id"),
+        F.col("payload").alias("event"),
+        facet_list(lambda facet: F.col(parsed_name(facet)).isNotNull()).alias("facets"),
+        *typed_columns("email", "zipcode", "language", "marketing_consent"),
+        typed(DO_NOT_SELL).alias("do_not_sell"),
+        *typed_columns("kyc_status", "aml_score"),
+    )
+
+
 def _streamed_latest(workspace: Workspace, data_dir: str, **rule: bool) -> DataFrame:
     latest = LatestTable(workspace, **rule)
     replay(TableService(workspace, [latest]), data_dir, EVENT_LOG)
@@ -214,3 +237,15 @@ def _with_members(rows: DataFrame, columns: list[str], *members: str) -> DataFra
 def _marketing_rows(table: MarketingTable) -> DataFrame:
     columns = ("user_id", "email", "zipcode", "notification_time", "marketing_consent")
     return table.read().select(*columns, F.col("eligibleAt").alias("eligible_at"))
+
+
+def _campaign_rows(table: CampaignProfileTable) -> DataFrame:
+    return table.read().select(
+        F.col("userId").alias("user_id"),
+        "email",
+        "zipcode",
+        F.col("preferredTime").alias("preferred_time"),
+        F.col("marketingConsent").alias("marketing_consent"),
+        F.col("campaignSegment").alias("campaign_segment"),
+        F.col("eligibleAt").alias("eligible_at"),
+    )

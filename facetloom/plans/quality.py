@@ -1,4 +1,7 @@
-"""Jobs that check documents against their schemas and watch the health of the feeds."""
+"""Jobs that check documents against their schemas and watch the health of the feeds.
+
+The checks of the four tables take a JSON Schema file as ``schema``, to try a new version of one out.
+"""
 
 from __future__ import annotations
 
@@ -8,34 +11,41 @@ from pyspark.sql import functions as F
 from facetloom.domain import SERVED_CITY
 from facetloom.operators import changelog, monitoring, schema_checks
 from facetloom.sources.inputs import read_facet_tables, read_for_parsing, read_table
+from facetloom.sources.json_schema import read_json_schema
 from facetloom.sources.workspace import Workspace
 from facetloom.streaming.feed_monitors import EditBursts, FacetCompletion, SchemaGate, StaleOverwrites, Throughput
 from facetloom.streaming.replay import replay
 
 
 def profile_contract_check(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, strict: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, *, schema: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Sort the profiles into clean and quarantined ones; return every violation, excused or not.
 
     Unless ``strict``, a profile stays clean without an ``id``, or with ``name`` in place of ``full_name``.
     """
-    return _check_table(Workspace(spark, output), data_dir, "profile", strict)
+    return _check_table(Workspace(spark, output), data_dir, "profile", schema, strict)
 
 
-def preferences_contract_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def preferences_contract_check(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, schema: str | None = None
+) -> DataFrame:
     """Sort the preferences into clean and quarantined ones; return the violations, list items included."""
-    return _check_table(Workspace(spark, output), data_dir, "preferences").drop("excused")
+    return _check_table(Workspace(spark, output), data_dir, "preferences", schema).drop("excused")
 
 
-def privacy_contract_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def privacy_contract_check(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, schema: str | None = None
+) -> DataFrame:
     """Sort the privacy documents into clean and quarantined ones; return the violations."""
-    return _check_table(Workspace(spark, output), data_dir, "privacy").drop("excused")
+    return _check_table(Workspace(spark, output), data_dir, "privacy", schema).drop("excused")
 
 
-def compliance_contract_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def compliance_contract_check(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, schema: str | None = None
+) -> DataFrame:
     """Sort the compliance documents into clean and quarantined ones; return the violations."""
-    return _check_table(Workspace(spark, output), data_dir, "compliance").drop("excused")
+    return _check_table(Workspace(spark, output), data_dir, "compliance", schema).drop("excused")
 
 
 def malformed_record_triage(
@@ -61,6 +71,14 @@ def zipcode_quality_daily(spark: SparkSession, data_dir: str, *, city: str = SER
     return monitoring.daily_zipcode_quality(read_for_parsing(spark, data_dir, "business_events"), city)
 
 
+def event_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per day how the published events are keyed, and how often key and payload name different users.
+
+    Compaction and tombstones go by the key, so a user who is keyed in two ways is never fully deleted.
+    """
+    return monitoring.daily_key_audit(read_for_parsing(spark, data_dir, "business_events"))
+
+
 def schema_drift_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the members and JSON types that the schemaless documents really carry, and since when."""
     return monitoring.member_inventory(read_for_parsing(spark, data_dir, "facet_changes"))
@@ -114,10 +132,13 @@ def stream_edit_bursts(
     return replay(EditBursts(Workspace(spark, output), gap_seconds=gap_seconds), data_dir, "facet_changes").read()
 
 
-def _check_table(workspace: Workspace, data_dir: str, facet: str, strict: bool = False) -> DataFrame:
+def _check_table(
+    workspace: Workspace, data_dir: str, facet: str, schema_file: str | None, strict: bool = False
+) -> DataFrame:
     """Write both outputs in one pass, as the folders ``verdict=clean`` and ``verdict=quarantine``."""
     table = read_for_parsing(workspace.spark, data_dir, f"user_{facet}")
-    checked = schema_checks.check_table(table, facet, strict=strict)
+    schema = read_json_schema(workspace.spark, schema_file) if schema_file else None
+    checked = schema_checks.check_table(table, facet, schema, strict=strict)
     judged = checked.withColumn("verdict", F.when(F.col("is_valid"), "clean").otherwise("quarantine"))
     stored = workspace.save(f"checked_{facet}", judged.drop("is_valid"), ["verdict"])
     return stored.select("user_id", F.inline("violations"))

@@ -18,7 +18,14 @@ LATEST = "latest"
 _OFFSETS_PER_BATCH = 1 << 33
 
 
-class Topic(Protocol):
+class Publisher(Protocol):
+    """Takes keyed records."""
+
+    def publish(self, records: DataFrame, batch: str) -> None:
+        """Append ``msg_key`` and ``payload``; ``topic`` routes and ``log_offset`` orders them if given."""
+
+
+class Topic(Publisher, Protocol):
     """A log of keyed records."""
 
     repeats_records: bool
@@ -27,9 +34,6 @@ class Topic(Protocol):
     def stream(self, progress: str, start_at: str) -> DataFrame:
         """The records as a stream. ``start_at`` counts only while ``progress`` is an empty folder."""
 
-    def publish(self, records: DataFrame, batch: str) -> None:
-        """Append ``msg_key`` and ``payload``; ``topic`` routes and ``log_offset`` orders them if given."""
-
 
 class FileTopic:
     """A topic kept as Parquet files anywhere below a folder. ``options`` go to Spark's file source.
@@ -120,6 +124,13 @@ class KafkaTopic:
         to_kafka(records, self.topics[0]).write.format("kafka").options(**self._options).save()
 
 
+class ConsoleTopic:
+    """Prints the first records of every batch, for trying a service out."""
+
+    def publish(self, records: DataFrame, batch: str) -> None:
+        records.select("msg_key", "payload").show(truncate=False)
+
+
 def from_kafka(messages: DataFrame) -> DataFrame:
     """Decode Kafka's binary rows into records, with ``user_id`` read from the JSON key."""
     key = F.col("key").cast("string")

@@ -15,7 +15,7 @@ from facetloom.operators import capture, changelog
 from facetloom.operators.relational import latest_per_key
 from facetloom.sources.inputs import SCHEMAS
 from facetloom.sources.tables import KeyedTable, quarantine_table
-from facetloom.sources.topics import Topic
+from facetloom.sources.topics import Publisher
 from facetloom.sources.workspace import Workspace, concurrently
 from facetloom.streaming.service import Service, StreamSettings
 
@@ -26,7 +26,7 @@ class CaptureRouter(Service):
     def __init__(
         self,
         workspace: Workspace,
-        topics: Topic,
+        topics: Publisher,
         settings: StreamSettings | None = None,
         *,
         tables: Sequence[str] = capture.CAPTURED_TABLES,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetloom.domain import FACETS, LOG_ORDER
+from facetloom.domain import FACETS, LOG_ORDER, SERVED_CITY
 from facetloom.functions.facets import merged_event, record_key
 from facetloom.operators import changelog, consent
 from facetloom.operators.changelog import PLACE, QUARANTINE
@@ -13,7 +13,7 @@ from facetloom.operators.policy_client import Ask, ask_policy
 from facetloom.operators.relational import union_all
 from facetloom.operators.zipcodes import ZipcodeEnricher
 from facetloom.sources.tables import quarantine_table
-from facetloom.sources.topics import Topic
+from facetloom.sources.topics import Publisher
 from facetloom.sources.workspace import Workspace, concurrently
 from facetloom.streaming.service import Service, StreamSettings
 
@@ -26,8 +26,8 @@ class EventBuilder(Service):
     user is no burden, and the state is one row per user in the state store. A user gets at most one
     event per batch, and a tombstone when a profile from an earlier batch is deleted.
 
-    ``policy`` is asked for the do-not-sell flag; without it every user gets the default. With ``strict``,
-    a record that would be quarantined ends the service instead.
+    Addresses in ``city`` get their zipcode. ``policy`` is asked for the do-not-sell flag; without it every
+    user gets the default. With ``strict``, a record that would be quarantined ends the service instead.
     """
 
     output_mode = "update"
@@ -36,9 +36,10 @@ class EventBuilder(Service):
         self,
         workspace: Workspace,
         address_lines: DataFrame,
-        events: Topic,
+        events: Publisher,
         settings: StreamSettings | None = None,
         *,
+        city: str = SERVED_CITY,
         policy: Ask | None = None,
         strict: bool = False,
     ):
@@ -49,7 +50,7 @@ class EventBuilder(Service):
             "facet string, shard int, log_offset bigint, user_id bigint, payload string",
             PLACE,
         )
-        self._zipcodes = ZipcodeEnricher(address_lines)
+        self._zipcodes = ZipcodeEnricher(address_lines, city)
         self._events = events
         self._policy = policy
         self._strict = strict
@@ -58,7 +59,7 @@ class EventBuilder(Service):
         triaged = changelog.triage(records, strict=self._strict)
         is_rejected = F.col("handling") == QUARANTINE
         # Rejected records bypass the state. Naming the suspects spares that branch most document parsing.
-        suspects = triaged.where(~F.col("is_readable") | (F.col("facet") == "profile"))
+        suspects = triaged.where(F.isnull("user_id") | ~F.col("is_readable") | (F.col("facet") == "profile"))
         rejected = suspects.where(is_rejected).select(*self.quarantine.columns)
         return union_all([_changed_users(triaged.where(~is_rejected)), rejected])
 

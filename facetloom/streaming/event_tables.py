@@ -15,11 +15,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetloom.domain import FACETS, LOG_ORDER, TIME_ORDER
+from facetloom.domain import FACETS, LOG_ORDER
 from facetloom.functions import documents as doc
 from facetloom.functions.facets import key_owner
 from facetloom.functions.text import parse_id
-from facetloom.operators import event_history, events, marketing
+from facetloom.operators import event_history, events, marketing, segments
 from facetloom.operators.relational import latest_per_key
 from facetloom.sources.inputs import SCHEMAS
 from facetloom.sources.tables import AppendTable, KeyedTable, quarantine_table, unique_batch
@@ -37,20 +37,23 @@ _INSTANT = timedelta(microseconds=1)
 class EventSink(Protocol):
     """A table that the table service feeds."""
 
-    keeps_every_record: bool
-    """Whether a record that is delivered twice would be stored twice."""
+    needs_distinct_records: bool
+    """Whether a record that is delivered twice would do harm."""
     passes: int
     """How often ``absorb`` reads its rows."""
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         """Take in a batch of records that have the columns of ``events.as_table_rows``."""
 
+    def truncate(self) -> None:
+        """Empty the table; its columns and its partitioning stay."""
+
 
 class HistoryTable(AppendTable):
     """Every record of the topic, stored by the day of ``ingestion_ts``."""
 
     name = "user_profile_snapshot"
-    keeps_every_record = True
+    needs_distinct_records = True
     passes = 1
 
     def __init__(self, workspace: Workspace):
@@ -85,20 +88,22 @@ class _NewestPerUser(KeyedTable):
     """One row per user, from their newest record.
 
     A deleted user stays as a hidden row, so that an older event cannot bring them back. ``revision``
-    counts the corrections made to a row, which outrank the record that they correct.
+    counts the corrections made to a row, which outrank the record that they correct. Records rank by
+    their place in the log, unless they come with a time in ``ranked_at``.
     """
 
     name: str
-    keeps_every_record = False
+    needs_distinct_records = False
     passes = 1
 
-    def __init__(self, workspace: Workspace, columns: str, order: Sequence[str] = LOG_ORDER, key: str = "user_id"):
+    def __init__(self, workspace: Workspace, columns: str, key: str = "user_id"):
+        order = ["ranked_at", *LOG_ORDER, "revision"]
         super().__init__(
             workspace.spark,
             workspace.path(self.name),
-            f"{columns}, {_STAMPS_AND_PLACE}, revision int, is_deleted boolean",
+            f"{columns}, {_STAMPS_AND_PLACE}, ranked_at timestamp, revision int, is_deleted boolean",
             [key],
-            combine=lambda rows: latest_per_key(rows.where(F.col(key).isNotNull()), [key], [*order, "revision"]),
+            combine=lambda rows: latest_per_key(rows.where(F.col(key).isNotNull()), [key], order),
             partition_by=_BY_DAY,
         )
 
@@ -106,7 +111,7 @@ class _NewestPerUser(KeyedTable):
         return super().read(matching).where(~F.col("is_deleted"))
 
     def merge(self, rows: DataFrame, batch: str) -> None:
-        defaults = {"revision": F.lit(0), "is_deleted": F.lit(False)}
+        defaults = {"ranked_at": F.lit(None).cast("timestamp"), "revision": F.lit(0), "is_deleted": F.lit(False)}
         missing = {name: value for name, value in defaults.items() if name not in rows.columns}
         super().merge(rows.withColumns(missing), batch)
 
@@ -134,10 +139,11 @@ class LatestTable(_NewestPerUser):
         signed_ids: bool = False,
         followers: Sequence[EventSink] = (),
     ):
-        super().__init__(workspace, _USER_AND_FACETS, TIME_ORDER if guarded else LOG_ORDER)
+        super().__init__(workspace, _USER_AND_FACETS)
         self.quarantine = quarantine_table(
             self.spark, workspace.path("event_quarantine"), SCHEMAS["business_events"], events.PLACE
         )
+        self._guarded = guarded
         self._by_id = by_id or deletes
         self._deletes = deletes
         self._signed = signed_ids
@@ -155,6 +161,8 @@ class LatestTable(_NewestPerUser):
             .otherwise("payload_not_object")
         )
         owned = rows.withColumns({"user_id": owner.cast("string"), "is_deleted": is_tombstone})
+        if self._guarded:
+            owned = owned.withColumn("ranked_at", F.col("msg_ts"))
         ownerless = rows.where(owner.isNull()).withColumn("reason", reason)
         concurrently(self.spark, lambda: self.merge(owned, batch), lambda: self.quarantine.merge(ownerless, batch))
         self._refresh_followers(batch)
@@ -169,6 +177,11 @@ class LatestTable(_NewestPerUser):
         self.merge(rows.withColumn("revision", F.col("revision") + 1), batch)
         self._refresh_followers(batch)
 
+    def truncate(self) -> None:
+        super().truncate()
+        for follower in self._followers:
+            follower.truncate()
+
     def _refresh_followers(self, batch: str) -> None:
         for follower in self._followers:
             follower.absorb(self.last_merged(), batch)
@@ -197,24 +210,32 @@ class MarketingTable(_NewestPerUser):
 
 
 class CampaignProfileTable(_NewestPerUser):
-    """The marketing profile in the layout of the campaign tools: text ids and a boolean consent."""
+    """The marketing profile in the layout of the campaign tools: text ids and a boolean consent.
+
+    The segment is assigned by ``segment_model``, as ``segments.fit`` returns it, and is null without one.
+    """
 
     name = "marketing_campaign_profile"
 
-    def __init__(self, workspace: Workspace):
+    def __init__(self, workspace: Workspace, segment_model: DataFrame | None = None):
         super().__init__(
             workspace,
             "userId string, email string, zipcode string, preferredTime string, marketingConsent boolean, "
             "campaignSegment string, eligibleAt timestamp",
             key="userId",
         )
+        self._segment_model = segment_model
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
+        if self._segment_model is None:
+            rows = rows.withColumn("segment", F.lit(None))
+        else:
+            rows = segments.assign(segments.with_traits(rows), self._segment_model)
         stored = {
             "userId": F.col("user_id"),
             "preferredTime": F.col("notification_time"),
             "marketingConsent": F.col("marketing_consent"),
-            "campaignSegment": F.lit(None).cast("string"),
+            "campaignSegment": F.col("segment").cast("string"),
             "eligibleAt": F.col("eligible_at"),
         }
         self.merge(marketing.with_profile_columns(rows).withColumns(stored), batch)
@@ -234,13 +255,19 @@ class TableService(Service):
 
     def plan(self, records: DataFrame) -> DataFrame:
         # A repeated record changes nothing in a keyed table, so only a history has to remember any.
-        if any(table.keeps_every_record for table in self._tables):
+        if any(table.needs_distinct_records for table in self._tables):
             records = self.without_repeats(records, events.PLACE)
         return events.as_table_rows(records, F.current_timestamp())
 
     def write(self, rows: DataFrame, batch: str) -> None:
         concurrently(self.spark, *(partial(table.absorb, rows, batch) for table in self._tables))
 
+    def reset(self) -> None:
+        """Empty the tables as well, so that the next start rebuilds them."""
+        for table in self._tables:
+            table.truncate()
+        super().reset()
+
 
 def _day(moment: datetime) -> str:
     return moment.astimezone(UTC).date().isoformat()

@@ -16,7 +16,7 @@ from facetloom.sources.topics import EARLIEST, LATEST, Topic
 from facetloom.sources.workspace import Workspace, cached, temporary_scratch
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class StreamSettings:
     """How a service reads its topic.
 
@@ -75,7 +75,7 @@ class Service(ABC):
         """Work off what the topic holds now, save the progress, and stop."""
         self._start(topic, availableNow=True).awaitTermination()
 
-    def reset_progress(self) -> None:
+    def reset(self) -> None:
         """Forget progress and state, so that the next start is a first start. Stop the service first."""
         self._progress.advance()
 

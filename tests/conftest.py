@@ -1,21 +1,28 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from facetloom import build_session
+from facetloom.plans import jobs
 from facetloom.sources.workspace import Workspace
 from tests.support import awkward_data
 from tests.support.data import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # Tests run each plan once on few rows, which the JVM's optimising compiler would only slow down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Any join without a condition fails.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -36,6 +43,18 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_data.build(seed=1))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> dict[str, Future]:
+    """The results, on the module's ``data_dir``, of the jobs that its selected tests ask for as ``job``.
+
+    Small jobs spend most of their time planning, on one core, so several are run side by side.
+    """
+    tests = [item for item in request.session.items if item.module is request.module and "job" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["job"] for item in tests)
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(lambda run: run(spark, data_dir).toArrow(), jobs()[name]) for name in names}
+
+
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "output"))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections import Counter
 from datetime import timedelta
 from itertools import groupby, pairwise
+from types import SimpleNamespace
 
 from tests.support.brute_force import schemas
 from tests.support.brute_force.addresses import zipcode_finder
 from tests.support.brute_force.event_log import marketing_columns
-from tests.support.brute_force.source_rows import TYPED_MEMBERS
-from tests.support.brute_force.tables import FACETS, FLAG, by_time, grouped
+from tests.support.brute_force.source_rows import TYPED_MEMBERS, change_capture_unwrap, facet_tables_initial_publish
+from tests.support.brute_force.tables import FACETS, FLAG, by_time, document_of, grouped
 from tests.support.data import HOUR, MINUTE, micros
 from tests.support.json_values import (
     MISSING,
@@ -49,35 +50,50 @@ def _headlines(state: dict) -> list:
     return [typed(state.get(facet), name) for facet, name in _HEADLINES.items()]
 
 
-def _usable(tables) -> list:
-    return [r for r in tables.changes() if r.deleted or r.facet != "profile" or kind(r.document) == "object"]
+def _usable(records) -> list:
+    return [r for r in records if r.deleted or r.facet != "profile" or kind(r.document) == "object"]
 
 
-def _merged_states(tables):
+def _merged_states(tables, records):
     find = zipcode_finder(tables)
-    for user, records in _per_user(_usable(tables)).items():
-        if "profile" in (state := _live(records)):
+    for user, own in _per_user(_usable(records)).items():
+        if "profile" in (state := _live(own)):
             state["profile"] = state["profile"] | {"zipcode": find(state["profile"])[1]}
             if kind(state.get("privacy")) == "object":
                 state["privacy"] = state["privacy"] | {FLAG: "OPT_IN"}
             yield user, state
 
 
-def business_event_builder(tables):
+def _last_events(tables, records):
     members = [("email", "zipcode"), ("language",), ("marketing_consent", FLAG), ("kyc_status", "aml_score")]
-    for user, state in _merged_states(tables):
+    for user, state in _merged_states(tables, records):
         values = (typed(state.get(facet), name) for facet, names in zip(FACETS, members) for name in names)
         yield user, render({"user_id": user} | state), ",".join(sorted(state)), *values
 
 
+def business_event_builder(tables):
+    return _last_events(tables, tables.changes())
+
+
+def source_to_business_events(tables):
+    published = [(topic, user, payload) for topic, user, _, payload, *_ in facet_tables_initial_publish(tables)]
+    published += [(topic, user, payload) for _, topic, user, _, payload, _ in change_capture_unwrap(tables)]
+    records = []
+    for topic, user, payload in published:
+        facet = topic.rpartition("_")[2]
+        document = document_of(parse(payload), facet)
+        records.append(SimpleNamespace(user_id=user, facet=facet, deleted=payload is None, document=document))
+    return _last_events(tables, records)
+
+
 def changes_to_marketing_end_to_end(tables):
-    for user, state in _merged_states(tables):
+    for user, state in _merged_states(tables, tables.changes()):
         email, zipcode, times, consent, eligible_at = marketing_columns(*map(state.get, FACETS[:3]))
         yield user, email, zipcode, times, as_text(consent), eligible_at
 
 
 def business_event_per_change(tables):
-    for user, records in _per_user(_usable(tables)).items():
+    for user, records in _per_user(_usable(tables.changes())).items():
         state, number = {}, 0
         for record in records:
             had_profile = "profile" in state

@@ -40,6 +40,7 @@ JSON_COLUMNS = {
     "profile_latest_upsert": _FACET_TEXTS,
     "profile_record_restructure": ("restructured",),
     "profile_snapshot_append": _FACET_TEXTS,
+    "source_to_business_events": ("event",),
 }
 
 
@@ -70,14 +71,15 @@ def write_tables(folder: Path, **tables) -> str:
 
 def as_tuples(table) -> list[tuple]:
     """The rows of a DataFrame or an Arrow table."""
-    table = table if isinstance(table, pa.Table) else table.toArrow()
+    table = _as_arrow(table)
     columns = (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns)
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
 def assert_same_rows(result, expected, json_columns=()) -> None:
-    """Compare a DataFrame with tuples as multisets, and show the first rows that differ."""
-    is_json = [name in json_columns for name in result.columns]
+    """Compare a DataFrame or an Arrow table with tuples as multisets, and show the first rows that differ."""
+    result = _as_arrow(result)
+    is_json = [name in json_columns for name in result.column_names]
 
     def counted(rows) -> Counter:
         return Counter(tuple(_comparable(*cell) for cell in zip(row, is_json, strict=True)) for row in rows)
@@ -89,6 +91,10 @@ def assert_same_rows(result, expected, json_columns=()) -> None:
     )
 
 
+def _as_arrow(rows) -> pa.Table:
+    return rows if isinstance(rows, pa.Table) else rows.toArrow()
+
+
 def _comparable(value, is_json: bool):
     if is_json and (parsed := json_values.parse(value)) is not json_values.MISSING:
         return json_values.canonical(parsed)

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from facetloom.plans import jobs
 from tests.support.brute_force import EXPECTED, Tables
 from tests.support.data import JSON_COLUMNS, assert_same_rows
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_job_agrees_with_brute_force(spark, awkward_dir, name):
-    expected = list(EXPECTED[name](Tables(awkward_dir)))
+@pytest.fixture(scope="module")
+def data_dir(awkward_dir) -> str:
+    return awkward_dir
+
+
+@pytest.mark.parametrize("job", EXPECTED)
+def test_job_agrees_with_brute_force(results, data_dir, job):
+    expected = list(EXPECTED[job](Tables(data_dir)))
     assert expected, "the data should give the job something to find"
-    assert_same_rows(jobs()[name](spark, awkward_dir), expected, JSON_COLUMNS.get(name, ()))
+    assert_same_rows(results[job].result(), expected, JSON_COLUMNS.get(job, ()))
