@@ -119,7 +119,8 @@ def _with_place(rows: DataFrame, lines: DataFrame) -> DataFrame:
     places = materialize(_commonest(places, ["place"], ["city_key", "register_city", "register_region"]))
     most_words = places.agg(F.max(F.size(F.split("place", " ")))).first()[0] or 1
 
-    endings = F.array(*(F.substring_index("rest", " ", -words) for words in range(1, most_words + 1)))
+    counts = F.sequence(F.lit(1), F.least(F.lit(most_words), F.regexp_count("rest", F.lit(" ")) + 1))
+    endings = F.transform(counts, lambda words: F.call_function("substring_index", F.col("rest"), F.lit(" "), -words))
     hits = rows.select("user_id", F.explode(endings).alias("place")).join(places.drop("lines"), "place")
     longest = latest_per_key(hits.withColumn("place_length", F.length("place")), ["user_id"], ["place_length"])
     before_place = F.trim(F.left("rest", F.length("rest") - F.col("place_length")))

@@ -85,4 +85,4 @@ def _profile_texts(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     usable = named.where(has_text(F.col("name")) & has_text(F.col("address")) & (F.length(text) >= 3))
     users = materialize(usable.select("user_id", F.unhex(F.sha2(text, 256)).alias("id"), text.alias("text")))
     texts = users.groupBy("id", "text").agg(F.count("*").alias("holders"))
-    return users.select("user_id", "id"), texts.withColumn("tokens", F.array_distinct(ngrams("text", 3)))
+    return users.select("user_id", "id"), bind(texts, tokens=F.array_distinct(ngrams("text", 3)))

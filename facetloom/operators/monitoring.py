@@ -16,6 +16,7 @@ from facetloom.operators import changelog, events, facet_history, schema_checks
 from facetloom.operators.relational import bind, latest_per_key, union_all
 from facetloom.operators.views import parse_facets
 from facetloom.operators.zipcodes import plain_address
+from facetloom.sources.workspace import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most the group's size divided by this.
@@ -47,7 +48,7 @@ def capture_lags(changes: DataFrame) -> DataFrame:
     group = ["facet", "event_day"]
     lag = F.unix_micros("msg_ts") - F.unix_micros("updated_at")
     stamps = facet_history.source_stamps(changes).drop("user_id").distinct()
-    lags = stamps.select("facet", F.to_date("msg_ts").alias("event_day"), lag.alias("lag"))
+    lags = materialize(stamps.select("facet", F.to_date("msg_ts").alias("event_day"), lag.alias("lag")))
     estimates = lags.groupBy(*group).agg(_quantiles(F.col("lag").cast("double")).alias("estimates"))
     # The sketch works in doubles, which round the lag of a stamp that is centuries off. So each
     # estimate is traded for the real lag behind it. There are four estimate rows per day.

@@ -15,6 +15,7 @@ from facetloom.functions.text import ngrams
 from facetloom.sources.workspace import materialize
 
 SHORTEST_NEEDLE = 3
+LONG_TEXT = 48
 
 
 class SubstringIndex:
@@ -55,18 +56,21 @@ class SubstringIndex:
         return candidates.select(*carried, "needle").join(self.needles, "needle")
 
 
-def near_spellings(
-    typed: DataFrame, known: DataFrame, within: Sequence[str], max_distance: int
-) -> DataFrame:
+def near_spellings(typed: DataFrame, known: DataFrame, within: Sequence[str], max_distance: int) -> DataFrame:
     """All pairs of a ``typed`` and a ``known`` text that are at most ``max_distance`` edits apart.
 
     Each side has the column of its own name and the ``within`` columns, in which a pair must agree.
     Two texts that close become equal when at most ``max_distance`` characters are deleted from each,
-    so the distinct texts are joined on their deletions, and only those matches are measured.
+    so the distinct texts are joined on their deletions, and only those matches are measured. A long text
+    has too many deletions. It is cut into one piece more than there can be edits, so one piece is intact.
     """
     typed, known = typed.select(*within, "typed").distinct(), known.select(*within, "known").distinct()
-    left = _deletions(_of_reachable_length(typed, "typed", known, "known", max_distance), "typed", max_distance)
-    right = _deletions(_of_reachable_length(known, "known", typed, "typed", max_distance), "known", max_distance)
+    left = _deletions(typed.where(F.length("typed") <= LONG_TEXT + max_distance), "typed", max_distance).union(
+        _pieces(typed.where(F.length("typed") > LONG_TEXT - max_distance), "typed", max_distance + 1, max_distance)
+    )
+    right = _deletions(known.where(F.length("known") <= LONG_TEXT), "known", max_distance).union(
+        _pieces(known.where(F.length("known") > LONG_TEXT), "known", max_distance + 1, 0)
+    )
     return (
         left.join(right.hint("merge"), [*within, "remainder"])
         .drop("remainder")
@@ -76,9 +80,16 @@ def near_spellings(
     )
 
 
-def _of_reachable_length(rows: DataFrame, text: str, others: DataFrame, other: str, slack: int) -> DataFrame:
-    """A text far longer than all on the other side matches none, and has very many deletions."""
-    return rows.where(F.length(text) <= others.select(F.max(F.length(other)) + slack).scalar())
+def _pieces(rows: DataFrame, text: str, count: int, slack: int) -> DataFrame:
+    """Hash, as ``remainder``, ``count`` equal pieces, with the length and their places off by up to ``slack``."""
+    size = F.floor(F.col("length") / count).cast("int")
+    piece = F.substring(text, F.col("index") * size + F.col("shift") + 1, size)
+    return (
+        rows.withColumn("length", F.explode(F.sequence(F.length(text) - slack, F.length(text) + slack)))
+        .withColumn("index", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        .withColumn("shift", F.explode(F.sequence(F.lit(-slack), F.lit(slack))))
+        .select(*rows.columns, F.xxhash64("length", "index", piece).alias("remainder"))
+    )
 
 
 def _deletions(rows: DataFrame, text: str, count: int) -> DataFrame:

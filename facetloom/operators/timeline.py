@@ -91,8 +91,11 @@ class Timeline:
             cuts = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows = materialize(rows)
         position = F.struct(*order)
-        # Ranking by a hash draws the same sample whenever the plan or a lost task runs again.
-        sample = rows.select(*key, *order).orderBy(F.xxhash64(*key, *order), *key, *order).limit(cuts)
+        # Drawing by a hash gives the same sample whenever the plan or a lost task runs again. The filter
+        # leaves about twice the rows needed, so next to nothing reaches the task that applies the limit.
+        lot = F.xxhash64(*key, *order)
+        drawn = rows.select(*key, *order).where(lot % (rows.count() // (2 * cuts) + 1) == 0)
+        sample = drawn.orderBy(lot, *key, *order).limit(cuts)
         cuts_by_key = sample.groupBy(*key).agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
         sliced = rows.join(F.broadcast(cuts_by_key), list(key), "left").withColumn("_slice", F.lit(0))
         # A row's slice is the number of its key's cuts at or before it, found by binary search.

@@ -12,7 +12,7 @@ from facetloom.functions import documents as doc
 from facetloom.functions.facets import facet_list, parsed_name, typed, typed_columns
 from facetloom.operators import capture, events, segments
 from facetloom.operators.events import PLACE
-from facetloom.operators.relational import bind, latest_per_key, union_all
+from facetloom.operators.relational import bind, latest_per_key, lookup, union_all
 from facetloom.operators.views import parse_facets
 from facetloom.sources.inputs import SCHEMAS, read_facet_tables, read_for_parsing
 from facetloom.sources.tables import unique_batch
@@ -161,8 +161,7 @@ def start_at_latest_and_resume(
     workspace = Workspace(spark, output)
     log = RetainedLog(workspace, data_dir, EVENT_LOG, in_order=True)
     starts = log.rows.where(F.col("msg_ts") >= started_at).groupBy("shard").agg(F.min("log_offset").alias("start"))
-    # One row per shard.
-    marked = log.rows.join(F.broadcast(starts), "shard", "left")
+    marked = lookup(log.rows, starts, "shard")
     is_backlog = F.col("start").isNull() | (F.col("log_offset") < F.col("start"))
 
     history = HistoryTable(workspace)

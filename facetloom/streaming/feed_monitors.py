@@ -30,7 +30,8 @@ class SchemaGate(Service):
         )
 
     def plan(self, records: DataFrame) -> DataFrame:
-        return schema_checks.check_changes(self.without_repeats(records, ["topic", *LOG_ORDER]))
+        changes = changelog.facet_records(records).select(*self.accepted.columns)
+        return schema_checks.check_changes(self.without_repeats(changes, ["topic", *LOG_ORDER]))
 
     def write(self, rows: DataFrame, batch: str) -> None:
         concurrently(

@@ -104,7 +104,7 @@ class ConversionMatcher(Service):
         return steps.drop("channel", "received_at")
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        touched = rows.select("conversion_id").distinct()
+        touched = materialize(rows.select("conversion_id").distinct())
         completed = rows.where(is_type(CONVERSION_COMPLETED)).withColumnRenamed("occurred_at", "completed_at")
         started = rows.where(is_type(CONVERSION_INITIATED)).withColumnRenamed("occurred_at", "initiated_at")
         self._completions.merge(completed, batch)

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -83,6 +84,7 @@ class Service(ABC):
         """Pass each record on once. The state holds only ``identity``, and Kafka sources need none."""
         if not self._source_repeats:
             return records
+        records = _with_copies_thinned(records, list(identity))
         if self.settings.repeat_horizon is None:
             return records.dropDuplicates(list(identity))
         # The horizon runs on arrival time, so that no record is ever dropped for being late.
@@ -139,6 +141,20 @@ class AggregateService(Service):
         return self._table.read()
 
 
+def _with_copies_thinned(records: DataFrame, identity: list[str]) -> DataFrame:
+    """Keep one copy of a record per Arrow batch.
+
+    Unlike the batch operator, streaming ``dropDuplicates`` reduces nothing before its shuffle, so a
+    producer stuck in a retry loop would flood a single task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(identity).to_pandas().duplicated().to_numpy())
+
+    return records.mapInArrow(thinned, records.schema)
+
+
 @contextmanager
 def _adaptive(spark: SparkSession) -> Iterator[None]:
     """Spark turns adaptive execution off for a stateful stream, but a batch's writes need its skew joins."""

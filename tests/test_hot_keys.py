@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from facetloom.operators import graph
 from facetloom.operators.relational import lookup
 from facetloom.operators.similarity import similar_sets, tiled_join
-from facetloom.operators.text_joins import SubstringIndex, near_spellings
+from facetloom.operators.text_joins import LONG_TEXT, SubstringIndex, near_spellings
 from facetloom.operators.timeline import Timeline, following, highest_before, last_known, previous, running_count
 from tests.support.brute_force.addresses import edit_distance
 from tests.support.data import as_tuples, assert_same_rows, frame
@@ -36,7 +36,8 @@ def largest_share(rows) -> float:
 def skewed_rows(spark, count: int):
     """Half of the rows have key 0."""
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 499)
-    return spark.range(count).withColumns({"key": key, "value": F.when(F.hash("id") % 3 == 0, F.hash("id") % 50)})
+    value = F.when(F.hash("id") % 3 == 0, F.hash("id") % 50)
+    return spark.range(count).select(key.alias("key"), "id", value.alias("value"))
 
 
 def words(generator: random.Random, count: int, shortest: int, longest: int) -> list[str]:
@@ -109,9 +110,9 @@ def test_near_spellings_are_all_found(spark, limit):
     ramble = "".join(generator.choices("abcdefgh", k=300))
     typed = [*words(generator, 60, 0, 7), ramble[1:150] + "x" + ramble[150:], ramble[3:]]
     known = [*words(generator, 60, 1, 7), ramble]
-    for length in range(28, 37):
-        typed.append(ramble[:length])
-        known.append("x" + ramble[:length])
+    for length in range(LONG_TEXT - 4, LONG_TEXT + 5):
+        typed += [ramble[:length], f"yy{ramble[:length]}", f"{ramble[:5]}{ramble[6:20]}{ramble[21:length]}"]
+        known += [ramble[:length], f"x{ramble[:length]}"]
     sides = (frame(spark, f"{name} string", zip(texts)) for name, texts in (("typed", typed), ("known", known)))
     measured = ((one, other, edit_distance(one, other)) for one in typed for other in known)
     found = near_spellings(*sides, [], limit).select("typed", "known", "distance")
