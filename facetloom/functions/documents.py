@@ -10,7 +10,7 @@ through, ``member_texts`` and ``with_member_text`` therefore work on the text it
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -111,6 +111,21 @@ def members(document: Column | str) -> Column:
     return F.try_variant_get(document, "$", "map<string,variant>")
 
 
+def declared_members(document: Column | str, json_types: Mapping[str, str]) -> Column:
+    """A struct of the named members, read in one pass; null if the document is no object.
+
+    A 'string' member is its text and an 'array' member the texts of its items, with null in the place of
+    anything else. Members that are declared with any other type stay variants.
+    """
+
+    def struct_type(text: str) -> str:
+        types = {"string": text, "array": f"array<{text}>"}
+        fields = (f"`{name}`: {types.get(kind, 'variant')}" for name, kind in json_types.items())
+        return f"struct<{', '.join(fields)}>"
+
+    return F.try_variant_get(document, "$", struct_type(_ONLY_STRINGS)).cast(struct_type("string"))
+
+
 def list_member(document: Column | str, name: str) -> Column:
     """The items of an array member, as variants."""
     return _get(document, name, "array<variant>")
@@ -126,7 +141,7 @@ def string_member(document: Column | str, name: str) -> Column:
 
 
 def boolean_member(document: Column | str, name: str) -> Column:
-    return _get_exactly(document, name, "BOOLEAN")
+    return F.when(has_type(member(document, name), "boolean"), _get(document, name, "boolean"))
 
 
 def number_member(document: Column | str, name: str) -> Column:
@@ -135,8 +150,8 @@ def number_member(document: Column | str, name: str) -> Column:
 
 def micros_member(document: Column | str, name: str) -> Column:
     """An integer member read as microseconds since 1970; null outside the years 1 to 9999."""
-    micros = _get_exactly(document, name, "BIGINT")
-    return F.when(micros.between(_FIRST_MICROS, _LAST_MICROS), F.timestamp_micros(micros))
+    micros, is_integer = _get(document, name, "bigint"), F.schema_of_variant(member(document, name)) == "BIGINT"
+    return F.when(micros.between(_FIRST_MICROS, _LAST_MICROS) & is_integer, F.timestamp_micros(micros))
 
 
 def text_member(document: Column | str, name: str) -> Column:
@@ -193,7 +208,3 @@ def canonical_json(rendered: Column) -> Column:
 
 def _get(document: Column | str, name: str, data_type: str) -> Column:
     return F.try_variant_get(document, f"$['{name}']", data_type)
-
-
-def _get_exactly(document: Column | str, name: str, data_type: str) -> Column:
-    return F.when(F.schema_of_variant(member(document, name)) == data_type, _get(document, name, data_type))

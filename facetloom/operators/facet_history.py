@@ -13,7 +13,7 @@ from facetloom.functions import documents as doc
 from facetloom.functions.facets import facet_list, merged_event, record_key, typed
 from facetloom.operators import changelog
 from facetloom.operators.changelog import PLACE, is_tombstone
-from facetloom.operators.relational import union_all
+from facetloom.operators.relational import bind, union_all
 from facetloom.operators.timeline import (
     Timeline,
     following,
@@ -164,10 +164,9 @@ def kyc_transitions(changes: DataFrame) -> DataFrame:
 
 def source_stamps(changes: DataFrame) -> DataFrame:
     """The facet records that tell when their source row was changed, as ``updated_at``."""
-    stamped = changelog.with_row(changelog.facet_records(changes)).select(
-        *PLACE, "user_id", "msg_ts", doc.micros_member("row", "updated_at").alias("updated_at")
-    )
-    return stamped.where(F.col("updated_at").isNotNull())
+    records = changelog.facet_records(changes).withColumn("row", doc.parse("payload"))
+    stamped = bind(records, updated_at=doc.micros_member("row", "updated_at"))
+    return stamped.where(F.col("updated_at").isNotNull()).select(*PLACE, "user_id", "msg_ts", "updated_at")
 
 
 def stale_overwrites(stamps: DataFrame, seen: DataFrame) -> DataFrame:

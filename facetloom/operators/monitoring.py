@@ -30,15 +30,18 @@ def member_inventory(changes: DataFrame) -> DataFrame:
         lambda entry: F.struct(entry["key"].alias("member"), doc.json_type(entry["value"]).alias("json_type")),
     )
     records = changelog.documents(changes).where(doc.is_object("document"))
-    records = records.select(*changelog.PLACE, "user_id", "msg_ts", shape.alias("shape")).distinct()
+    records = bind(records, shape=shape).select(*changelog.PLACE, "user_id", "msg_ts", "shape").distinct()
+    # A user's documents mostly keep their shape, so counting shapes first leaves far fewer rows to explode.
     return (
-        records.select("facet", "user_id", "msg_ts", F.inline("shape"))
+        records.groupBy("facet", "user_id", "shape")
+        .agg(F.count("*").alias("records"), F.min("msg_ts").alias("first_seen"), F.max("msg_ts").alias("last_seen"))
+        .select("*", F.inline("shape"))
         .groupBy("facet", "member", "json_type")
         .agg(
-            F.count("*").alias("records"),
+            F.sum("records").alias("records"),
             F.count_distinct("user_id").alias("users"),
-            F.min("msg_ts").alias("first_seen"),
-            F.max("msg_ts").alias("last_seen"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
 
@@ -137,13 +140,14 @@ def daily_event_quality(records: DataFrame) -> DataFrame:
     """Per day and facet, how many published events lack the facet, keep its schema or break it."""
 
     def violation_count(facet: str) -> Column:
-        found = schema_checks.violations(FACET_SCHEMAS[facet], parsed_name(facet))
         member = doc.member("event", facet)
         is_present = member.isNotNull() & ~F.is_variant_null(member)
-        return F.when(is_present, schema_checks.unexcused_count(found)).alias(facet)
+        return F.when(is_present, schema_checks.unexcused_count(F.col(facet))).alias(facet)
 
     published = events.with_event_documents(records).where(doc.is_object("event"))
-    counts = published.select(*events.PLACE, F.to_date("msg_ts").alias("event_day"), *map(violation_count, FACETS))
+    checks = {facet: (FACET_SCHEMAS[facet], F.col(parsed_name(facet))) for facet in FACETS}
+    checked = schema_checks.with_violations(published, **checks)
+    counts = checked.select(*events.PLACE, F.to_date("msg_ts").alias("event_day"), *map(violation_count, FACETS))
     found = F.col("found")
     return (
         counts.distinct()

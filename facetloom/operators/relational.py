@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +51,20 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str
     return facts.join(materialize(dimension), on, how)
 
 
+def thin_copies(records: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Keep one copy of a record per Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` reduces nothing before its shuffle. Without this step in front of it,
+    a producer that is stuck in a retry loop would flood a single task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(list(identity)).to_pandas().duplicated().to_numpy())
+
+    return records.mapInArrow(thinned, records.schema)
+
+
 def _pick(
     chooser: Callable[[Column, Column], Column],
     rows: DataFrame,

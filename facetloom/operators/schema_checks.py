@@ -7,7 +7,7 @@ that is no object breaks only 'type', for the member '$'.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +36,10 @@ _EXCUSES = {
 }
 
 
-def violations(schema: Sequence[Member], document: Column | str) -> Column:
-    """All violations of a parsed document, in schema order; an empty array if it is valid."""
-    found = F.concat(*(_member_violations(spec, document) for spec in schema))
-    return F.when(doc.is_object(document), found).otherwise(_violation("$", "type"))
+def with_violations(rows: DataFrame, **checks: tuple[Sequence[Member], Column]) -> DataFrame:
+    """Add, for each schema and parsed document, a column of its violations; empty if it is valid."""
+    read = bind(rows, **{name: _declared_members(*check) for name, check in checks.items()})
+    return read.withColumns({name: _violations(*check, F.col(name)) for name, check in checks.items()})
 
 
 def unexcused_count(found: Column) -> Column:
@@ -51,8 +51,8 @@ def check_table(
     table: DataFrame, facet: str, schema: Sequence[Member] | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Add ``violations`` of the facet's schema, or another, and ``is_valid``. ``strict`` excuses nothing."""
-    found = violations(schema or FACET_SCHEMAS[facet], parsed_name(facet))
-    checked = bind(parse_facets(table, [facet]), violations=found)
+    check = (schema or FACET_SCHEMAS[facet], F.col(parsed_name(facet)))
+    checked = with_violations(parse_facets(table, [facet]), violations=check)
     counted = F.size("violations") if strict else unexcused_count(F.col("violations"))
     return checked.withColumn("is_valid", counted == 0).drop(parsed_name(facet))
 
@@ -60,37 +60,49 @@ def check_table(
 def check_changes(changes: DataFrame) -> DataFrame:
     """Add ``facet``, ``violations`` and ``is_valid`` to facet records. Tombstones are valid."""
     records = changelog.with_document(changelog.with_row(changelog.facet_records(changes)))
+    checks = {facet: (FACET_SCHEMAS[facet], F.when(F.col("facet") == facet, F.col("document"))) for facet in FACETS}
     found = F.when(changelog.is_tombstone(), _none()).when(~F.col("is_readable"), _violation("$", "unreadable"))
     for facet in FACETS:
-        found = found.when(F.col("facet") == facet, violations(FACET_SCHEMAS[facet], "document"))
-    checked = records.select(*changes.columns, "facet", found.alias("violations"))
+        found = found.when(F.col("facet") == facet, F.col(facet))
+    checked = with_violations(records, **checks).select(*changes.columns, "facet", found.alias("violations"))
     return checked.withColumn("is_valid", unexcused_count(F.col("violations")) == 0)
 
 
-def _member_violations(spec: Member, document: Column | str) -> Column:
-    value = doc.member(document, spec.name)
+def _declared_members(schema: Sequence[Member], document: Column) -> Column:
+    return doc.declared_members(document, {spec.name: spec.json_type for spec in schema})
+
+
+def _violations(schema: Sequence[Member], document: Column, members: Column) -> Column:
+    found = F.concat(*(_member_violations(spec, document, members[spec.name]) for spec in schema))
+    return F.when(members.isNull(), _violation("$", "type")).otherwise(found)
+
+
+def _member_violations(spec: Member, document: Column, value: Column) -> Column:
+    """``value`` is the member as ``declared_members`` reads it; only a doubtful one is looked up again."""
+    is_typed = value.isNotNull() if spec.json_type in ("string", "array") else doc.has_type(value, spec.json_type)
+    broken = [F.when(test, _violation(spec.name, rule)).otherwise(_none()) for rule, test in _value_rules(spec, value)]
     excused = _EXCUSES[spec.name](document) if spec.name in _EXCUSES else None
-    found = F.when(value.isNull(), _violation(spec.name, "required", excused) if spec.required else _none())
-    if spec.type_checked:
-        found = found.when(~doc.has_type(value, spec.json_type), _violation(spec.name, "type"))
+    missing = _violation(spec.name, "required", excused) if spec.required else _none()
+    return (
+        F.when(is_typed, F.concat(*broken) if broken else _none())
+        .when(doc.member(document, spec.name).isNull(), missing)
+        .otherwise(_violation(spec.name, "type") if spec.type_checked else _none())
+    )
+
+
+def _value_rules(spec: Member, value: Column) -> Iterator[tuple[str, Column]]:
+    """The rules for a value of the right type, each with the test that it is broken."""
     if spec.json_type == "array":
-        return found.otherwise(_item_violations(spec, document))
-    text = doc.text_member(document, spec.name)
+        # Items that are no string were read as null, which sorts first.
+        yield "item_type", (F.size(value) > 0) & F.get(F.sort_array(value), 0).isNull()
+        if spec.allowed:
+            yield "item_enum", F.array_max(F.array_except(value, F.lit(list(spec.allowed)))).isNotNull()
+    elif spec.allowed:
+        yield "enum", ~value.isin(*spec.allowed)
     if spec.format:
-        found = found.when(_BREAKS_FORMAT[spec.format](text), _violation(spec.name, "format"))
-    if spec.allowed:
-        found = found.when(~text.isin(*spec.allowed), _violation(spec.name, "enum"))
+        yield "format", _BREAKS_FORMAT[spec.format](value)
     if spec.bounds:
-        found = found.when(~value.try_cast("double").between(*spec.bounds), _violation(spec.name, "range"))
-    return found.otherwise(_none())
-
-
-def _item_violations(spec: Member, document: Column | str) -> Column:
-    strings = doc.strings_member(document, spec.name)
-    broken = {"item_type": F.size(strings) < F.size(doc.list_member(document, spec.name))}
-    if spec.allowed:
-        broken["item_enum"] = F.size(F.array_except(strings, F.lit(list(spec.allowed)))) > 0
-    return F.concat(*(F.when(test, _violation(spec.name, rule)).otherwise(_none()) for rule, test in broken.items()))
+        yield "range", ~value.try_cast("double").between(*spec.bounds)
 
 
 def _violation(member: str, rule: str, excused: Column | None = None) -> Column:

@@ -72,7 +72,7 @@ def near_spellings(typed: DataFrame, known: DataFrame, within: Sequence[str], ma
         _pieces(known.where(F.length("known") > LONG_TEXT), "known", max_distance + 1, 0)
     )
     return (
-        left.join(right.hint("merge"), [*within, "remainder"])
+        left.join(right.hint("merge"), ["remainder", *within])
         .drop("remainder")
         .distinct()
         .withColumn("distance", F.levenshtein("typed", "known", max_distance))

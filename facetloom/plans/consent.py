@@ -39,7 +39,7 @@ def policy_flag_refresh(spark: SparkSession, data_dir: str, output: str | None =
     """Correct the stored flags that went stale because the policy changed and the privacy facet did not."""
     latest = LatestTable(Workspace(spark, output), by_id=True)
     latest.load(read_for_parsing(spark, data_dir, "business_events"))
-    corrections = materialize(consent.stale_flags(latest.read(), read_table(spark, data_dir, "policy_answers")))
+    corrections = materialize(consent.stale_flags(latest.read(), read_for_parsing(spark, data_dir, "policy_answers")))
     latest.correct(corrections)
     return corrections.select(F.col("user_id").cast("bigint"), "published_flag", "policy_flag", "answered_at")
 

@@ -175,24 +175,24 @@ def start_at_latest_and_resume(
 def reset_and_rebuild(
     spark: SparkSession, data_dir: str, output: str | None = None, *, started_at: datetime = LATE_START
 ) -> DataFrame:
-    """Repair tables that lack the events before ``started_at``: empty them, reset progress, replay all.
+    """Empty the history, latest and marketing tables, forget the service's progress, and replay the log.
 
-    Returns each table's row count before the reset, after it, and after the replay.
+    A workspace without tables first gets those of a service that missed the events before ``started_at``,
+    so the repair can be rehearsed. Returns each table's rows before the reset, after it, and rebuilt.
     """
     workspace = Workspace(spark, output)
-    tables = [HistoryTable(workspace), LatestTable(workspace), MarketingTable(workspace)]
+    history, log = HistoryTable(workspace), RetainedLog(workspace, data_dir, EVENT_LOG)
+    tables = [history, LatestTable(workspace), MarketingTable(workspace)]
     service = TableService(workspace, tables)
-    topic = FileTopic(spark, workspace.path(f"replayed_{EVENT_LOG}"), SCHEMAS[EVENT_LOG])
-    log = read_for_parsing(spark, data_dir, EVENT_LOG)
-    topic.deliver(log.where(F.col("msg_ts") >= started_at))
-    service.catch_up(topic)
-    before = [table.read().count() for table in tables]
+    if not history.partition_values():
+        late = FileTopic(spark, workspace.path("late_start"), SCHEMAS[EVENT_LOG], batch_bytes=log.size)
+        late.deliver(read_for_parsing(spark, data_dir, EVENT_LOG).where(F.col("msg_ts") >= started_at))
+        service.catch_up(late)
 
+    before = [table.read().count() for table in tables]
     service.reset()
     emptied = [table.read().count() for table in tables]
-
-    topic.deliver(log.where(F.col("msg_ts") < started_at))
-    service.catch_up(topic)
+    log.replay(service.catch_up)
     return union_all(
         table.read().agg(
             F.lit(table.name).alias("table_name"),

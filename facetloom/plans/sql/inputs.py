@@ -18,6 +18,8 @@ from facetloom.plans.sql.values import (
 )
 
 _FACETS = ("profile", "preferences", "privacy", "compliance")
+_FACET_MEMBERS = ", ".join(f"{member('event', facet)} AS {facet}_member" for facet in _FACETS)
+_FACET_DOCUMENTS = ", ".join(f"{structured(f'{facet}_member')} AS {facet}" for facet in _FACETS)
 _DOCUMENT_MEMBERS = typed_members("document", "document", "document", "document")
 
 NEWEST_IN_LOG = "ORDER BY log_offset DESC, shard DESC"
@@ -65,14 +67,14 @@ event_members AS (
     SELECT *, {as_text(member("event", "user_id"))} AS user_text, {to_id("user_text")} AS id,
         {to_id(as_text(member("parsed_key", "user_id")))} AS new_key_id,
         coalesce(new_key_id, {to_id(as_text(member("parsed_key", "id")))}) AS key_id,
-        {", ".join(f"{member('event', facet)} AS {facet}_member" for facet in _FACETS)}
+        {_FACET_MEMBERS}
     FROM (
         SELECT * REPLACE (timezone('UTC', msg_ts) AS msg_ts),
             {parse("payload")} AS event, {parse("msg_key")} AS parsed_key
         FROM (SELECT DISTINCT * FROM business_events))),
 merged_events AS (
     SELECT *, {typed_members(*_FACETS)}
-    FROM (SELECT *, {", ".join(f"{structured(f'{facet}_member')} AS {facet}" for facet in _FACETS)} FROM event_members)),
+    FROM (SELECT *, {_FACET_DOCUMENTS} FROM event_members)),
 user_events AS (FROM merged_events WHERE user_text IS NOT NULL),
 latest_by_text AS (FROM user_events QUALIFY row_number() OVER (PARTITION BY user_text {NEWEST_IN_LOG}) = 1),
 latest_by_id AS (
@@ -101,7 +103,8 @@ feature_properties AS (
         FROM feature_lists)),
 features AS (
     SELECT file_no, feature_position, {_filled_properties("number", "street", "city", "region")},
-        {_property("postcode")} AS postcode, lower(number || ' ' || street || ',' || city || ',' || region) AS address_key
+        {_property("postcode")} AS postcode,
+        lower(number || ' ' || street || ',' || city || ',' || region) AS address_key
     FROM feature_properties WHERE {is_object("properties")}),
 last_features AS (
     SELECT *, count(*) OVER (PARTITION BY address_key) AS feature_count FROM features

@@ -17,6 +17,10 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Split the partition of a hot join key even when a later step has to shuffle again for it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A shuffled byte of JSON is much work, so small partitions should not be merged into few tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM never compiles a longer method, so such a stage is faster without whole-stage code generation.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the legacy default, this type carries statistics that time filters can skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state grows with the number of users, so it belongs on disk rather than on the heap.
@@ -24,6 +28,8 @@ PREFERRED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # With a class loader of its own, every start of a stream would compile all generated code again.
     "spark.sql.artifact.isolation.enabled": "false",
 }

@@ -1,7 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system.
 
-The library never removes what it did not create in the same run. ``remove_own`` is the only place
-that deletes, and it enforces that rule.
+Apart from letting Spark overwrite a job's earlier result, the library removes only what it created in
+the same run. ``remove_own`` is the only place that deletes, and it enforces that rule.
 """
 
 from __future__ import annotations

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
@@ -30,6 +31,8 @@ class Topic(Publisher, Protocol):
 
     repeats_records: bool
     """Whether the record at one place in the log can be delivered more than once."""
+    batch_bytes: float
+    """The most stored bytes that one batch reads; infinite if nothing limits them."""
 
     def stream(self, progress: str, start_at: str) -> DataFrame:
         """The records as a stream. ``start_at`` counts only while ``progress`` is an empty folder."""
@@ -49,9 +52,11 @@ class FileTopic:
         options: Mapping[str, str] | None = None,
         *,
         repeats_records: bool = True,
+        batch_bytes: float = math.inf,
     ):
         self.spark = spark
         self.repeats_records = repeats_records
+        self.batch_bytes = batch_bytes
         self.path = files.make_folder(spark, path)
         self.schema = schema
         self._options = {"recursiveFileLookup": "true", **(options or {})}
@@ -106,6 +111,7 @@ class KafkaTopic:
     """One or more Kafka topics. Needs the spark-sql-kafka package; ``options`` go to its connector."""
 
     repeats_records = False
+    batch_bytes = math.inf
 
     def __init__(
         self, spark: SparkSession, servers: str, topics: Sequence[str], options: Mapping[str, str] | None = None

@@ -46,20 +46,21 @@ class RetainedLog:
     def __init__(self, workspace: Workspace, data_dir: str, name: str, *, in_order: bool = False):
         self._spark, path = workspace.spark, table_path(data_dir, name)
         self.rows = read_table(self._spark, data_dir, name)
-        size = files.size_of(self._spark, path)
+        self.size = files.size_of(self._spark, path)
         fewest = int(self._spark.conf.get(MIN_BATCHES_SETTING, str(_DEFAULT_MIN_BATCHES)))
         cores = self._spark.sparkContext.defaultParallelism
-        self._batches = max(fewest, math.ceil(size / (cores * _BATCH_BYTES_PER_CORE)))
-        self._batch_bytes = size // self._batches + 1
+        self._batches = max(fewest, math.ceil(self.size / (cores * _BATCH_BYTES_PER_CORE)))
+        self._batch_bytes = self.size // self._batches + 1
         self._order = ARRIVAL_ORDER[name]
         self._in_place = not in_order and len(self.rows.inputFiles()) > 1
         # A log that has grown is another edition, which is delivered anew.
-        self._edition = f"{name}-{size}"
+        self._edition = f"{name}-{self.size}"
         self._waiting = workspace.path(f"undelivered/{self._edition}")
         if self._in_place:
             self.topic = FileTopic(self._spark, path, SCHEMAS[name], {"maxBytesPerTrigger": str(self._batch_bytes)})
         else:
-            self.topic = FileTopic(self._spark, workspace.path(f"replayed_{name}"), SCHEMAS[name])
+            folder = workspace.path(f"replayed_{name}")
+            self.topic = FileTopic(self._spark, folder, SCHEMAS[name], batch_bytes=self._batch_bytes)
 
     def replay(self, catch_up: Callable[[FileTopic], None], rows: DataFrame | None = None) -> None:
         """Call ``catch_up`` whenever the topic has grown. A log ``in_order`` can be cut down to some ``rows``."""

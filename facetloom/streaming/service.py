@@ -7,15 +7,18 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from facetloom.operators.relational import thin_copies
 from facetloom.sources.tables import Generations, KeyedTable
 from facetloom.sources.topics import EARLIEST, LATEST, Topic
 from facetloom.sources.workspace import Workspace, cached, temporary_scratch
 
+# A batch of this size is no burden even if all of it goes to one task.
+_ONE_TASKS_BYTES = 4 << 20
+
 
 @dataclass(frozen=True, kw_only=True)
 class StreamSettings:
@@ -58,7 +61,7 @@ class Service(ABC):
         self.settings = settings or StreamSettings()
         progress = self.settings.progress or workspace.path("progress")
         self._progress = Generations(self.spark, f"{progress}/{type(self).__name__}")
-        self._source_repeats = True
+        self._source: Topic | None = None
 
     @abstractmethod
     def plan(self, records: DataFrame) -> DataFrame:
@@ -82,9 +85,10 @@ class Service(ABC):
 
     def without_repeats(self, records: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Pass each record on once. The state holds only ``identity``, and Kafka sources need none."""
-        if not self._source_repeats:
+        if not self._source.repeats_records:
             return records
-        records = _with_copies_thinned(records, list(identity))
+        if self._source.batch_bytes > _ONE_TASKS_BYTES:
+            records = thin_copies(records, identity)
         if self.settings.repeat_horizon is None:
             return records.dropDuplicates(list(identity))
         # The horizon runs on arrival time, so that no record is ever dropped for being late.
@@ -94,7 +98,7 @@ class Service(ABC):
 
     def _start(self, topic: Topic, **trigger: str | bool) -> StreamingQuery:
         progress = self._progress.current()
-        self._source_repeats = topic.repeats_records
+        self._source = topic
         return (
             self.plan(topic.stream(progress, self.settings.start_at))
             .writeStream.outputMode(self.output_mode)
@@ -141,20 +145,6 @@ class AggregateService(Service):
         return self._table.read()
 
 
-def _with_copies_thinned(records: DataFrame, identity: list[str]) -> DataFrame:
-    """Keep one copy of a record per Arrow batch.
-
-    Unlike the batch operator, streaming ``dropDuplicates`` reduces nothing before its shuffle, so a
-    producer stuck in a retry loop would flood a single task.
-    """
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(identity).to_pandas().duplicated().to_numpy())
-
-    return records.mapInArrow(thinned, records.schema)
-
-
 @contextmanager
 def _adaptive(spark: SparkSession) -> Iterator[None]:
     """Spark turns adaptive execution off for a stateful stream, but a batch's writes need its skew joins."""

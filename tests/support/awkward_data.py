@@ -35,9 +35,12 @@ INSTANTS = [
     "2025-01-05T10:00:00",
     "2025-01-05T10:00:00Z\n",
 ]
-EMAILS = ["ana@post.test", " Ana@Post.Test ", "a@b", "a@.b", "a@..b", "a@b.", "@b.c", "a@@b.c", "a b@c.d", "é@ü.test", ""]
+DOUBTFUL_EMAILS = ["a@b", "a@.b", "a@..b", "a@b.", "@b.c", "a@@b.c", "a b@c.d", "é@ü.test", ""]
+EMAILS = ["ana@post.test", " Ana@Post.Test ", *DOUBTFUL_EMAILS]
 ZONES = ["Europe/Vienna", "America/Los_Angeles", "Asia/Kolkata", "Etc/GMT+5", "UTC", "CET", "europe/vienna", "A/B", ""]
-NAMES = ["Ana Bell", "ANA  BELL", "Anna Bell", "Bo Ülm𠮷", "Corvin Delacroix-Montgomery", "Corvin Delacroix-Montgomary", " "]
+LONG_NAMES = ["Corvin Delacroix-Montgomery", "Corvin Delacroix-Montgomary"]
+NAMES = ["Ana Bell", "ANA  BELL", "Anna Bell", "Bo Ülm𠮷", *LONG_NAMES, " "]
+ANCHORS = ["2025-01-20", "2025-02-01", "2025-02-15", "2025-03-01", "2025-03-01T06", "2025-03-08T06", "2025-03-30"]
 
 
 def _strings(values):
@@ -60,9 +63,8 @@ class _Generator(random.Random):
 
     def moment(self) -> int:
         """A time at or close to one of the moments that the jobs take as parameters."""
-        anchors = ["2025-01-20", "2025-02-01", "2025-02-15", "2025-03-01", "2025-03-01T06", "2025-03-08T06", "2025-03-30"]
         steps = [0, 0, 1, -1, 30 * SECOND, 5 * MINUTE, 10 * MINUTE, 10 * MINUTE + 1, -HOUR, DAY, DAY + 1, -3 * DAY]
-        return micros(self.choice(anchors)) + self.choice(steps)
+        return micros(self.choice(ANCHORS)) + self.choice(steps)
 
     def address(self) -> str:
         number, street, city = self.choice(NUMBERS), self.choice([*STREETS, "x raod", "xroad"]), self.choice(CITIES)
@@ -183,10 +185,12 @@ class _Generator(random.Random):
             if user in (1, 2):
                 states[user] = [("compliance", self.choice(spellings)), *self.choice([[], [("privacy", "null")]])]
             members = [("user_id" if self.chance(0.95) else "User_Id", self.user_member(user)), *states[user]]
-            key = _object((name, self.user_member(user)) for name in self.choice([["user_id"], ["id"], ["user_id", "id"]]))
+            key_members = self.choice([["user_id"], ["id"], ["user_id", "id"]])
+            key = _object((name, self.user_member(user)) for name in key_members)
             rows.append((offset, shard, self.moment(), self.payload(key), self.payload(_object(members))))
         # Shard 3 has only old records, and every other shard starts with some.
-        old = [(offset, shard, micros("2025-01-02"), None, '{"user_id": 5}') for shard in range(4) for offset in (-9, -8)]
+        early = micros("2025-01-02")
+        old = [(offset, shard, early, None, '{"user_id": 5}') for shard in range(4) for offset in (-9, -8)]
         return self.with_repeats(rows + old)
 
     def feature(self) -> str:
@@ -227,9 +231,10 @@ class _Generator(random.Random):
         return self.with_repeats(rows)
 
     def policy_answers(self) -> list:
-        flags = [_object([("doNotSellMyDataConsent", flag)]) for flag in ['"OPT_IN"', '"OPT_OUT"', '"OPT_OUT"', '""', "1"]]
+        values, codes = ['"OPT_IN"', '"OPT_OUT"', '"OPT_OUT"', '""', "1"], [200, 200, 200, 500, None]
+        flags = [_object([("doNotSellMyDataConsent", value)]) for value in values]
         return [
-            (number, self.user(), self.moment(), self.choice([200, 200, 200, 500, None]), self.payload(self.choice(flags)))
+            (number, self.user(), self.moment(), self.choice(codes), self.payload(self.choice(flags)))
             for number in range(110)
         ]
 

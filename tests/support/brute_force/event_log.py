@@ -107,7 +107,11 @@ def start_at_latest_and_resume(tables):
 
 def reset_and_rebuild(tables):
     late = [event for event in tables.events if event.msg_ts >= _LATE_START]
-    contents = {"user_profile_snapshot": list, "user_profile_latest": _latest, "marketing_profile_latest": _latest_by_id}
+    contents = {
+        "user_profile_snapshot": list,
+        "user_profile_latest": _latest,
+        "marketing_profile_latest": _latest_by_id,
+    }
     return ((name, len(rows(late)), 0, len(rows(tables.events))) for name, rows in contents.items())
 
 

@@ -137,7 +137,8 @@ def facet_merge_forms(tables):
         else:
             form = "as_is"
         size = len(document) if kind(document) == "object" else None
-        yield record.facet, record.shard, record.log_offset, record.user_id, form, kind(document), size, render(document)
+        place = record.facet, record.shard, record.log_offset
+        yield *place, record.user_id, form, kind(document), size, render(document)
 
 
 def facet_history_intervals(tables):
@@ -156,7 +157,12 @@ def user_view_as_of(tables):
 
 
 def member_change_log(tables):
-    tracked = [("email", "phone", "address"), ("language", "timezone"), ("gdpr_consent", "marketing_consent"), ("kyc_status",)]
+    tracked = [
+        ("email", "phone", "address"),
+        ("language", "timezone"),
+        ("gdpr_consent", "marketing_consent"),
+        ("kyc_status",),
+    ]
     for (facet, user), records in _per_pair(tables.changes()).items():
         for name in tracked[FACETS.index(facet)]:
             values = [None, *(as_text(typed(record.document, name)) for record in records)]

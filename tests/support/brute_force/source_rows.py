@@ -74,7 +74,8 @@ def change_capture_unwrap(tables):
     for change in sorted(tables.distinct("change_envelopes"), key=lambda change: change.change_seq):
         if change.user_id is None or change.source_table not in [f"public.user_{facet}" for facet in FACETS]:
             continue
-        envelope, head = parse(change.envelope), (change.change_seq, f"user_domain.{change.source_table}", change.user_id)
+        envelope = parse(change.envelope)
+        head = (change.change_seq, f"user_domain.{change.source_table}", change.user_id)
         operation, after = member(envelope, "op"), member(envelope, "after")
         if change.envelope is None or operation == "d":
             yield *head, "tombstone", None, None
@@ -115,7 +116,9 @@ def _wide_rows(tables) -> dict:
 
 
 def wide_row_upsert(tables):
-    return ((user, *(row.get(cell, [None])[0] for cell in CELLS[:5])) for user, row in _wide_rows(tables).items() if row)
+    for user, row in _wide_rows(tables).items():
+        if row:
+            yield user, *(row.get(cell, [None])[0] for cell in CELLS[:5])
 
 
 def wide_updates_to_facet_feed(tables):
@@ -128,7 +131,8 @@ def wide_updates_to_facet_feed(tables):
 def user_point_lookup(tables):
     if rows := _wide_rows(tables):
         user = min(rows)
-        yield from ((user, "relational", facet, *row) for (facet, owner), row in _all_rows(tables).items() if owner == user)
+        rows = _all_rows(tables)
+        yield from ((user, "relational", facet, *rows[facet, user]) for facet in FACETS if (facet, user) in rows)
         yield from ((user, "wide", cell, *held) for cell, held in rows[user].items() if cell != "internal_metadata")
 
 
@@ -203,7 +207,8 @@ def _link_distances(tables) -> dict:
     for user, profile in tables.documents("profile").items():
         email = trim(typed(profile, "email") or "").lower()
         phone = re.sub("[^0-9]", "", typed(profile, "phone") or "")
-        contacts[user] = [value for value, counts in ((email, email.count("@") == 1), (phone, len(phone) >= 7)) if counts]
+        candidates = (email, email.count("@") == 1), (phone, len(phone) >= 7)
+        contacts[user] = [value for value, counts in candidates if counts]
     holders = grouped(((user, value) for user in contacts for value in contacts[user]), lambda pair: pair[1])
     distances = {}
     for start in contacts:
@@ -223,7 +228,8 @@ def identity_clusters(tables):
 
 
 def kyc_failure_link_distance(tables):
-    failed = {user for user, document in tables.documents("compliance").items() if typed(document, "kyc_status") == "failed"}
+    checks = tables.documents("compliance")
+    failed = {user for user, document in checks.items() if typed(document, "kyc_status") == "failed"}
     for user, cluster in _link_distances(tables).items():
         if reachable := [(hops, other) for other, hops in cluster.items() if other in failed]:
             yield user, *min(reachable)

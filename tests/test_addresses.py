@@ -53,7 +53,8 @@ def test_respelling_rescues_the_exact_lookup(spark, tmp_path):
 
 
 def test_most_sample_addresses_are_confirmed_by_the_register(spark, data_root):
-    counts = dict(addresses.address_standardisation(spark, str(data_root / "sf0.01")).groupBy("matched").count().collect())
+    parts = addresses.address_standardisation(spark, str(data_root / "sf0.01"))
+    counts = dict(parts.groupBy("matched").count().collect())
     assert counts["house"] + counts["street"] >= 0.8 * sum(counts.values())
 
 

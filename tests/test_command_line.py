@@ -61,6 +61,7 @@ def test_two_services_carry_a_change_into_the_marketing_table(spark, tmp_path):
 def test_captured_changes_can_be_printed(spark, tmp_path, capsys):
     envelopes = [(1, "shop.cart", 7, '{"op": "c", "after": {"items": 2}}'), (2, "shop.other", 8, None)]
     frame(spark, "change_envelopes", envelopes).write.parquet(f"{tmp_path}/log")
-    run(spark, f"serve capture --source {tmp_path}/log --tables shop.cart --publish-to console --output {tmp_path} --once")
+    folders = f"--source {tmp_path}/log --output {tmp_path}/out"
+    run(spark, f"serve capture {folders} --tables shop.cart --publish-to console --once")
     printed = capsys.readouterr().out
     assert '{"user_id":7}|{"items":2}' in printed and '{"user_id":8}' not in printed

@@ -39,6 +39,15 @@ def test_corrections_are_stored_so_a_second_run_finds_none(spark, awkward_dir, t
     assert correct(spark, awkward_dir, str(tmp_path)).isEmpty()
 
 
+def test_a_reset_rebuilds_the_tables_of_an_earlier_run(spark, awkward_dir, tmp_path):
+    jobs()["profile_snapshot_append"](spark, awkward_dir, str(tmp_path))
+    expected = [
+        (table, rebuilt if table == HistoryTable.name else 0, 0, rebuilt)
+        for table, _, _, rebuilt in EXPECTED["reset_and_rebuild"](Tables(awkward_dir))
+    ]
+    assert_same_rows(jobs()["reset_and_rebuild"](spark, awkward_dir, str(tmp_path)), expected)
+
+
 def test_reloading_a_day_touches_no_other(spark, awkward_dir, tmp_path):
     days = as_tuples(history.snapshot_backfill_by_day(spark, awkward_dir, str(tmp_path)))
     before = files_by_day(tmp_path)

@@ -56,8 +56,9 @@ def test_compaction_keeps_the_rows_and_bounds_the_folders(spark, tmp_path):
 def test_a_failed_merge_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"])
     rows = frame(spark, SCHEMA, [(1, 1, "red"), (2, 1, "red")]).repartition(2)
+    failing = F.when(F.col("key") == 2, F.raise_error("made up")).otherwise("red")
     with pytest.raises(Exception, match="made up"):
-        table.merge(rows.withColumn("colour", F.when(F.col("key") == 2, F.raise_error("made up")).cast("string")), "one")
+        table.merge(rows.withColumn("colour", failing), "one")
     assert table.read().isEmpty() and not table.has_merged("one")
     table.merge(rows, "one")
     assert table.read().count() == 2
