@@ -32,7 +32,7 @@ def unwrap(
         .when(writes_row & doc.is_object(after), "unwrapped")
         .when(doc.is_object("parsed") & doc.member("parsed", "op").isNull(), "flat"),
     )
-    kind = F.col("kind")
+    kind, after_text = F.col("kind"), doc.member_texts("envelope", ["after"])["after"]
     reason = (
         F.when(F.col("user_id").isNull(), "no_key")
         .when(kind.isNotNull(), None)
@@ -44,7 +44,7 @@ def unwrap(
         {
             "topic": F.concat(F.lit(f"{topic_prefix}."), "source_table"),
             "msg_key": record_key(F.col("user_id")),
-            "payload": F.when(kind == "unwrapped", F.to_json(after)).when(kind == "flat", F.col("envelope")),
+            "payload": F.when(kind == "unwrapped", after_text).when(kind == "flat", F.col("envelope")),
             "reason": reason,
         }
     ).drop("parsed")

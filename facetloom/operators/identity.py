@@ -60,17 +60,21 @@ def distances_to_failed_kyc(profiles: DataFrame, compliance: DataFrame) -> DataF
     return nearest.select(F.col("node").alias("user_id"), "hops", F.col("source").alias("failed_user_id"))
 
 
-def duplicate_pairs(profiles: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of users whose name and address have a trigram similarity of at least ``threshold``.
+def duplicate_pairs(profiles: DataFrame, threshold: float, recall: float = 1.0) -> DataFrame:
+    """The pairs of users whose name and address have a trigram similarity of at least ``threshold``.
 
-    Similarity is computed once per pair of distinct texts. Users come in only at the end, in tiles, so
-    many copies of one text cost no more than the pairs that they stand for.
+    Equal texts are always paired; for ``recall`` see ``similar_sets``. Similarity is computed once per pair
+    of distinct texts. Users come in only at the end, in tiles, so many copies of one text cost no more
+    than the pairs that they stand for.
     """
-    holders, texts = _profile_texts(profiles)
+    users = materialize(_profile_texts(profiles))
+    texts = users.groupBy("text").agg(F.min("user_id").alias("id"), F.count("*").alias("holders"))
+    texts = materialize(texts.withColumn("tokens", F.array_distinct(ngrams("text", 3))))
+    holders = materialize(users.join(texts, "text").select("user_id", "id"))
     copies = texts.where(F.col("holders") > 1).select(
         F.col("id").alias("id_a"), F.col("id").alias("id_b"), F.lit(1.0).alias("similarity")
     )
-    text_pairs = similar_sets(texts, threshold).unionByName(copies)
+    text_pairs = similar_sets(texts, threshold, recall).unionByName(copies)
     halves = materialize(text_pairs.join(holders.toDF("one", "id_a"), "id_a"))
     pairs = tiled_join(halves, holders.toDF("other", "id_b"), "id_b")
     return pairs.where((F.col("id_a") != F.col("id_b")) | (F.col("one") < F.col("other"))).select(
@@ -78,11 +82,9 @@ def duplicate_pairs(profiles: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _profile_texts(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Who holds which name-and-address text, by its ``id``; and each distinct text with its trigrams."""
+def _profile_texts(profiles: DataFrame) -> DataFrame:
+    """The words of name and address as one ``text``, for the users who have both."""
     named = bind(parse_facets(profiles, ["profile"]), name=display_name(), address=typed("address"))
-    text = word_sequence(F.concat_ws(" ", "name", "address"))
-    usable = named.where(has_text(F.col("name")) & has_text(F.col("address")) & (F.length(text) >= 3))
-    users = materialize(usable.select("user_id", F.unhex(F.sha2(text, 256)).alias("id"), text.alias("text")))
-    texts = users.groupBy("id", "text").agg(F.count("*").alias("holders"))
-    return users.select("user_id", "id"), bind(texts, tokens=F.array_distinct(ngrams("text", 3)))
+    complete = named.where(has_text(F.col("name")) & has_text(F.col("address")))
+    texts = bind(complete, text=word_sequence(F.concat_ws(" ", "name", "address")))
+    return texts.where(F.length("text") >= 3).select("user_id", "text")

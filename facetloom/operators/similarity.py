@@ -1,8 +1,20 @@
-"""An exact self-join of sets by Jaccard similarity that never compares all pairs."""
+"""A self-join of sets by Jaccard similarity that never compares all pairs.
+
+Every set gets *signatures*, and only sets with a common one meet. There are two kinds:
+
+- Pairs of rare tokens lose no similar pair (prefix filtering: Xiao et al., 2008; Wang, Li and Feng, 2012).
+  But with a limited vocabulary a fixed share of all pairs meets, so their cost grows quadratically.
+- MinHash bands (Broder, 1997; Indyk and Motwani, 1998) lose a pair with a small, known probability. They
+  are made longer as the input grows, which keeps the meetings per set about constant.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetloom.operators.relational import lookup, union_all
@@ -10,32 +22,34 @@ from facetloom.sources.workspace import materialize
 
 # Keeps a bound such as 0.8 * 5 from being rounded past the whole number that it is.
 _ROUNDING_SLACK = 1e-9
+# About how similar unrelated texts are; two addresses in one city share their ending, for instance.
+_BACKGROUND_SIMILARITY = 0.25
+_MOST_BANDS = 256
 
 
-def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of rows (``id``, distinct ``tokens``) with a ``similarity`` of at least ``threshold``.
+def similar_sets(sets: DataFrame, threshold: float, recall: float = 1.0, exact_up_to: int = 50_000) -> DataFrame:
+    """The pairs of rows (``id``, distinct ``tokens``) whose exact ``similarity`` is at least ``threshold``.
 
-    Each pair appears once, as ``id_a`` and ``id_b``. With tokens sorted from rare to common, two sets
-    that overlap enough share two of their first few tokens (prefix filtering: Xiao et al., 2008; Wang,
-    Li and Feng, 2012). Only sets with such a pair of rare tokens meet, and a 64-bit fingerprint rules
-    out nearly all of those inside the join. Both filters are exact: no similar pair is lost.
+    A pair appears at most once, as ``id_a`` and ``id_b``, with a probability of at least ``recall``. Among
+    ``exact_up_to`` sets or fewer, all pairs are found. ``sets`` is read several times.
     """
-    ranked = materialize(_rarest_first(sets))
-    # The smaller set of a similar pair shares more of its tokens, so it needs fewer signatures.
-    smaller = _signatures(ranked, 2 * threshold / (1 + threshold), "a")
-    larger = _signatures(ranked, threshold, "b")
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    may_differ = (size_a + size_b) * ((1 - threshold) / (1 + threshold)) + _ROUNDING_SLACK
-    pairs = (
-        tiled_join(smaller, larger, "signature")
-        .where(F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= may_differ)
-        .where(size_b - size_a <= may_differ)
-        .where((size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b"))))
-        .select("id_a", "id_b")
-        .distinct()
-    )
+    if not (0 < threshold <= 1 and 0 < recall <= 1):
+        raise ValueError("threshold and recall must be above 0 and at most 1")
+    count = sets.count()
+    if 1 in (recall, threshold) or count <= exact_up_to:
+        stored = materialize(_summarised(_rarest_first(sets)))
+        # The smaller set of a similar pair shares more of its tokens, so it needs fewer signatures.
+        smaller, larger = _token_pairs(stored, 2 * threshold / (1 + threshold)), _token_pairs(stored, threshold)
+    else:
+        stored = materialize(_summarised(sets).withColumn("bands", _bands(*_band_shape(count, threshold, recall))))
+        signed = stored.select("id", "size", "bits", F.explode("bands").alias("signature"))
+        # Nearly every band belongs to one set alone, and counting them is cheaper than joining them.
+        common = signed.groupBy("signature").count().where(F.col("count") > 1)
+        smaller = larger = materialize(lookup(signed, common, "signature", "left_semi"))
+
+    pairs = _candidates(smaller, larger, threshold)
     for side in ("a", "b"):
-        pairs = pairs.join(ranked.select("id", "tokens").toDF(f"id_{side}", f"tokens_{side}"), f"id_{side}")
+        pairs = pairs.join(stored.select("id", "tokens").toDF(f"id_{side}", f"tokens_{side}"), f"id_{side}")
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     similarity = shared / (F.size("tokens_a") + F.size("tokens_b") - shared)
     return pairs.select("id_a", "id_b", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
@@ -65,32 +79,73 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile: int = 2000) ->
     return dealt("_row", "_column").join(dealt("_column", "_row").hint("merge"), [key, *sides]).drop(*sides)
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Sort each set's tokens. Every token flips one of ``bits``, so sets differ at least as much as these."""
-    tokens = sets.select("id", F.explode("tokens").alias("token"))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("token"), F.lit(64)))
+def _summarised(sets: DataFrame) -> DataFrame:
+    """Add ``size`` and ``bits``. Every token flips one bit, so two sets differ at least as much as their bits."""
+
+    def flipped(bits: Column, token: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(token), F.lit(64))))
+
+    bits = F.aggregate("tokens", F.lit(0).cast("bigint"), flipped)
+    return sets.select("id", "tokens", F.size("tokens").alias("size"), bits.alias("bits"))
+
+
+def _candidates(smaller: DataFrame, larger: DataFrame, threshold: float) -> DataFrame:
+    """The sets that share a signature. Sizes and bits rule out nearly all dissimilar ones inside the join."""
+
+    def named(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select("signature", *(F.col(name).alias(f"{name}_{side}") for name in ("id", "size", "bits")))
+
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    may_differ = (size_a + size_b) * ((1 - threshold) / (1 + threshold)) + _ROUNDING_SLACK
     return (
-        lookup(tokens, tokens.groupBy("token").count(), "token")
-        .groupBy("id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"),
-            F.bit_xor(bit).alias("bits"),
-        )
+        tiled_join(named(smaller, "a"), named(larger, "b"), "signature")
+        .where(F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= may_differ)
+        .where(size_b - size_a <= may_differ)
+        .where((size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b"))))
+        .select("id_a", "id_b")
+        .distinct()
     )
 
 
-def _signatures(ranked: DataFrame, shared_part: float, side: str) -> DataFrame:
-    """The token pairs among which the first two shared tokens of any similar set must be."""
-    size = F.size("tokens")
-    unshared = size - F.ceil(size * shared_part - _ROUNDING_SLACK).cast("int")
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    tokens = sets.select("id", F.explode("tokens").alias("token"))
+    counted = lookup(tokens, tokens.groupBy("token").count(), "token")
+    return counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"))
+
+
+def _token_pairs(ranked: DataFrame, shared_part: float) -> DataFrame:
+    """As ``signature``, the token pairs among which the first two shared tokens of any similar set must be."""
+    unshared = F.col("size") - F.ceil(F.col("size") * shared_part - _ROUNDING_SLACK).cast("int")
     # A closing token that all sets have gives a pair to those that need to share only one real token.
     prefix = F.slice(F.array_append("tokens", ""), 1, unshared + 2)
     return (
-        ranked.select("id", "bits", size.alias("size"), prefix.alias("prefix"))
+        ranked.withColumn("prefix", prefix)
         .select("*", F.posexplode("prefix").alias("index", "first"))
         .withColumn("second", F.explode(F.slice("prefix", F.col("index") + 2, F.size("prefix"))))
-        .select(
-            F.xxhash64("first", "second").alias("signature"),
-            *(F.col(name).alias(f"{name}_{side}") for name in ("id", "size", "bits")),
-        )
+        .withColumn("signature", F.xxhash64("first", "second"))
     )
+
+
+def _band_shape(count: int, threshold: float, recall: float) -> tuple[int, int]:
+    """How many bands, and how many hashes in each, find a pair at ``threshold`` with a chance of ``recall``."""
+
+    def bands_needed(hashes: int) -> int:
+        return math.ceil(math.log1p(-recall) / math.log1p(-(threshold**hashes)))
+
+    selective = math.ceil(math.log(count, 1 / _BACKGROUND_SIMILARITY))
+    hashes = next((hashes for hashes in range(selective, 1, -1) if bands_needed(hashes) <= _MOST_BANDS), 1)
+    return bands_needed(hashes), hashes
+
+
+def _bands(bands: int, hashes: int) -> Column:
+    """One key per band: the sum of the smallest values that ``tokens`` take under each of its hashes."""
+    # Multiplying by an odd number permutes the 64-bit integers.
+    multipliers = np.random.default_rng(0).integers(0, 2**64, (bands, hashes), np.uint64) | 1
+
+    def keys(sets: pa.Array) -> pa.Array:
+        tokens, offsets = sets.flatten().to_numpy().view(np.uint64), sets.offsets.to_numpy()
+        starts = offsets[:-1] - offsets[0]
+        sums = [sum(np.minimum.reduceat(tokens * multiplier, starts) for multiplier in band) for band in multipliers]
+        return pa.array(list(np.stack(sums, axis=1).view(np.int64)), pa.list_(pa.int64()))
+
+    return F.arrow_udf(keys, "array<bigint>")(F.transform("tokens", lambda token: F.xxhash64(token)))

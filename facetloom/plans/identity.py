@@ -8,9 +8,15 @@ from facetloom.operators import identity
 from facetloom.sources.inputs import read_for_parsing
 
 
-def duplicate_profile_pairs(spark: SparkSession, data_dir: str, *, threshold: float = 0.8) -> DataFrame:
-    """Find all pairs of profiles with nearly the same name and address, which are likely one person."""
-    return identity.duplicate_pairs(read_for_parsing(spark, data_dir, "user_profile"), threshold)
+def duplicate_profile_pairs(
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.8, recall: float = 0.995
+) -> DataFrame:
+    """Find pairs of profiles with nearly the same name and address, which are likely one person.
+
+    Among many profiles, each pair with unequal texts is found with a probability of at least ``recall``.
+    A recall of 1 finds all, at a cost that grows faster than the number of profiles.
+    """
+    return identity.duplicate_pairs(read_for_parsing(spark, data_dir, "user_profile"), threshold, recall)
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

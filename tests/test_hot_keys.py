@@ -92,14 +92,30 @@ def test_a_tiled_join_spreads_a_key_that_is_hot_on_both_sides(spark, as_on_a_clu
     assert largest_share(tiled) < 0.2
 
 
+def similar_pairs(spark, sets: list[set], threshold: float, **options) -> tuple[list, list]:
+    """The pairs that the join finds, and those that comparing all finds."""
+    rows = frame(spark, "id int, tokens array<string>", [(number, sorted(own)) for number, own in enumerate(sets)])
+    found = similar_sets(rows, threshold, **options)
+    ordered = found.select(F.least("id_a", "id_b"), F.greatest("id_a", "id_b"), "similarity")
+    measured = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2))
+    return sorted(as_tuples(ordered)), [pair for pair in measured if pair[2] >= threshold]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_no_similar_pair_is_lost(spark, threshold):
     generator = random.Random(3)
     sets = [set(generator.sample("abcdefghijklmn", generator.randint(1, 11))) for _ in range(150)]
-    rows = frame(spark, "id int, tokens array<string>", [(number, sorted(own)) for number, own in enumerate(sets)])
-    found = similar_sets(rows, threshold).select(F.least("id_a", "id_b"), F.greatest("id_a", "id_b"), "similarity")
-    measured = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2))
-    assert_same_rows(found, [pair for pair in measured if pair[2] >= threshold])
+    found, similar = similar_pairs(spark, sets, threshold)
+    assert found == similar
+
+
+def test_minhash_keeps_its_recall_even_right_at_the_threshold(spark):
+    generator, vocabulary = random.Random(3), [str(number) for number in range(300)]
+    unions = [generator.sample(vocabulary, 50) for _ in range(400)]
+    sets = [set(part) for union in unions for part in (union[:45], union[5:])]
+    found, similar = similar_pairs(spark, sets, 0.8, recall=0.99, exact_up_to=0)
+    assert len(similar) == 400 and set(found) <= set(similar)
+    assert len(set(found)) == len(found) >= 0.98 * len(similar)
 
 
 def test_the_substring_index_finds_every_needle(spark):
