@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from facetloom.sources.workspace import materialize
 
-_SLICES_PER_PARTITION = 4
+_CUTS_PER_PARTITION = 15
+_MOST_CUTS = 30_000
 
 
 @dataclass(frozen=True)
@@ -85,10 +86,10 @@ class Timeline:
     _order: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], cuts: int | None = None) -> Timeline:
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
         """Slice rows whose ``key`` is never null and whose ``order`` is unique within a key."""
-        if cuts is None:
-            cuts = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        cuts = min(_CUTS_PER_PARTITION * partitions, _MOST_CUTS)
         rows = materialize(rows)
         position = F.struct(*order)
         # Drawing by a hash gives the same sample whenever the plan or a lost task runs again. The filter
@@ -97,7 +98,9 @@ class Timeline:
         drawn = rows.select(*key, *order).where(lot % (rows.count() // (2 * cuts) + 1) == 0)
         sample = drawn.orderBy(lot, *key, *order).limit(cuts)
         cuts_by_key = sample.groupBy(*key).agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
-        sliced = rows.join(F.broadcast(cuts_by_key), list(key), "left").withColumn("_slice", F.lit(0))
+        # A key that was drawn just once is most likely no longer than any other.
+        frequent = cuts_by_key.where(F.size("_cuts") > 1)
+        sliced = rows.join(F.broadcast(frequent), list(key), "left").withColumn("_slice", F.lit(0))
         # A row's slice is the number of its key's cuts at or before it, found by binary search.
         for step in (1 << bit for bit in reversed(range(cuts.bit_length()))):
             passed = F.get("_cuts", F.col("_slice") + (step - 1)) <= position
@@ -138,9 +141,7 @@ class Timeline:
         return self._sliced.drop("_is_cut", "_slice")
 
 
-def _neighbour(
-    value: Column, shift: Callable[[Column], Column], edge: Callable[[Column, Column], Column]
-) -> Fold:
+def _neighbour(value: Column, shift: Callable[[Column], Column], edge: Callable[[Column, Column], Column]) -> Fold:
     # The box tells a neighbour whose value is null from no neighbour in the slice.
     boxed = F.struct(value.alias("value"))
     return Fold(

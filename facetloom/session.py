@@ -19,8 +19,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A shuffled byte of JSON is much work, so small partitions should not be merged into few tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # The JVM never compiles a longer method, so such a stage is faster without whole-stage code generation.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the legacy default, this type carries statistics that time filters can skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state grows with the number of users, so it belongs on disk rather than on the heap.

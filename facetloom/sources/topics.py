@@ -77,7 +77,8 @@ class FileTopic:
                 self.read().groupBy(*shard).agg(F.max("log_offset").alias("backlog_end")).write.parquet(hidden)
         if not files.exists(self.spark, backlog):
             return records
-        ends = self.spark.read.parquet(backlog)
+        # A topic has a fixed number of shards, however many records it holds.
+        ends = F.broadcast(self.spark.read.parquet(backlog))
         is_new = F.col("backlog_end").isNull() | (F.col("log_offset") > F.col("backlog_end"))
         return records.join(ends, shard, "left").where(is_new).select(*records.columns)
 
