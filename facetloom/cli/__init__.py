@@ -17,7 +17,8 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     jobs.add_commands(commands.add_parser("run", help="run a job over a folder of input tables"))
     services.add_commands(commands.add_parser("serve", help="run a streaming service on a topic"))
-    services.add_read_command(commands.add_parser("read", help="show or export a table of the table service"))
+    services.add_read_command(commands.add_parser("read", help="show or export a table that a service keeps"))
+    jobs.add_import_command(commands.add_parser("import-addresses", help="turn GeoJSON files into an input table"))
     return parser
 
 

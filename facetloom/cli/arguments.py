@@ -43,9 +43,8 @@ def add_keyword_options(parser: ArgumentParser, target: Callable) -> None:
         elif item_type in _READERS:
             count = "+" if get_origin(annotation) is Sequence else None
             shown = " ".join(map(str, parameter.default)) if count else parameter.default
-            parser.add_argument(
-                flag, type=_READERS[item_type], nargs=count, default=parameter.default, help=f"default: {shown}"
-            )
+            hint = None if shown is None else f"default: {shown}"
+            parser.add_argument(flag, type=_READERS[item_type], nargs=count, default=parameter.default, help=hint)
 
 
 def keyword_values(arguments: Namespace, target: Callable) -> dict[str, Any]:

@@ -1,4 +1,4 @@
-"""``facetloom run <job>``: one command for every job in ``facetloom.plans``."""
+"""``facetloom run <job>``: one command for every job in ``facetloom.plans``; and ``import-addresses``."""
 
 from __future__ import annotations
 
@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 
 from facetloom.cli.arguments import add_keyword_options, add_result_options, described, hand_over, keyword_values
 from facetloom.plans import jobs
+from facetloom.sources.geojson import read_feature_collections, read_feature_lines
+from facetloom.sources.inputs import table_path
+
+_ADDRESS_READERS = {"address_lines": read_feature_lines, "address_collections": read_feature_collections}
 
 
 def add_commands(parser: ArgumentParser) -> None:
@@ -23,6 +27,18 @@ def add_commands(parser: ArgumentParser) -> None:
         command.set_defaults(execute=_run, job=job)
 
 
+def add_import_command(parser: ArgumentParser) -> None:
+    parser.add_argument("table", choices=_ADDRESS_READERS)
+    parser.add_argument("--source", required=True, help="a file with one feature per line, or whole documents")
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="gets the table, which must not exist yet")
+    parser.set_defaults(execute=_import_addresses)
+
+
+def _import_addresses(spark: SparkSession, arguments: Namespace) -> None:
+    rows = _ADDRESS_READERS[arguments.table](spark, arguments.source)
+    rows.write.parquet(table_path(arguments.data, arguments.table))
+
+
 def _run(spark: SparkSession, arguments: Namespace) -> None:
     folders = [arguments.data, arguments.output] if "output" in arguments else [arguments.data]
     hand_over(arguments.job(spark, *folders, **keyword_values(arguments, arguments.job)), arguments)

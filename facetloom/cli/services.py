@@ -40,13 +40,30 @@ _KAFKA = "kafka://"
 # The logs whose records are a JSON key and a JSON value, and so can be Kafka messages.
 _KAFKA_LOGS = ("facet_changes", "business_events")
 _TOPIC_HELP = f"a folder of Parquet files, or {_KAFKA}SERVERS/TOPIC[,TOPIC]"
-_TABLES = {table.name: table for table in (HistoryTable, LatestTable, MarketingTable, CampaignProfileTable)}
+
+# The services that need nothing but their log and keep a single result.
+_SELF_CONTAINED = {
+    "engagement": (metrics.EngagementCounts, "user_activity"),
+    "conversions": (metrics.ConversionMatcher, "user_activity"),
+    "timezones": (metrics.TimezonePopulation, "facet_changes"),
+    "schema-gate": (feed_monitors.SchemaGate, "facet_changes"),
+    "throughput": (feed_monitors.Throughput, "facet_changes"),
+    "facet-completion": (feed_monitors.FacetCompletion, "facet_changes"),
+    "stale-overwrites": (feed_monitors.StaleOverwrites, "facet_changes"),
+    "edit-bursts": (feed_monitors.EditBursts, "facet_changes"),
+    "wide-rows": (WideRows, "wide_updates"),
+    "wide-feeds": (FacetFeeds, "wide_updates"),
+}
+_READABLE = {
+    **{table.name: table for table in (HistoryTable, LatestTable, MarketingTable, CampaignProfileTable)},
+    **{name: service for name, (service, _) in _SELF_CONTAINED.items()},
+}
 
 
 def add_commands(parser: ArgumentParser) -> None:
     commands = parser.add_subparsers(metavar="SERVICE", required=True)
 
-    def offer(name: str, service: type[Service], log: str, build: Builder = _plain_service) -> ArgumentParser:
+    def offer(name: str, service: type[Service], log: str, build: Builder) -> ArgumentParser:
         command = commands.add_parser(name, **described(service))
         command.add_argument("--source", required=True, help=f"{log}: {_TOPIC_HELP}")
         command.add_argument("--source-option", type=setting, action="append", default=[], metavar="NAME=VALUE")
@@ -78,20 +95,12 @@ def add_commands(parser: ArgumentParser) -> None:
     active = offer("active-users", metrics.ActiveUserEstimates, "user_activity", _active_users)
     active.add_argument("--data", required=True, metavar="FOLDER", help="holds user_preferences.parquet")
 
-    offer("engagement", metrics.EngagementCounts, "user_activity")
-    offer("conversions", metrics.ConversionMatcher, "user_activity")
-    offer("timezones", metrics.TimezonePopulation, "facet_changes")
-    offer("schema-gate", feed_monitors.SchemaGate, "facet_changes")
-    offer("throughput", feed_monitors.Throughput, "facet_changes")
-    offer("facet-completion", feed_monitors.FacetCompletion, "facet_changes")
-    offer("stale-overwrites", feed_monitors.StaleOverwrites, "facet_changes")
-    offer("edit-bursts", feed_monitors.EditBursts, "facet_changes")
-    offer("wide-rows", WideRows, "wide_updates")
-    offer("wide-feeds", FacetFeeds, "wide_updates")
+    for name, (service, log) in _SELF_CONTAINED.items():
+        offer(name, service, log, _self_contained)
 
 
 def add_read_command(parser: ArgumentParser) -> None:
-    parser.add_argument("table", choices=_TABLES)
+    parser.add_argument("table", choices=_READABLE, help="a table of the table service, or a service that has one")
     parser.add_argument("--output", required=True, metavar="FOLDER", help="as given to the service")
     add_result_options(parser)
     parser.set_defaults(execute=_read)
@@ -110,7 +119,7 @@ def _serve(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _read(spark: SparkSession, arguments: Namespace) -> None:
-    hand_over(_TABLES[arguments.table](Workspace(spark, arguments.output)).read(), arguments)
+    hand_over(_READABLE[arguments.table](Workspace(spark, arguments.output)).read(), arguments)
 
 
 def _topic(spark: SparkSession, location: str, log: str, options: Mapping[str, str] | None = None) -> Topic:
@@ -126,7 +135,7 @@ def _publisher(spark: SparkSession, location: str, log: str) -> Publisher:
     return ConsoleTopic() if location == "console" else _topic(spark, location, log)
 
 
-def _plain_service(workspace: Workspace, settings: StreamSettings, arguments: Namespace) -> Service:
+def _self_contained(workspace: Workspace, settings: StreamSettings, arguments: Namespace) -> Service:
     return arguments.service(workspace, settings, **keyword_values(arguments, arguments.service))
 
 

@@ -17,11 +17,14 @@ PROPERTIES = ("number", "street", "unit", "city", "region", "postcode")
 
 # Registers write some properties as numbers, so each is declared as a variant and checked when it is read.
 PROPERTIES_SCHEMA = f"struct<{', '.join(f'{name}: variant' for name in PROPERTIES)}>"
+FEATURE_SCHEMA = f"struct<properties: {PROPERTIES_SCHEMA}>"
+COLLECTION_SCHEMA = f"struct<features: array<{FEATURE_SCHEMA}>>"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its parsed ``feature`` and ``properties``, or the ``reason`` why it is skipped."""
-    parsed = _with_properties(lines.withColumn("feature", doc.parse("line_text")))
+    properties = F.try_variant_get("feature", "$", FEATURE_SCHEMA)["properties"]
+    parsed = bind(lines.withColumn("feature", doc.parse("line_text")), feature=F.col("feature"), properties=properties)
     reason = (
         F.when(F.col("feature").isNull(), "not_json")
         .when(~doc.is_object("feature"), "not_object")
@@ -108,9 +111,10 @@ def last_postcodes(collections: DataFrame) -> DataFrame:
 
     ``has_postcode`` tells an empty postcode from one that is missing or no text at all.
     """
-    items = F.posexplode(doc.list_member(doc.parse("file_text"), "features")).alias("index", "feature")
+    listed = F.try_variant_get(doc.parse("file_text"), "$", COLLECTION_SCHEMA)["features"]["properties"]
     features = (
-        _with_properties(collections.select("file_no", items))
+        bind(collections, listed=listed)
+        .select("file_no", F.posexplode("listed").alias("index", "properties"))
         .where(F.col("properties").isNotNull())
         .select("file_no", "index", *_property_columns(), _property("postcode").isNotNull().alias("has_postcode"))
         .select(
@@ -131,11 +135,6 @@ def exact_key(street_address: Column, city: Column, region: Column) -> Column:
     return F.lower(F.concat(street_address, F.lit(","), city, F.lit(","), region))
 
 
-def _with_properties(features: DataFrame) -> DataFrame:
-    properties = F.try_variant_get("feature", "$.properties", PROPERTIES_SCHEMA)
-    return bind(features, feature=F.col("feature"), properties=properties)
-
-
 def _property(name: str) -> Column:
     value = F.col("properties")[name]
     return F.coalesce(doc.as_string(value), doc.as_digits(value))

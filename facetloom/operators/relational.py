@@ -51,6 +51,21 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str
     return facts.join(materialize(dimension), on, how)
 
 
+def kept_partitioned(stored: DataFrame, key: str, above_rows: int = 2_000_000) -> DataFrame:
+    """Prepare a stored table that every batch of a stream is joined with on ``key``.
+
+    A large one is shuffled and sorted once and stays cached, so that a join moves only the batch. What a
+    lost executor held is read from storage again.
+    """
+    if stored.count() <= above_rows:
+        return stored
+    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitioned = stored.repartition(partitions, key).sortWithinPartitions(key).persist()
+    # The planner knows how a cache is partitioned only once it is filled.
+    partitioned.count()
+    return partitioned
+
+
 def thin_copies(records: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Keep one copy of a record per Arrow batch, without a shuffle.
 

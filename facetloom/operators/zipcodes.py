@@ -15,7 +15,7 @@ from facetloom.functions import documents as doc
 from facetloom.functions.facets import parsed_name, typed
 from facetloom.functions.text import fold, trim, word_sequence
 from facetloom.operators import address_register as register
-from facetloom.operators.relational import first_per_key, lookup
+from facetloom.operators.relational import first_per_key, kept_partitioned, lookup
 from facetloom.operators.text_joins import SubstringIndex, near_spellings
 from facetloom.operators.views import parse_facets
 from facetloom.sources.workspace import materialize
@@ -49,6 +49,13 @@ class ZipcodeEnricher:
         self._longest_city_key = self._city_keys.agg(F.max(F.length("key"))).first()[0] or 0
         self._fragments = materialize(_best_hits(self._key_fragments())) if self._longest_city_key else None
 
+    def prepare_for_batches(self) -> ZipcodeEnricher:
+        """Keep a large register partitioned, instead of shuffling it for every call."""
+        self._index.needles = kept_partitioned(self._index.needles, "needle")
+        if self._fragments is not None:
+            self._fragments = kept_partitioned(self._fragments, "address_id")
+        return self
+
     def match(self, rows: DataFrame) -> DataFrame:
         """Add ``matched_key`` and ``zipcode`` to rows with an ``address``."""
         plain = plain_address(F.col("address"))

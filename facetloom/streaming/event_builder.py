@@ -50,7 +50,7 @@ class EventBuilder(Service):
             "facet string, shard int, log_offset bigint, user_id bigint, payload string",
             PLACE,
         )
-        self._zipcodes = ZipcodeEnricher(address_lines, city)
+        self._zipcodes = ZipcodeEnricher(address_lines, city).prepare_for_batches()
         self._events = events
         self._policy = policy
         self._strict = strict

@@ -10,7 +10,7 @@ from facetloom.functions.facets import consents, typed
 from facetloom.operators import changelog, engagement
 from facetloom.operators.engagement import is_type
 from facetloom.operators.marketing import MARKETING_FACETS
-from facetloom.operators.relational import union_all
+from facetloom.operators.relational import kept_partitioned, union_all
 from facetloom.sources.tables import KeyedTable
 from facetloom.sources.workspace import Workspace, materialize
 from facetloom.streaming.service import AggregateService, Service, StreamSettings
@@ -48,7 +48,7 @@ class ActiveUserEstimates(Service):
 
     def __init__(self, workspace: Workspace, preferences: DataFrame, settings: StreamSettings | None = None):
         super().__init__(workspace, settings)
-        self._zones = materialize(engagement.preferred_timezones(preferences))
+        self._zones = kept_partitioned(materialize(engagement.preferred_timezones(preferences)), "user_id")
         self._table = KeyedTable(
             self.spark,
             workspace.path("active_user_estimates"),

@@ -131,8 +131,8 @@ def wide_updates_to_facet_feed(tables):
 def user_point_lookup(tables):
     if rows := _wide_rows(tables):
         user = min(rows)
-        rows = _all_rows(tables)
-        yield from ((user, "relational", facet, *rows[facet, user]) for facet in FACETS if (facet, user) in rows)
+        stored = _all_rows(tables)
+        yield from ((user, "relational", facet, *stored[facet, user]) for facet in FACETS if (facet, user) in stored)
         yield from ((user, "wide", cell, *held) for cell, held in rows[user].items() if cell != "internal_metadata")
 
 

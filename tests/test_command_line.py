@@ -9,6 +9,7 @@ import pytest
 
 from facetloom.cli import build_parser
 from facetloom.plans import jobs
+from tests.support.brute_force import EXPECTED, Tables
 from tests.support.data import assert_same_rows, frame
 from tests.support.records import change, feature
 
@@ -37,6 +38,20 @@ def test_a_job_saves_its_result(spark, awkward_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/streets"), expected)
 
 
+def test_an_address_file_becomes_an_input_table(spark, tmp_path, capsys):
+    (tmp_path / "register.geojson").write_text(feature("93", "Larch Road", "95102"))
+    run(spark, f"import-addresses address_lines --source {tmp_path}/register.geojson --data {tmp_path}")
+    run(spark, f"run address_register_load --data {tmp_path} --output {tmp_path}/out")
+    assert "|93 larch road|   95102|" in capsys.readouterr().out
+
+
+def test_a_services_result_can_be_exported(spark, awkward_dir, tmp_path):
+    spark.read.parquet(f"{awkward_dir}/wide_updates.parquet").write.parquet(f"{tmp_path}/writes")
+    run(spark, f"serve wide-rows --source {tmp_path}/writes --output {tmp_path}/out --once")
+    run(spark, f"read wide-rows --output {tmp_path}/out --save {tmp_path}/rows")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), EXPECTED["wide_row_upsert"](Tables(awkward_dir)))
+
+
 def test_two_services_carry_a_change_into_the_marketing_table(spark, tmp_path):
     profile = {"email": "ana@post.test", "address": "93 Larch Road, San Jose, CA"}
     frame(spark, "facet_changes", [change(1, 7, "profile", profile)]).write.parquet(f"{tmp_path}/changes")

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from facetloom.operators import graph
-from facetloom.operators.relational import lookup, thin_copies
+from facetloom.operators.relational import kept_partitioned, lookup, thin_copies
 from facetloom.operators.similarity import similar_sets, tiled_join
 from facetloom.operators.text_joins import LONG_TEXT, SubstringIndex, near_spellings
 from facetloom.operators.timeline import Timeline, following, highest_before, last_known, previous, running_count
@@ -78,6 +78,13 @@ def test_spark_can_split_the_hot_key_of_a_lookup(spark, as_on_a_cluster, capsys)
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_a_join_with_a_table_that_is_kept_partitioned_shuffles_only_the_batch(spark, as_on_a_cluster, capsys):
+    table = kept_partitioned(spark.range(1000).toDF("key"), "key", above_rows=0)
+    skewed_rows(spark, 100).join(table, "key").explain()
+    table.unpersist()
+    assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
     records = spark.range(30_000, numPartitions=4).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
     kept = [number for (number,) in as_tuples(thin_copies(records.toDF("number"), ["number"]))]
