@@ -52,7 +52,7 @@ def nearest_sources(
     The search spreads one hop per step, which suits graphs that hubs keep shallow. Long chains would
     need a step per link, so after ``patience`` steps the unexplored rest is split into components. Those
     with at most ``task_limit`` memberships are finished at once, each inside a task; in larger ones the
-    search goes on step by step.
+    search goes on step by step, and splits what is left again at growing intervals.
     """
     shared = memberships.groupBy("group").count().where(F.col("count") > 1)
     memberships = materialize(lookup(memberships, shared, "group", "left_semi"))
@@ -60,8 +60,9 @@ def nearest_sources(
     levels, finished = [frontier], []
     nearest = F.min("source").alias("source")
     for hops in count(1):
-        if hops == patience + 1:
-            unexplored = memberships.join(union_all(levels).where(F.col("hops") < patience), "node", "left_anti")
+        if hops > patience:
+            patience *= 3
+            unexplored = memberships.join(union_all(levels).where(F.col("hops") < hops - 1), "node", "left_anti")
             memberships, small = _split_by_component_size(materialize(unexplored), frontier, task_limit)
             finished.append(_search_within_tasks(small))
         touched = memberships.join(frontier, "node").groupBy("group").agg(nearest)

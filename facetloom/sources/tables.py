@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,11 @@ def _write_batch(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     writer.partitionBy(*partition_by, BATCH).parquet(folder)
 
 
+def _file_in_table() -> Column:
+    """A row's partition, batch and file name, which stay the same if the table is moved."""
+    return F.substring_index("_metadata.file_path", "/", -3).alias("file")
+
+
 class Generations:
     """A location that is emptied by moving on to a new subfolder, so that a reset destroys nothing."""
 
@@ -84,7 +89,7 @@ class AppendTable(_ParquetTable):
 
     def read(self, partitions: Callable[[str], bool] | None = None) -> DataFrame:
         """The stored rows. Given a test on the partition value, no other partition is even listed."""
-        return self._scan(self._subfolders(partitions)).select(*self.columns)
+        return self._live(self._subfolders(partitions)).select(*self.columns)
 
     def partition_values(self) -> list[str]:
         """The values, as text, that the first partition column has in storage."""
@@ -94,22 +99,37 @@ class AppendTable(_ParquetTable):
     def retain(self, partitions: Callable[[str], bool], keep: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Rewrite the chosen partitions with only the rows that ``keep`` returns of them.
 
-        Folders in which no row survives are removed if this run created them. The others are returned,
-        for their owner to remove.
+        Folders in which no row survives are removed if this run created them. The others are no longer
+        read, and are returned for their owner to remove.
         """
         (column,) = self.partition_by
         chosen = self._subfolders(partitions)
-        kept = materialize(keep(self._scan(chosen)))
+        kept = materialize(keep(self._live(chosen)))
         _write_batch(kept, self.folder, self.partition_by)
         folders = kept.select(F.format_string(f"{column}=%s/{BATCH}=%s", F.col(column).cast("string"), BATCH))
         rewritten = {row[0] for row in folders.distinct().collect()}
         emptied = [
-            f"{self.folder}/{partition}/{batch}"
+            f"{partition}/{batch}"
             for partition in chosen
             for batch in files.names_in(self.spark, f"{self.folder}/{partition}", f"{BATCH}=")
             if f"{partition}/{batch}" not in rewritten
         ]
-        return [folder for folder in emptied if not files.remove_own(self.spark, folder)]
+        foreign = [name for name in emptied if not files.remove_own(self.spark, f"{self.folder}/{name}")]
+        if foreign:
+            self._scan(foreign).select(_file_in_table()).distinct().write.mode("append").parquet(self._retired)
+        return [f"{self.folder}/{name}" for name in foreign]
+
+    @property
+    def _retired(self) -> str:
+        """Where the files are listed that are still in storage but no longer part of the table."""
+        return f"{self.folder.rpartition('/')[0]}/retired-files"
+
+    def _live(self, subfolders: Sequence[str]) -> DataFrame:
+        rows = self._scan(subfolders)
+        if not subfolders or not files.exists(self.spark, self._retired):
+            return rows
+        retired = self.spark.read.parquet(self._retired)
+        return rows.select("*", _file_in_table()).join(retired, "file", "left_anti").drop("file")
 
     def _subfolders(self, partitions: Callable[[str], bool] | None) -> list[str]:
         if partitions is None:

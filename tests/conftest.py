@@ -17,8 +17,7 @@ from tests.support.data import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # Tests run each plan once on few rows, which the JVM's optimising compiler would only slow down.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         # Any join without a condition fails.
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "4",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -29,6 +30,23 @@ def test_appending_a_batch_again_does_not_double_it(spark, tmp_path):
     assert table.partition_values() == ["blue", "red"]
 
 
+@pytest.mark.parametrize("from_earlier_run", [False, True])
+def test_rows_that_are_not_retained_are_gone_for_readers(spark, tmp_path, from_earlier_run):
+    rows = [(1, 1, "red"), (2, 2, "red"), (3, 1, "blue"), (4, 1, "green")]
+    table = AppendTable(spark, str(tmp_path / "table"), SCHEMA, ["colour"])
+    table.append(frame(spark, SCHEMA, rows).coalesce(1), "load")
+    if from_earlier_run:
+        table = AppendTable(spark, str(shutil.copytree(tmp_path / "table", tmp_path / "copy")), SCHEMA, ["colour"])
+
+    left_over = table.retain(lambda colour: colour != "green", lambda stored: stored.where("version > 1"))
+    emptied = f"{table.folder}/colour=blue/batch=load"
+    assert_same_rows(table.read(), [rows[1], rows[3]])
+    assert (left_over, Path(emptied).exists()) == (([emptied], True) if from_earlier_run else ([], False))
+
+    table.append(frame(spark, SCHEMA, [rows[2]]), "load")
+    assert_same_rows(table.read(), rows[1:])
+
+
 def test_a_merge_updates_matches_and_inserts_the_rest(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], partition_by=["colour"])
     table.merge(frame(spark, SCHEMA, [(1, 9, "red"), (2, 1, "red")]), "first")
