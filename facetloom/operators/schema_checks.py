@@ -38,8 +38,11 @@ _EXCUSES = {
 
 def with_violations(rows: DataFrame, **checks: tuple[Sequence[Member], Column]) -> DataFrame:
     """Add, for each schema and parsed document, a column of its violations; empty if it is valid."""
-    read = bind(rows, **{name: _declared_members(*check) for name, check in checks.items()})
-    return read.withColumns({name: _violations(*check, F.col(name)) for name, check in checks.items()})
+    rows = bind(rows, **{name: _declared_members(*check) for name, check in checks.items()})
+    # In a single step, the checks would make a generated method too long for the JVM to compile.
+    for name, check in checks.items():
+        rows = bind(rows, **{name: _violations(*check, F.col(name))})
+    return rows
 
 
 def unexcused_count(found: Column) -> Column:
