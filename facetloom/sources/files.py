@@ -6,11 +6,12 @@ the same run. ``remove_own`` is the only place that deletes, and it enforces tha
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _created_in_this_run: set[str] = set()
 
@@ -29,6 +30,19 @@ def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def last_name_in(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The highest name that matches a glob pattern. However many do, only that one leaves the JVM."""
+    literal_folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = _resolve(spark, f"{literal_folder}/{pattern}")
+    sorted_matches = file_system.globStatus(location)
+    return sorted_matches[-1].getPath().getName() if sorted_matches else None
+
+
+def file_count(table: DataFrame) -> int:
+    """How many files a table is read from, without fetching their names one by one as ``inputFiles`` does."""
+    return len(table._jdf.inputFiles())
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes stored at or below a path."""
     file_system, location = _resolve(spark, path)

@@ -54,7 +54,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     out over the cores first. Larger tables are read as they are, without a shuffle.
     """
     rows = read_table(spark, data_dir, name)
-    file_count = len(rows.inputFiles())
+    file_count = files.file_count(rows)
     if file_count >= spark.sparkContext.defaultParallelism:
         return rows
     size = files.size_of(spark, table_path(data_dir, name))

@@ -42,6 +42,7 @@ class FileTopic:
     """A topic kept as Parquet files anywhere below a folder. ``options`` go to Spark's file source.
 
     A topic that only ``publish`` writes to never repeats a record; saying so spares its readers state.
+    ``batch_bytes`` is a promise by whoever fills the topic; it does not limit the batches.
     """
 
     def __init__(
@@ -91,10 +92,10 @@ class FileTopic:
 
         Records without a ``log_offset`` get one that is above those of all earlier batches.
         """
-        published = [name.split("_", 2) for name in files.names_in(self.spark, self.path, "published_")]
-        if any(name == batch for _, _, name in published):
+        if files.last_name_in(self.spark, self.path, f"published_*_{batch}"):
             return
-        number = int(published[-1][1]) + 1 if published else 0
+        newest = files.last_name_in(self.spark, self.path, "published_*")
+        number = int(newest.split("_")[1]) + 1 if newest else 0
         defaults = {
             "shard": F.spark_partition_id(),
             "log_offset": F.monotonically_increasing_id() % _OFFSETS_PER_BATCH + number * _OFFSETS_PER_BATCH,

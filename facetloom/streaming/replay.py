@@ -52,12 +52,14 @@ class RetainedLog:
         self._batches = max(fewest, math.ceil(self.size / (cores * _BATCH_BYTES_PER_CORE)))
         self._batch_bytes = self.size // self._batches + 1
         self._order = ARRIVAL_ORDER[name]
-        self._in_place = not in_order and len(self.rows.inputFiles()) > 1
+        self._in_place = not in_order and files.file_count(self.rows) > 1
         # A log that has grown is another edition, which is delivered anew.
         self._edition = f"{name}-{self.size}"
         self._waiting = workspace.path(f"undelivered/{self._edition}")
         if self._in_place:
-            self.topic = FileTopic(self._spark, path, SCHEMAS[name], {"maxBytesPerTrigger": str(self._batch_bytes)})
+            # Without the recursive lookup, Spark reads the table's partition columns from its folder names.
+            options = {"maxBytesPerTrigger": str(self._batch_bytes), "recursiveFileLookup": "false"}
+            self.topic = FileTopic(self._spark, path, SCHEMAS[name], options)
         else:
             folder = workspace.path(f"replayed_{name}")
             self.topic = FileTopic(self._spark, folder, SCHEMAS[name], batch_bytes=self._batch_bytes)
