@@ -7,8 +7,6 @@ that does not depend on how many there are.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -60,9 +58,9 @@ def fit(users: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
 def assign(users: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``segment`` whose centre is nearest, also to users who came after the model was learnt."""
 
-    def distance(centre: Sequence[float]) -> Column:
-        # A trait is 0 or 1, so its squared difference from a mean is linear in it.
-        return sum(F.col("traits")[index] * (1 - 2 * mean) + mean**2 for index, mean in enumerate(centre))
+    def distance(centre: list[float]) -> Column:
+        squares = F.zip_with("traits", F.lit(centre), lambda trait, mean: (trait - mean) * (trait - mean))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
     # The model has one row per segment.
     ranked = [

@@ -27,7 +27,7 @@ from facetloom.streaming.event_tables import (
     MarketingTable,
     TableService,
 )
-from facetloom.streaming.replay import RetainedLog, replay
+from facetloom.streaming.replay import RetainedLog, largest_batch, replay
 from facetloom.streaming.service import StreamSettings
 
 EVENT_LOG = "business_events"
@@ -49,16 +49,11 @@ def source_to_business_events(spark: SparkSession, data_dir: str, output: str |
     user's last published event.
     """
     workspace = Workspace(spark, output)
-    facet_topics = FileTopic(spark, workspace.path("facet_topics"), SCHEMAS["facet_changes"], repeats_records=False)
+    facet_topics = _own_topic(workspace, "facet_topics", "facet_changes")
     facet_topics.publish(capture.snapshot_records(read_facet_tables(spark, data_dir)), "snapshot")
-    router, merged = CaptureRouter(workspace, facet_topics), _event_topic(workspace)
-    builder = EventBuilder(workspace, read_for_parsing(spark, data_dir, "address_lines"), merged)
-
-    def run_stages(envelopes: FileTopic) -> None:
-        router.catch_up(envelopes)
-        builder.catch_up(facet_topics)
-
-    RetainedLog(workspace, data_dir, "change_envelopes").replay(run_stages)
+    replay(CaptureRouter(workspace, facet_topics), data_dir, "change_envelopes")
+    merged = _event_topic(workspace)
+    EventBuilder(workspace, read_for_parsing(spark, data_dir, "address_lines"), merged).catch_up(facet_topics)
     return _last_events(merged)
 
 
@@ -205,7 +200,13 @@ def reset_and_rebuild(
 
 
 def _event_topic(workspace: Workspace) -> FileTopic:
-    return FileTopic(workspace.spark, workspace.path("business_event"), SCHEMAS[EVENT_LOG], repeats_records=False)
+    return _own_topic(workspace, "business_event", EVENT_LOG)
+
+
+def _own_topic(workspace: Workspace, name: str, log: str) -> FileTopic:
+    """A topic between two stages of a job. Only the first publishes to it, so it repeats nothing."""
+    options = {"maxBytesPerTrigger": str(largest_batch(workspace.spark))}
+    return FileTopic(workspace.spark, workspace.path(name), SCHEMAS[log], options, repeats_records=False)
 
 
 def _last_events(topic: FileTopic) -> DataFrame:

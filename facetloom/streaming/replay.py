@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetloom.domain import LOG_ORDER
@@ -33,6 +33,11 @@ _DEFAULT_MIN_BATCHES = 2
 _BATCH_BYTES_PER_CORE = 128 << 20
 
 
+def largest_batch(spark: SparkSession) -> int:
+    """How many stored bytes one batch of a replay should read at most."""
+    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+
+
 class RetainedLog:
     """An input table that services read as a ``topic``, in batches whose size follows the cluster's.
 
@@ -48,8 +53,7 @@ class RetainedLog:
         self.rows = read_table(self._spark, data_dir, name)
         self.size = files.size_of(self._spark, path)
         fewest = int(self._spark.conf.get(MIN_BATCHES_SETTING, str(_DEFAULT_MIN_BATCHES)))
-        cores = self._spark.sparkContext.defaultParallelism
-        self._batches = max(fewest, math.ceil(self.size / (cores * _BATCH_BYTES_PER_CORE)))
+        self._batches = max(fewest, math.ceil(self.size / largest_batch(self._spark)))
         self._batch_bytes = self.size // self._batches + 1
         self._order = ARRIVAL_ORDER[name]
         self._in_place = not in_order and files.file_count(self.rows) > 1
