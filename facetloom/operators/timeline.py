@@ -5,7 +5,7 @@ histories into slices instead, runs the window within each slice, and passes a o
 slice to slice. The result is exactly that of the plain window.
 
 The cuts are a fixed-size sample of the rows. A key with a third of the rows gets a third of the
-cuts, however its rows are spread over time, and nearly all other keys get none.
+cuts, however its rows are spread over time, and a key of ordinary size gets none.
 """
 
 from __future__ import annotations
