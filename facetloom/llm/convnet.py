@@ -22,9 +22,13 @@ _WORDS_AT_ONCE = 4096
 
 @dataclass(frozen=True)
 class NetSettings:
-    """The shape of the network, and how it is trained."""
+    """The shape of the network, and how it is trained.
 
-    buckets: int = 1 << 18
+    ``label_noise`` is the share of labels that are taken to be wrong. It, and the embeddings' lower learning rate,
+    keep the network from explaining a stray label by some rare word in its text.
+    """
+
+    buckets: int = 1 << 19
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
@@ -32,7 +36,9 @@ class NetSettings:
     least_steps: int = 300
     batch_texts: int = 32
     learning_rate: float = 0.1
-    word_dropout: float = 0.3
+    embedding_learning_rate: float = 0.05
+    label_noise: float = 0.02
+    word_dropout: float = 0.1
     seed: int = 0
 
 
@@ -70,7 +76,7 @@ class ConvNet:
         self.in_width = (np.arange(self.reach)[:, None] < widths)[:, :, None]
         shape = self.reach, len(widths), settings.dimensions
         self.embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
-        self.filters = (random.normal(0, 0.2, shape) * self.in_width).astype(np.float32)
+        self.filters = (random.normal(0, 0.05, shape) * self.in_width).astype(np.float32)
         self.biases = np.zeros(len(widths), np.float32)
         self.weights = np.full(len(widths), 0.1, np.float32)
         self.intercept = np.zeros(1, np.float32)
@@ -87,7 +93,7 @@ class ConvNet:
         return pa.array(np.maximum(strongest.T + self.biases, 0).astype(float) @ self.weights + self.intercept)
 
     def gradients(self, texts: Encoded, labels: np.ndarray) -> Iterator[tuple[str, np.ndarray | slice, np.ndarray]]:
-        """For each parameter: its name, the rows that the mean log loss depends on, and the gradient there."""
+        """For each parameter: its name, the rows that the log loss under label noise depends on, and their gradient."""
         padded = texts.padded(self.reach)
         bounds = bounds_of(padded.counts)
         responses = np.concatenate([block for _, block in self._responses(padded)], axis=1)
@@ -95,7 +101,9 @@ class ConvNet:
         peaks = np.array([start + responses[:, start:stop].argmax(axis=1) for start, stop in windows])
         pooled = np.maximum(responses[np.arange(len(self.biases)), peaks] + self.biases, 0)
 
-        errors = (sigmoid(pooled @ self.weights + self.intercept) - labels) / len(labels)
+        chances, noise = sigmoid(pooled @ self.weights + self.intercept), self.settings.label_noise
+        trust = np.where(labels, 1 - noise, noise)
+        errors = (chances - chances * trust / (chances * trust + (1 - chances) * (1 - trust))) / len(labels)
         by_response = errors[:, None] * self.weights * (pooled > 0)
         rows = padded.rows[peaks + np.arange(self.reach)[:, None, None]]
         by_filter = np.einsum("tf,ktfd->kfd", by_response, self.embeddings[rows].sum(axis=3)) * self.in_width
@@ -132,8 +140,10 @@ def train(texts: Encoded, labels: np.ndarray, settings: NetSettings) -> ConvNet:
     if labels.all() or not labels.any():
         return net
     # Pooling passes gradients only to a text's strongest words, so the telling words must start out strong.
-    net.embeddings[:, 0] = _evidence(texts, labels, settings.buckets)
-    net.filters[:, :, :1] = np.abs(net.filters[:, :, :1]) + net.in_width / net.in_width.sum(axis=0)
+    # They are dealt over the dimensions, and so are the filters, which lets several such words add up.
+    rows, filters = np.arange(settings.buckets), np.arange(len(net.biases))
+    net.embeddings[rows, rows % settings.dimensions] = _evidence(texts, labels, settings.buckets)
+    net.filters[0, filters, filters % settings.dimensions] += 1
 
     squares = {}
     for _ in range(max(settings.least_steps, settings.epochs * len(labels) // settings.batch_texts)):
@@ -145,13 +155,18 @@ def train(texts: Encoded, labels: np.ndarray, settings: NetSettings) -> ConvNet:
             if name not in squares:
                 squares[name] = np.full_like(parameter, 0.01)
             squares[name][rows] += gradient**2
-            parameter[rows] -= settings.learning_rate * gradient / np.sqrt(squares[name][rows])
+            rate = settings.embedding_learning_rate if name == "embeddings" else settings.learning_rate
+            parameter[rows] -= rate * gradient / np.sqrt(squares[name][rows])
+        # With no negative weight, adding harmless text can never hide what a filter has found.
+        net.weights.clip(min=0, out=net.weights)
     return net
 
 
 def _evidence(texts: Encoded, labels: np.ndarray, buckets: int) -> np.ndarray:
-    """For each row, the log of how much more often texts with label 1 have it than chance would have them."""
+    """For each row, the log of how far its texts with label 1 outnumber those that chance could give it; or 0."""
     holders = np.zeros((2, buckets))
     for label, rows in zip(labels, np.split(texts.rows, bounds_of(texts.counts)[1:-1])):
         holders[label, rows] += 1
-    return np.log((holders[1] + 2) / (holders[0] * labels.sum() / (len(labels) - labels.sum()) + 2))
+    expected = holders[0] * labels.sum() / (len(labels) - labels.sum())
+    # Among so many rows, some always have two such texts, or several times their share.
+    return 2 * np.maximum(np.log((holders[1] + 2) / (6 * expected + 4)), 0)

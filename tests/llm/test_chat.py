@@ -48,7 +48,8 @@ def test_odd_rows_have_a_defined_order_and_the_mask_covers_assistant_texts(spark
         (None, 0, "assistant", ""),
         (2, 0, "assistant", "x" * 3_000_000),
     ]
-    chats = {row.conv_id: row for row in format_chats(with_clashing_columns(frame(spark, SCHEMA, rows), "part")).collect()}
+    formatted = format_chats(with_clashing_columns(frame(spark, SCHEMA, rows), "part", "whole"))
+    chats = {row.conv_id: row for row in formatted.collect()}
     turns = [found.turn for found in ChatTemplate().parse(chats[1].formatted)]
     assert turns == [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("assistant", "last 😀")]
     masked = {key: [chat.formatted[start:stop] for start, stop in chat.loss_spans] for key, chat in chats.items()}

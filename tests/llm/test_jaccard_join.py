@@ -35,8 +35,9 @@ def brute_force(rows, shingle_words: int, similarity: float) -> list[tuple]:
 
     sets = [shingles(text) for _, text in rows]
     partners = partners_of(sets, similarity)
-    names = (min({rows[other][0] for other in reachable(partners, row)} - {None}, default=None) for row in range(len(rows)))
-    return [(doc_id, len(own), name, len(linked)) for (doc_id, _), own, name, linked in zip(rows, sets, names, partners)]
+    ids = [doc_id for doc_id, _ in rows]
+    names = (min({ids[other] for other in reachable(partners, row)} - {None}, default=None) for row in range(len(ids)))
+    return list(zip(ids, map(len, sets), names, map(len, partners)))
 
 
 def related_texts(rng: random.Random) -> list[str]:
@@ -68,7 +69,8 @@ def test_a_tile_finds_exactly_the_links_between_its_sides(seed):
     ]
     links, groups = (dict(zip(answers["set"].to_pylist(), answers[name].to_pylist())) for name in ("links", "group"))
     assert links == {row: sum(copies[other] for other in own) for row, own in enumerate(partners) if own}
-    assert all({other for other in groups if groups[other] == groups[row]} == reachable(partners, row) for row in groups)
+    for row, group in groups.items():
+        assert {other for other in groups if groups[other] == group} == reachable(partners, row)
 
 
 def test_entries_that_come_too_late_in_their_set_are_skipped():
@@ -88,15 +90,16 @@ def test_similar_sets_take_over_overlaps_instead_of_counting_them(monkeypatch):
     assert sum(counted) == 50
 
 
-@pytest.mark.parametrize(("shingle_words", "similarity", "tile_shingles"), [(4, 0.85, 1 << 17), (5, 0.8, 2000), (3, 0.6, 3000)])
-def test_components_and_links_are_those_of_brute_force(spark, rng, shingle_words, similarity, tile_shingles):
+@pytest.mark.parametrize(("words", "similarity", "tile"), [(4, 0.85, 1 << 17), (5, 0.8, 2000), (3, 0.6, 3000)])
+def test_components_and_links_are_those_of_brute_force(spark, rng, words, similarity, tile):
     long, tie = prose(rng, 30_000), [str(number) for number in range(23)]
-    odd = [None, None, "", " \n", "Two words", "two\tWORDS", "two", long, edited(rng, long, 9), " ".join(tie), " ".join(tie[:20])]
+    odd = [None, None, "", " \n", "Two words", "two\tWORDS", "two", long, edited(rng, long, 9)]
+    odd += [" ".join(tie), " ".join(tie[:20])]
     rows = list(enumerate(related_texts(rng) + odd))
     rows += [rows[0], (None, rows[1][1]), (None, "a text of its own"), (2, "another text under a known id")]
-    documents = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows), "set", "size", "row").repartition(3)
-    found = jaccard_components(documents, shingle_words=shingle_words, similarity=similarity, tile_shingles=tile_shingles)
-    assert_same_rows(found, brute_force(rows, shingle_words, similarity))
+    documents = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows), "set", "size", "row")
+    found = jaccard_components(documents.repartition(3), shingle_words=words, similarity=similarity, tile_shingles=tile)
+    assert_same_rows(found, brute_force(rows, words, similarity))
 
 
 def test_dropping_keeps_one_whole_row_of_each_component(spark, rng):
@@ -106,7 +109,7 @@ def test_dropping_keeps_one_whole_row_of_each_component(spark, rng):
     documents = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows), "text_key", "component", "row")
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert sorted(as_tuples(kept.select("doc_id", "row")), key=str) == [(doc_id, "row") for doc_id in (3, 7, 8, 9, None)]
+    assert_same_rows(kept.select("doc_id", "row"), [(doc_id, "row") for doc_id in (3, 7, 8, 9, None)])
 
 
 def test_an_empty_table_has_no_components(spark):

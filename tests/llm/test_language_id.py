@@ -19,7 +19,8 @@ def model(spark, vocabulary):
 def test_short_held_out_texts_are_recognised(spark, rng, model):
     rows = [(language, prose(rng, 3, language)) for language in ("aa", "bb") * 100]
     assert model.languages == ("aa", "bb")
-    assert identify_languages(frame(spark, LABELLED, rows), model).where("lang = lang_pred AND score > 0.9").count() == 200
+    identified = identify_languages(frame(spark, LABELLED, rows), model)
+    assert identified.where("lang = lang_pred AND score > 0.9").count() == 200
 
 
 def test_odd_rows_have_defined_results(spark, rng, model):

@@ -43,8 +43,6 @@ def test_unadapted_scores_sum_the_vocabularys_probabilities_over_all_segmentatio
 def test_adapting_favours_held_out_text_of_the_same_kind(spark, rng, vocabulary):
     training = texts_frame(spark, [prose(rng, 200) for _ in range(100)])
     held_out = texts_frame(spark, [prose(rng, 200), prose(rng, 200, "bb")])
-    before, after = (
-        dict(as_tuples(score_texts(held_out, fit_text_model(training, vocabulary, iterations=iterations))["doc_id", "score"]))
-        for iterations in (0, 2)
-    )
+    models = (fit_text_model(training, vocabulary, iterations=iterations) for iterations in (0, 2))
+    before, after = (dict(as_tuples(score_texts(held_out, model).select("doc_id", "score"))) for model in models)
     assert after[0] > 0.6 * before[0] and after[1] < before[1]

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from facetloom.llm.convnet import ConvNet, Encoded, NetSettings
+from facetloom.llm.convnet import ConvNet, Encoded, NetSettings, sigmoid
 from facetloom.llm.toxicity import calibrate, fit_toxicity, score_toxicity, with_labels
 from tests.llm.support import prose, texts_frame, with_clashing_columns
 from tests.support.data import as_tuples, frame
@@ -42,7 +42,8 @@ def test_gradients_are_the_slopes_of_the_loss(rng, random_net):
     random_net.biases += 0.05
 
     def loss() -> float:
-        return np.logaddexp(0, random_net.log_odds(texts).to_numpy() * (1 - 2 * labels)).mean()
+        right, noise = sigmoid(random_net.log_odds(texts).to_numpy() * (2 * labels - 1)), NetSettings().label_noise
+        return -np.log(right * (1 - noise) + (1 - right) * noise).mean()
 
     for name, rows, gradient in list(random_net.gradients(Encoded.of(texts, 50), labels)):
         parameter, step = getattr(random_net, name), np.sign(gradient) * 1e-4
@@ -80,7 +81,8 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
 
 
 def test_labels_that_are_null_or_disagree(spark):
-    documents = frame(spark, "doc_id bigint, text string, lang string", [(1, "a", "aa"), (2, "b", None), (None, "c", "aa")])
+    rows = [(1, "a", "aa"), (2, "b", None), (None, "c", "aa")]
+    documents = frame(spark, "doc_id bigint, text string, lang string", rows)
     labels = frame(spark, "doc_id bigint, toxic int", [(1, 0), (1, 1), (2, None), (None, 1), (3, 1)])
     assert as_tuples(with_labels(documents, labels)) == [("a", "aa", 1)]
 

@@ -42,7 +42,8 @@ def test_verdicts_are_those_of_brute_force(spark, rng, shard_rules):
 
     rules = [(host(3), path(4), rng.choice(["allow", "block"])) for _ in range(70)]
     urls = [f"https://{host(4)}{path(6)}{rng.choice(['', '?x/', '#/x'])}" for _ in range(800)]
-    urls += [None, "", "a/x", "://", "HTTP://B.A/X", "http://É/", "x?y://a/://b", "http://a:80/", "http://a/" + "x" * 10**6]
+    urls += [None, "", "a/x", "://", "HTTP://B.A/X", "http://É/", "x?y://a/://b", "http://a:80/"]
+    urls.append("http://a/" + "x" * 10**6)
     pages = [*enumerate(urls), (0, urls[0]), (None, urls[1])]
     judged = judge_urls(frame(spark, PAGES, pages), frame(spark, RULES, rules), shard_rules=shard_rules)
     assert_same_rows(judged.drop("url"), [brute_force(*page, rules) for page in pages])
