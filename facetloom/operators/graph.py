@@ -7,15 +7,13 @@ keeps plans short and lets a job outlive its executors.
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-from itertools import count
+from functools import partial
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetloom.operators.relational import lookup, union_all
-from facetloom.sources.workspace import materialize
+from facetloom.sources.workspace import concurrently, materialize
 
 
 def components(memberships: DataFrame) -> DataFrame:
@@ -44,36 +42,40 @@ def components(memberships: DataFrame) -> DataFrame:
     return labels
 
 
-def nearest_sources(
-    memberships: DataFrame, sources: DataFrame, *, patience: int = 12, task_limit: int = 500_000
-) -> DataFrame:
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """For each source and each node that leads to one: the ``hops`` to the nearest, smallest ``source``.
 
-    The search spreads one hop per step, which suits graphs that hubs keep shallow. Long chains would
-    need a step per link, so after ``patience`` steps the unexplored rest is split into components. Those
-    with at most ``task_limit`` memberships are finished at once, each inside a task; in larger ones the
-    search goes on step by step, and splits what is left again at growing intervals.
+    A plain search takes a step per hop, so paths and trees are contracted first (Miller and Reif, 1985). Nodes and
+    groups with at most two neighbours hand their label to these and give way to a shortcut, a constant share
+    of them at a time. The search spreads through what is left, and the removed ones get their labels back from
+    their neighbours in reverse order. A chain thus takes a logarithmic number of steps.
     """
-    shared = memberships.groupBy("group").count().where(F.col("count") > 1)
-    memberships = materialize(lookup(memberships, shared, "group", "left_semi"))
-    frontier = materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
-    levels, finished = [frontier], []
-    nearest = F.min("source").alias("source")
-    for hops in count(1):
-        if hops > patience:
-            patience *= 3
-            unexplored = memberships.join(union_all(levels).where(F.col("hops") < hops - 1), "node", "left_anti")
-            memberships, small = _split_by_component_size(materialize(unexplored), frontier, task_limit)
-            finished.append(_search_within_tasks(small))
-        touched = memberships.join(frontier, "node").groupBy("group").agg(nearest)
-        reached = lookup(memberships, touched, "group", "inner").groupBy("node").agg(nearest)
-        # A neighbour of the frontier is new, on the frontier itself, or one level behind it.
-        new = reached.join(union_all(levels[-2:]), "node", "left_anti")
-        frontier = materialize(new.select("node", F.lit(hops).alias("hops"), "source"))
-        if frontier.isEmpty():
-            break
-        levels.append(frontier)
-    return union_all(levels + finished)
+
+    def vertex(node: Column, group: Column) -> Column:
+        return F.struct(node.cast("bigint").alias("node"), group.cast("string").alias("group"))
+
+    node, group = vertex(F.col("node"), F.lit(None)), vertex(F.lit(None), F.col("group"))
+    memberships = memberships.distinct()
+    shared = lookup(memberships, memberships.groupBy("group").count().where(F.col("count") > 1), "group", "left_semi")
+    both_ways = shared.select(F.stack(F.lit(2), node, group, group, node).alias("vertex", "next"))
+    links = materialize(both_ways.withColumn("length", F.lit(1).cast("bigint")))
+    labels = materialize(sources.select(node, F.lit(0).cast("bigint"), "node").toDF("vertex", "distance", "source"))
+
+    removals = []
+    while not (exits := materialize(links.join(_removable(links, len(removals)), "vertex"))).isEmpty():
+        removals.append(exits)
+        steps = _bypassed(links, exits), _best(labels, _passed_on(labels, exits))
+        links, labels = concurrently(links.sparkSession, *(partial(materialize, step) for step in steps))
+
+    improved = labels
+    while not (improved := materialize(_best(labels, _passed_on(improved, links)).subtract(labels))).isEmpty():
+        labels = materialize(_best(labels, improved))
+    for exits in reversed(removals):
+        labels = materialize(_best(labels, _passed_on(labels, exits.toDF("next", "vertex", "length"))))
+
+    # A hop leads from a node through a group to the next node.
+    hops = (F.col("distance") / 2).cast("int").alias("hops")
+    return labels.where(F.col("vertex.node").isNotNull()).select("vertex.node", hops, "source")
 
 
 def _distinct_edges(rows: DataFrame, one: str, other: str) -> DataFrame:
@@ -89,36 +91,31 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(best.groupBy("node").agg(F.min("best")["id"].alias("leader")))
 
 
-def _split_by_component_size(memberships: DataFrame, frontier: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The memberships in the large and in the small components that the frontier touches."""
-    labelled = materialize(memberships.join(components(memberships), "node").join(frontier, "node", "left"))
-    sizes = labelled.groupBy("component").agg(F.count("*").alias("size"), F.count("source").alias("starts"))
-    sized = lookup(labelled, sizes.where(F.col("starts") > 0), "component", "inner")
-    is_large = F.col("size") > limit
-    return materialize(sized.where(is_large).select("node", "group")), sized.where(~is_large)
-
-
-def _search_within_tasks(memberships: DataFrame) -> DataFrame:
-    """Finish the search in components of bounded size, from the nodes that already have a source."""
-
-    def search(component: pd.DataFrame) -> pd.DataFrame:
-        groups_of, nodes_of = defaultdict(list), defaultdict(list)
-        for node, group in zip(component["node"], component["group"]):
-            groups_of[node].append(group)
-            nodes_of[group].append(node)
-        # Starting in order of source keeps every level in that order, so the smallest source gets there first.
-        starts = component[component["hops"] >= 0].drop_duplicates("node").sort_values("source")
-        queue = deque(zip(starts["node"], starts["hops"], starts["source"]))
-        seen, found = set(starts["node"]), []
-        while queue:
-            node, hops, source = queue.popleft()
-            neighbours = {other for group in groups_of[node] for other in nodes_of.pop(group, ())} - seen
-            step = [(other, hops + 1, source) for other in neighbours]
-            seen |= neighbours
-            queue += step
-            found += step
-        return pd.DataFrame(found, columns=["node", "hops", "source"])
-
-    # pandas would turn a bigint column with nulls into floats, which cannot hold every id.
-    filled = memberships.fillna(-1, ["hops", "source"])
-    return filled.groupBy("component").applyInPandas(search, "node bigint, hops int, source bigint")
+def _removable(links: DataFrame, seed: int) -> DataFrame:
+    """Vertices with at most two neighbours, no two of which are neighbours themselves. Ends of paths go first."""
+    degrees = links.groupBy("vertex").agg(F.count("*").alias("degree"), F.min("next"), F.max("next"))
+    thin = degrees.toDF("vertex", "degree", "one", "other").where(F.col("degree") <= 2)
+    rank = F.struct("degree", F.xxhash64("vertex", F.lit(seed)), "vertex").alias("rank")
+    bids = thin.select(rank, F.explode(F.array("vertex", "one", "other")).alias("vertex"))
+    lowest = bids.groupBy("vertex").agg(F.min("rank").alias("rank"))
+    return lowest.where(F.col("rank.vertex") == F.col("vertex")).select("vertex")
+
+
+def _bypassed(links: DataFrame, exits: DataFrame) -> DataFrame:
+    """The links without the vertices that ``exits`` lead out of, and with a shortcut past each of those."""
+    removed = exits.select("vertex")
+    kept = links.join(removed, "vertex", "left_anti").join(removed.toDF("next"), "next", "left_anti")
+    through = exits.join(exits.toDF("vertex", "start", "before"), "vertex").where(F.col("start") != F.col("next"))
+    shortcuts = through.select("start", "next", F.col("before") + F.col("length")).toDF(*links.columns)
+    return kept.unionByName(shortcuts).groupBy("vertex", "next").agg(F.min("length").alias("length"))
+
+
+def _passed_on(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """What the labelled vertices offer to those that their links lead to."""
+    offers = links.join(labels, "vertex")
+    return offers.select("next", F.col("distance") + F.col("length"), "source").toDF(*labels.columns)
+
+
+def _best(*labels: DataFrame) -> DataFrame:
+    best = union_all(labels).groupBy("vertex").agg(F.min(F.struct("distance", "source")).alias("best"))
+    return best.select("vertex", "best.*")

@@ -9,7 +9,7 @@ from facetloom.functions.facets import display_name, refuses, typed, typed_colum
 from facetloom.functions.text import fold, has_text, ngrams, word_sequence
 from facetloom.operators import graph
 from facetloom.operators.relational import bind, lookup
-from facetloom.operators.similarity import similar_sets, tiled_join
+from facetloom.operators.similarity import HASHES_PER_BAND, similar_sets, tiled_join
 from facetloom.operators.views import parse_facets
 from facetloom.sources.workspace import materialize
 
@@ -60,7 +60,9 @@ def distances_to_failed_kyc(profiles: DataFrame, compliance: DataFrame) -> DataF
     return nearest.select(F.col("node").alias("user_id"), "hops", F.col("source").alias("failed_user_id"))
 
 
-def duplicate_pairs(profiles: DataFrame, threshold: float, recall: float = 1.0) -> DataFrame:
+def duplicate_pairs(
+    profiles: DataFrame, threshold: float, recall: float = 1.0, hashes_per_band: int = HASHES_PER_BAND
+) -> DataFrame:
     """The pairs of users whose name and address have a trigram similarity of at least ``threshold``.
 
     Equal texts are always paired; for ``recall`` see ``similar_sets``. Similarity is computed once per pair
@@ -74,7 +76,7 @@ def duplicate_pairs(profiles: DataFrame, threshold: float, recall: float = 1.0)
     copies = texts.where(F.col("holders") > 1).select(
         F.col("id").alias("id_a"), F.col("id").alias("id_b"), F.lit(1.0).alias("similarity")
     )
-    text_pairs = similar_sets(texts, threshold, recall).unionByName(copies)
+    text_pairs = similar_sets(texts, threshold, recall, hashes_per_band).unionByName(copies)
     halves = materialize(text_pairs.join(holders.toDF("one", "id_a"), "id_a"))
     pairs = tiled_join(halves, holders.toDF("other", "id_b"), "id_b")
     return pairs.where((F.col("id_a") != F.col("id_b")) | (F.col("one") < F.col("other"))).select(

@@ -5,7 +5,7 @@ Every set gets *signatures*, and only sets with a common one meet. There are two
 - Pairs of rare tokens lose no similar pair (prefix filtering: Xiao et al., 2008; Wang, Li and Feng, 2012).
   But with a limited vocabulary a fixed share of all pairs meets, so their cost grows quadratically.
 - MinHash bands (Broder, 1997; Indyk and Motwani, 1998) lose a pair with a small, known probability. They
-  are made longer as the input grows, which keeps the meetings per set about constant.
+  keep unrelated sets apart the better the longer they are, at the price of needing more of them.
 """
 
 from __future__ import annotations
@@ -22,26 +22,27 @@ from facetloom.sources.workspace import materialize
 
 # Keeps a bound such as 0.8 * 5 from being rounded past the whole number that it is.
 _ROUNDING_SLACK = 1e-9
-# About how similar unrelated texts are; two addresses in one city share their ending, for instance.
-_BACKGROUND_SIMILARITY = 0.25
-_MOST_BANDS = 256
+# Two addresses in one city are about a quarter alike, and agree on a band of this length once in a million.
+HASHES_PER_BAND = 10
 
 
-def similar_sets(sets: DataFrame, threshold: float, recall: float = 1.0, exact_up_to: int = 50_000) -> DataFrame:
+def similar_sets(
+    sets: DataFrame, threshold: float, recall: float = 1.0, hashes_per_band: int = HASHES_PER_BAND
+) -> DataFrame:
     """The pairs of rows (``id``, distinct ``tokens``) whose exact ``similarity`` is at least ``threshold``.
 
-    A pair appears at most once, as ``id_a`` and ``id_b``, with a probability of at least ``recall``. Among
-    ``exact_up_to`` sets or fewer, all pairs are found. ``sets`` is read several times.
+    A pair appears at most once, as ``id_a`` and ``id_b``, with a probability of at least ``recall``. A recall
+    of 1 takes token pairs as signatures, and any other MinHash bands. ``sets`` is read several times.
     """
     if not (0 < threshold <= 1 and 0 < recall <= 1):
         raise ValueError("threshold and recall must be above 0 and at most 1")
-    count = sets.count()
-    if 1 in (recall, threshold) or count <= exact_up_to:
+    if 1 in (recall, threshold):
         stored = materialize(_summarised(_rarest_first(sets)))
         # The smaller set of a similar pair shares more of its tokens, so it needs fewer signatures.
         smaller, larger = _token_pairs(stored, 2 * threshold / (1 + threshold)), _token_pairs(stored, threshold)
     else:
-        stored = materialize(_summarised(sets).withColumn("bands", _bands(*_band_shape(count, threshold, recall))))
+        bands = math.ceil(math.log1p(-recall) / math.log1p(-(threshold**hashes_per_band)))
+        stored = materialize(_summarised(sets).withColumn("bands", _bands(bands, hashes_per_band)))
         signed = stored.select("id", "size", "bits", F.explode("bands").alias("signature"))
         # Nearly every band belongs to one set alone, and counting them is cheaper than joining them.
         common = signed.groupBy("signature").count().where(F.col("count") > 1)
@@ -126,17 +127,6 @@ def _token_pairs(ranked: DataFrame, shared_part: float) -> DataFrame:
     )
 
 
-def _band_shape(count: int, threshold: float, recall: float) -> tuple[int, int]:
-    """How many bands, and how many hashes in each, find a pair at ``threshold`` with a chance of ``recall``."""
-
-    def bands_needed(hashes: int) -> int:
-        return math.ceil(math.log1p(-recall) / math.log1p(-(threshold**hashes)))
-
-    selective = math.ceil(math.log(count, 1 / _BACKGROUND_SIMILARITY))
-    hashes = next((hashes for hashes in range(selective, 1, -1) if bands_needed(hashes) <= _MOST_BANDS), 1)
-    return bands_needed(hashes), hashes
-
-
 def _bands(bands: int, hashes: int) -> Column:
     """One key per band: the sum of the smallest values that ``tokens`` take under each of its hashes."""
     # Multiplying by an odd number permutes the 64-bit integers.

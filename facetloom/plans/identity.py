@@ -5,18 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from facetloom.operators import identity
+from facetloom.operators.similarity import HASHES_PER_BAND
 from facetloom.sources.inputs import read_for_parsing
 
 
 def duplicate_profile_pairs(
-    spark: SparkSession, data_dir: str, *, threshold: float = 0.8, recall: float = 0.995
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = 0.8,
+    recall: float = 0.995,
+    hashes_per_band: int = HASHES_PER_BAND,
 ) -> DataFrame:
     """Find pairs of profiles with nearly the same name and address, which are likely one person.
 
-    Among many profiles, each pair with unequal texts is found with a probability of at least ``recall``.
+    Each pair with unequal texts is found with a probability of at least ``recall``.
     A recall of 1 finds all, at a cost that grows faster than the number of profiles.
     """
-    return identity.duplicate_pairs(read_for_parsing(spark, data_dir, "user_profile"), threshold, recall)
+    profiles = read_for_parsing(spark, data_dir, "user_profile")
+    return identity.duplicate_pairs(profiles, threshold, recall, hashes_per_band)
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from facetloom.domain import FACET_TOPICS
 from facetloom.plans import marketing, quality
+from facetloom.plans.identity import duplicate_profile_pairs
 from tests.support.brute_force import Tables, activity
 from tests.support.brute_force.tables import grouped
 from tests.support.data import as_tuples
@@ -76,3 +77,10 @@ def test_rolling_active_users(spark, tables):
 def test_streamed_active_users(spark, tables):
     estimates = dict(as_tuples(marketing.stream_active_users_approx(spark, tables.folder)))
     assert estimates == {zone: close_to(users) for zone, users in activity.active_user_metrics(tables)}
+
+
+def test_the_duplicate_search_finds_all_equal_and_nearly_all_similar_profiles(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    found, exact = (set(as_tuples(duplicate_profile_pairs(spark, data_dir, **asked))) for asked in ({}, {"recall": 1}))
+    assert {pair for pair in exact if pair[2] == 1} < found <= exact
+    assert len(found) >= 0.98 * len(exact)
