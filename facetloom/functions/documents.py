@@ -10,7 +10,7 @@ through, ``member_texts`` and ``with_member_text`` therefore work on the text it
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +32,9 @@ _ONLY_STRINGS = "binary"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _JSON_SPACE = " \t\r\n"
 _EXPONENT_NUMBER = r"\d\.\d+E-?\d+"
+# A number with a long exponent or many digits, which neither a double nor a decimal is sure to hold.
+_UNWIELDY_NUMBER = r"-?(?:\d[\d.]*+[eE][+-]?\d{3,}+|\d[\d.]{16,}+[eE][+-]?\d++|\d[\d.]{37,}+)"
+_NUMBER_MARK = "kept-number-7f3a9c:"
 _JSON_TOKEN = rf'"(?:[^"\\]++|\\.)*+"|{_EXPONENT_NUMBER}|(?s:.)'
 
 
@@ -52,12 +55,16 @@ def member_texts(text: Column | str, names: Sequence[str]) -> Column:
 
     A string gives its content and any other value its JSON. JSON null reads like a missing member.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{names[0]}":'), seal, F.lit("}]}"))
-    fields = ", ".join(f"`{name}`: string" for name in names)
-    read = F.from_json(sealed, f"items array<struct<{fields}>>, broken string", _STRICT_JSON)
-    is_whole = (F.get(read["items"], 1)[names[0]] == seal) & read["broken"].isNull()
-    return F.get(read["items"], F.when(is_whole, 0))
+    return _whole_object(text, ", ".join(f"`{name}`: string" for name in names))
+
+
+def list_items(text: Column | str, name: str) -> Column:
+    """The items of an array member of a whole JSON object, each as a variant of its own; otherwise null.
+
+    A variant has a size limit, which this way applies to an item and not to the text.
+    """
+    # Reading by a schema gives up if a mistyped member of that name precedes the one that counts.
+    return F.coalesce(_whole_object(text, f"`{name}`: array<variant>")[name], list_member(parse(text), name))
 
 
 def structured(value: Column) -> Column:
@@ -181,7 +188,18 @@ def with_member_text(text: Column, name: str, value: Column) -> Column:
     addition = F.to_json(F.struct(value.alias(name)), {"ignoreNullFields": "false"})
     appended = F.concat(opened, comma, F.substr(addition, F.lit(2)))
     # Of a repeated member the parser keeps the last, so reading the text again drops an earlier value.
-    return F.when(text.contains(f'"{name}"'), F.to_json(F.try_parse_json(appended))).otherwise(appended)
+    rewritten = keeping_numbers(appended, lambda json: F.to_json(F.try_parse_json(json)))
+    return F.when(text.contains(f'"{name}"'), rewritten).otherwise(appended)
+
+
+def keeping_numbers(text: Column, rewrite: Callable[[Column], Column]) -> Column:
+    """Rewrite a JSON text through the parser, which would round a very long number and make 1e400 a string.
+
+    Such numbers pass through as marked strings, and so come out as they were written.
+    """
+    up_to_number = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_UNWIELDY_NUMBER})[\d-][\d.eE+-]*+)*+)'
+    marked = F.regexp_replace(text, rf"{up_to_number}({_UNWIELDY_NUMBER})", f'$1"{_NUMBER_MARK}$2"')
+    return F.regexp_replace(rewrite(marked), rf'"{_NUMBER_MARK}({_UNWIELDY_NUMBER})"', "$1")
 
 
 def canonical_json(rendered: Column) -> Column:
@@ -206,5 +224,14 @@ def canonical_json(rendered: Column) -> Column:
     )
 
 
+def _whole_object(text: Column | str, fields: str) -> Column:
+    """Read some members of a JSON object by their declared types. The text is sealed as in ``parse``."""
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    read = F.from_json(sealed, f"items array<struct<{fields}, _seal: string>>, broken string", _STRICT_JSON)
+    is_whole = (F.get(read["items"], 1)["_seal"] == seal) & read["broken"].isNull()
+    return F.get(read["items"], F.when(is_whole, 0))
+
+
 def _get(document: Column | str, name: str, data_type: str) -> Column:
     return F.try_variant_get(document, f"$['{name}']", data_type)

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from facetloom.functions import documents as doc
 from facetloom.functions.text import fold, trim
 from facetloom.operators.relational import bind, first_per_key, latest_per_key
+from facetloom.sources.workspace import materialize
 
 PROPERTIES = ("number", "street", "unit", "city", "region", "postcode")
 
 # Registers write some properties as numbers, so each is declared as a variant and checked when it is read.
 PROPERTIES_SCHEMA = f"struct<{', '.join(f'{name}: variant' for name in PROPERTIES)}>"
 FEATURE_SCHEMA = f"struct<properties: {PROPERTIES_SCHEMA}>"
-COLLECTION_SCHEMA = f"struct<features: array<{FEATURE_SCHEMA}>>"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -95,39 +95,47 @@ def postcode_conflicts(features: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_collections(collections: DataFrame) -> DataFrame:
-    """The whole-document files that give no features, with the ``reason``."""
-    parsed = bind(collections, collection=doc.parse("file_text"))
-    reason = (
-        F.when(F.col("collection").isNull(), "not_json")
-        .when(~doc.is_object("collection"), "not_object")
-        .when(doc.list_member("collection", "features").isNull(), "no_features")
-    )
-    return parsed.select("file_no", reason.alias("reason")).where(F.col("reason").isNotNull())
-
+def collection_features(collections: DataFrame) -> DataFrame:
+    """Parse whole-document files once, and store a row for each feature that counts and each file without a list.
 
-def last_postcodes(collections: DataFrame) -> DataFrame:
-    """The postcode of the last feature of each street address, city and region in whole-document files.
-
-    ``has_postcode`` tells an empty postcode from one that is missing or no text at all.
+    The latter have a ``reason``. ``has_postcode`` tells an empty postcode from one that is missing or no text.
+    One task has to split a file, but its features are spread over many before they are read.
     """
-    listed = F.try_variant_get(doc.parse("file_text"), "$", COLLECTION_SCHEMA)["features"]["properties"]
+    text, listed = F.col("file_text"), F.col("listed")
+    reason = (
+        F.when(listed.isNotNull(), None)
+        .when(doc.member_texts(text, ["type"]).isNotNull(), "no_features")
+        .when(doc.parse(text).isNotNull(), "not_object")
+        .otherwise("not_json")
+    )
+    split = bind(collections, listed=doc.list_items(text, "features")).withColumn("reason", reason)
+    items = split.select("file_no", "reason", F.posexplode_outer(listed).alias("index", "feature")).hint("rebalance")
     features = (
-        bind(collections, listed=listed)
-        .select("file_no", F.posexplode("listed").alias("index", "properties"))
-        .where(F.col("properties").isNotNull())
-        .select("file_no", "index", *_property_columns(), _property("postcode").isNotNull().alias("has_postcode"))
-        .select(
+        bind(items, properties=F.try_variant_get("feature", "$", FEATURE_SCHEMA)["properties"])
+        .where(F.col("properties").isNotNull() | F.col("reason").isNotNull())
+        .select("*", *_property_columns())
+    )
+    return materialize(
+        features.select(
             exact_key(F.concat_ws(" ", "number", "street"), F.col("city"), F.col("region")).alias("address_key"),
             "postcode",
-            "has_postcode",
+            _property("postcode").isNotNull().alias("has_postcode"),
             "file_no",
             (F.col("index") + 1).alias("feature_position"),
+            "reason",
         )
     )
-    return latest_per_key(
-        features, ["address_key"], ["file_no", "feature_position"], F.count("*").alias("feature_count")
-    )
+
+
+def unreadable_collections(features: DataFrame) -> DataFrame:
+    """Of the ``collection_features``, the files that have no list of features, with the ``reason``."""
+    return features.where(F.col("reason").isNotNull()).select("file_no", "reason")
+
+
+def last_postcodes(features: DataFrame) -> DataFrame:
+    """Of the ``collection_features``, the last one of each street address, city and region."""
+    counted, order = features.where(F.col("reason").isNull()).drop("reason"), ["file_no", "feature_position"]
+    return latest_per_key(counted, ["address_key"], order, F.count("*").alias("feature_count"))
 
 
 def exact_key(street_address: Column, city: Column, region: Column) -> Column:

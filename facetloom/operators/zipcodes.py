@@ -148,15 +148,15 @@ def match_by_words(rows: DataFrame, address_lines: DataFrame) -> DataFrame:
     return lookup(rows, best, "address_id").drop("address_id")
 
 
-def match_exactly(rows: DataFrame, address_collections: DataFrame) -> DataFrame:
+def match_exactly(rows: DataFrame, collection_features: DataFrame) -> DataFrame:
     """Add the ``lookup_key`` of each 'street, ..., city, region' address, and its ``postcode``."""
     keyed = rows.withColumn("lookup_key", _exact_key_as_written())
-    return lookup(keyed, _known_postcodes(address_collections), "lookup_key").fillna({"postcode": UNKNOWN_POSTCODE})
+    return lookup(keyed, _known_postcodes(collection_features), "lookup_key").fillna({"postcode": UNKNOWN_POSTCODE})
 
 
-def match_exactly_or_respelt(rows: DataFrame, address_collections: DataFrame) -> DataFrame:
+def match_exactly_or_respelt(rows: DataFrame, collection_features: DataFrame) -> DataFrame:
     """Add the ``postcode`` of the address as written or else of the rows' ``lookup_key``, and ``found_as``."""
-    known = materialize(_known_postcodes(address_collections))
+    known = materialize(_known_postcodes(collection_features))
     attempts = (
         rows.withColumn("written_key", _exact_key_as_written())
         .join(known.toDF("written_key", "written"), "written_key", "left")
@@ -209,8 +209,8 @@ def _exact_key_as_written() -> Column:
     return F.when(F.size(pieces) >= 3, register.exact_key(_piece(pieces, 1), _piece(pieces, -2), region))
 
 
-def _known_postcodes(address_collections: DataFrame) -> DataFrame:
-    known = register.last_postcodes(address_collections).where("has_postcode")
+def _known_postcodes(collection_features: DataFrame) -> DataFrame:
+    known = register.last_postcodes(collection_features).where("has_postcode")
     return known.select(F.col("address_key").alias("lookup_key"), "postcode")
 
 

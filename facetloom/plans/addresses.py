@@ -32,7 +32,7 @@ def address_register_load(spark: SparkSession, data_dir: str, output: str | None
 def address_collection_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load whole GeoJSON documents into a postcode table; the last feature of an address wins."""
     workspace = Workspace(spark, output)
-    postcodes = register.last_postcodes(_reported_collections(workspace, data_dir))
+    postcodes = register.last_postcodes(_collection_features(workspace, data_dir))
     return workspace.save("address_lookup", postcodes).drop("has_postcode")
 
 
@@ -70,8 +70,8 @@ def zipcode_fuzzy_match(spark: SparkSession, data_dir: str, *, max_distance: int
 
 def postcode_exact_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every user the postcode of their exact street, city and region in the whole-document files."""
-    collections = _reported_collections(Workspace(spark, output), data_dir)
-    return zipcodes.match_exactly(_addresses(spark, data_dir), collections).select("user_id", "lookup_key", "postcode")
+    features = _collection_features(Workspace(spark, output), data_dir)
+    return zipcodes.match_exactly(_addresses(spark, data_dir), features).select("user_id", "lookup_key", "postcode")
 
 
 def zipcode_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -93,14 +93,14 @@ def address_standardisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return address_parsing.standardise(_addresses(spark, data_dir), _lines(spark, data_dir))
 
 
-def standardised_postcode_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardised_postcode_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Look every address up exactly, and where that fails, once more in the register's spelling.
 
     ``found_as`` tells which attempt gave the postcode: 'written', 'standardised', or null for neither.
     """
-    collections, addresses = read_for_parsing(spark, data_dir, "address_collections"), _addresses(spark, data_dir)
+    features, addresses = _collection_features(Workspace(spark, output), data_dir), _addresses(spark, data_dir)
     respelt = address_parsing.standardise(addresses, _lines(spark, data_dir)).select("user_id", "address", "lookup_key")
-    return zipcodes.match_exactly_or_respelt(respelt, collections).select("user_id", "postcode", "found_as")
+    return zipcodes.match_exactly_or_respelt(respelt, features).select("user_id", "postcode", "found_as")
 
 
 def zipcode_rule_disagreements(spark: SparkSession, data_dir: str, *, city: str = SERVED_CITY) -> DataFrame:
@@ -146,8 +146,8 @@ def _addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return zipcodes.profile_addresses(read_for_parsing(spark, data_dir, "user_profile"))
 
 
-def _reported_collections(workspace: Workspace, data_dir: str) -> DataFrame:
-    """The whole-document files, after the ones that cannot be read have been written to a report."""
-    collections = read_for_parsing(workspace.spark, data_dir, "address_collections")
-    workspace.save("unreadable_address_files", register.unreadable_collections(collections))
-    return collections
+def _collection_features(workspace: Workspace, data_dir: str) -> DataFrame:
+    """The features of the whole-document files, after the files that cannot be read have been reported."""
+    features = register.collection_features(read_for_parsing(workspace.spark, data_dir, "address_collections"))
+    workspace.save("unreadable_address_files", register.unreadable_collections(features))
+    return features

@@ -52,6 +52,31 @@ def test_respelling_rescues_the_exact_lookup(spark, tmp_path):
     assert_same_rows(addresses.standardised_postcode_lookup(spark, folder), expected)
 
 
+def test_the_two_matching_rules_disagree_in_three_ways(spark, tmp_path):
+    folder = tables_with(
+        tmp_path,
+        "93 Larch Road, San Jose, CA",
+        "5 Moor Lane, Velmora, ZQ",
+        "13 Larch Road, San Jose, CA",
+        "193 Larch Road, c/o 12A  Quill Street, San Jose",
+    )
+    expected = [
+        (1, None, None, "70002", "gained"),
+        (2, "3 larch road", "95101", None, "lost"),
+        (3, "93 larch road", "95102", "95103", "changed"),
+    ]
+    assert_same_rows(addresses.zipcode_rule_disagreements(spark, folder), expected)
+
+
+def test_a_document_too_large_for_one_variant_is_loaded_in_full(spark, tmp_path):
+    padding = f', "note": "{"x" * 10_000}"}}'
+    features = ",".join(feature(str(number), "Larch Road", "95101")[:-1] + padding for number in range(15_500))
+    assert len(features) > 155_000_000
+    folder = write_tables(tmp_path, address_collections=[(1, f'{{"features": [null, "text", {features}]}}')])
+    positions = addresses.address_collection_load(spark, folder).select("feature_position")
+    assert_same_rows(positions, zip(range(3, 15_503)))
+
+
 def test_most_sample_addresses_are_confirmed_by_the_register(spark, data_root):
     parts = addresses.address_standardisation(spark, str(data_root / "sf0.01"))
     counts = dict(parts.groupBy("matched").count().collect())
