@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from facetloom.cli import jobs, services
 from facetloom.cli.arguments import setting
 from facetloom.session import build_session
+from facetloom.sources.workspace import temporary_scratch
 
 
 def build_parser() -> ArgumentParser:
@@ -18,10 +21,17 @@ def build_parser() -> ArgumentParser:
     jobs.add_commands(commands.add_parser("run", help="run a job over a folder of input tables"))
     services.add_commands(commands.add_parser("serve", help="run a streaming service on a topic"))
     services.add_read_command(commands.add_parser("read", help="show or export a table that a service keeps"))
+    services.add_sql_command(commands.add_parser("sql", help="query the event tables and mirrored tables by name"))
     jobs.add_import_command(commands.add_parser("import-addresses", help="turn GeoJSON files into an input table"))
     return parser
 
 
+def execute(spark: SparkSession, arguments: Namespace) -> None:
+    """Run a parsed command, and remove the intermediate results that it wrote."""
+    with temporary_scratch(spark):
+        arguments.execute(spark, arguments)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
-    arguments.execute(build_session(arguments.master, dict(arguments.conf)), arguments)
+    execute(build_session(arguments.master, dict(arguments.conf)), arguments)

@@ -1,4 +1,4 @@
-"""``facetloom serve <service>`` and ``facetloom read <table>``."""
+"""``facetloom serve <service>``, ``facetloom read <table>`` and ``facetloom sql <statement>``."""
 
 from __future__ import annotations
 
@@ -15,11 +15,11 @@ from facetloom.cli.arguments import (
     keyword_values,
     setting,
 )
-from facetloom.operators.policy_client import http_policy
+from facetloom.operators.policy_client import TASKS, http_policy, live_policy
 from facetloom.sources.geojson import read_feature_lines
 from facetloom.sources.inputs import SCHEMAS, read_facet_tables, read_table
-from facetloom.sources.topics import ConsoleTopic, FileTopic, KafkaTopic, Publisher, Topic
-from facetloom.sources.workspace import Workspace
+from facetloom.sources.topics import ConsoleTopic, FileTopic, KafkaTopic, Publisher
+from facetloom.sources.workspace import Workspace, report_superseded
 from facetloom.streaming import feed_monitors, metrics
 from facetloom.streaming.capture import CaptureRouter, TableMirror
 from facetloom.streaming.catalog_tables import CatalogHistory, CatalogLatest
@@ -32,6 +32,7 @@ from facetloom.streaming.event_tables import (
     TableService,
 )
 from facetloom.streaming.service import Service, StreamSettings
+from facetloom.streaming.warehouse import Warehouse
 from facetloom.streaming.wide_store import FacetFeeds, WideRows
 
 Builder = Callable[[Workspace, StreamSettings, Namespace], Service]
@@ -57,6 +58,7 @@ _SELF_CONTAINED = {
 _READABLE = {
     **{table.name: table for table in (HistoryTable, LatestTable, MarketingTable, CampaignProfileTable)},
     **{name: service for name, (service, _) in _SELF_CONTAINED.items()},
+    "active-users": metrics.ActiveUserTable,
 }
 
 
@@ -84,6 +86,7 @@ def add_commands(parser: ArgumentParser) -> None:
     builder.add_argument("--addresses", required=True, metavar="FILE", help="GeoJSON with one feature per line")
     builder.add_argument("--publish-to", required=True, help=f"{_TOPIC_HELP}, or console")
     builder.add_argument("--policy-url", help="the consent policy service; without it every user opts in")
+    builder.add_argument("--policy-tasks", type=int, default=TASKS, help="how many tasks call the service at once")
     builder.add_argument("--reset", action="store_true", help="forget progress and state, and publish all again")
 
     tables = offer("tables", TableService, "business_events", _table_service)
@@ -92,6 +95,8 @@ def add_commands(parser: ArgumentParser) -> None:
     tables.add_argument("--catalog", metavar="NAMESPACE", help="keep history and latest as Iceberg tables there")
     tables.add_argument("--reset", action="store_true", help="empty the tables and forget progress first")
 
+    offer("warehouse", Warehouse, "business_events", _self_contained)
+
     active = offer("active-users", metrics.ActiveUserEstimates, "user_activity", _active_users)
     active.add_argument("--data", required=True, metavar="FOLDER", help="holds user_preferences.parquet")
 
@@ -106,12 +111,19 @@ def add_read_command(parser: ArgumentParser) -> None:
     parser.set_defaults(execute=_read)
 
 
+def add_sql_command(parser: ArgumentParser) -> None:
+    parser.add_argument("statement", help="such as: SELECT * FROM user_domain.full_user_view")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="as given to the services")
+    add_result_options(parser)
+    parser.set_defaults(execute=_query)
+
+
 def _serve(spark: SparkSession, arguments: Namespace) -> None:
     source = _topic(spark, arguments.source, arguments.log, dict(arguments.source_option))
     settings = StreamSettings(**keyword_values(arguments, StreamSettings))
     service = arguments.build(Workspace(spark, arguments.output), settings, arguments)
     if arguments.reset:
-        service.reset()
+        report_superseded(service.reset())
     if arguments.once:
         service.catch_up(source)
     else:
@@ -122,7 +134,15 @@ def _read(spark: SparkSession, arguments: Namespace) -> None:
     hand_over(_READABLE[arguments.table](Workspace(spark, arguments.output)).read(), arguments)
 
 
-def _topic(spark: SparkSession, location: str, log: str, options: Mapping[str, str] | None = None) -> Topic:
+def _query(spark: SparkSession, arguments: Namespace) -> None:
+    for service in (Warehouse, TableMirror):
+        service(Workspace(spark, arguments.output)).attach()
+    hand_over(spark.sql(arguments.statement), arguments)
+
+
+def _topic(
+    spark: SparkSession, location: str, log: str, options: Mapping[str, str] | None = None
+) -> FileTopic | KafkaTopic:
     if not location.startswith(_KAFKA):
         return FileTopic(spark, location, SCHEMAS[log], options)
     if log not in _KAFKA_LOGS:
@@ -148,16 +168,18 @@ def _table_mirror(workspace: Workspace, settings: StreamSettings, arguments: Nam
     mirror = TableMirror(workspace, settings, **keyword_values(arguments, TableMirror))
     if arguments.snapshot:
         mirror.load(read_facet_tables(workspace.spark, arguments.snapshot))
+    mirror.attach()
     return mirror
 
 
 def _event_builder(workspace: Workspace, settings: StreamSettings, arguments: Namespace) -> Service:
+    url = arguments.policy_url
     return EventBuilder(
         workspace,
         read_feature_lines(workspace.spark, arguments.addresses),
         _publisher(workspace.spark, arguments.publish_to, "business_events"),
         settings,
-        policy=http_policy(arguments.policy_url) if arguments.policy_url else None,
+        policy=live_policy(http_policy(url), tasks=arguments.policy_tasks) if url else None,
         **keyword_values(arguments, EventBuilder),
     )
 

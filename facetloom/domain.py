@@ -11,6 +11,10 @@ TOPIC_PREFIX = "user_domain"
 SOURCE_TABLES = {facet: f"public.user_{facet}" for facet in FACETS}
 FACET_TOPICS = {facet: f"{TOPIC_PREFIX}.{table}" for facet, table in SOURCE_TABLES.items()}
 
+# The namespaces in which tables are offered to SQL.
+USER_NAMESPACE = "user_domain"
+MARKETING_NAMESPACE = "marketing"
+
 # The two orders of a topic's records: as they stand in the log, and by the producer's clock.
 LOG_ORDER = ("log_offset", "shard")
 TIME_ORDER = ("msg_ts", "log_offset", "shard")

@@ -75,6 +75,6 @@ def key_owner(key: Column, *, signed: bool = False) -> Column:
 
 
 def merged_event() -> Column:
-    """The JSON event of a row that has ``user_id`` and each facet as JSON text, or null if absent."""
-    parts = [F.concat(F.lit(f'"{name}":'), F.col(name).cast("string")) for name in ("user_id", *FACETS)]
+    """The JSON event of a row that has ``user_id``, and ``updated_at`` and each facet as JSON text or null."""
+    parts = [F.concat(F.lit(f'"{name}":'), F.col(name).cast("string")) for name in ("user_id", "updated_at", *FACETS)]
     return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))

@@ -25,6 +25,16 @@ def burst_pieces(records: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
+def within_reach(stored: DataFrame, pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """The stored bursts that new pieces can change: those at most the gap away from the span of their user's."""
+    spans = pieces.groupBy("user_id").agg(
+        F.timestamp_add("SECOND", F.lit(-gap_seconds), F.min("burst_start")).alias("since"),
+        F.timestamp_add("SECOND", F.lit(gap_seconds), F.max("burst_end")).alias("until"),
+    )
+    is_near = (F.col("burst_end") >= F.col("since")) & (F.col("burst_start") <= F.col("until"))
+    return stored.join(spans, "user_id").where(is_near).select(*stored.columns)
+
+
 def unite(pieces: DataFrame, gap_seconds: int) -> DataFrame:
     """Unite each user's bursts that overlap or lie at most the gap apart."""
     in_order = Window.partitionBy("user_id").orderBy("burst_start")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from facetloom.domain import FACET_TOPICS, FACETS, LOG_ORDER
 from facetloom.functions import documents as doc
 from facetloom.functions.facets import typed
-from facetloom.operators.relational import bind
+from facetloom.operators.relational import bind, latest_per_key
 
 # Rows that agree in these columns are deliveries of one record.
 PLACE = ["facet", "shard", "log_offset"]
@@ -63,7 +63,20 @@ def with_document(rows: DataFrame) -> DataFrame:
 
 def document_json() -> Column:
     """A record's document as JSON text. One that came as text is passed on as it was written."""
-    return F.when(F.col("form") == "parsed", F.col("member_text")).otherwise(F.to_json("document"))
+    form, path = F.col("form"), F.concat(F.lit("$."), "facet")
+    nested = doc.keeping_numbers(
+        F.col("payload"), lambda row: F.to_json(F.try_variant_get(F.try_parse_json(row), path, "variant"))
+    )
+    return (
+        F.when(form == "parsed", F.col("member_text"))
+        .when(form == "whole_row", F.col("payload"))
+        .when(form != "absent", nested)
+    )
+
+
+def profile_stamp() -> Column:
+    """The JSON of a profile row's ``updated_at`` member, which merged events carry on."""
+    return F.when(F.col("facet") == "profile", F.to_json(doc.member("row", "updated_at")))
 
 
 def readable_records(changes: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame:
@@ -117,18 +130,12 @@ def newest_of_each_facet(version: Column, facets: Sequence[str] = FACETS) -> lis
 def compact(changes: DataFrame) -> DataFrame:
     """The live record of each facet and user, and how many ``records`` led up to it.
 
-    The winners are found on narrow rows, so payloads go through a single shuffle.
+    Each task sends on only its newest payload per key, and the records are counted on narrow rows.
     """
-    last = F.max(F.struct(*LOG_ORDER, is_tombstone().alias("deleted")))
-    winners = (
-        readable_records(changes)
-        .groupBy("facet", "user_id")
-        .agg(last.alias("last"), F.count_distinct(*LOG_ORDER).alias("records"))
-        .where(~F.col("last.deleted"))
-        .select("facet", "last.shard", "last.log_offset", "records")
-    )
-    kept = facet_records(changes).dropDuplicates(PLACE).join(winners, PLACE)
-    return kept.select("facet", "user_id", "shard", "log_offset", "msg_ts", "payload", "records")
+    key, records = ["facet", "user_id"], readable_records(changes)
+    last = latest_per_key(records.select(*key, "shard", "log_offset", "msg_ts", "payload"), key, LOG_ORDER)
+    counts = records.groupBy(*key).agg(F.count_distinct(*LOG_ORDER).alias("records"))
+    return last.where(~is_tombstone()).join(counts, key)
 
 
 def restructure_profiles(changes: DataFrame) -> DataFrame:

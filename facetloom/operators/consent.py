@@ -9,8 +9,8 @@ from facetloom.domain import DEFAULT_DO_NOT_SELL, DO_NOT_SELL, MARKETING_SENT, T
 from facetloom.functions import documents as doc
 from facetloom.functions.facets import consents, parsed_name, refuses, typed
 from facetloom.operators import changelog
-from facetloom.operators.relational import bind, latest_per_key, union_all
-from facetloom.operators.timeline import Timeline, following, last_known, previous, running_count
+from facetloom.operators.relational import bind, latest_per_key
+from facetloom.operators.timeline import Timeline, as_of_join, following, previous, running_count
 from facetloom.operators.views import parse_facets
 
 _ANSWER_ORDER = ("answered_at", "answer_id")
@@ -27,28 +27,33 @@ def flagged_privacy(flag: Column) -> Column:
     return F.when(flag.isNull(), privacy).otherwise(doc.with_member_text(privacy, DO_NOT_SELL, flag))
 
 
-def apply_policy(rows: DataFrame, answers: DataFrame | None = None, default: str = DEFAULT_DO_NOT_SELL) -> DataFrame:
+def apply_policy(rows: DataFrame, answers: DataFrame, default: str = DEFAULT_DO_NOT_SELL) -> DataFrame:
     """Set the do-not-sell flag in the JSON text ``privacy`` of rows that are unique in ``user_id``.
 
-    The user's newest answer decides. Users who have none get ``default``; a failed call leaves the
-    document as it is. Adds ``outcome`` and the resulting flag as ``do_not_sell``.
+    The user's newest answer decides, as in ``with_flags``. Users who have none get ``default``, with the
+    ``outcome`` 'default'.
     """
-    if answers is None:
-        rows = rows.withColumns({"was_asked": F.lit(None).cast("boolean"), "flag": F.lit(None).cast("string")})
-    else:
-        newest = latest_per_key(answers, ["user_id"], _ANSWER_ORDER)
-        newest = newest.select("user_id", F.lit(True).alias("was_asked"), answered_flag().alias("flag"))
-        rows = rows.join(newest, "user_id", "left")
-    never_asked = F.col("was_asked").isNull()
-    chosen = F.when(doc.is_object(parsed_name("privacy")), F.when(never_asked, default).otherwise(F.col("flag")))
-    flag = F.col("flag")
+    newest = latest_per_key(answers, ["user_id"], _ANSWER_ORDER)
+    newest = newest.select("user_id", F.lit(True).alias("was_asked"), answered_flag().alias("flag"))
+    never_asked, outcome = F.col("was_asked").isNull(), F.col("outcome")
+    flag = F.when(never_asked, default).otherwise(F.col("flag"))
+    chosen = rows.join(newest, "user_id", "left").withColumn("flag", flag)
+    explained = F.when(never_asked & (outcome == "policy"), "default").otherwise(outcome)
+    return with_flags(chosen).withColumn("outcome", explained).drop("was_asked")
+
+
+def with_flags(rows: DataFrame) -> DataFrame:
+    """Write each row's ``flag`` into its JSON text ``privacy``. Without a flag or an object, the text stays as it is.
+
+    ``flag`` gives way to ``outcome``, which is 'policy' or 'unchanged', and the resulting flag ``do_not_sell``.
+    """
+    flag = F.when(doc.is_object(parsed_name("privacy")), F.col("flag"))
     results = {
-        "outcome": F.when(flag.isNull(), "unchanged").when(never_asked, "default").otherwise("policy"),
+        "outcome": F.when(flag.isNull(), "unchanged").otherwise("policy"),
         "do_not_sell": F.coalesce(flag, typed(DO_NOT_SELL)),
         "privacy": flagged_privacy(flag),
     }
-    flagged = parse_facets(rows, ["privacy"]).withColumn("flag", chosen).withColumns(results)
-    return flagged.drop("was_asked", "flag", parsed_name("privacy"))
+    return parse_facets(rows, ["privacy"]).withColumns(results).drop("flag", parsed_name("privacy"))
 
 
 def stale_flags(latest: DataFrame, answers: DataFrame) -> DataFrame:
@@ -130,36 +135,20 @@ def consented_per_day(changes: DataFrame) -> DataFrame:
 
 
 def audit_messages(activity: DataFrame, changes: DataFrame) -> DataFrame:
-    """Judge every marketing message by the privacy record that was in force when it was sent.
-
-    This is an as-of join. Messages and records share one timeline per user, so a user with many of
-    both costs their sum rather than their product.
-    """
+    """Judge every marketing message by the privacy record that was in force when it was sent."""
     messages = (
         activity.where(F.col("activity_type") == MARKETING_SENT)
         .select("activity_id", "user_id", F.col("occurred_at").alias("msg_ts"))
         .distinct()
     )
-    can_be_placed = F.col("user_id").isNotNull() & F.col("msg_ts").isNotNull()
-    moments = union_all(
-        [
-            stances(changes).distinct().withColumn("is_message", F.lit(False)),
-            messages.where(can_be_placed).withColumn("is_message", F.lit(True)),
-        ]
-    )
     stance = F.col("in_force.stance")
     verdict = (
-        F.when(stance.isNull(), "no_record")
+        F.when(F.col("user_id").isNull() | F.col("msg_ts").isNull(), "unknown")
+        .when(stance.isNull(), "no_record")
         .when(stance == "deleted", "deleted")
         .when(stance == "granted", "allowed")
         .otherwise("not_consented")
     )
-    judged = (
-        Timeline.of(moments, ["user_id"], ["msg_ts", "is_message", "log_offset", "shard", "activity_id"])
-        .add(in_force=last_known(F.when(~F.col("is_message"), F.struct("msg_ts", "stance"))))
-        .rows()
-        .where("is_message")
-        .select("activity_id", "user_id", verdict.alias("verdict"), F.col("in_force.msg_ts").alias("consent_msg_ts"))
+    return as_of_join(messages, stances(changes), "user_id", "msg_ts").select(
+        "activity_id", "user_id", verdict.alias("verdict"), F.col("in_force.msg_ts").alias("consent_msg_ts")
     )
-    unknown = messages.where(~can_be_placed).select("activity_id", "user_id", F.lit("unknown").alias("verdict"))
-    return union_all([judged, unknown])

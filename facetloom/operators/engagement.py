@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetloom.domain import CONVERSION_COMPLETED, CONVERSION_INITIATED, LOGIN
+from facetloom.domain import CONVERSION_COMPLETED, CONVERSION_INITIATED, LOGIN, MARKETING_SENT
 from facetloom.functions.facets import typed, typed_columns
-from facetloom.operators.relational import first_per_key, lookup
+from facetloom.operators.relational import first_per_key, lookup, union_all
+from facetloom.operators.timeline import as_of_join
 from facetloom.operators.views import parse_facets
 
 # HyperLogLog sketches of 2^14 registers: about 16 KB each, with a standard error under one percent.
@@ -106,6 +107,35 @@ def match_completions(starts: DataFrame, completions: DataFrame, hours: int) ->
     return starts.join(in_time, "conversion_id", "left")
 
 
+def sent_messages(activity: DataFrame) -> DataFrame:
+    """The distinct marketing messages."""
+    return activity.where(is_type(MARKETING_SENT)).select("user_id", "occurred_at", "activity_id", "channel").distinct()
+
+
+def attribute_completions(activity: DataFrame, hours: int) -> DataFrame:
+    """Credit every completed conversion to the last message that its user got in the ``hours`` before."""
+    completions = activity.where(is_type(CONVERSION_COMPLETED)).select("activity_id", "user_id", "occurred_at")
+    is_recent = F.timestamp_add("HOUR", F.lit(hours), "in_force.occurred_at") >= F.col("occurred_at")
+    message = F.when(is_recent, F.col("in_force"))
+    return as_of_join(completions.distinct(), sent_messages(activity), "user_id", "occurred_at").select(
+        "activity_id",
+        "user_id",
+        message["activity_id"].alias("message_id"),
+        message["occurred_at"].alias("sent_at"),
+        message["channel"].alias("channel"),
+    )
+
+
+def credits_by_channel(activity: DataFrame, attributed: DataFrame) -> DataFrame:
+    """Per channel, the messages that were sent and the completions that were credited to them."""
+    credited = attributed.where(F.col("message_id").isNotNull()).select("channel", "message_id")
+    return (
+        union_all([sent_messages(activity).select("channel", "activity_id"), credited])
+        .groupBy("channel")
+        .agg(F.count("activity_id").alias("messages_sent"), F.count("message_id").alias("completions_credited"))
+    )
+
+
 def daily_login_sketches(activity: DataFrame) -> DataFrame:
     """One small sketch of the users who logged in, per day. Sketches of any days can be united."""
     dated = logins(activity).where(F.col("occurred_at").isNotNull())

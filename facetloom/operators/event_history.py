@@ -11,7 +11,7 @@ from facetloom.domain import FACETS, LOG_ORDER
 from facetloom.functions import documents as doc
 from facetloom.functions.facets import parsed_name, typed_columns
 from facetloom.operators import events
-from facetloom.operators.relational import latest_per_key
+from facetloom.operators.relational import latest_per_key, lookup
 from facetloom.operators.timeline import Timeline, following, previous, running_count
 from facetloom.operators.views import parse_facets
 
@@ -68,4 +68,4 @@ def state_changes(records: DataFrame) -> DataFrame:
         .where(opens_run)
         .select(*events.PLACE, run_length.alias("run_length"))
     )
-    return records.dropDuplicates(events.PLACE).join(runs, events.PLACE)
+    return lookup(records, runs, events.PLACE, "inner").dropDuplicates(events.PLACE)

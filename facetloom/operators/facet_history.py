@@ -86,22 +86,22 @@ def events_per_change(changes: DataFrame) -> DataFrame:
     Deleting a live profile gives a tombstone: ``is_deleted`` and a null ``payload``. The other facets
     outlive it and come back with the next profile.
     """
-    state = F.struct(changelog.document_json().alias("json"), *_own_members(HEADLINE_MEMBERS))
+    texts = changelog.document_json().alias("json"), changelog.profile_stamp().alias("updated_at")
+    state = F.struct(*texts, *_own_members(HEADLINE_MEMBERS))
     records = changelog.usable_records(changes).select("user_id", *PLACE, state.alias("state")).distinct()
 
     def own(facet: str, value: Column) -> Column:
         return F.when(F.col("facet") == facet, value)
 
-    has_profile = F.col("profile.json").isNotNull()
+    gives_profile, has_profile = own("profile", F.col("state.json").isNotNull()), F.col("has_profile")
+    is_event = has_profile | F.col("had_profile")
+    # Documents are handed on in the last step only, so that no stored or shuffled row holds more than its own.
     events = (
         Timeline.of(records, ["user_id"], [*LOG_ORDER, "facet"])
-        .add(
-            had_profile=last_known(own("profile", F.col("state.json").isNotNull()), before=True),
-            **{facet: last_known(own(facet, F.col("state"))) for facet in FACETS},
-        )
-        .where(has_profile | F.col("had_profile"))
-        .add(event_no=running_count())
+        .add(has_profile=last_known(gives_profile), had_profile=last_known(gives_profile, before=True))
+        .add(event_no=running_count(is_event), **{facet: last_known(own(facet, F.col("state"))) for facet in FACETS})
         .rows()
+        .where(is_event)
         .select(
             "user_id",
             "event_no",
@@ -110,10 +110,11 @@ def events_per_change(changes: DataFrame) -> DataFrame:
             (~has_profile).alias("is_deleted"),
             *(F.when(has_profile, F.col(MEMBERS[name][0])[name]).alias(name) for name in HEADLINE_MEMBERS),
             *(F.col(facet)["json"].alias(facet) for facet in FACETS),
+            "profile.updated_at",
         )
     )
     published = {"msg_key": record_key(F.col("user_id")), "payload": F.when(~F.col("is_deleted"), merged_event())}
-    return events.withColumns(published).drop(*FACETS)
+    return events.withColumns(published).drop(*FACETS, "updated_at")
 
 
 def member_changes(changes: DataFrame, members: Sequence[str] = AUDITED_MEMBERS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Asking the consent policy service from the executors."""
+"""Where the do-not-sell flag of a privacy change comes from: the policy service, or the log of its answers."""
 
 from __future__ import annotations
 
@@ -10,14 +10,20 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from facetloom.operators.consent import answered_flag
+from facetloom.operators.relational import lookup
+from facetloom.operators.timeline import as_of_join
 from facetloom.sources.workspace import materialize
 
 Ask = Callable[[int], tuple[int | None, str | None]]
 """Gives the status code and the body of the answer for a user; no code if the call did not complete."""
 
+Policy = Callable[[DataFrame], DataFrame]
+"""Adds ``flag`` to distinct, narrow changes that have ``user_id`` and ``msg_ts``; null without a usable answer."""
+
 TIMEOUT_SECONDS = 3.0
+TASKS, CALLS_PER_TASK = 8, 16
 
 
 def http_policy(url: str, timeout: float = TIMEOUT_SECONDS, open_url: Callable = urlopen) -> Ask:
@@ -35,8 +41,8 @@ def http_policy(url: str, timeout: float = TIMEOUT_SECONDS, open_url: Callable =
     return ask
 
 
-def ask_policy(users: DataFrame, ask: Ask, *, tasks: int = 8, calls_per_task: int = 16) -> DataFrame:
-    """Ask once for every distinct ``user_id``, and return rows shaped like the logged answers.
+def live_policy(ask: Ask, *, tasks: int = TASKS, calls_per_task: int = CALLS_PER_TASK) -> Policy:
+    """Ask once for every change, from the executors.
 
     At most ``tasks`` times ``calls_per_task`` calls are open at once, so a large cluster cannot flood
     the service. The answers are stored, so no later step or retry of one repeats a call.
@@ -50,6 +56,28 @@ def ask_policy(users: DataFrame, ask: Ask, *, tasks: int = 8, calls_per_task: in
                 bodies = pa.array([body for _, body in answers], pa.string())
                 yield batch.append_column("status_code", codes).append_column("response", bodies)
 
-    asked = users.select("user_id").distinct().repartition(tasks, "user_id")
-    answers = asked.mapInArrow(call, "user_id bigint, status_code int, response string")
-    return materialize(answers.withColumns({"answer_id": F.col("user_id"), "answered_at": F.current_timestamp()}))
+    def flagged(changes: DataFrame) -> DataFrame:
+        schema = f"{changes.schema.toDDL()}, status_code int, response string"
+        answers = changes.repartition(tasks, *changes.columns).mapInArrow(call, schema)
+        return materialize(answers.select(*changes.columns, answered_flag().alias("flag")))
+
+    return flagged
+
+
+def logged_policy(answers: DataFrame) -> Policy:
+    """Take the service's last logged answer at the time of each change, which is what a replay should get."""
+
+    def flagged(changes: DataFrame) -> DataFrame:
+        theirs = lookup(answers, changes.select("user_id").distinct(), "user_id", "left_semi")
+        flags = theirs.select("user_id", "answered_at", "answer_id", answered_flag().alias("flag"))
+        flags = flags.withColumnRenamed("answered_at", "msg_ts")
+        return as_of_join(changes, flags, "user_id", "msg_ts").select(*changes.columns, "in_force.flag")
+
+    return flagged
+
+
+def choose_policy(read_answers: Callable[[], DataFrame], url: str | None, ask: Ask | None, tasks: int) -> Policy:
+    """The live service if there is a way to ask it, and otherwise its logged answers."""
+    if ask or url:
+        return live_policy(ask or http_policy(url), tasks=tasks)
+    return logged_policy(read_answers())

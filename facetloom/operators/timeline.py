@@ -16,6 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from facetloom.operators.relational import union_all
 from facetloom.sources.workspace import materialize
 
 _CUTS_PER_PARTITION = 15
@@ -79,11 +80,12 @@ def running_count(condition: Column | None = None) -> Fold:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows ordered within each key. Chained steps share the slices, and so a single shuffle."""
+    """Rows ordered within each key. Chained steps share the slices."""
 
     _sliced: DataFrame
     _key: tuple[str, ...]
     _order: tuple[str, ...]
+    _has_windows: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -110,13 +112,15 @@ class Timeline:
 
     def add(self, **folds: Fold) -> Timeline:
         """Add a column for each fold."""
+        # The rows are read twice, and the windows of an earlier step should run only once.
+        sliced = materialize(self._sliced) if self._has_windows else self._sliced
         one_slice = [*self._key, "_is_cut", "_slice"]
         in_slice = Window.partitionBy(*one_slice).orderBy(*self._order)
         over_slices = Window.partitionBy(*self._key).orderBy("_slice")
         position = F.struct(*self._order)
 
         summaries = (
-            self._sliced.where("_is_cut")
+            sliced.where("_is_cut")
             .groupBy(*one_slice)
             .agg(*(fold.summary(position).alias(name) for name, fold in folds.items()))
         )
@@ -124,14 +128,14 @@ class Timeline:
             *one_slice,
             *(fold.across(F.col(name), over_slices).alias(f"_to_{name}") for name, fold in folds.items()),
         )
-        # There are at most two summaries for every cut, whatever the size of the data.
+        # The window leaves the rows partitioned and sorted by slice, so this join moves only the summaries.
         result = (
-            self._sliced.withColumns({name: fold.within(in_slice) for name, fold in folds.items()})
-            .join(F.broadcast(received), one_slice, "left")
+            sliced.withColumns({name: fold.within(in_slice) for name, fold in folds.items()})
+            .join(received, one_slice, "left")
             .withColumns({name: fold.combine(F.col(name), F.col(f"_to_{name}")) for name, fold in folds.items()})
             .drop(*(f"_to_{name}" for name in folds))
         )
-        return replace(self, _sliced=result)
+        return replace(self, _sliced=result, _has_windows=True)
 
     def where(self, condition: Column) -> Timeline:
         """Keep some rows; later steps see only these."""
@@ -141,6 +145,20 @@ class Timeline:
         return self._sliced.drop("_is_cut", "_slice")
 
 
+def as_of_join(rows: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
+    """Add to distinct rows the struct ``in_force``: the last row of ``history`` with their key, up to their time.
+
+    Of equal times the highest row wins, by its columns in order. A null key or time matches nothing. Both
+    sides share one timeline, so a key with many rows on each costs their sum rather than their product.
+    """
+    can_be_placed = F.col(key).isNotNull() & F.col(time).isNotNull()
+    entries = history.where(can_be_placed).groupBy(key, time).agg(F.max(F.struct(*history.columns)).alias("_entry"))
+    # An entry has no row, and null sorts first.
+    moments = union_all([entries, rows.where(can_be_placed).select(key, time, F.struct("*").alias("_row"))])
+    joined = Timeline.of(moments, [key], [time, "_row"]).add(in_force=last_known(F.col("_entry"))).rows()
+    return union_all([joined.where(F.col("_row").isNotNull()).select("_row.*", "in_force"), rows.where(~can_be_placed)])
+
+
 def _neighbour(value: Column, shift: Callable[[Column], Column], edge: Callable[[Column, Column], Column]) -> Fold:
     # The box tells a neighbour whose value is null from no neighbour in the slice.
     boxed = F.struct(value.alias("value"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetloom.operators import changelog, consent
-from facetloom.operators.policy_client import ask_policy, http_policy
+from facetloom.operators.events import PLACE
+from facetloom.operators.policy_client import TASKS, Ask, choose_policy
 from facetloom.sources.inputs import read_for_parsing, read_table
 from facetloom.sources.workspace import Workspace, materialize
 from facetloom.streaming.event_tables import LatestTable
@@ -19,20 +20,27 @@ def consent_policy_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("user_id", "outcome", "do_not_sell", "privacy")
 
 
-def consent_policy_live_lookup(spark: SparkSession, data_dir: str, *, policy_url: str | None = None) -> DataFrame:
-    """Set the do-not-sell flag in every privacy change by asking the service at ``policy_url``.
+def consent_policy_live_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    policy_url: str | None = None,
+    ask: Ask | None = None,
+    policy_tasks: int = TASKS,
+) -> DataFrame:
+    """Set the do-not-sell flag in every privacy change by asking the policy service about it.
 
-    Each user is asked for once, with three-second timeouts; after a failed call their changes pass on
-    unchanged. Without a URL nothing is called and every document gets the default flag.
+    The service at ``policy_url`` is called with three-second timeouts, or ``ask`` is in its place. With neither,
+    each change gets the answer that the service had last given at its time, from ``policy_answers``. A change
+    without a usable answer passes on unchanged.
     """
     records = changelog.documents(read_for_parsing(spark, data_dir, "facet_changes"), ["privacy"])
-    changes = records.select("shard", "log_offset", "user_id", changelog.document_json().alias("privacy")).distinct()
-    answers = None
-    if policy_url:
-        changes = materialize(changes)
-        answers = ask_policy(changes.where(F.col("privacy").isNotNull()), http_policy(policy_url))
-    flagged = consent.apply_policy(changes, answers)
-    return flagged.select("shard", "log_offset", "user_id", "outcome", "do_not_sell", "privacy")
+    changes = records.select(*PLACE, "user_id", "msg_ts", changelog.document_json().alias("privacy"))
+    changes = materialize(changes.distinct())
+    policy = choose_policy(lambda: read_table(spark, data_dir, "policy_answers"), policy_url, ask, policy_tasks)
+    flags = policy(changes.where(F.col("privacy").isNotNull()).drop("privacy"))
+    flagged = consent.with_flags(changes.join(flags.select(*PLACE, "flag"), PLACE, "left"))
+    return flagged.select(*PLACE, "user_id", "outcome", "do_not_sell", "privacy")
 
 
 def policy_flag_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import UTC, date, datetime, time
 from functools import partial
 
@@ -12,15 +11,13 @@ from pyspark.sql import functions as F
 from facetloom.operators import erasure, event_history, events
 from facetloom.operators.events import PLACE
 from facetloom.sources.inputs import read_for_parsing, read_table
-from facetloom.sources.workspace import Workspace, concurrently, materialize
+from facetloom.sources.workspace import Workspace, concurrently, materialize, report_superseded
 from facetloom.streaming.event_tables import HistoryTable
 
 EXPORT_START = datetime(2025, 3, 1, 6, tzinfo=UTC)
 EXPORT_END = datetime(2025, 3, 8, 6, tzinfo=UTC)
 RETENTION_CUT = datetime(2025, 3, 1, tzinfo=UTC)
 
-logger = logging.getLogger(__name__)
-
 
 def snapshot_backfill_by_day(
     spark: SparkSession, data_dir: str, output: str | None = None, *, day: date | None = None
@@ -67,8 +64,7 @@ def snapshot_retention(
 ) -> DataFrame:
     """Expire the history before ``cut``, keeping each user's last state as a baseline; return what stays."""
     history = _history(Workspace(spark, output), data_dir)
-    for folder in history.expire(cut):
-        logger.warning("%s holds only expired rows. An earlier run wrote it, so it is yours to remove.", folder)
+    report_superseded(history.expire(cut))
     return history.read().select(*PLACE, "user_id", "ingestion_ts", (F.col("ingestion_ts") < cut).alias("is_baseline"))
 
 

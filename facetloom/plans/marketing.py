@@ -65,6 +65,16 @@ def conversion_by_preference(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.conversions_by_preference(*_activity_and_preferences(spark, data_dir))
 
 
+def conversion_attribution(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, look_back_hours: int = 168
+) -> DataFrame:
+    """Credit each completed conversion to the last marketing message before it, and report the credits by channel."""
+    workspace, activity = Workspace(spark, output), read_table(spark, data_dir, "user_activity")
+    attributed = workspace.save("conversion_attribution", engagement.attribute_completions(activity, look_back_hours))
+    workspace.save("channel_credits", engagement.credits_by_channel(activity, attributed))
+    return attributed
+
+
 def daily_active_users_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count active users per time zone by the users' own calendar day."""
     return engagement.local_daily_active_users(*_activity_and_preferences(spark, data_dir))

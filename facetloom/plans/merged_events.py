@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from facetloom.domain import DO_NOT_SELL, FACETS, LOG_ORDER, MEMBERS
 from facetloom.functions import documents as doc
 from facetloom.functions.facets import facet_list, parsed_name, typed, typed_columns
+from facetloom.functions.text import parse_id
 from facetloom.operators import capture, events, segments
 from facetloom.operators.events import PLACE
-from facetloom.operators.relational import bind, latest_per_key, lookup, union_all
+from facetloom.operators.policy_client import TASKS, Ask, choose_policy
+from facetloom.operators.relational import bind, latest_per_key, union_all
 from facetloom.operators.views import parse_facets
-from facetloom.sources.inputs import SCHEMAS, read_facet_tables, read_for_parsing
-from facetloom.sources.tables import unique_batch
+from facetloom.sources.inputs import SCHEMAS, read_facet_tables, read_for_parsing, read_table
 from facetloom.sources.topics import LATEST, FileTopic
-from facetloom.sources.workspace import Workspace
+from facetloom.sources.workspace import Workspace, report_superseded
 from facetloom.streaming.capture import CaptureRouter
 from facetloom.streaming.event_builder import EventBuilder
 from facetloom.streaming.event_tables import (
@@ -29,6 +30,7 @@ from facetloom.streaming.event_tables import (
 )
 from facetloom.streaming.replay import RetainedLog, largest_batch, replay
 from facetloom.streaming.service import StreamSettings
+from facetloom.streaming.warehouse import Warehouse
 
 EVENT_LOG = "business_events"
 LATE_START = datetime(2025, 2, 15, tzinfo=UTC)
@@ -61,10 +63,10 @@ def events_to_tables(spark: SparkSession, data_dir: str, output: str | None = No
     """Keep the history and the latest table from one event stream; return what both hold of each user."""
     workspace = Workspace(spark, output)
     history, latest = HistoryTable(workspace), LatestTable(workspace)
-    service, log = TableService(workspace, [history, latest]), RetainedLog(workspace, data_dir, EVENT_LOG)
+    service, log = TableService(workspace, [history, latest]), RetainedLog(spark, data_dir, EVENT_LOG)
     # The service is up before the first part of the log arrives.
-    service.catch_up(log.topic)
-    log.replay(service.catch_up)
+    service.catch_up(log)
+    log.replay(service)
 
     users = history.read().groupBy("user_id")
     totals = users.agg(F.count("*").alias("history_rows"), F.min("log_offset").alias("first_offset"))
@@ -104,10 +106,9 @@ def newest_event_per_interval(spark: SparkSession, data_dir: str, *, interval: s
 
 
 def marketing_profile_latest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fill the marketing table, in one batch, from each user's last retained event."""
+    """Fill the marketing table, in one batch, from each user's last retained event; this replaces what it held."""
     table = MarketingTable(Workspace(spark, output))
-    last = events.latest_records(read_for_parsing(spark, data_dir, EVENT_LOG))
-    table.absorb(events.as_table_rows(last, F.current_timestamp()), unique_batch("load"))
+    report_superseded(table.fill(read_for_parsing(spark, data_dir, EVENT_LOG)))
     return _marketing_rows(table)
 
 
@@ -136,13 +137,58 @@ def changes_to_marketing_end_to_end(spark: SparkSession, data_dir: str, output:
     marketing = MarketingTable(workspace, signed_ids=True)
     latest = LatestTable(workspace, deletes=True, signed_ids=True, followers=[marketing])
     tables = TableService(workspace, [HistoryTable(workspace), latest])
+    RetainedLog(spark, data_dir, "facet_changes").replay(builder, lambda: tables.catch_up(merged))
+    return _marketing_rows(marketing)
 
-    def run_stages(changes: FileTopic) -> None:
-        builder.catch_up(changes)
-        tables.catch_up(merged)
 
-    RetainedLog(workspace, data_dir, "facet_changes").replay(run_stages)
-    return _marketing_rows(marketing)
+def policy_event_chain(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    policy_url: str | None = None,
+    ask: Ask | None = None,
+    policy_tasks: int = TASKS,
+) -> DataFrame:
+    """Carry the policy service's answer for each privacy change through the merged events into the tables.
+
+    The answers come from where ``consent_policy_live_lookup`` takes them. Returns the latest table, with the
+    ``updated_at`` of the event behind each row.
+    """
+    workspace = Workspace(spark, output)
+    merged, latest = _event_topic(workspace), LatestTable(workspace, deletes=True, signed_ids=True)
+    policy = choose_policy(lambda: read_table(spark, data_dir, "policy_answers"), policy_url, ask, policy_tasks)
+    builder = EventBuilder(workspace, read_for_parsing(spark, data_dir, "address_lines"), merged, policy=policy)
+    tables = TableService(workspace, [HistoryTable(workspace), latest])
+    RetainedLog(spark, data_dir, "facet_changes").replay(builder, lambda: tables.catch_up(merged))
+
+    stamps = merged.read().select(*PLACE, doc.micros_member(doc.parse("payload"), "updated_at").alias("updated_at"))
+    return parse_facets(latest.read().join(stamps, PLACE)).select(
+        F.col("user_id").cast("bigint"),
+        *typed_columns("email", "zipcode", "language", "marketing_consent"),
+        typed(DO_NOT_SELL).alias("do_not_sell"),
+        *typed_columns("kyc_status"),
+        "updated_at",
+    )
+
+
+def warehouse_sql_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the history, latest and both marketing tables under SQL names; return what joining these tells of a user."""
+    warehouse = Warehouse(Workspace(spark, output))
+    warehouse.attach()
+    replay(warehouse, data_dir, EVENT_LOG)
+    history = spark.table("user_domain.user_profile_snapshot")
+    times = spark.table("marketing.marketing_campaign_profile").select("userId", "preferredTime")
+    profiles = spark.table("marketing.marketing_profile_latest").select(
+        F.col("user_id").alias("id"), "email", "zipcode", "marketing_consent", F.col("eligibleAt").alias("eligible_at")
+    )
+    return (
+        _with_members(spark.table("user_domain.user_profile_latest"), ["user_id"], "language", "kyc_status")
+        .join(history.groupBy("user_id").agg(F.count("*").alias("history_rows")), "user_id")
+        .join(times.toDF("user_id", "preferred_time"), "user_id")
+        .join(profiles, F.col("id") == parse_id(F.col("user_id")), "left")
+        .drop("id")
+    )
 
 
 def start_at_latest_and_resume(
@@ -154,16 +200,14 @@ def start_at_latest_and_resume(
     service is stopped, and saved progress rather than the start position decides where it goes on.
     """
     workspace = Workspace(spark, output)
-    log = RetainedLog(workspace, data_dir, EVENT_LOG, in_order=True)
-    starts = log.rows.where(F.col("msg_ts") >= started_at).groupBy("shard").agg(F.min("log_offset").alias("start"))
-    marked = lookup(log.rows, starts, "shard")
-    is_backlog = F.col("start").isNull() | (F.col("log_offset") < F.col("start"))
+    later = read_table(spark, data_dir, EVENT_LOG).where(F.col("msg_ts") >= started_at).dropna(subset="shard")
+    # A topic has a fixed number of shards, however many records it holds.
+    starts = [F.lit(value) for row in later.groupBy("shard").agg(F.min("log_offset")).collect() for value in row]
+    start = F.create_map(*starts).cast("map<int, bigint>")[F.col("shard")]
 
     history = HistoryTable(workspace)
     service = TableService(workspace, [history], StreamSettings(start_at=LATEST))
-    log.topic.deliver(marked.where(is_backlog).drop("start"))
-    service.catch_up(log.topic)
-    log.replay(service.catch_up, marked.where(~is_backlog).drop("start"))
+    RetainedLog(spark, data_dir, EVENT_LOG, backlog=start.isNull() | (F.col("log_offset") < start)).replay(service)
     return history.read().select(*PLACE, "msg_ts", "user_id")
 
 
@@ -176,18 +220,18 @@ def reset_and_rebuild(
     so the repair can be rehearsed. Returns each table's rows before the reset, after it, and rebuilt.
     """
     workspace = Workspace(spark, output)
-    history, log = HistoryTable(workspace), RetainedLog(workspace, data_dir, EVENT_LOG)
+    history, log = HistoryTable(workspace), RetainedLog(spark, data_dir, EVENT_LOG)
     tables = [history, LatestTable(workspace), MarketingTable(workspace)]
     service = TableService(workspace, tables)
     if not history.partition_values():
-        late = FileTopic(spark, workspace.path("late_start"), SCHEMAS[EVENT_LOG], batch_bytes=log.size)
+        late = FileTopic(spark, workspace.path("late_start"), SCHEMAS[EVENT_LOG])
         late.deliver(read_for_parsing(spark, data_dir, EVENT_LOG).where(F.col("msg_ts") >= started_at))
         service.catch_up(late)
 
     before = [table.read().count() for table in tables]
-    service.reset()
+    report_superseded(service.reset())
     emptied = [table.read().count() for table in tables]
-    log.replay(service.catch_up)
+    log.replay(service)
     return union_all(
         table.read().agg(
             F.lit(table.name).alias("table_name"),

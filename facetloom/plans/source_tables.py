@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from facetloom.domain import FACETS, TOPIC_PREFIX
 from facetloom.functions import documents as doc
+from facetloom.functions.facets import facet_list, typed_columns
 from facetloom.operators import capture, changelog, views
 from facetloom.operators.relational import union_all
 from facetloom.sources.inputs import SCHEMAS, read_facet_tables, read_for_parsing
 from facetloom.sources.topics import FileTopic
 from facetloom.sources.workspace import Workspace
-from facetloom.streaming.capture import CaptureRouter, TableMirror
+from facetloom.streaming.capture import MIRRORED_VIEW, CaptureRouter, TableMirror
 from facetloom.streaming.replay import replay
 
 LOAD_TIME = datetime(2025, 5, 1, tzinfo=UTC)
@@ -95,6 +96,20 @@ def facet_tables_merge_changes(
     )
 
 
+def mirrored_user_view(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Offer the four-way view in SQL over copies of the source tables that captured changes keep current."""
+    mirror = TableMirror(Workspace(spark, output), load_time=LOAD_TIME)
+    mirror.load(read_facet_tables(spark, data_dir))
+    mirror.attach()
+    replay(mirror, data_dir, "change_envelopes")
+    return views.parse_facets(spark.table(MIRRORED_VIEW)).select(
+        "user_id",
+        *FACETS,
+        facet_list(F.isnotnull).alias("facets"),
+        *typed_columns("email", "language", "marketing_consent", "kyc_status"),
+    )
+
+
 def _facet_topics(workspace: Workspace) -> FileTopic:
     schema = f"{SCHEMAS['facet_changes']}, msg_key string, kind string"
     return FileTopic(workspace.spark, workspace.path("facet_topics"), schema)

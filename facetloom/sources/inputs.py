@@ -48,23 +48,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose JSON is about to be parsed.
-
-    Parsing costs far more than scanning, so a table too small to give most cores a split is dealt
-    out over the cores first. Larger tables are read as they are, without a shuffle.
-    """
+    """Read a table whose JSON is about to be parsed; see ``spread_for_parsing``."""
     rows = read_table(spark, data_dir, name)
     file_count = files.file_count(rows)
     if file_count >= spark.sparkContext.defaultParallelism:
         return rows
-    size = files.size_of(spark, table_path(data_dir, name))
-    tasks, splits = useful_tasks(spark, size), max(file_count, size // _SMALLEST_SPLIT, 1)
-    return rows.repartition(tasks) if tasks >= 2 * splits else rows
+    return spread_for_parsing(rows, file_count, files.size_of(spark, table_path(data_dir, name)))
 
 
-def useful_tasks(spark: SparkSession, size: int) -> int:
-    """How many cores it pays to use for parsing ``size`` bytes of stored JSON."""
-    return max(1, min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK))
+def spread_for_parsing(rows: DataFrame, file_count: int, size: int) -> DataFrame:
+    """Deal rows of ``size`` stored bytes out over the cores, if they are too few to give most cores a split.
+
+    Parsing costs far more than scanning. Larger inputs are left as they are, without a shuffle.
+    """
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks >= 2 * max(file_count, size // _SMALLEST_SPLIT, 1) else rows
 
 
 def read_facet_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,9 @@ from facetloom.sources import files
 from facetloom.sources.workspace import materialize
 
 BATCH = "batch"
+_BUCKET, _BUCKETS = "key_bucket", 4096
+# A row's partition, batch and file name, which stay the same if the table is moved.
+_FILE_IN_TABLE = "substring_index(_metadata.file_path, '/', -3)"
 
 
 def unique_batch(purpose: str) -> str:
@@ -30,9 +33,8 @@ def _write_batch(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     writer.partitionBy(*partition_by, BATCH).parquet(folder)
 
 
-def _file_in_table() -> Column:
-    """A row's partition, batch and file name, which stay the same if the table is moved."""
-    return F.substring_index("_metadata.file_path", "/", -3).alias("file")
+def _as_relation(folder: str) -> str:
+    return f"parquet.`{folder.replace('`', '``')}`"
 
 
 class Generations:
@@ -47,7 +49,10 @@ class Generations:
         return self._open(self._newest())
 
     def advance(self) -> str:
-        return self._open(self._newest() + 1)
+        """Move on to an empty folder. Returns the superseded one, for its owner to remove."""
+        superseded = self.current()
+        self._open(self._newest() + 1)
+        return superseded
 
     def _newest(self) -> int:
         names = files.names_in(self.spark, self.path, "generation-")
@@ -68,12 +73,22 @@ class _ParquetTable:
         self._generations = Generations(spark, path)
         self.folder = self._generations.current()
 
-    def truncate(self) -> None:
-        """Empty the table; its columns and its partitioning stay."""
-        self.folder = self._generations.advance()
-
-    def _scan(self, subfolders: Sequence[str]) -> DataFrame:
-        schema = f"{self.schema}, {BATCH} string"
+    def truncate(self) -> list[str]:
+        """Empty the table; its columns and its partitioning stay. Returns the folders that hold the old rows."""
+        superseded = self._generations.advance()
+        self.folder = self._generations.current()
+        return [superseded]
+
+    def _stored_sql(self, condition: str) -> str:
+        """A query for the stored rows that meet a condition."""
+        fields = [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(self.schema)]
+        if not files.file_count(self._scan([""])):
+            return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in fields)} LIMIT 0"
+        columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in fields)
+        return f"SELECT {columns} FROM {_as_relation(self.folder)} WHERE {condition}"
+
+    def _scan(self, subfolders: Sequence[str], *hidden: str) -> DataFrame:
+        schema = ", ".join([self.schema, *hidden, f"{BATCH} string"])
         if not subfolders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
@@ -91,6 +106,12 @@ class AppendTable(_ParquetTable):
         """The stored rows. Given a test on the partition value, no other partition is even listed."""
         return self._live(self._subfolders(partitions)).select(*self.columns)
 
+    def as_sql(self) -> str:
+        """A query for the rows that ``read`` gives."""
+        if not files.exists(self.spark, self._retired):
+            return self._stored_sql("true")
+        return self._stored_sql(f"{_FILE_IN_TABLE} NOT IN (SELECT file FROM {_as_relation(self._retired)})")
+
     def partition_values(self) -> list[str]:
         """The values, as text, that the first partition column has in storage."""
         prefix = f"{self.partition_by[0]}="
@@ -116,7 +137,8 @@ class AppendTable(_ParquetTable):
         ]
         foreign = [name for name in emptied if not files.remove_own(self.spark, f"{self.folder}/{name}")]
         if foreign:
-            self._scan(foreign).select(_file_in_table()).distinct().write.mode("append").parquet(self._retired)
+            retired = self._scan(foreign).select(F.expr(_FILE_IN_TABLE).alias("file"))
+            retired.distinct().write.mode("append").parquet(self._retired)
         return [f"{self.folder}/{name}" for name in foreign]
 
     @property
@@ -129,7 +151,7 @@ class AppendTable(_ParquetTable):
         if not subfolders or not files.exists(self.spark, self._retired):
             return rows
         retired = self.spark.read.parquet(self._retired)
-        return rows.select("*", _file_in_table()).join(retired, "file", "left_anti").drop("file")
+        return rows.select("*", F.expr(_FILE_IN_TABLE).alias("file")).join(retired, "file", "left_anti").drop("file")
 
     def _subfolders(self, partitions: Callable[[str], bool] | None) -> list[str]:
         if partitions is None:
@@ -163,6 +185,9 @@ class KeyedTable(_ParquetTable):
 
     ``combine`` reduces any rows to one per key, and must give the same outcome however the rows are
     grouped into batches. Without it, a batch has one row per key and the row merged last wins.
+
+    A table in which batches look their keys up should be ``clustered_by`` those columns. Its files are then
+    sorted by a hash of them, and a lookup reads only the pages that hold the hashes which it asks for.
     """
 
     def __init__(
@@ -174,11 +199,13 @@ class KeyedTable(_ParquetTable):
         *,
         combine: Callable[[DataFrame], DataFrame] | None = None,
         partition_by: Sequence[str] = (),
+        clustered_by: Sequence[str] = (),
         max_folders: int = 16,
     ):
         super().__init__(spark, path, schema, partition_by)
         self.key = list(key)
         self._combine = combine
+        self._bucket = F.pmod(F.xxhash64(*clustered_by), F.lit(_BUCKETS)).cast("int") if clustered_by else None
         self._max_folders = max(2, max_folders)
 
     def merge(self, rows: DataFrame, batch: str) -> None:
@@ -189,8 +216,14 @@ class KeyedTable(_ParquetTable):
         if len(current) >= self._max_folders:
             self._compact(current, replaced)
         number = current[-1].last + 1 if current else 1
-        rows = rows.select(*self.columns)
-        self._store(self._combine(rows) if self._combine else rows, _Write(number, number, batch))
+        self._store(self._one_per_key(rows), _Write(number, number, batch))
+
+    def replace(self, rows: DataFrame) -> list[str]:
+        """Make ``rows`` the whole table. They overwrite an earlier load; other content goes as by ``truncate``."""
+        load = _Write(1, 1, "load")
+        superseded = [] if self._writes() in (([], []), ([load], [])) else self.truncate()
+        self._store(self._one_per_key(rows), load)
+        return superseded
 
     def has_merged(self, batch: str) -> bool:
         """Whether ``batch`` is the one that was merged last."""
@@ -202,14 +235,37 @@ class KeyedTable(_ParquetTable):
         current, _ = self._writes()
         return self._resolve(current, matching)
 
+    def merged_before(self, batch: str) -> DataFrame:
+        """What all merges but that of ``batch`` have stored, in which a key may still occur several times."""
+        current, _ = self._writes()
+        return self._scan([write.name for write in current if write.batch != batch]).select(*self.columns)
+
+    def newest_sql(self, order: Sequence[str]) -> str:
+        """A query for each key's row with the highest ``order``, among the batches that are merged by now."""
+        batches = ["", *(write.name.removeprefix(f"{BATCH}=") for write in self._writes()[0])]
+        stored = self._stored_sql(f"{BATCH} IN ({', '.join(map(repr, batches))})")
+        newest = f"max_by(struct({', '.join(self.columns)}), struct({', '.join(order)}))"
+        return f"SELECT newest.* FROM (SELECT {newest} AS newest FROM ({stored}) GROUP BY {', '.join(self.key)})"
+
     def last_merged(self) -> DataFrame:
         """The rows that the last merge stored, for tables that are derived from this one."""
         current, _ = self._writes()
         return self._resolve(current[-1:])
 
+    def is_new(self) -> bool:
+        """Whether nothing has been merged yet."""
+        return not self._writes()[0]
+
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*self.columns)
+        return self._combine(rows) if self._combine else rows
+
     def _resolve(self, writes: Sequence[_Write], matching: DataFrame | None = None) -> DataFrame:
-        rows = self._scan([write.name for write in writes])
-        if matching is not None:
+        rows = self._scan([write.name for write in writes], f"{_BUCKET} int")
+        if matching is not None and writes:
+            if self._bucket is not None:
+                wanted = matching.agg(F.collect_set(self._bucket)).first()[0]
+                rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, wanted or [-1]))})")
             rows = rows.join(matching, matching.columns, "left_semi")
         if len(writes) > 1 and self._combine:
             rows = self._combine(rows.select(*self.columns))
@@ -232,7 +288,10 @@ class KeyedTable(_ParquetTable):
         self._store(self._resolve(current[start:]), current[-1]._replace(first=current[start].first))
 
     def _store(self, rows: DataFrame, write: _Write) -> None:
-        writer = rows.select(*self.columns).write.mode("overwrite").partitionBy(*self.partition_by)
+        rows = rows.select(*self.columns)
+        if self._bucket is not None:
+            rows = rows.withColumn(_BUCKET, self._bucket).sortWithinPartitions(*self.partition_by, _BUCKET)
+        writer = rows.write.mode("overwrite").partitionBy(*self.partition_by)
         writer.option("partitionOverwriteMode", "static")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(files.make_folder(self.spark, f"{self.folder}/{write.name}"))

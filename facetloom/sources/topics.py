@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
@@ -26,23 +25,20 @@ class Publisher(Protocol):
         """Append ``msg_key`` and ``payload``; ``topic`` routes and ``log_offset`` orders them if given."""
 
 
-class Topic(Publisher, Protocol):
-    """A log of keyed records."""
+class Source(Protocol):
+    """A log of keyed records that a service can read."""
 
     repeats_records: bool
     """Whether the record at one place in the log can be delivered more than once."""
-    batch_bytes: float
-    """The most stored bytes that one batch reads; infinite if nothing limits them."""
 
     def stream(self, progress: str, start_at: str) -> DataFrame:
-        """The records as a stream. ``start_at`` counts only while ``progress`` is an empty folder."""
+        """The records as a stream. ``start_at`` counts only until ``progress`` holds saved progress."""
 
 
 class FileTopic:
     """A topic kept as Parquet files anywhere below a folder. ``options`` go to Spark's file source.
 
     A topic that only ``publish`` writes to never repeats a record; saying so spares its readers state.
-    ``batch_bytes`` is a promise by whoever fills the topic; it does not limit the batches.
     """
 
     def __init__(
@@ -53,11 +49,9 @@ class FileTopic:
         options: Mapping[str, str] | None = None,
         *,
         repeats_records: bool = True,
-        batch_bytes: float = math.inf,
     ):
         self.spark = spark
         self.repeats_records = repeats_records
-        self.batch_bytes = batch_bytes
         self.path = files.make_folder(spark, path)
         self.schema = schema
         self._options = {"recursiveFileLookup": "true", **(options or {})}
@@ -67,21 +61,25 @@ class FileTopic:
         return self.spark.read.schema(self.schema).options(**self._options).parquet(self.path)
 
     def stream(self, progress: str, start_at: str = EARLIEST) -> DataFrame:
+        """The records as a stream. From the end, it opens none of the backlog's files and drops their repeats."""
         records = self.spark.readStream.schema(self.schema).options(**self._options).parquet(self.path)
         shard = [name for name in ("topic", "shard") if name in records.columns]
-        backlog = f"{progress}/backlog"
+        backlog, file = f"{progress}/backlog", F.xxhash64("_metadata.file_path")
         started = files.exists(self.spark, backlog) or files.exists(self.spark, f"{progress}/metadata")
         if start_at == LATEST and not started:
             if "log_offset" not in records.columns:
                 raise ValueError("Only a log with offsets can be read from its end.")
+            held = self.read().select(*shard, "log_offset", file.alias("file")).groupBy(*shard, "file")
             with files.appearing_at_once(self.spark, backlog) as hidden:
-                self.read().groupBy(*shard).agg(F.max("log_offset").alias("backlog_end")).write.parquet(hidden)
+                held.agg(F.max("log_offset").alias("last")).write.parquet(hidden)
         if not files.exists(self.spark, backlog):
             return records
+        held = self.spark.read.parquet(backlog)
+        skipped = held.agg(F.collect_set("file")).first()[0]
         # A topic has a fixed number of shards, however many records it holds.
-        ends = F.broadcast(self.spark.read.parquet(backlog))
+        ends = F.broadcast(held.groupBy(*shard).agg(F.max("last").alias("backlog_end")))
         is_new = F.col("backlog_end").isNull() | (F.col("log_offset") > F.col("backlog_end"))
-        return records.join(ends, shard, "left").where(is_new).select(*records.columns)
+        return records.where(~file.isin(skipped)).join(ends, shard, "left").where(is_new).select(*records.columns)
 
     def deliver(self, records: DataFrame) -> None:
         """Add records that already have their place in the log."""
@@ -110,10 +108,12 @@ class FileTopic:
 
 
 class KafkaTopic:
-    """One or more Kafka topics. Needs the spark-sql-kafka package; ``options`` go to its connector."""
+    """One or more Kafka topics. Needs the spark-sql-kafka package; ``options`` go to its connector.
+
+    Unless they say otherwise, a batch takes at most ten million records, which bounds what one key can bring to a task.
+    """
 
     repeats_records = False
-    batch_bytes = math.inf
 
     def __init__(
         self, spark: SparkSession, servers: str, topics: Sequence[str], options: Mapping[str, str] | None = None
@@ -123,7 +123,8 @@ class KafkaTopic:
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def stream(self, progress: str, start_at: str = EARLIEST) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self._options)
+        reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", 10_000_000)
+        reader = reader.options(**self._options)
         return from_kafka(reader.options(subscribe=",".join(self.topics), startingOffsets=start_at).load())
 
     def publish(self, records: DataFrame, batch: str) -> None:
@@ -132,10 +133,11 @@ class KafkaTopic:
 
 
 class ConsoleTopic:
-    """Prints the first records of every batch, for trying a service out."""
+    """Prints every record as ``key|payload``, for trying a service out. It fetches one partition at a time."""
 
     def publish(self, records: DataFrame, batch: str) -> None:
-        records.select("msg_key", "payload").show(truncate=False)
+        for key, payload in records.select("msg_key", "payload").fillna("null").toLocalIterator():
+            print(f"{key}|{payload}")
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:

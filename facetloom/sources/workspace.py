@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +18,8 @@ from facetloom.sources import files
 
 Result = TypeVar("Result")
 
+logger = logging.getLogger(__name__)
+
 _open_scratch: ContextVar[list[str] | None] = ContextVar("open_scratch", default=None)
 
 
@@ -41,17 +44,29 @@ class Workspace:
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
 
+def report_superseded(folders: Sequence[str]) -> None:
+    """Name the folders that a job no longer reads but has left in place, since they may hold personal data."""
+    for folder in folders:
+        logger.warning("%s is no longer read, and is yours to remove.", folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, and continue from there.
 
     The result survives the loss of executors and has no lineage. Spark also knows its real size, so
     it broadcasts the result only while it is under the broadcast threshold and shuffles it beyond.
     """
-    spark = rows.sparkSession
+    return distil(rows.sparkSession, lambda: rows)
+
+
+def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a function computes, and remove whatever it materialized on the way."""
     folder = _new_folder(spark, "scratch")
     if (scratch := _open_scratch.get()) is not None:
         scratch.append(folder)
-    rows.write.mode("append").parquet(folder)
+    with temporary_scratch(spark):
+        rows = compute()
+        rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -9,16 +9,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetloom.domain import FACETS, TOPIC_PREFIX
+from facetloom.domain import FACETS, TOPIC_PREFIX, USER_NAMESPACE
 from facetloom.functions import documents as doc
 from facetloom.operators import capture, changelog
 from facetloom.operators.relational import latest_per_key
 from facetloom.sources.inputs import SCHEMAS
+from facetloom.sources.sql_names import offer_view
 from facetloom.sources.tables import KeyedTable, quarantine_table
 from facetloom.sources.topics import Publisher
 from facetloom.sources.workspace import Workspace, concurrently
 from facetloom.streaming.service import Service, StreamSettings
 
+MIRRORED_VIEW = f"{USER_NAMESPACE}.full_user_view"
+
 
 class CaptureRouter(Service):
     """Unwraps the changes of ``tables`` and publishes each, keyed, to the topic of its table."""
@@ -37,8 +40,8 @@ class CaptureRouter(Service):
         self._topics = topics
         self._unwrap = partial(capture.unwrap, tables=tables, topic_prefix=topic_prefix)
 
-    def plan(self, records: DataFrame) -> DataFrame:
-        return self._unwrap(self.without_repeats(records, ["change_seq"]))
+    def prepare(self, rows: DataFrame, batch: str) -> DataFrame:
+        return self._unwrap(self.without_repeats(rows, ["change_seq"], batch))
 
     def write(self, rows: DataFrame, batch: str) -> None:
         is_rejected = F.col("reason").isNotNull()
@@ -65,6 +68,7 @@ class TableMirror(Service):
         super().__init__(workspace, settings)
         self.quarantine = _change_quarantine(workspace, "mirror_quarantine")
         self._load_time = F.lit(load_time) if load_time else F.current_timestamp()
+        self._is_attached = False
         self._tables = {
             facet: KeyedTable(
                 self.spark,
@@ -77,9 +81,20 @@ class TableMirror(Service):
         }
 
     def load(self, tables: Mapping[str, DataFrame]) -> None:
-        """Start the copies from a snapshot of the source tables, which every change outranks."""
+        """Start the copies that are still new from a snapshot of the source tables, which every change outranks."""
         marks = {"change_seq": F.lit(None).cast("bigint"), "was_loaded": F.lit(True)}
-        self._merge({facet: rows.withColumns(marks) for facet, rows in tables.items()}, "load")
+        new = {facet: rows.withColumns(marks) for facet, rows in tables.items() if self._tables[facet].is_new()}
+        self._merge(new, "load")
+
+    def attach(self) -> None:
+        """Offer the copies, and their join as ``full_user_view``, to SQL; every further batch renews these views."""
+        self._is_attached = True
+        for facet, table in self._tables.items():
+            live = f"({table.newest_sql(['change_seq'])}) WHERE {facet} IS NOT NULL"
+            offer_view(self.workspace, _sql_name(facet), f"SELECT user_id, {facet}, updated_at FROM {live}")
+        joins = " ".join(f"LEFT JOIN {_sql_name(facet)} USING (user_id)" for facet in FACETS if facet != "profile")
+        joined = f"SELECT user_id, {', '.join(FACETS)} FROM {_sql_name('profile')} {joins}"
+        offer_view(self.workspace, MIRRORED_VIEW, joined)
 
     def read(self, facet: str) -> DataFrame:
         """A copy's rows, with the ``change_seq`` that wrote each and whether the snapshot had it."""
@@ -108,11 +123,17 @@ class TableMirror(Service):
             lambda: self._merge(changes, batch),
             lambda: self.quarantine.merge(rows.where(is_rejected), batch),
         )
+        if self._is_attached:
+            self.attach()
 
     def _merge(self, changes: Mapping[str, DataFrame], batch: str) -> None:
         concurrently(self.spark, *(partial(self._tables[facet].merge, rows, batch) for facet, rows in changes.items()))
 
 
+def _sql_name(facet: str) -> str:
+    return f"{USER_NAMESPACE}.user_{facet}"
+
+
 def _last_change(rows: DataFrame) -> DataFrame:
     last = latest_per_key(rows, ["user_id"], ["change_seq"], F.bool_or("was_loaded").alias("ever_loaded"))
     return last.withColumn("was_loaded", F.col("ever_loaded"))

@@ -34,8 +34,9 @@ class _CatalogTable:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def truncate(self) -> None:
+    def truncate(self) -> list[str]:
         self.spark.sql("TRUNCATE TABLE IDENTIFIER(:name)", {"name": self.name})
+        return []
 
 
 class CatalogHistory(_CatalogTable):

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetloom.domain import FACETS, LOG_ORDER, SERVED_CITY
+from facetloom.domain import DEFAULT_DO_NOT_SELL, FACETS, LOG_ORDER, SERVED_CITY
 from facetloom.functions.facets import merged_event, record_key
 from facetloom.operators import changelog, consent
 from facetloom.operators.changelog import PLACE, QUARANTINE
-from facetloom.operators.policy_client import Ask, ask_policy
+from facetloom.operators.policy_client import Policy
 from facetloom.operators.relational import union_all
 from facetloom.operators.zipcodes import ZipcodeEnricher
-from facetloom.sources.tables import quarantine_table
+from facetloom.sources.tables import KeyedTable, quarantine_table
 from facetloom.sources.topics import Publisher
 from facetloom.sources.workspace import Workspace, concurrently
 from facetloom.streaming.service import Service, StreamSettings
@@ -26,8 +26,9 @@ class EventBuilder(Service):
     user is no burden, and the state is one row per user in the state store. A user gets at most one
     event per batch, and a tombstone when a profile from an earlier batch is deleted.
 
-    Addresses in ``city`` get their zipcode. ``policy`` is asked for the do-not-sell flag; without it every
-    user gets the default. With ``strict``, a record that would be quarantined ends the service instead.
+    Addresses in ``city`` get their zipcode. ``policy`` gives a privacy record its do-not-sell flag when it becomes
+    the live one, and the flag stays with that record; without a policy, all get the default. With ``strict``, a
+    record that would be quarantined ends the service instead.
     """
 
     output_mode = "update"
@@ -40,7 +41,7 @@ class EventBuilder(Service):
         settings: StreamSettings | None = None,
         *,
         city: str = SERVED_CITY,
-        policy: Ask | None = None,
+        policy: Policy | None = None,
         strict: bool = False,
     ):
         super().__init__(workspace, settings)
@@ -67,28 +68,36 @@ class EventBuilder(Service):
         is_rejected = F.col("reason").isNotNull()
         concurrently(
             self.spark,
-            lambda: self._publish(rows.where(~is_rejected).select("user_id", *FACETS), batch),
+            lambda: self._publish(rows.where(~is_rejected).drop(*PLACE, "payload", "reason"), batch),
             lambda: self.quarantine.merge(rows.where(is_rejected), batch),
         )
 
     def _publish(self, users: DataFrame, batch: str) -> None:
         has_profile = F.col("profile").isNotNull()
-        answers = None
-        if self._policy:
-            answers = ask_policy(users.where(has_profile & F.col("privacy").isNotNull()), self._policy)
-        enriched = consent.apply_policy(self._zipcodes.enrich(users), answers)
+        enriched = consent.with_flags(self._with_flag(self._zipcodes.enrich(users.where("has_news")), users, batch))
         published = enriched.select(
             record_key(F.col("user_id")).alias("msg_key"), F.when(has_profile, merged_event()).alias("payload")
         )
         self._events.publish(published, batch)
 
+    def _with_flag(self, published: DataFrame, changed: DataFrame, batch: str) -> DataFrame:
+        """Obtain and store the flags of the batch's new privacy records, and look up that of every published user."""
+        if self._policy is None:
+            return published.withColumn("flag", F.lit(DEFAULT_DO_NOT_SELL))
+        key = ["user_id"]
+        flags = KeyedTable(self.spark, f"{self.progress}/flags", "user_id bigint, flag string", key, clustered_by=key)
+        if not flags.has_merged(batch):
+            flags.merge(self._policy(changed.where("needs_flag").select("user_id", "msg_ts")), batch)
+        return published.join(flags.read(changed.select(*key)), key, "left")
+
 
 def _changed_users(records: DataFrame) -> DataFrame:
-    """The facets, as JSON text, of the users who have something to publish in the current batch."""
+    """The facets, as JSON text, of the users who have news to publish in the current batch, or need a flag."""
     # In a stream this is the batch's own time, which stays the same if the batch runs again.
     now = F.unix_micros(F.current_timestamp())
     # Of two deliveries of a record the earlier ranks higher, so a repeat does not count as a change.
-    version = F.struct(*LOG_ORDER, (-now).alias("seniority"), changelog.document_json().alias("json"))
+    texts = changelog.document_json().alias("json"), changelog.profile_stamp().alias("updated_at")
+    version = F.struct(*LOG_ORDER, (-now).alias("seniority"), "msg_ts", *texts)
     gives_profile = (F.col("facet") == "profile") & ~changelog.is_tombstone()
     states = (
         records.select("user_id", "facet", version.alias("version"), F.when(gives_profile, now).alias("profiled"))
@@ -102,4 +111,12 @@ def _changed_users(records: DataFrame) -> DataFrame:
     has_news = F.when(F.col("profile.json").isNotNull(), F.greatest(*map(changed, FACETS))).otherwise(
         changed("profile") & (F.col("first_profiled") != now)
     )
-    return states.where(has_news).select("user_id", *(F.col(facet)["json"].alias(facet) for facet in FACETS))
+    needs_flag = changed("privacy") & F.col("privacy.json").isNotNull()
+    return states.where(has_news | needs_flag).select(
+        "user_id",
+        *(F.col(facet)["json"].alias(facet) for facet in FACETS),
+        "profile.updated_at",
+        "privacy.msg_ts",
+        has_news.alias("has_news"),
+        needs_flag.alias("needs_flag"),
+    )

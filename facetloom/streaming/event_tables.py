@@ -31,6 +31,7 @@ _STAMPS_AND_PLACE = (
     "event_time timestamp, ingestion_ts timestamp, shard int, log_offset bigint, msg_ts timestamp, ingest_day date"
 )
 _BY_DAY = ["ingest_day"]
+_NEWEST = ("ranked_at", *LOG_ORDER, "revision")
 _INSTANT = timedelta(microseconds=1)
 
 
@@ -45,8 +46,8 @@ class EventSink(Protocol):
     def absorb(self, rows: DataFrame, batch: str) -> None:
         """Take in a batch of records that have the columns of ``events.as_table_rows``."""
 
-    def truncate(self) -> None:
-        """Empty the table; its columns and its partitioning stay."""
+    def truncate(self) -> list[str]:
+        """Empty the table; its columns and its partitioning stay. Returns the folders that hold the old rows."""
 
 
 class HistoryTable(AppendTable):
@@ -97,23 +98,27 @@ class _NewestPerUser(KeyedTable):
     passes = 1
 
     def __init__(self, workspace: Workspace, columns: str, key: str = "user_id"):
-        order = ["ranked_at", *LOG_ORDER, "revision"]
         super().__init__(
             workspace.spark,
             workspace.path(self.name),
             f"{columns}, {_STAMPS_AND_PLACE}, ranked_at timestamp, revision int, is_deleted boolean",
             [key],
-            combine=lambda rows: latest_per_key(rows.where(F.col(key).isNotNull()), [key], order),
+            combine=lambda rows: latest_per_key(rows.where(F.col(key).isNotNull()), [key], _NEWEST),
             partition_by=_BY_DAY,
         )
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         return super().read(matching).where(~F.col("is_deleted"))
 
-    def merge(self, rows: DataFrame, batch: str) -> None:
+    def as_sql(self) -> str:
+        """A query for the table's rows as of now."""
+        newest = self.newest_sql(_NEWEST)
+        return f"SELECT * EXCEPT (ranked_at, revision, is_deleted) FROM ({newest}) WHERE NOT is_deleted"
+
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
         defaults = {"ranked_at": F.lit(None).cast("timestamp"), "revision": F.lit(0), "is_deleted": F.lit(False)}
         missing = {name: value for name, value in defaults.items() if name not in rows.columns}
-        super().merge(rows.withColumns(missing), batch)
+        return super()._one_per_key(rows.withColumns(missing))
 
 
 class LatestTable(_NewestPerUser):
@@ -177,10 +182,8 @@ class LatestTable(_NewestPerUser):
         self.merge(rows.withColumn("revision", F.col("revision") + 1), batch)
         self._refresh_followers(batch)
 
-    def truncate(self) -> None:
-        super().truncate()
-        for follower in self._followers:
-            follower.truncate()
+    def truncate(self) -> list[str]:
+        return super().truncate() + [folder for follower in self._followers for folder in follower.truncate()]
 
     def _refresh_followers(self, batch: str) -> None:
         for follower in self._followers:
@@ -201,12 +204,20 @@ class MarketingTable(_NewestPerUser):
         self._signed = signed_ids
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
+        self.merge(self._profiles(rows), batch)
+
+    def fill(self, records: DataFrame) -> list[str]:
+        """Replace the table by each user's last event among retained records; see ``replace``."""
+        last = events.as_table_rows(events.latest_records(records), F.current_timestamp())
+        return self.replace(self._profiles(last))
+
+    def _profiles(self, rows: DataFrame) -> DataFrame:
         stored = {
             "user_id": parse_id(F.col("user_id"), signed=self._signed),
             "marketing_consent": F.col("marketing_consent").cast("string"),
             "eligibleAt": F.col("eligible_at"),
         }
-        self.merge(marketing.with_profile_columns(rows).withColumns(stored), batch)
+        return marketing.with_profile_columns(rows).withColumns(stored)
 
 
 class CampaignProfileTable(_NewestPerUser):
@@ -254,19 +265,21 @@ class TableService(Service):
         self.reads_batch_once = sum(table.passes for table in tables) == 1
 
     def plan(self, records: DataFrame) -> DataFrame:
+        # In a stream this is the batch's own time, which stays the same if the batch runs again.
+        return records.withColumn("ingestion_ts", F.current_timestamp())
+
+    def prepare(self, rows: DataFrame, batch: str) -> DataFrame:
         # A repeated record changes nothing in a keyed table, so only a history has to remember any.
         if any(table.needs_distinct_records for table in self._tables):
-            records = self.without_repeats(records, events.PLACE)
-        return events.as_table_rows(records, F.current_timestamp())
+            rows = self.without_repeats(rows, LOG_ORDER, batch)
+        return events.as_table_rows(rows, F.col("ingestion_ts"))
 
     def write(self, rows: DataFrame, batch: str) -> None:
         concurrently(self.spark, *(partial(table.absorb, rows, batch) for table in self._tables))
 
-    def reset(self) -> None:
+    def reset(self) -> list[str]:
         """Empty the tables as well, so that the next start rebuilds them."""
-        for table in self._tables:
-            table.truncate()
-        super().reset()
+        return [folder for table in self._tables for folder in table.truncate()] + super().reset()
 
 
 def _day(moment: datetime) -> str:

@@ -15,6 +15,7 @@ from facetloom.sources.tables import AppendTable, KeyedTable
 from facetloom.sources.workspace import Workspace, concurrently, materialize
 from facetloom.streaming.service import AggregateService, Service, StreamSettings
 
+_USER = ["user_id"]
 _FACET_AND_USER = ["facet", "user_id"]
 
 
@@ -30,8 +31,10 @@ class SchemaGate(Service):
         )
 
     def plan(self, records: DataFrame) -> DataFrame:
-        changes = changelog.facet_records(records).select(*self.accepted.columns)
-        return schema_checks.check_changes(self.without_repeats(changes, ["topic", *LOG_ORDER]))
+        return changelog.facet_records(records).select(*self.accepted.columns)
+
+    def prepare(self, rows: DataFrame, batch: str) -> DataFrame:
+        return schema_checks.check_changes(self.without_repeats(rows, [*LOG_ORDER, "topic"], batch))
 
     def write(self, rows: DataFrame, batch: str) -> None:
         concurrently(
@@ -57,35 +60,40 @@ class SchemaGate(Service):
         )
 
 
-class Throughput(AggregateService):
+class Throughput(Service):
     """Deliveries, distinct records, deletes, unreadable records and bytes per topic and hour."""
 
-    table_name = "change_throughput"
-    key = ("topic", "window_start")
-    schema = (
-        "topic string, window_start timestamp, deliveries bigint, records bigint, tombstones bigint, "
-        "unreadable bigint, payload_bytes bigint"
-    )
+    _KEY = ("topic", "window_start")
+    _TOTALS = ("deliveries", "records", "tombstones", "unreadable", "payload_bytes")
 
-    def plan(self, records: DataFrame) -> DataFrame:
-        deliveries = records.withColumn("window_start", F.date_trunc("hour", "msg_ts"))
-        measured = changelog.with_row(deliveries).select(
-            *self.key, *LOG_ORDER, "is_readable", F.octet_length("payload").alias("bytes")
-        )
-        firsts = self.without_repeats(measured, ["topic", *LOG_ORDER]).withColumn("is_record", F.lit(True))
-        is_record = F.col("is_record")
-        return (
-            union_all([firsts, deliveries.select(*self.key, F.lit(False).alias("is_record"))])
-            .groupBy(*self.key)
-            .agg(
-                F.count_if(~is_record).alias("deliveries"),
-                F.count_if(is_record).alias("records"),
-                F.count_if(is_record & F.col("bytes").isNull()).alias("tombstones"),
-                F.count_if(~F.col("is_readable")).alias("unreadable"),
-                F.coalesce(F.sum("bytes"), F.lit(0)).alias("payload_bytes"),
-            )
+    def __init__(self, workspace: Workspace, settings: StreamSettings | None = None):
+        super().__init__(workspace, settings)
+        self._table = KeyedTable(
+            self.spark,
+            workspace.path("change_throughput"),
+            ", ".join(["topic string", "window_start timestamp", *(f"{name} bigint" for name in self._TOTALS)]),
+            self._KEY,
+            combine=lambda rows: rows.groupBy(*self._KEY).agg(*(F.sum(name).alias(name) for name in self._TOTALS)),
         )
 
+    def plan(self, records: DataFrame) -> DataFrame:
+        deliveries = changelog.with_row(records).withColumn("window_start", F.date_trunc("hour", "msg_ts"))
+        return deliveries.select(*self._KEY, *LOG_ORDER, "is_readable", F.octet_length("payload").alias("bytes"))
+
+    def write(self, rows: DataFrame, batch: str) -> None:
+        shares = {
+            "records": F.lit(1),
+            "tombstones": F.col("bytes").isNull(),
+            "unreadable": ~F.col("is_readable"),
+            "payload_bytes": F.col("bytes"),
+        }
+        firsts = self.without_repeats(rows, [*LOG_ORDER, "topic"], batch)
+        records = firsts.withColumns({name: share.cast("bigint") for name, share in shares.items()})
+        self._table.merge(union_all([records, rows.withColumn("deliveries", F.lit(1))]).fillna(0), batch)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
 
 class FacetCompletion(AggregateService):
     """When each user had first delivered all four facets, and which are missing or came before the profile."""
@@ -120,13 +128,13 @@ class StaleOverwrites(Service):
     or before that row's place is a repeat.
     """
 
-    needs_log_order = True
-
     def __init__(self, workspace: Workspace, settings: StreamSettings | None = None):
         super().__init__(workspace, settings)
         schema = "facet string, shard int, log_offset bigint, user_id bigint, updated_at timestamp"
         self._alerts = AppendTable(self.spark, workspace.path("stale_overwrites"), f"{schema}, newest_before timestamp")
-        self._seen = KeyedTable(self.spark, workspace.path("newest_changes"), schema, _FACET_AND_USER, combine=_sum_up)
+        self._seen = KeyedTable(
+            self.spark, workspace.path("newest_changes"), schema, _FACET_AND_USER, combine=_sum_up, clustered_by=_USER
+        )
 
     def plan(self, records: DataFrame) -> DataFrame:
         return facet_history.source_stamps(records).drop("msg_ts")
@@ -161,14 +169,18 @@ class EditBursts(Service):
             workspace.path("edit_bursts"),
             "user_id bigint, burst_start timestamp, burst_end timestamp, changes bigint, facets array<string>",
             ["user_id", "burst_start"],
+            clustered_by=_USER,
         )
 
     def plan(self, records: DataFrame) -> DataFrame:
-        return self.without_repeats(changelog.facet_records(records).select(*PLACE, "user_id", "msg_ts"), PLACE)
+        return changelog.facet_records(records).select(*PLACE, "user_id", "msg_ts")
+
+    def prepare(self, rows: DataFrame, batch: str) -> DataFrame:
+        return bursts.burst_pieces(self.without_repeats(rows, [*LOG_ORDER, "facet"], batch), self._gap)
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        stored = materialize(self._live(rows.select("user_id").distinct()))
-        united = bursts.unite(bursts.burst_pieces(rows, self._gap).unionByName(stored), self._gap)
+        stored = materialize(bursts.within_reach(self._live(rows.select("user_id").distinct()), rows, self._gap))
+        united = bursts.unite(rows.unionByName(stored), self._gap)
         before = stored.select(*self._table.key, F.col("changes").alias("changes_before"))
         compared = united.join(before, self._table.key, "full")
         self._table.merge(compared.where(~F.col("changes").eqNullSafe(F.col("changes_before"))), batch)

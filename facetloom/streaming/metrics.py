@@ -13,29 +13,40 @@ from facetloom.operators.marketing import MARKETING_FACETS
 from facetloom.operators.relational import kept_partitioned, union_all
 from facetloom.sources.tables import KeyedTable
 from facetloom.sources.workspace import Workspace, materialize
-from facetloom.streaming.service import AggregateService, Service, StreamSettings
+from facetloom.streaming.service import Service, StreamSettings
 
+_COUNTED_TYPES = {"login_count": LOGIN, "initiated": CONVERSION_INITIATED, "completed": CONVERSION_COMPLETED}
 
-class EngagementCounts(AggregateService):
+
+class EngagementCounts(Service):
     """Every user's logins and conversion steps."""
 
-    table_name = "engagement_counts"
-    key = ("user_id",)
-    schema = "user_id bigint, login_count bigint, initiated bigint, completed bigint, last_login_at timestamp"
+    reads_batch_once = True
+
+    def __init__(self, workspace: Workspace, settings: StreamSettings | None = None):
+        super().__init__(workspace, settings)
+        schema = "user_id bigint, login_count bigint, initiated bigint, completed bigint, last_login_at timestamp"
+        self._table = KeyedTable(self.spark, workspace.path("engagement_counts"), schema, ["user_id"], combine=_add_up)
 
     def plan(self, records: DataFrame) -> DataFrame:
         known = records.where(F.col("user_id").isNotNull())
-        activities = known.select("activity_id", "user_id", "activity_type", "occurred_at")
-        return (
-            self.without_repeats(activities, ["activity_id"])
-            .groupBy("user_id")
-            .agg(
-                F.count_if(is_type(LOGIN)).alias("login_count"),
-                F.count_if(is_type(CONVERSION_INITIATED)).alias("initiated"),
-                F.count_if(is_type(CONVERSION_COMPLETED)).alias("completed"),
-                F.max(F.when(is_type(LOGIN), F.col("occurred_at"))).alias("last_login_at"),
-            )
-        )
+        return known.select("activity_id", "user_id", "activity_type", "occurred_at")
+
+    def write(self, rows: DataFrame, batch: str) -> None:
+        counts = {name: F.when(is_type(kind), 1).otherwise(0) for name, kind in _COUNTED_TYPES.items()}
+        shares = counts | {"last_login_at": F.when(is_type(LOGIN), F.col("occurred_at"))}
+        self._table.merge(self.without_repeats(rows, ["activity_id"], batch).withColumns(shares), batch)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+
+class ActiveUserTable(KeyedTable):
+    """Each time zone's estimate of its active users, and the sketch behind it."""
+
+    def __init__(self, workspace: Workspace):
+        schema = "preferences_timezone string, active_users bigint, sketch binary"
+        super().__init__(workspace.spark, workspace.path("active_user_estimates"), schema, ["preferences_timezone"])
 
 
 class ActiveUserEstimates(Service):
@@ -49,12 +60,7 @@ class ActiveUserEstimates(Service):
     def __init__(self, workspace: Workspace, preferences: DataFrame, settings: StreamSettings | None = None):
         super().__init__(workspace, settings)
         self._zones = kept_partitioned(materialize(engagement.preferred_timezones(preferences)), "user_id")
-        self._table = KeyedTable(
-            self.spark,
-            workspace.path("active_user_estimates"),
-            "preferences_timezone string, active_users bigint, sketch binary",
-            ["preferences_timezone"],
-        )
+        self._table = ActiveUserTable(workspace)
 
     def plan(self, records: DataFrame) -> DataFrame:
         return engagement.logins(records).select("user_id")
@@ -90,12 +96,14 @@ class ConversionMatcher(Service):
             "conversion_id bigint, completed_at timestamp",
             ["conversion_id", "completed_at"],
             combine=lambda rows: rows.distinct(),
+            clustered_by=["conversion_id"],
         )
         self._conversions = KeyedTable(
             self.spark,
             workspace.path("conversions"),
             "conversion_id bigint, user_id bigint, initiated_at timestamp, completed_at timestamp, activity_id bigint",
             ["conversion_id"],
+            clustered_by=["conversion_id"],
         )
 
     def plan(self, records: DataFrame) -> DataFrame:
@@ -132,6 +140,7 @@ class TimezonePopulation(Service):
             ", ".join(["user_id bigint", *(f"{facet} {version}" for facet in MARKETING_FACETS)]),
             ["user_id"],
             combine=_newest_facets,
+            clustered_by=["user_id"],
         )
         self._counts = KeyedTable(
             self.spark,
@@ -164,6 +173,11 @@ class TimezonePopulation(Service):
         return self._counts.read().where(F.col("users") > 0)
 
 
+def _add_up(shares: DataFrame) -> DataFrame:
+    counts = (F.sum(name).alias(name) for name in _COUNTED_TYPES)
+    return shares.groupBy("user_id").agg(*counts, F.max("last_login_at").alias("last_login_at"))
+
+
 def _newest_facets(users: DataFrame) -> DataFrame:
     return users.groupBy("user_id").agg(*(F.max(facet).alias(facet) for facet in MARKETING_FACETS))
 

@@ -1,30 +1,38 @@
-"""Running services over a retained log, to build their tables from the past."""
+"""Running services over a retained log, to build their tables from the past.
+
+Spark's file source cannot do this: it knows no order among files, cannot end a batch inside one, and never
+looks at a file again. So what a service streams are *claims*. A claim names a run of rows in one file and a
+range of positions in the log, and a join fetches those records from where they lie. Nothing is copied or
+shuffled, and it makes no difference how the log is cut into files.
+
+The range reaches the Parquet scan, so a log that was written roughly in order is read about once in all.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from itertools import pairwise
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetloom.domain import LOG_ORDER
+from facetloom.operators.relational import latest_per_key
 from facetloom.sources import files
-from facetloom.sources.inputs import SCHEMAS, read_table, table_path, useful_tasks
-from facetloom.sources.topics import FileTopic
-from facetloom.sources.workspace import Workspace
+from facetloom.sources.inputs import read_table, spread_for_parsing, table_path
+from facetloom.sources.topics import EARLIEST, FileTopic
 from facetloom.streaming.service import Service
 
 AnyService = TypeVar("AnyService", bound=Service)
 
-# The columns in whose order each log arrived.
+# For each log, the column in whose order its records arrived.
 ARRIVAL_ORDER = {
-    "facet_changes": LOG_ORDER,
-    "business_events": LOG_ORDER,
-    "change_envelopes": ("change_seq",),
-    "wide_updates": ("write_no",),
-    "user_activity": ("received_at",),
+    "facet_changes": "log_offset",
+    "business_events": "log_offset",
+    "change_envelopes": "change_seq",
+    "wide_updates": "write_no",
+    "user_activity": "received_at",
 }
 
 # A session setting: more batches are smaller ones, with less work to repeat after a failure.
@@ -32,6 +40,14 @@ MIN_BATCHES_SETTING = "spark.facetloom.replay.minBatches"
 _DEFAULT_MIN_BATCHES = 2
 _BATCH_BYTES_PER_CORE = 128 << 20
 
+# The claims form a topic of their own, in which ``log_offset`` numbers the deliveries.
+_CLAIMS = (
+    "shard int, log_offset bigint, file bigint, first_row bigint, end_row bigint, checksum bigint, "
+    "lowest bigint, highest bigint"
+)
+_MOST_BROADCAST_CLAIMS = 1_000_000
+_FIRST, _LAST = -(2**63), 2**63 - 1
+
 
 def largest_batch(spark: SparkSession) -> int:
     """How many stored bytes one batch of a replay should read at most."""
@@ -39,57 +55,129 @@ def largest_batch(spark: SparkSession) -> int:
 
 
 class RetainedLog:
-    """An input table that services read as a ``topic``, in batches whose size follows the cluster's.
+    """An input table that reaches a service in order, in deliveries whose size follows the cluster's.
 
-    A table of several files is streamed where it lies. But Spark cannot end a batch inside a file, and
-    files have no order. So a single file, and any log that has to be read ``in_order``, is first sorted
-    into parts. These reach the topic one by one; its readers stop after each and resume with the next.
+    The service stops after each delivery and resumes with the next. Its claims are kept with its progress, so
+    a later replay delivers only new files and the rows that were added to the end of known ones. A file that
+    was renamed or otherwise rewritten is delivered again, as repeats.
 
-    Either way, a replay that is run again in the same workspace goes on where it left off.
+    The records that meet the condition ``backlog`` form the first delivery, whatever their position.
     """
 
-    def __init__(self, workspace: Workspace, data_dir: str, name: str, *, in_order: bool = False):
-        self._spark, path = workspace.spark, table_path(data_dir, name)
-        self.rows = read_table(self._spark, data_dir, name)
-        self.size = files.size_of(self._spark, path)
-        fewest = int(self._spark.conf.get(MIN_BATCHES_SETTING, str(_DEFAULT_MIN_BATCHES)))
-        self._batches = max(fewest, math.ceil(self.size / largest_batch(self._spark)))
-        self._batch_bytes = self.size // self._batches + 1
-        self._order = ARRIVAL_ORDER[name]
-        self._in_place = not in_order and files.file_count(self.rows) > 1
-        # A log that has grown is another edition, which is delivered anew.
-        self._edition = f"{name}-{self.size}"
-        self._waiting = workspace.path(f"undelivered/{self._edition}")
-        if self._in_place:
-            # Without the recursive lookup, Spark reads the table's partition columns from its folder names.
-            options = {"maxBytesPerTrigger": str(self._batch_bytes), "recursiveFileLookup": "false"}
-            self.topic = FileTopic(self._spark, path, SCHEMAS[name], options)
-        else:
-            folder = workspace.path(f"replayed_{name}")
-            self.topic = FileTopic(self._spark, folder, SCHEMAS[name], batch_bytes=self._batch_bytes)
-
-    def replay(self, catch_up: Callable[[FileTopic], None], rows: DataFrame | None = None) -> None:
-        """Call ``catch_up`` whenever the topic has grown. A log ``in_order`` can be cut down to some ``rows``."""
-        parts = [] if self._in_place else self._undelivered_parts(self.rows if rows is None else rows)
-        for part in parts:
-            files.move(self._spark, f"{self._waiting}/{part}", f"{self.topic.path}/{self._edition}-{part}")
-            catch_up(self.topic)
-        if not parts:
-            catch_up(self.topic)
-
-    def _undelivered_parts(self, rows: DataFrame) -> list[str]:
-        if not files.exists(self._spark, self._waiting):
-            tasks = useful_tasks(self._spark, self._batch_bytes)
-            # Numbering the rows lets the sort spread many copies of one record over several tasks.
-            numbered = rows.withColumn("copy", F.monotonically_increasing_id())
-            ordered = numbered.repartitionByRange(self._batches * tasks, *self._order, "copy").drop("copy")
-            part = F.lpad(F.floor(F.spark_partition_id() / tasks).cast("string"), 8, "0")
-            with files.appearing_at_once(self._spark, self._waiting) as hidden:
-                ordered.withColumn("part", part).write.partitionBy("part").parquet(hidden)
-        return files.names_in(self._spark, self._waiting, "part=")
+    repeats_records = True
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, *, backlog: Column | None = None):
+        self._spark, self._order, self._backlog = spark, ARRIVAL_ORDER[name], backlog
+        table = read_table(spark, data_dir, name)
+        self._columns, self._file_count = table.columns, files.file_count(table)
+        self._is_timed = dict(table.dtypes)[self._order] == "timestamp"
+        file = F.xxhash64(F.substring_index("_metadata.file_path", f"/{name}.parquet", -1))
+        self._rows = table.select("*", file.alias("file"), F.col("_metadata.row_index").alias("row"))
+
+        self._size = files.size_of(spark, table_path(data_dir, name))
+        fewest = int(spark.conf.get(MIN_BATCHES_SETTING, str(_DEFAULT_MIN_BATCHES)))
+        self._batches = max(fewest, math.ceil(self._size / largest_batch(spark)))
+
+    def replay(self, service: Service, after_each: Callable[[], None] = lambda: None) -> None:
+        """Let a service finish what it was given before, and then give it all that it has not had."""
+
+        def catch_up() -> None:
+            service.catch_up(self)
+            after_each()
+
+        def deliver(plan: str) -> None:
+            for delivery in files.names_in(self._spark, plan, "delivery="):
+                files.move(self._spark, f"{plan}/{delivery}", f"{claims.path}/{delivery}")
+                catch_up()
+
+        claims = self._claims(service.progress)
+        if self._last_delivery(claims):
+            catch_up()
+        if interrupted := files.last_name_in(self._spark, service.progress, "planned-*"):
+            deliver(f"{service.progress}/{interrupted}")
+        if plan := self._plan(claims, service.progress):
+            deliver(plan)
+
+    def stream(self, progress: str, start_at: str = EARLIEST) -> DataFrame:
+        """The records of the last delivery, which is the only one that the service can have left undone."""
+        topic = self._claims(progress)
+        _, lowest, highest = self._last_delivery(topic) or (0, _FIRST, _LAST)
+        rows = self._rows if self._backlog is not None else self._rows.where(self._between(lowest, highest))
+        rows = spread_for_parsing(rows, self._file_count, self._size // self._batches)
+
+        claims = topic.stream(progress, start_at).drop("shard", "log_offset")
+        if self._file_count <= _MOST_BROADCAST_CLAIMS:
+            claims = F.broadcast(claims)
+        in_run = (F.col("row") >= F.col("first_row")) & (F.col("row") < F.col("end_row"))
+        in_range = self._position().between(F.col("lowest"), F.col("highest"))
+        return rows.join(claims, "file").where(in_run & in_range).select(*self._columns)
+
+    def _claims(self, progress: str) -> FileTopic:
+        return FileTopic(self._spark, f"{progress}/claims", _CLAIMS)
+
+    def _last_delivery(self, claims: FileTopic) -> tuple[int, ...] | None:
+        """Its number, and its lowest and highest position."""
+        name = files.last_name_in(self._spark, claims.path, "delivery=*")
+        return name and tuple(map(int, name.removeprefix("delivery=").split("_")))
+
+    def _position(self) -> Column:
+        number = F.unix_micros(self._order) if self._is_timed else F.col(self._order)
+        return F.coalesce(number if self._backlog is None else F.when(~self._backlog, number), F.lit(_FIRST))
+
+    def _between(self, lowest: int, highest: int) -> Column:
+        """A range of positions in a form that Parquet can skip by."""
+        order = F.col(self._order)
+        low, high = (F.timestamp_micros(F.lit(end)) if self._is_timed else F.lit(end) for end in (lowest, highest))
+        above = F.lit(True) if lowest == _FIRST else order >= low
+        return above if highest == _LAST else above & ((order <= high) | order.isNull())
+
+    def _plan(self, claims: FileTopic, progress: str) -> str | None:
+        """Cut the unclaimed rows into deliveries of about equal size; return their folder, if there are any."""
+        last = self._last_delivery(claims)
+        first_number = last[0] + 1 if last else 0
+        rows = self._rows.withColumn("checksum", F.xxhash64("row", self._order))
+        rows = self._with_first_new_row(rows, claims) if last else rows.withColumn("first_row", F.lit(0))
+
+        is_new = F.col("row") >= F.col("first_row")
+        shares = [part / self._batches for part in range(1, self._batches + 1)]
+        quantiles = F.percentile_approx(F.when(is_new, self._position()), shares)
+        new_share, cuts = rows.agg(F.avg(is_new.cast("int")), quantiles).first()
+        if not new_share:
+            return None
+        stride = int(1 / new_share)
+        starts = {_FIRST, _LAST + 1, *(cut + 1 for cut in cuts[stride - 1 : -1 : stride])}
+        if self._backlog is not None:
+            starts.add(_FIRST + 1)
+
+        deliveries = [
+            F.struct(
+                F.lit(f"{number:010d}_{lowest}_{after - 1}").alias("delivery"),
+                *(F.lit(value).cast("bigint") for value in (number, lowest, after - 1)),
+            )
+            for number, (lowest, after) in enumerate(pairwise(sorted(starts)), first_number)
+        ]
+        runs = rows.groupBy("file", F.col("first_row").cast("bigint").alias("first_row"))
+        planned = runs.agg(F.count("*").alias("end_row"), F.bit_xor("checksum").alias("checksum")).select(
+            "*",
+            F.lit(0).alias("shard"),
+            F.inline(F.array(*deliveries)).alias("delivery", "log_offset", "lowest", "highest"),
+        )
+        plan = f"{progress}/planned-{first_number:010d}"
+        with files.appearing_at_once(self._spark, plan) as hidden:
+            planned.where(F.col("first_row") < F.col("end_row")).write.partitionBy("delivery").parquet(hidden)
+        return plan
+
+    def _with_first_new_row(self, rows: DataFrame, claims: FileTopic) -> DataFrame:
+        """A file goes on behind its last claim if the claimed rows are still there, and otherwise starts over."""
+        claimed = latest_per_key(claims.read(), ["file"], ["log_offset"])
+        claimed = claimed.select("file", F.col("end_row").alias("first_row"), F.col("checksum").alias("expected"))
+        known = rows.join(claimed, "file").where(F.col("row") < F.col("first_row"))
+        intact = known.groupBy("file", "first_row", "expected").agg(F.bit_xor("checksum").alias("found"))
+        intact = intact.where(F.col("found") == F.col("expected")).select("file", "first_row")
+        return rows.join(intact, "file", "left").fillna(0, ["first_row"])
 
 
 def replay(service: AnyService, data_dir: str, log: str) -> AnyService:
     """Let a service work off the whole of a retained log."""
-    RetainedLog(service.workspace, data_dir, log, in_order=service.needs_log_order).replay(service.catch_up)
+    RetainedLog(service.spark, data_dir, log).replay(service)
     return service

@@ -11,13 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from facetloom.operators.relational import thin_copies
 from facetloom.sources.tables import Generations, KeyedTable
-from facetloom.sources.topics import EARLIEST, LATEST, Topic
-from facetloom.sources.workspace import Workspace, cached, temporary_scratch
-
-# A batch of this size is no burden even if all of it goes to one task.
-_ONE_TASKS_BYTES = 4 << 20
+from facetloom.sources.topics import EARLIEST, LATEST, Source
+from facetloom.sources.workspace import Workspace, cached, concurrently, temporary_scratch
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -43,15 +39,13 @@ class StreamSettings:
 
 
 class Service(ABC):
-    """One streaming query: ``plan`` transforms the stream, and ``write`` stores each of its batches.
+    """One streaming query: ``plan`` transforms the stream, ``prepare`` each of its batches, and ``write`` stores it.
 
     After a failure Spark runs the last batch again under the same name, and the tables and file topics
     use that name to take it only once. A failed write ends the query with the error.
     """
 
     output_mode = "append"
-    needs_log_order = False
-    """Whether the result is right only if no record arrives in a later batch than one behind it."""
     reads_batch_once = False
     """Whether ``write`` is a single pass over the batch, which then need not be cached."""
 
@@ -61,44 +55,69 @@ class Service(ABC):
         self.settings = settings or StreamSettings()
         progress = self.settings.progress or workspace.path("progress")
         self._progress = Generations(self.spark, f"{progress}/{type(self).__name__}")
-        self._source: Topic | None = None
+        self._source: Source | None = None
+
+    @property
+    def progress(self) -> str:
+        """The folder with the progress and state that were saved since the last reset."""
+        return self._progress.current()
 
-    @abstractmethod
     def plan(self, records: DataFrame) -> DataFrame:
         """The streaming part of the work, including any state that Spark keeps."""
+        return records
+
+    def prepare(self, rows: DataFrame, batch: str) -> DataFrame:
+        """The part of the work that needs a whole batch, such as ``without_repeats``, and all that follows it."""
+        return rows
 
     @abstractmethod
     def write(self, rows: DataFrame, batch: str) -> None:
-        """Store one batch of the plan's output."""
+        """Store one prepared batch."""
 
-    def start(self, topic: Topic) -> StreamingQuery:
+    def start(self, topic: Source) -> StreamingQuery:
         """Run in the background until stopped."""
         return self._start(topic, processingTime=self.settings.interval)
 
-    def catch_up(self, topic: Topic) -> None:
+    def catch_up(self, topic: Source) -> None:
         """Work off what the topic holds now, save the progress, and stop."""
         self._start(topic, availableNow=True).awaitTermination()
 
-    def reset(self) -> None:
-        """Forget progress and state, so that the next start is a first start. Stop the service first."""
-        self._progress.advance()
+    def reset(self) -> list[str]:
+        """Forget progress and state, so that the next start is a first start. Stop the service first.
 
-    def without_repeats(self, records: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """Pass each record on once. The state holds only ``identity``, and Kafka sources need none."""
+        Returns the folders that are no longer used. They may hold personal data, and are the caller's to remove.
+        """
+        return [self._progress.advance()]
+
+    def without_repeats(self, rows: DataFrame, identity: Sequence[str], batch: str) -> DataFrame:
+        """The records of a batch that no earlier batch had, once each. Kafka sources need no such check.
+
+        Copies within the batch are reduced in each task before they are shuffled. The identities of earlier batches
+        lie in a table next to the progress. Its first column should grow along the log, because only the part of the
+        table that the batch's range of it covers is read.
+        """
         if not self._source.repeats_records:
-            return records
-        if self._source.batch_bytes > _ONE_TASKS_BYTES:
-            records = thin_copies(records, identity)
-        if self.settings.repeat_horizon is None:
-            return records.dropDuplicates(list(identity))
+            return rows
+        horizon, identity = self.settings.repeat_horizon, list(identity)
         # The horizon runs on arrival time, so that no record is ever dropped for being late.
-        arrived = records.withColumn("arrived_at", F.current_timestamp())
-        remembered = arrived.withWatermark("arrived_at", self.settings.repeat_horizon)
-        return remembered.dropDuplicatesWithinWatermark(list(identity)).drop("arrived_at")
+        is_remembered = F.expr(f"seen_at > current_timestamp() - INTERVAL {horizon}" if horizon else "true")
+
+        def remembered(places: DataFrame) -> DataFrame:
+            newest = places.where(is_remembered).groupBy(*identity).agg(F.max("seen_at").alias("seen_at"))
+            return newest.sortWithinPartitions(*identity)
+
+        places = rows.select(*identity, F.current_timestamp().alias("seen_at"))
+        schema = ", ".join(map(" ".join, places.dtypes))
+        seen = KeyedTable(rows.sparkSession, f"{self.progress}/seen", schema, identity, combine=remembered)
+        earlier = seen.merged_before(batch)
+        _, (lowest, highest) = concurrently(
+            self.spark, lambda: seen.merge(places, batch), rows.agg(F.min(identity[0]), F.max(identity[0])).first
+        )
+        nearby = earlier.where(is_remembered & F.col(identity[0]).between(lowest, highest))
+        return rows.dropDuplicates(identity).join(nearby, identity, "left_anti")
 
-    def _start(self, topic: Topic, **trigger: str | bool) -> StreamingQuery:
-        progress = self._progress.current()
-        self._source = topic
+    def _start(self, topic: Source, **trigger: str | bool) -> StreamingQuery:
+        progress, self._source = self.progress, topic
         return (
             self.plan(topic.stream(progress, self.settings.start_at))
             .writeStream.outputMode(self.output_mode)
@@ -113,6 +132,7 @@ class Service(ABC):
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch = f"{query_id[:8]}-{number}"
         with _adaptive(rows.sparkSession), temporary_scratch(self.spark):
+            rows = self.prepare(rows, batch)
             if self.reads_batch_once:
                 self.write(rows, batch)
                 return

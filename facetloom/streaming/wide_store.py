@@ -50,7 +50,10 @@ class FacetFeeds(Service):
         )
 
     def plan(self, records: DataFrame) -> DataFrame:
-        writes = self.without_repeats(records.drop("internal_metadata"), ["write_no"])
+        return records.drop("internal_metadata")
+
+    def prepare(self, rows: DataFrame, batch: str) -> DataFrame:
+        writes = self.without_repeats(rows, ["write_no"], batch)
         return wide.facet_feed(writes).withColumn("msg_key", record_key(F.col("user_id")))
 
     def write(self, rows: DataFrame, batch: str) -> None:

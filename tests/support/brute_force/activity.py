@@ -79,3 +79,16 @@ def stream_conversion_matching(tables):
             times = (step.occurred_at for step in _of_type(steps, "conversion_completed"))
             completed_at = min((time for time in times if 0 <= time - start.occurred_at <= DAY), default=None)
             yield conversion, start.user_id, start.occurred_at, completed_at, completed_at is not None
+
+
+def conversion_attribution(tables):
+    timed = (message for message in _of_type(_known(tables), "marketing_sent") if message.occurred_at is not None)
+    messages = grouped(timed, lambda message: message.user_id)
+    for done in _of_type(tables.distinct("user_activity"), "conversion_completed"):
+        candidates = [
+            (message.occurred_at, message.activity_id, message.channel)
+            for message in messages.get(done.user_id, ())
+            if done.occurred_at is not None and 0 <= done.occurred_at - message.occurred_at <= 7 * DAY
+        ]
+        sent_at, message_id, channel = max(candidates, default=(None, None, None))
+        yield done.activity_id, done.user_id, message_id, sent_at, channel

@@ -96,6 +96,15 @@ def marketing_profile_campaign_layout(tables):
         yield user, *columns, None, eligible_at
 
 
+def warehouse_sql_tables(tables):
+    profiles = {user: (*row[:2], *row[3:]) for user, *row in marketing_profile_latest(tables)}
+    times = {row[0]: row[3] for row in marketing_profile_campaign_layout(tables)}
+    for user, events in _per_user(tables.events).items():
+        last = events[-1]
+        members = typed(last.preferences, "language"), typed(last.compliance, "kyc_status")
+        yield user, *members, len(events), times[user], *profiles.get(last.id, [None] * 4)
+
+
 def start_at_latest_and_resume(tables):
     started = set()
     for event in tables.events:

@@ -10,7 +10,13 @@ from types import SimpleNamespace
 from tests.support.brute_force import schemas
 from tests.support.brute_force.addresses import zipcode_finder
 from tests.support.brute_force.event_log import marketing_columns
-from tests.support.brute_force.source_rows import TYPED_MEMBERS, change_capture_unwrap, facet_tables_initial_publish
+from tests.support.brute_force.source_rows import (
+    TYPED_MEMBERS,
+    answered_flag,
+    answers_in_order,
+    change_capture_unwrap,
+    facet_tables_initial_publish,
+)
 from tests.support.brute_force.tables import FACETS, FLAG, by_time, document_of, grouped
 from tests.support.data import HOUR, MINUTE, micros
 from tests.support.json_values import (
@@ -54,21 +60,44 @@ def _usable(records) -> list:
     return [r for r in records if r.deleted or r.facet != "profile" or kind(r.document) == "object"]
 
 
-def _merged_states(tables, records):
+def _flagged(privacy, flag):
+    return privacy | {FLAG: flag} if kind(privacy) == "object" and flag is not None else privacy
+
+
+def _merged_states(tables, records, flag_of=lambda record: "OPT_IN"):
     find = zipcode_finder(tables)
     for user, own in _per_user(_usable(records)).items():
         if "profile" in (state := _live(own)):
+            last = {record.facet: record for record in own}
             state["profile"] = state["profile"] | {"zipcode": find(state["profile"])[1]}
-            if kind(state.get("privacy")) == "object":
-                state["privacy"] = state["privacy"] | {FLAG: "OPT_IN"}
-            yield user, state
+            if "privacy" in state:
+                state["privacy"] = _flagged(state["privacy"], flag_of(last["privacy"]))
+            yield user, state, member(last["profile"].row, "updated_at")
 
 
 def _last_events(tables, records):
     members = [("email", "zipcode"), ("language",), ("marketing_consent", FLAG), ("kyc_status", "aml_score")]
-    for user, state in _merged_states(tables, records):
+    for user, state, stamp in _merged_states(tables, records):
         values = (typed(state.get(facet), name) for facet, names in zip(FACETS, members) for name in names)
-        yield user, render({"user_id": user} | state), ",".join(sorted(state)), *values
+        head = {"user_id": user} | ({} if stamp is MISSING else {"updated_at": stamp})
+        yield user, render(head | state), ",".join(sorted(state)), *values
+
+
+def _logged_flags(tables):
+    answers = _per_user(answers_in_order(tables))
+
+    def flag_of(record):
+        given = [answer for answer in answers.get(record.user_id, ()) if answer.answered_at <= record.msg_ts]
+        return answered_flag(given[-1]) if given else None
+
+    return flag_of
+
+
+def policy_event_chain(tables):
+    members = [("email", "zipcode"), ("language",), ("marketing_consent", FLAG), ("kyc_status",)]
+    for user, state, stamp in _merged_states(tables, tables.changes(), _logged_flags(tables)):
+        values = (typed(state.get(facet), name) for facet, names in zip(FACETS, members) for name in names)
+        yield user, *values, as_micros(stamp)
 
 
 def business_event_builder(tables):
@@ -80,14 +109,14 @@ def source_to_business_events(tables):
     published += [(topic, user, payload) for _, topic, user, _, payload, _ in change_capture_unwrap(tables)]
     records = []
     for topic, user, payload in published:
-        facet = topic.rpartition("_")[2]
-        document = document_of(parse(payload), facet)
-        records.append(SimpleNamespace(user_id=user, facet=facet, deleted=payload is None, document=document))
+        facet, row = topic.rpartition("_")[2], parse(payload)
+        document = document_of(row, facet)
+        records.append(SimpleNamespace(user_id=user, facet=facet, deleted=payload is None, row=row, document=document))
     return _last_events(tables, records)
 
 
 def changes_to_marketing_end_to_end(tables):
-    for user, state in _merged_states(tables, tables.changes()):
+    for user, state, _ in _merged_states(tables, tables.changes()):
         email, zipcode, times, consent, eligible_at = marketing_columns(*map(state.get, FACETS[:3]))
         yield user, email, zipcode, times, as_text(consent), eligible_at
 
@@ -218,12 +247,11 @@ def consent_at_send_audit(tables):
 
 
 def consent_policy_live_lookup(tables):
+    flag_of = _logged_flags(tables)
     for record in tables.changes("privacy"):
-        head = record.shard, record.log_offset, record.user_id
-        if kind(record.document) == "object":
-            yield *head, "default", "OPT_IN", render(record.document | {FLAG: "OPT_IN"})
-        else:
-            yield *head, "unchanged", None, render(record.document)
+        privacy = _flagged(record.document, flag_of(record))
+        outcome = "unchanged" if privacy is record.document else "policy"
+        yield record.shard, record.log_offset, record.user_id, outcome, typed(privacy, FLAG), render(privacy)
 
 
 def malformed_record_triage(tables):

@@ -99,6 +99,14 @@ def facet_tables_merge_changes(tables):
     return ((*key, *row) for key, row in merged.items())
 
 
+def mirrored_user_view(tables):
+    stored = {(facet, user): text for facet, user, _, _, text, _ in facet_tables_merge_changes(tables)}
+    for user in (user for facet, user in stored if facet == "profile"):
+        texts = [stored.get((facet, user)) for facet in FACETS]
+        members = map(typed, map(parse, texts), ("email", "language", "marketing_consent", "kyc_status"))
+        yield user, *texts, ",".join(sorted(facet for facet in FACETS if (facet, user) in stored)), *members
+
+
 def _cell_changes(write) -> dict:
     if write.write_kind != "update":
         return dict.fromkeys(CELLS if write.write_kind == "delete" else ())

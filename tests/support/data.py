@@ -37,6 +37,7 @@ JSON_COLUMNS = {
     "facet_merge_forms": ("contribution",),
     "facet_tables_initial_publish": ("payload",),
     "facet_tables_merge_changes": ("document",),
+    "mirrored_user_view": _FACET_TEXTS,
     "profile_latest_upsert": _FACET_TEXTS,
     "profile_record_restructure": ("restructured",),
     "profile_snapshot_append": _FACET_TEXTS,

@@ -7,16 +7,17 @@ from datetime import UTC, datetime
 
 import pytest
 
-from facetloom.cli import build_parser
+from facetloom.cli import build_parser, execute
 from facetloom.plans import jobs
+from facetloom.session import shared_folder
+from facetloom.sources.files import names_in
 from tests.support.brute_force import EXPECTED, Tables
 from tests.support.data import assert_same_rows, frame
 from tests.support.records import change, feature
 
 
 def run(spark, command: str) -> None:
-    arguments = build_parser().parse_args(shlex.split(command))
-    arguments.execute(spark, arguments)
+    execute(spark, build_parser().parse_args(shlex.split(command)))
 
 
 def test_every_job_is_offered_with_its_purpose(capsys):
@@ -38,6 +39,21 @@ def test_a_job_saves_its_result(spark, awkward_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/streets"), expected)
 
 
+def test_a_job_leaves_no_scratch_behind(spark, awkward_dir, tmp_path):
+    before = names_in(spark, shared_folder(spark), "facetloom-scratch")
+    run(spark, f"run consent_periods --data {awkward_dir} --save {tmp_path}/periods")
+    assert spark.read.parquet(f"{tmp_path}/periods").count()
+    assert names_in(spark, shared_folder(spark), "facetloom-scratch") == before
+
+
+def test_mirrored_tables_can_be_queried_by_name(spark, awkward_dir, tmp_path):
+    spark.read.parquet(f"{awkward_dir}/change_envelopes.parquet").write.parquet(f"{tmp_path}/log")
+    run(spark, f"serve mirror --source {tmp_path}/log --snapshot {awkward_dir} --output {tmp_path}/out --once")
+    run(spark, f"sql 'SELECT user_id FROM user_domain.full_user_view' --output {tmp_path}/out --save {tmp_path}/users")
+    expected = [row[:1] for row in EXPECTED["mirrored_user_view"](Tables(awkward_dir))]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/users"), expected)
+
+
 def test_an_address_file_becomes_an_input_table(spark, tmp_path, capsys):
     (tmp_path / "register.geojson").write_text(feature("93", "Larch Road", "95102"))
     run(spark, f"import-addresses address_lines --source {tmp_path}/register.geojson --data {tmp_path}")
@@ -75,8 +91,10 @@ def test_two_services_carry_a_change_into_the_marketing_table(spark, tmp_path):
 
 def test_captured_changes_can_be_printed(spark, tmp_path, capsys):
     envelopes = [(1, "shop.cart", 7, '{"op": "c", "after": {"items": 2}}'), (2, "shop.other", 8, None)]
+    envelopes += [(number, "shop.cart", 9, None) for number in range(3, 53)]
     frame(spark, "change_envelopes", envelopes).write.parquet(f"{tmp_path}/log")
     folders = f"--source {tmp_path}/log --output {tmp_path}/out"
     run(spark, f"serve capture {folders} --tables shop.cart --publish-to console --once")
     printed = capsys.readouterr().out
     assert '{"user_id":7}|{"items":2}' in printed and '{"user_id":8}' not in printed
+    assert printed.count('{"user_id":9}|null') == 50

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from facetloom.domain import DO_NOT_SELL
+from facetloom.operators.policy_client import live_policy
 from facetloom.sources.inputs import SCHEMAS
 from facetloom.sources.topics import FileTopic
 from facetloom.streaming.event_builder import EventBuilder
@@ -77,5 +78,27 @@ def test_a_strict_builder_stops_at_a_bad_record(workspace):
 def test_the_policy_sets_the_flag_and_a_failed_call_sets_none(workspace):
     answers = {1: (200, json.dumps({DO_NOT_SELL: "OPT_OUT"})), 2: (503, None), 3: (None, None)}
     changes = [change(user, user, facet, {}) for user in answers for facet in ("profile", "privacy")]
-    events = Rig(workspace, policy=answers.get).events_after(*changes)
+    events = Rig(workspace, policy=live_policy(answers.get)).events_after(*changes)
     assert {user: event["privacy"] for user, event in events.items()} == {1: {DO_NOT_SELL: "OPT_OUT"}, 2: {}, 3: {}}
+
+
+def test_a_flag_stays_with_its_privacy_record(workspace):
+    def rig(answer) -> Rig:
+        return Rig(workspace, policy=live_policy(lambda user: answer, tasks=1))
+
+    opted_out, failed = (200, json.dumps({DO_NOT_SELL: "OPT_OUT"})), (503, None)
+    assert rig(opted_out).events_after(change(1, 7, "privacy", {})) == {}
+    assert rig(failed).events_after(change(2, 7, "profile", {}))[7]["privacy"] == {DO_NOT_SELL: "OPT_OUT"}
+    assert rig(failed).events_after(change(3, 7, "privacy", {}))[7]["privacy"] == {}
+
+
+def test_an_event_carries_the_profile_rows_stamp_and_extreme_numbers_as_written(workspace):
+    rig, long = Rig(workspace), "-0." + "123456789" * 6
+    rig.events_after(
+        change(1, 7, "profile", '{"updated_at": 5, "profile": {"zipcode": "old", "a": 1e400, "b": "1e400"}}'),
+        change(2, 7, "compliance", f'{{"updated_at": 6, "compliance": {{"c": [1.5, {long}, 2E-999]}}}}'),
+    )
+    assert rig.published[0].payload == (
+        '{"user_id":7,"updated_at":5,"profile":{"a":1e400,"b":"1e400","zipcode":"00000"},'
+        f'"compliance":{{"c":[1.5,{long},2E-999]}}}}'
+    )

@@ -1,4 +1,4 @@
-"""Five made-up users on their way from the source tables to the marketing table, checked by hand."""
+"""Five sample users on their way from the source tables to the marketing table, checked by hand."""
 
 from __future__ import annotations
 
@@ -21,6 +21,14 @@ USERS = {
     1004: ("321 San Carlos St, San Jose, CA", True, True, ["daytime"]),
     1005: ("654 Willow St, San Jose, CA 95125", True, True, ["evening"]),
 }
+# The KYC status, the AML score and the time of the last check of each user.
+CHECKS = {
+    1001: ("verified", 12.5, "2025-05-12T14:20:00Z"),
+    1002: ("pending", 35.0, "2025-05-10T09:45:00Z"),
+    1003: ("failed", 82.3, "2025-05-08T12:30:00Z"),
+    1004: ("verified", 5.4, "2025-05-11T16:10:00Z"),
+    1005: ("verified", 9.8, "2025-05-12T18:05:00Z"),
+}
 REGISTER = [
     feature("3", "Market Street", "95110"),
     feature("123", "MARKET STREET", "95113"),
@@ -38,6 +46,7 @@ def source_tables(folder, **others) -> str:
             "profile": {"name": f"User {user}", "email": f"{user}@post.test", "address": address},
             "preferences": {"language": "en", "timezone": "America/Los_Angeles", "notification_time": times},
             "privacy": {"gdpr_consent": gdpr, "marketing_consent": marketing, "consent_timestamp": f"{CONSENTED_AT}Z"},
+            "compliance": dict(zip(("kyc_status", "aml_score", "last_checked"), CHECKS[user])),
         }
         for facet, document in documents.items():
             tables.setdefault(f"user_{facet}", []).append((user, json.dumps(document, indent=2), None))
@@ -47,7 +56,8 @@ def source_tables(folder, **others) -> str:
 def test_the_marketing_table_shows_the_snapshot_and_a_later_withdrawal(spark, workspace, tmp_path):
     withdrawal = {"op": "u", "after": {"user_id": 1004, "privacy": '{"marketing_consent": false}'}}
     data_dir = source_tables(tmp_path, change_envelopes=[(1, "public.user_privacy", 1004, json.dumps(withdrawal))])
-    merged_events.source_to_business_events(spark, data_dir, workspace.root)
+    published = merged_events.source_to_business_events(spark, data_dir, workspace.root)
+    assert_same_rows(published["user_id", "kyc_status", "aml_score"], [(user, *CHECKS[user][:2]) for user in USERS])
     table = MarketingTable(workspace)
     events = FileTopic(spark, workspace.path("business_event"), SCHEMAS["business_events"])
     TableService(workspace, [table]).catch_up(events)
@@ -67,3 +77,7 @@ def test_the_marketing_table_shows_the_snapshot_and_a_later_withdrawal(spark, wo
 def test_their_profiles_break_only_rules_that_are_excused(spark, tmp_path):
     expected = [(user, member, "required", True) for user in USERS for member in ("id", "full_name")]
     assert_same_rows(quality.profile_contract_check(spark, source_tables(tmp_path)), expected)
+
+
+def test_their_compliance_documents_break_no_rule(spark, tmp_path):
+    assert quality.compliance_contract_check(spark, source_tables(tmp_path)).isEmpty()

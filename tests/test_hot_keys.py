@@ -9,14 +9,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from facetloom.operators import graph
-from facetloom.operators.relational import kept_partitioned, lookup, thin_copies
+from facetloom.operators import bursts, changelog, graph
+from facetloom.operators.relational import kept_partitioned, lookup
 from facetloom.operators.similarity import similar_sets, tiled_join
 from facetloom.operators.text_joins import LONG_TEXT, SubstringIndex, near_spellings
 from facetloom.operators.timeline import Timeline, following, highest_before, last_known, previous, running_count
+from facetloom.sources.topics import FileTopic
+from facetloom.sources.workspace import materialize
+from facetloom.streaming.service import Service
 from tests.support.brute_force.addresses import edit_distance
-from tests.support.data import as_tuples, assert_same_rows, frame
-from tests.support.records import session_settings
+from tests.support.data import HOUR, MINUTE, as_tuples, assert_same_rows, frame
+from tests.support.plans import executed_plan, metric
+from tests.support.records import change, session_settings
 
 
 @pytest.fixture
@@ -85,10 +89,46 @@ def test_a_join_with_a_table_that_is_kept_partitioned_shuffles_only_the_batch(sp
     assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
 
 
-def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
-    records = spark.range(30_000, numPartitions=4).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
-    kept = [number for (number,) in as_tuples(thin_copies(records.toDF("number"), ["number"]))]
-    assert sorted(kept) == [-1] * 4 + [number for number in range(30_000) if number % 3]
+def test_a_flood_of_copies_is_reduced_in_the_jvm_before_its_shuffle(workspace, as_on_a_cluster):
+    number = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("write_no")
+    topic = FileTopic(workspace.spark, workspace.path("writes"), "write_no bigint")
+    topic.deliver(workspace.spark.range(30_000, numPartitions=4).select(number))
+
+    class Checker(Service):
+        def write(self, rows, batch):
+            firsts = self.without_repeats(rows, ["write_no"], batch)
+            self.kept, self.plan = len(firsts.collect()), executed_plan(firsts)
+
+    checker = Checker(workspace)
+    checker.catch_up(topic)
+    assert checker.kept == 20_001
+    assert max(metric(checker.plan, "Exchange", "shuffleRecordsWritten")) <= 20_004
+    assert not any("Arrow" in node.nodeName() or "Python" in node.nodeName() for node in checker.plan)
+
+
+def test_chained_timelines_run_each_window_once_and_broadcast_no_values(spark, as_on_a_cluster):
+    first = Timeline.of(skewed_rows(spark, 2000), ["key"], ["id"]).add(known=last_known(F.col("value")))
+    rows = first.add(before=previous(F.col("known"))).rows()
+    assert len(rows.collect()) == 2000
+    names = [node.nodeName() for node in executed_plan(rows)]
+    # One window runs over the rows, and one over the summaries of their slices.
+    assert names.count("Window") == 2 and "BroadcastExchange" not in names
+
+
+def test_compaction_shuffles_one_payload_per_key_and_task(spark, as_on_a_cluster):
+    changes = frame(spark, "facet_changes", [change(offset, 7, "privacy", {}) for offset in range(500)]).coalesce(2)
+    state = changelog.compact(changes)
+    assert [(row.log_offset, row.records) for row in state.collect()] == [(499, 500)]
+    with_payloads = [node for node in executed_plan(state) if "payload" in node.schema().simpleString()]
+    assert metric(with_payloads, "Exchange", "shuffleRecordsWritten") == [2]
+
+
+def test_only_bursts_near_the_new_changes_are_reopened(spark):
+    schema = "user_id bigint, burst_start timestamp, burst_end timestamp"
+    stored = frame(spark, schema, [(user, hour * HOUR, hour * HOUR + MINUTE) for user in (7, 8) for hour in range(500)])
+    pieces = frame(spark, schema, [(7, 300 * HOUR + 6 * MINUTE, 301 * HOUR - 5 * MINUTE)])
+    reopened = bursts.within_reach(stored, pieces, 300).select("user_id", "burst_start")
+    assert_same_rows(reopened, [(7, 300 * HOUR), (7, 301 * HOUR)])
 
 
 def test_a_tiled_join_spreads_a_key_that_is_hot_on_both_sides(spark, as_on_a_cluster):
@@ -120,7 +160,7 @@ def test_minhash_keeps_its_recall_even_right_at_the_threshold(spark):
     generator, vocabulary = random.Random(3), [str(number) for number in range(300)]
     unions = [generator.sample(vocabulary, 50) for _ in range(400)]
     sets = [set(part) for union in unions for part in (union[:45], union[5:])]
-    found, similar = similar_pairs(spark, sets, 0.8, recall=0.99, exact_up_to=0)
+    found, similar = similar_pairs(spark, sets, 0.8, recall=0.99)
     assert len(similar) == 400 and set(found) <= set(similar)
     assert len(set(found)) == len(found) >= 0.98 * len(similar)
 
@@ -162,10 +202,21 @@ def test_components_cover_long_chains_and_large_groups(chain_and_crowd):
     assert_same_rows(sizes, [(0, 60), (100, 2000)])
 
 
-@pytest.mark.parametrize("task_limit", [1, 1000], ids=["step by step", "inside tasks"])
-def test_the_nearest_source_is_found_either_way(spark, chain_and_crowd, task_limit):
+def test_the_nearest_source_is_found_on_chains_and_in_crowds(spark, chain_and_crowd):
     on_chain = range(3, 60, 8)
     sources = frame(spark, "node bigint", zip([*on_chain, 150, 170, 5000]))
     expected = [(node, *min((abs(node - source), source) for source in on_chain)) for node in range(60)]
     expected += [(node, 0, node) if node in (150, 170, 5000) else (node, 1, 150) for node in (*range(100, 2100), 5000)]
-    assert_same_rows(graph.nearest_sources(chain_and_crowd, sources, patience=1, task_limit=task_limit), expected)
+    assert_same_rows(graph.nearest_sources(chain_and_crowd, sources), expected)
+
+
+def test_a_long_chain_off_a_grid_takes_few_steps(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    # Nodes 0 to 24 form a grid of five by five, which no contraction removes; a chain leads on from its far corner.
+    links = [(node, node + 1) for node in range(24) if node % 5 < 4] + [(node, node + 5) for node in range(20)]
+    links += [(node, node + 1) for node in range(24, 1000)]
+    memberships = frame(spark, "node bigint, group string", [(node, str(link)) for link in links for node in link])
+    nearest = graph.nearest_sources(memberships, frame(spark, "node bigint", [(0,)]))
+    assert_same_rows(nearest, [(node, sum(divmod(node, 5)) if node < 25 else node - 16, 0) for node in range(1001)])
+    assert len(stored) < 120

@@ -31,6 +31,13 @@ def test_a_second_run_leaves_the_same_result(spark, awkward_dir, tmp_path, name)
     assert_same_rows(again, EXPECTED[name](Tables(awkward_dir)), JSON_COLUMNS.get(name, ()))
 
 
+def test_after_a_second_load_the_marketing_tables_files_hold_each_user_once(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        users = as_tuples(jobs()["marketing_profile_latest"](spark, awkward_dir, str(tmp_path)).select("user_id"))
+    stored = spark.read.parquet(str(tmp_path / "marketing_profile_latest"), recursiveFileLookup=True)
+    assert_same_rows(stored.select("user_id"), users)
+
+
 @pytest.mark.parametrize("correct", [addresses.zipcode_backfill, consent.policy_flag_refresh])
 def test_corrections_are_stored_so_a_second_run_finds_none(spark, awkward_dir, tmp_path, correct):
     corrected = correct(spark, awkward_dir, str(tmp_path)).count()

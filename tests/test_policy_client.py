@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from contextlib import nullcontext
 from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
 
 import pytest
 
-from facetloom.operators.policy_client import ask_policy, http_policy
-from tests.support.data import assert_same_rows, frame
+from facetloom.domain import DO_NOT_SELL
+from facetloom.operators.policy_client import http_policy
+from facetloom.plans.consent import consent_policy_live_lookup
+from tests.support.data import assert_same_rows, write_tables
+from tests.support.records import change
 
 URL = "http://policy.test/consent"
 
@@ -35,7 +39,28 @@ def test_a_failed_call_is_an_answer_without_a_body(failure, code):
     assert http_policy(URL, open_url=fail)(7) == (code, None)
 
 
-def test_each_user_is_asked_for_once(spark):
-    users = frame(spark, "user_id bigint", [(2**63 - 1,)] * 500 + [(8,)])
-    answers = ask_policy(users, lambda user: (200, str(user)), tasks=2)
-    assert_same_rows(answers.select("user_id", "response"), [(2**63 - 1, str(2**63 - 1)), (8, "8")])
+def test_the_job_asks_once_for_every_change_and_leaves_unanswered_ones_as_they_are(spark, tmp_path):
+    calls, largest = tmp_path / "calls", 2**63 - 1
+
+    def answer(url, timeout):
+        with calls.open("a") as log:
+            print(user := int(url.rpartition("=")[2]), file=log)
+        if user in (2, 3):
+            raise HTTPError(url, 503, "busy", None, None) if user == 2 else TimeoutError()
+        body = json.dumps({} if user == 4 else {DO_NOT_SELL: "OPT_OUT"}).encode()
+        return nullcontext(SimpleNamespace(status=200, read=lambda: body))
+
+    changes = [change(offset, user, "privacy", {"n": 1}) for offset, user in enumerate([largest, largest, 2, 3, 4])]
+    data_dir = write_tables(tmp_path, facet_changes=[*changes, changes[0], change(9, 5, "privacy", None)])
+    flagged = consent_policy_live_lookup(spark, data_dir, ask=http_policy(URL, open_url=answer), policy_tasks=2)
+    expected = [(offset, "policy", f'{{"n": 1,"{DO_NOT_SELL}":"OPT_OUT"}}') for offset in (0, 1)]
+    expected += [*((offset, "unchanged", '{"n": 1}') for offset in (2, 3, 4)), (9, "unchanged", None)]
+    assert_same_rows(flagged.select("log_offset", "outcome", "privacy"), expected)
+    assert sorted(map(int, calls.read_text().split())) == [2, 3, 4, largest, largest]
+
+
+def test_a_url_takes_the_place_of_the_logged_answers_even_if_it_cannot_be_opened(spark, tmp_path):
+    logged = [(1, 7, 0, 200, json.dumps({DO_NOT_SELL: "OPT_OUT"}))]
+    data_dir = write_tables(tmp_path, facet_changes=[change(1, 7, "privacy", {})], policy_answers=logged)
+    assert consent_policy_live_lookup(spark, data_dir).first().do_not_sell == "OPT_OUT"
+    assert consent_policy_live_lookup(spark, data_dir, policy_url=f"file://{tmp_path}/missing").first().privacy == "{}"

@@ -1,17 +1,76 @@
-"""How a retained log reaches a service."""
+"""How a retained log reaches a service, whatever files it lies in."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
-from facetloom.plans import quality
-from facetloom.streaming.replay import MIN_BATCHES_SETTING, RetainedLog
+from facetloom.plans import merged_events, quality
+from facetloom.streaming.event_tables import HistoryTable, TableService
+from facetloom.streaming.replay import MIN_BATCHES_SETTING, replay
+from facetloom.streaming.service import Service
 from tests.support.brute_force import EXPECTED, Tables
 from tests.support.data import as_tuples, assert_same_rows
 from tests.support.records import session_settings
 
+FIRST, REST, ALL = slice(150), slice(150, None), slice(None)
+# The files that are written before each run.
+LAYOUTS = {
+    "one file": [{"a": ALL}],
+    "several files": [{"a": slice(0, None, 2), "b": slice(1, None, 2)}],
+    "one file that becomes two": [{"a": FIRST}, {"b": REST}],
+    "one file that grows": [{"a": FIRST}, {"a": ALL}],
+}
+
+
+def write_log(awkward_dir: str, folder: Path, name: str, parts: dict[str, slice]) -> None:
+    (folder / f"{name}.parquet").mkdir(exist_ok=True)
+    for part, rows in parts.items():
+        pq.write_table(pq.read_table(f"{awkward_dir}/{name}.parquet")[rows], folder / f"{name}.parquet/{part}.parquet")
+
+
+class Recorder(Service):
+    """Notes the places of each batch's records, and fails instead of taking the batch numbered ``fails_at``."""
+
+    def __init__(self, workspace, batches: list, fails_at: int | None = None):
+        super().__init__(workspace)
+        self._batches, self._fails_at = batches, fails_at
+
+    def write(self, rows, batch):
+        if len(self._batches) == self._fails_at:
+            raise InterruptedError("an interruption made up for the test")
+        self._batches.append(sorted(as_tuples(rows.select("log_offset", "shard"))))
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_every_row_is_delivered_once_and_none_is_copied(spark, awkward_dir, tmp_path, layout):
+    for parts in LAYOUTS[layout]:
+        write_log(awkward_dir, tmp_path, "facet_changes", parts)
+        counts = quality.stream_change_throughput(spark, str(tmp_path), f"{tmp_path}/out")
+        assert_same_rows(counts, EXPECTED["stream_change_throughput"](Tables(tmp_path)))
+    assert sum(row.deliveries for row in counts.collect()) == len(Tables(awkward_dir).rows("facet_changes"))
+    assert all("payload" not in pq.read_schema(file).names for file in (tmp_path / "out").rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_table_service_starts_empty_and_stops_midway(spark, awkward_dir, tmp_path, monkeypatch, layout):
+    sizes, catch_up = [], TableService.catch_up
+
+    def catch_up_and_count(service, topic):
+        catch_up(service, topic)
+        sizes.append(HistoryTable(service.workspace).read().count())
+
+    monkeypatch.setattr(TableService, "catch_up", catch_up_and_count)
+    for parts in LAYOUTS[layout]:
+        write_log(awkward_dir, tmp_path, "business_events", parts)
+        result = merged_events.events_to_tables(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(result, EXPECTED["events_to_tables"](Tables(awkward_dir)))
+    assert 0 == sizes[0] < sizes[1] < sizes[2] <= sizes[-1] == len(Tables(awkward_dir).events)
+
 
-def test_a_partitioned_log_is_read_in_place_and_a_later_run_adds_what_is_new(spark, awkward_dir, tmp_path):
+def test_a_partitioned_log_is_read_with_its_partition_columns(spark, awkward_dir, tmp_path):
     changes = spark.read.parquet(f"{awkward_dir}/facet_changes.parquet")
     for part in ("shard = 0", "shard > 0"):
         changes.where(part).write.mode("append").partitionBy("topic").parquet(f"{tmp_path}/facet_changes.parquet")
@@ -20,19 +79,19 @@ def test_a_partitioned_log_is_read_in_place_and_a_later_run_adds_what_is_new(spa
     assert {path.name for path in (tmp_path / "out").iterdir()} == {"change_throughput", "progress"}
 
 
-def test_a_single_file_arrives_in_order_and_an_interrupted_replay_goes_on(workspace, awkward_dir):
-    seen = []
-
-    def look(topic) -> None:
-        seen.append(sorted(as_tuples(topic.read().select("log_offset", "shard"))))
-        if len(seen) == 2:
-            raise InterruptedError
-
+def test_unordered_files_arrive_in_order_and_an_interrupted_replay_goes_on(workspace, awkward_dir, tmp_path):
+    write_log(awkward_dir, tmp_path, "business_events", LAYOUTS["several files"][0])
+    batches = []
     with session_settings(workspace.spark, {MIN_BATCHES_SETTING: "4"}):
-        with pytest.raises(InterruptedError):
-            RetainedLog(workspace, awkward_dir, "business_events").replay(look)
-        RetainedLog(workspace, awkward_dir, "business_events").replay(look)
-
+        with pytest.raises(Exception, match="an interruption"):
+            replay(Recorder(workspace, batches, fails_at=2), str(tmp_path), "business_events")
+        replay(Recorder(workspace, batches), str(tmp_path), "business_events")
     places = sorted((row.log_offset, row.shard) for row in Tables(awkward_dir).rows("business_events"))
-    assert len(set(map(len, seen))) == 4 and seen[-1] == places
-    assert all(held == places[: len(held)] for held in seen)
+    assert len(batches) == 4 and sum(batches, []) == places
+
+
+def test_a_rewritten_file_is_delivered_again_so_that_nothing_is_lost(workspace, awkward_dir, tmp_path):
+    for rows in (FIRST, slice(None, None, -1)):
+        write_log(awkward_dir, tmp_path, "business_events", {"a": rows})
+        replay(Recorder(workspace, batches := []), str(tmp_path), "business_events")
+    assert sum(map(len, batches)) == len(Tables(awkward_dir).rows("business_events"))

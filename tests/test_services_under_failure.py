@@ -17,6 +17,9 @@ from tests.support.data import JSON_COLUMNS, arrow_table, assert_same_rows
 
 STREAMING_JOBS = [
     "changes_to_marketing_end_to_end",
+    "policy_event_chain",
+    "warehouse_sql_tables",
+    "start_at_latest_and_resume",
     "change_capture_unwrap",
     "facet_tables_merge_changes",
     "events_to_tables",

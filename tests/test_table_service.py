@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException, UnsupportedOperationException
 from pyspark.sql import functions as F
@@ -70,6 +72,18 @@ def test_a_horizon_drops_repeats_but_no_late_record(workspace, topic):
     assert_same_rows(history.read().select("log_offset"), [(1,), (2,), (3,)])
 
 
+def test_a_start_at_the_end_opens_none_of_the_backlogs_files(workspace, topic):
+    history = HistoryTable(workspace)
+    service = TableService(workspace, [history], StreamSettings(start_at="latest"))
+    deliver(topic, event(1, 7, "backlog@post.test"))
+    topic.stream(service.progress, "latest")
+    for file in Path(topic.path).glob("*.parquet"):
+        file.write_text("Damage made up for the test, which fails any reader.")
+    deliver(topic, event(1, 7, "backlog@post.test"), event(2, 7, "new@post.test"))
+    service.catch_up(topic)
+    assert_same_rows(history.read().select("log_offset"), [(2,)])
+
+
 def test_followers_and_readers_of_a_guarded_table_see_the_same_winner(spark, workspace):
     marketing = MarketingTable(workspace)
     latest = LatestTable(workspace, guarded=True, deletes=True, followers=[marketing])

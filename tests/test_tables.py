@@ -17,6 +17,7 @@ from facetloom.sources.tables import AppendTable, KeyedTable
 from facetloom.sources.topics import FileTopic, from_kafka, to_kafka
 from facetloom.sources.workspace import concurrently, materialize, temporary_scratch
 from tests.support.data import as_tuples, assert_same_rows, frame
+from tests.support.plans import executed_plan, metric
 
 SCHEMA = "key int, version int, colour string"
 
@@ -41,6 +42,7 @@ def test_rows_that_are_not_retained_are_gone_for_readers(spark, tmp_path, from_e
     left_over = table.retain(lambda colour: colour != "green", lambda stored: stored.where("version > 1"))
     emptied = f"{table.folder}/colour=blue/batch=load"
     assert_same_rows(table.read(), [rows[1], rows[3]])
+    assert_same_rows(spark.sql(table.as_sql()), [rows[1], rows[3]])
     assert (left_over, Path(emptied).exists()) == (([emptied], True) if from_earlier_run else ([], False))
 
     table.append(frame(spark, SCHEMA, [rows[2]]), "load")
@@ -71,6 +73,25 @@ def test_compaction_keeps_the_rows_and_bounds_the_folders(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
+def test_a_lookup_of_few_keys_reads_only_part_of_a_clustered_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), "key bigint, version int", ["key"], clustered_by=["key"])
+    for version in (1, 2):
+        keys = spark.range(400_000, numPartitions=1).toDF("key")
+        table.merge(keys.withColumn("version", F.lit(version)), str(version))
+    found = table.read(frame(spark, "key bigint", [(5,), (300_000,), (-1,)]))
+    assert sorted(found.collect()) == [(5, 2), (300_000, 2)]
+    assert sum(metric(executed_plan(found), "Scan parquet", "numOutputRows")) <= 800_000 / 5
+
+
+def test_retention_touches_nothing_outside_the_table(spark, tmp_path):
+    tables = [AppendTable(spark, str(tmp_path / name), SCHEMA, ["colour"]) for name in ("table", "table-2")]
+    for table in tables:
+        table.append(frame(spark, SCHEMA, [(1, 1, "red"), (2, 1, "../../table-2")]), "load")
+    others = set((tmp_path / "table-2").rglob("*"))
+    tables[0].retain(lambda colour: True, lambda stored: stored.limit(0))
+    assert not list((tmp_path / "table").rglob("*.parquet")) and set((tmp_path / "table-2").rglob("*")) == others
+
+
 def test_a_failed_merge_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"])
     rows = frame(spark, SCHEMA, [(1, 1, "red"), (2, 1, "red")]).repartition(2)
