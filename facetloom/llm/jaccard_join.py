@@ -12,15 +12,17 @@ tile compares them. The rest of such a family is compared tile by tile, at quadr
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from facetloom.llm.columns import join_with_nulls
+from facetloom.llm.columns import broadcast_if_small, join_with_nulls
 from facetloom.llm.set_skipping import Threshold, join_tile
 from facetloom.llm.shingle_sets import ROW_KEY, describe_rows, distinct_sets, linkable_sets, text_key
 from facetloom.operators.graph import components
 from facetloom.operators.relational import first_per_key, lookup
-from facetloom.sources.workspace import materialize
+from facetloom.sources.workspace import distil, materialize
 
 # Even a small set costs a probe, so in a tile it takes the room of this many shingles.
 _LEAST_WEIGHT = 256
@@ -51,12 +53,22 @@ def drop_near_duplicates(
 
     Among rows with that id, the content decides, and a repeated row stays once. Texts without words all stay.
     """
-    classified = _classify(documents, shingle_words, Threshold.of(similarity), tile_shingles)
-    leading = classified.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keepers = materialize(leading.groupBy("component").agg(*(F.min(name).alias(name) for name in ROW_KEY)))
+    classify = partial(_classify, documents, shingle_words, Threshold.of(similarity), tile_shingles)
+    surplus = distil(documents.sparkSession, lambda: _surplus(materialize(classify())))
     packed = documents.select("doc_id", text_key(), F.struct("*").alias("row"))
-    kept = first_per_key(packed, ROW_KEY, [F.col("row").withField("text", F.lit("")).cast("string")])
-    return join_with_nulls(kept, keepers, ROW_KEY, "left_semi").select("row.*")
+    unaffected = join_with_nulls(packed, broadcast_if_small(surplus), ROW_KEY, "left_anti")
+    repeated = join_with_nulls(packed, broadcast_if_small(surplus.where("one_stays")), ROW_KEY, "left_semi")
+    thinned = first_per_key(repeated, ROW_KEY, [F.col("row").withField("text", F.lit("")).cast("string")])
+    return unaffected.unionByName(thinned).select("row.*")
+
+
+def _surplus(classified: DataFrame) -> DataFrame:
+    """The keys under which some row has to go, and whether ``one_stays`` all the same."""
+    rank = F.struct(F.col("doc_id").isNull().alias("lacks_id"), *ROW_KEY)
+    leaders = classified.groupBy("component").agg(F.min(rank).alias("leader"))
+    keys = lookup(classified, leaders, "component").groupBy(*ROW_KEY)
+    judged = keys.agg(F.bool_or(rank == F.col("leader")).alias("one_stays"), F.count("*").alias("rows"))
+    return judged.where(~F.col("one_stays") | (F.col("rows") > 1)).drop("rows")
 
 
 def _classify(documents: DataFrame, shingle_words: int, threshold: Threshold, capacity: int) -> DataFrame:

@@ -54,9 +54,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from rows of ``text``, ``lang`` and ``toxic``, which is 0 or 1.
 
-    The sample has at most ``sample_rows`` whole, distinct texts and ``sample_bytes`` bytes, and the same rows give
-    the same sample. A null text is empty, and a null ``lang`` only keeps a row from teaching languages. If just
-    one label occurs, all texts get it; without any, all are clean.
+    The sample has at most ``sample_rows`` whole, distinct texts and ``sample_bytes`` bytes, of which no text may
+    take over a sixteenth. The same rows give the same sample. A null text is empty, and a null ``lang`` only keeps
+    a row from teaching languages. If just one label occurs, all texts get it; without any, all are clean.
     """
     sample = _sample(labelled, sample_rows, sample_bytes, settings.seed)
     net = train(*_encoded(sample, settings.buckets), settings)
