@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetloom.domain import DEFAULT_DO_NOT_SELL, FACETS, LOG_ORDER, SERVED_CITY
-from facetloom.functions.facets import merged_event, record_key
+from facetloom.functions import documents as doc
+from facetloom.functions.facets import merged_event, record_key, typed
 from facetloom.operators import changelog, consent
 from facetloom.operators.changelog import PLACE, QUARANTINE
 from facetloom.operators.policy_client import Policy
-from facetloom.operators.relational import union_all
+from facetloom.operators.relational import bind, union_all
 from facetloom.operators.zipcodes import ZipcodeEnricher
 from facetloom.sources.tables import KeyedTable, quarantine_table
 from facetloom.sources.topics import Publisher
@@ -73,22 +77,27 @@ class EventBuilder(Service):
         )
 
     def _publish(self, users: DataFrame, batch: str) -> None:
-        has_profile = F.col("profile").isNotNull()
-        enriched = consent.with_flags(self._with_flag(self._zipcodes.enrich(users.where("has_news")), users, batch))
-        published = enriched.select(
-            record_key(F.col("user_id")).alias("msg_key"), F.when(has_profile, merged_event()).alias("payload")
-        )
-        self._events.publish(published, batch)
-
-    def _with_flag(self, published: DataFrame, changed: DataFrame, batch: str) -> DataFrame:
-        """Obtain and store the flags of the batch's new privacy records, and look up that of every published user."""
-        if self._policy is None:
-            return published.withColumn("flag", F.lit(DEFAULT_DO_NOT_SELL))
-        key = ["user_id"]
-        flags = KeyedTable(self.spark, f"{self.progress}/flags", "user_id bigint, flag string", key, clustered_by=key)
-        if not flags.has_merged(batch):
-            flags.merge(self._policy(changed.where("needs_flag").select("user_id", "msg_ts")), batch)
-        return published.join(flags.read(changed.select(*key)), key, "left")
+        enrichments = [partial(self._enrichment, "zipcode", self._zipcodes.match, users, batch)]
+        published = users.where("has_news")
+        if self._policy:
+            enrichments.append(partial(self._enrichment, "flag", self._policy, users, batch))
+        else:
+            published = published.withColumn("flag", F.lit(DEFAULT_DO_NOT_SELL))
+        for values in concurrently(self.spark, *enrichments):
+            published = published.join(values, "user_id", "left")
+
+        profile = doc.with_member_text(F.col("profile"), "zipcode", F.col("zipcode"))
+        enriched = consent.with_flags(bind(published, profile=profile))
+        payload = F.when(F.col("profile").isNotNull(), merged_event()).alias("payload")
+        self._events.publish(enriched.select(record_key(F.col("user_id")).alias("msg_key"), payload), batch)
+
+    def _enrichment(self, name: str, add: Callable[[DataFrame], DataFrame], users: DataFrame, batch: str) -> DataFrame:
+        """Each user's zipcode or flag. It is worked out once, when the facet behind it changes, and then stored."""
+        key, schema = ["user_id"], f"user_id bigint, {name} string"
+        table = KeyedTable(self.spark, f"{self.progress}/{name}s", schema, key, clustered_by=key)
+        if not table.has_merged(batch):
+            table.merge(add(users.where(f"needs_{name}").select("user_id", "address", "msg_ts")), batch)
+        return table.read(users.select(*key))
 
 
 def _changed_users(records: DataFrame) -> DataFrame:
@@ -97,7 +106,8 @@ def _changed_users(records: DataFrame) -> DataFrame:
     now = F.unix_micros(F.current_timestamp())
     # Of two deliveries of a record the earlier ranks higher, so a repeat does not count as a change.
     texts = changelog.document_json().alias("json"), changelog.profile_stamp().alias("updated_at")
-    version = F.struct(*LOG_ORDER, (-now).alias("seniority"), "msg_ts", *texts)
+    address = F.when(F.col("facet") == "profile", typed("address", "document")).alias("address")
+    version = F.struct(*LOG_ORDER, (-now).alias("seniority"), "msg_ts", *texts, address)
     gives_profile = (F.col("facet") == "profile") & ~changelog.is_tombstone()
     states = (
         records.select("user_id", "facet", version.alias("version"), F.when(gives_profile, now).alias("profiled"))
@@ -116,7 +126,9 @@ def _changed_users(records: DataFrame) -> DataFrame:
         "user_id",
         *(F.col(facet)["json"].alias(facet) for facet in FACETS),
         "profile.updated_at",
+        "profile.address",
         "privacy.msg_ts",
         has_news.alias("has_news"),
+        (changed("profile") & F.col("profile.json").isNotNull()).alias("needs_zipcode"),
         needs_flag.alias("needs_flag"),
     )
