@@ -163,10 +163,13 @@ def train(texts: Encoded, labels: np.ndarray, settings: NetSettings) -> ConvNet:
 
 
 def _evidence(texts: Encoded, labels: np.ndarray, buckets: int) -> np.ndarray:
-    """For each row, the log of how far its texts with label 1 outnumber those that chance could give it; or 0."""
-    holders = np.zeros((2, buckets))
+    """For each row, the log of how far its uses under label 1 outnumber those that chance could give it; or 0.
+
+    Each distinct word of a text is one use, so a stem gains from several forms but nothing from a repeated line.
+    """
+    uses = np.zeros((2, buckets))
     for label, rows in zip(labels, np.split(texts.rows, bounds_of(texts.counts)[1:-1])):
-        holders[label, rows] += 1
-    expected = holders[0] * labels.sum() / (len(labels) - labels.sum())
-    # Among so many rows, some always have two such texts, or several times their share.
-    return 2 * np.maximum(np.log((holders[1] + 2) / (6 * expected + 4)), 0)
+        np.add.at(uses[label], rows[np.unique(rows[:, 0], return_index=True)[1]], 1)
+    expected = uses[0] * labels.sum() / (len(labels) - labels.sum())
+    # Among so many rows, some always have two such uses, or several times their share.
+    return 2 * np.maximum(np.log((uses[1] + 2) / (6 * expected + 4)), 0)
