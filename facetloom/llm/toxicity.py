@@ -105,7 +105,9 @@ def _sample(labelled: DataFrame, rows: int, size: int, seed: int) -> DataFrame:
     texts = labelled.select(F.make_valid_utf8(text_or_empty()).alias("text"), "lang", "toxic")
     texts = texts.withColumn("rank", F.xxhash64("text", "toxic", F.lit(seed)))
     sizes = texts.select("rank", F.octet_length("text").alias("bytes")).where(F.col("bytes") <= size // 16)
-    first = sizes.distinct().orderBy("rank").limit(rows)
+    sizes = materialize(sizes.distinct())
+    # The filter leaves a few times the rows needed, so next to nothing reaches the task that applies the limit.
+    first = sizes.where((F.col("rank") / 2.0**64 + 0.5) * sizes.count() <= 4 * rows).orderBy("rank").limit(rows)
     fitting = first.withColumn("total", F.sum("bytes").over(Window.orderBy("rank"))).where(F.col("total") <= size)
     chosen = texts.where(F.col("rank") <= fitting.agg(F.max("rank")).first()[0])
     return materialize(chosen.groupBy("rank", "text", "toxic").agg(F.min("lang").alias("lang")))
