@@ -18,6 +18,7 @@ from facetloom.llm.language_id import fit_languages, keep_identified
 from facetloom.llm.lattice import Vocabulary
 from facetloom.llm.mixing import cycling_weights, mix_sources
 from facetloom.llm.tables import read_corpus_table
+from facetloom.sources.inputs import table_path
 from facetloom.sources.workspace import Workspace, temporary_scratch
 
 
@@ -58,7 +59,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` table and return the mix. ``output`` gets a table for each stage."""
     workspace = Workspace(spark, output)
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         with temporary_scratch(spark):
             docs = workspace.save(name, stage(spark, docs, sf_dir))
