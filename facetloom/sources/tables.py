@@ -263,10 +263,7 @@ class KeyedTable(_ParquetTable):
     def _resolve(self, writes: Sequence[_Write], matching: DataFrame | None = None) -> DataFrame:
         rows = self._scan([write.name for write in writes], f"{_BUCKET} int")
         if matching is not None and writes:
-            if self._bucket is not None:
-                wanted = matching.agg(F.collect_set(self._bucket)).first()[0]
-                rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, wanted or [-1]))})")
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = self._in_buckets_of(matching, rows).join(matching, matching.columns, "left_semi")
         if len(writes) > 1 and self._combine:
             rows = self._combine(rows.select(*self.columns))
         elif len(writes) > 1:
@@ -274,6 +271,13 @@ class KeyedTable(_ParquetTable):
             rows = rows.groupBy(*self.key).agg(newest).select("newest.*")
         return rows.select(*self.columns)
 
+    def _in_buckets_of(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Let the scan skip other buckets, unless the keys have so many that nearly every page holds one."""
+        if self._bucket is None:
+            return rows
+        wanted = keys.agg(F.collect_set(self._bucket)).first()[0] or [-1]
+        return rows if len(wanted) > _BUCKETS // 8 else rows.where(f"{_BUCKET} IN ({', '.join(map(str, wanted))})")
+
     def _compact(self, current: Sequence[_Write], replaced: Sequence[_Write]) -> None:
         """Fold the recent folders into one, stopping at a folder that is much larger than they are.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
@@ -92,13 +92,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run independent Spark actions side by side, so that one fills the cores another leaves idle.
+@contextmanager
+def alongside(spark: SparkSession) -> Iterator[Callable[[Callable[[], Result]], Future[Result]]]:
+    """Yield a function that starts a Spark action next to the block, so that it fills the cores left idle.
 
-    All of them end before the first failure, if any, is raised.
+    The block ends when all these actions have, and only then is the first failure, if any, raised.
     """
+    running: list[Future] = []
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+
+        def start(action: Callable[[], Result]) -> Future[Result]:
+            running.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(action)))
+            return running[-1]
+
+        yield start
+    for future in running:
+        future.result()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions side by side, and return their results; see ``alongside``."""
+    with alongside(spark) as start:
+        running = [start(action) for action in actions]
     return [future.result() for future in running]
 
 

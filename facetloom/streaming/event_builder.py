@@ -18,7 +18,7 @@ from facetloom.operators.relational import bind, union_all
 from facetloom.operators.zipcodes import ZipcodeEnricher
 from facetloom.sources.tables import KeyedTable, quarantine_table
 from facetloom.sources.topics import Publisher
-from facetloom.sources.workspace import Workspace, concurrently
+from facetloom.sources.workspace import Workspace, alongside, concurrently
 from facetloom.streaming.service import Service, StreamSettings
 
 
@@ -95,9 +95,12 @@ class EventBuilder(Service):
         """Each user's zipcode or flag. It is worked out once, when the facet behind it changes, and then stored."""
         key, schema = ["user_id"], f"user_id bigint, {name} string"
         table = KeyedTable(self.spark, f"{self.progress}/{name}s", schema, key, clustered_by=key)
-        if not table.has_merged(batch):
-            table.merge(add(users.where(f"needs_{name}").select("user_id", "address", "msg_ts")), batch)
-        return table.read(users.select(*key))
+        is_due = F.col(f"needs_{name}")
+        with alongside(self.spark) as start:
+            kept = start(lambda: table.read(users.where(~is_due).select(*key)))
+            if not table.has_merged(batch):
+                table.merge(add(users.where(is_due).select("user_id", "address", "msg_ts")), batch)
+        return table.last_merged().unionByName(kept.result())
 
 
 def _changed_users(records: DataFrame) -> DataFrame:

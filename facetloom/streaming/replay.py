@@ -1,9 +1,9 @@
 """Running services over a retained log, to build their tables from the past.
 
 Spark's file source cannot do this: it knows no order among files, cannot end a batch inside one, and never
-looks at a file again. So what a service streams are *claims*. A claim names a run of rows in one file and a
-range of positions in the log, and a join fetches those records from where they lie. Nothing is copied or
-shuffled, and it makes no difference how the log is cut into files.
+looks at a file again. So what a service streams are *claims*, each of which names a run of rows in one file.
+A delivery is a claim per file and a range of positions in the log, and a join fetches those records from where
+they lie. Nothing is copied or sorted, and it makes no difference how the log is cut into files.
 
 The range reaches the Parquet scan, so a log that was written roughly in order is read about once in all.
 """
@@ -22,6 +22,7 @@ from facetloom.operators.relational import latest_per_key
 from facetloom.sources import files
 from facetloom.sources.inputs import read_table, spread_for_parsing, table_path
 from facetloom.sources.topics import EARLIEST, FileTopic
+from facetloom.sources.workspace import concurrently
 from facetloom.streaming.service import Service
 
 AnyService = TypeVar("AnyService", bound=Service)
@@ -41,10 +42,7 @@ _DEFAULT_MIN_BATCHES = 2
 _BATCH_BYTES_PER_CORE = 128 << 20
 
 # The claims form a topic of their own, in which ``log_offset`` numbers the deliveries.
-_CLAIMS = (
-    "shard int, log_offset bigint, file bigint, first_row bigint, end_row bigint, checksum bigint, "
-    "lowest bigint, highest bigint"
-)
+_CLAIMS = "shard int, log_offset bigint, file bigint, first_row bigint, end_row bigint, checksum bigint"
 _MOST_BROADCAST_CLAIMS = 1_000_000
 _FIRST, _LAST = -(2**63), 2**63 - 1
 
@@ -102,15 +100,16 @@ class RetainedLog:
         """The records of the last delivery, which is the only one that the service can have left undone."""
         topic = self._claims(progress)
         _, lowest, highest = self._last_delivery(topic) or (0, _FIRST, _LAST)
-        rows = self._rows if self._backlog is not None else self._rows.where(self._between(lowest, highest))
+        rows = self._rows.where(self._position().between(lowest, highest))
+        if self._backlog is None or lowest > _FIRST:
+            rows = rows.where(self._between(lowest, highest))
         rows = spread_for_parsing(rows, self._file_count, self._size // self._batches)
 
         claims = topic.stream(progress, start_at).drop("shard", "log_offset")
         if self._file_count <= _MOST_BROADCAST_CLAIMS:
             claims = F.broadcast(claims)
         in_run = (F.col("row") >= F.col("first_row")) & (F.col("row") < F.col("end_row"))
-        in_range = self._position().between(F.col("lowest"), F.col("highest"))
-        return rows.join(claims, "file").where(in_run & in_range).select(*self._columns)
+        return rows.join(claims, "file").where(in_run).select(*self._columns)
 
     def _claims(self, progress: str) -> FileTopic:
         return FileTopic(self._spark, f"{progress}/claims", _CLAIMS)
@@ -136,36 +135,33 @@ class RetainedLog:
         last = self._last_delivery(claims)
         first_number = last[0] + 1 if last else 0
         rows = self._rows.withColumn("checksum", F.xxhash64("row", self._order))
-        rows = self._with_first_new_row(rows, claims) if last else rows.withColumn("first_row", F.lit(0))
+        rows = self._with_first_new_row(rows, claims) if last else rows.withColumn("first_row", F.expr("0L"))
 
+        totals = F.count("*").alias("end_row"), F.bit_xor("checksum").alias("checksum")
+        runs = rows.groupBy("file", "first_row").agg(*totals).where(F.col("first_row") < F.col("end_row"))
+        new_runs, starts = concurrently(self._spark, runs.toArrow, lambda: self._delivery_starts(rows))
+        if not new_runs:
+            return None
+
+        ranges = enumerate(pairwise([*starts, _LAST + 1]), first_number)
+        names = F.lit([f"{number:010d}_{lowest}_{after - 1}" for number, (lowest, after) in ranges])
+        planned = self._spark.createDataFrame(new_runs).coalesce(1).withColumn("delivery", F.explode(names))
+        place = {"shard": F.lit(0), "log_offset": F.substring_index("delivery", "_", 1).cast("bigint")}
+        plan = f"{progress}/planned-{first_number:010d}"
+        with files.appearing_at_once(self._spark, plan) as hidden:
+            planned.withColumns(place).write.partitionBy("delivery").parquet(hidden)
+        return plan
+
+    def _delivery_starts(self, rows: DataFrame) -> list[int]:
+        """The lowest position of each delivery. The fewer of the log's rows are new, the fewer deliveries they need."""
         is_new = F.col("row") >= F.col("first_row")
         shares = [part / self._batches for part in range(1, self._batches + 1)]
         quantiles = F.percentile_approx(F.when(is_new, self._position()), shares)
         new_share, cuts = rows.agg(F.avg(is_new.cast("int")), quantiles).first()
-        if not new_share:
-            return None
-        stride = int(1 / new_share)
-        starts = {_FIRST, _LAST + 1, *(cut + 1 for cut in cuts[stride - 1 : -1 : stride])}
+        ends = cuts[int(1 / new_share) - 1 : -1 : int(1 / new_share)] if new_share else []
         if self._backlog is not None:
-            starts.add(_FIRST + 1)
-
-        deliveries = [
-            F.struct(
-                F.lit(f"{number:010d}_{lowest}_{after - 1}").alias("delivery"),
-                *(F.lit(value).cast("bigint") for value in (number, lowest, after - 1)),
-            )
-            for number, (lowest, after) in enumerate(pairwise(sorted(starts)), first_number)
-        ]
-        runs = rows.groupBy("file", F.col("first_row").cast("bigint").alias("first_row"))
-        planned = runs.agg(F.count("*").alias("end_row"), F.bit_xor("checksum").alias("checksum")).select(
-            "*",
-            F.lit(0).alias("shard"),
-            F.inline(F.array(*deliveries)).alias("delivery", "log_offset", "lowest", "highest"),
-        )
-        plan = f"{progress}/planned-{first_number:010d}"
-        with files.appearing_at_once(self._spark, plan) as hidden:
-            planned.where(F.col("first_row") < F.col("end_row")).write.partitionBy("delivery").parquet(hidden)
-        return plan
+            ends.append(_FIRST)
+        return sorted({_FIRST, *(end + 1 for end in ends if end < _LAST)})
 
     def _with_first_new_row(self, rows: DataFrame, claims: FileTopic) -> DataFrame:
         """A file goes on behind its last claim if the claimed rows are still there, and otherwise starts over."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from facetloom.sources.tables import Generations, KeyedTable
 from facetloom.sources.topics import EARLIEST, LATEST, Source
-from facetloom.sources.workspace import Workspace, cached, concurrently, temporary_scratch
+from facetloom.sources.workspace import Workspace, alongside, cached, temporary_scratch
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -56,6 +56,7 @@ class Service(ABC):
         progress = self.settings.progress or workspace.path("progress")
         self._progress = Generations(self.spark, f"{progress}/{type(self).__name__}")
         self._source: Source | None = None
+        self._alongside_batch: Callable | None = None
 
     @property
     def progress(self) -> str:
@@ -109,12 +110,13 @@ class Service(ABC):
         places = rows.select(*identity, F.current_timestamp().alias("seen_at"))
         schema = ", ".join(map(" ".join, places.dtypes))
         seen = KeyedTable(rows.sparkSession, f"{self.progress}/seen", schema, identity, combine=remembered)
-        earlier = seen.merged_before(batch)
-        _, (lowest, highest) = concurrently(
-            self.spark, lambda: seen.merge(places, batch), rows.agg(F.min(identity[0]), F.max(identity[0])).first
-        )
-        nearby = earlier.where(is_remembered & F.col(identity[0]).between(lowest, highest))
-        return rows.dropDuplicates(identity).join(nearby, identity, "left_anti")
+        firsts = rows.dropDuplicates(identity)
+        if not seen.is_new():
+            lowest, highest = rows.agg(F.min(identity[0]), F.max(identity[0])).first()
+            nearby = seen.merged_before(batch).where(is_remembered & F.col(identity[0]).between(lowest, highest))
+            firsts = firsts.join(nearby, identity, "left_anti")
+        self._alongside_batch(lambda: seen.merge(places, batch))
+        return firsts
 
     def _start(self, topic: Source, **trigger: str | bool) -> StreamingQuery:
         progress, self._source = self.progress, topic
@@ -131,7 +133,8 @@ class Service(ABC):
         # Batch numbers start over after a reset, and the query's id changes with them.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch = f"{query_id[:8]}-{number}"
-        with _adaptive(rows.sparkSession), temporary_scratch(self.spark):
+        with _adaptive(rows.sparkSession), temporary_scratch(self.spark), alongside(self.spark) as start:
+            self._alongside_batch = start
             rows = self.prepare(rows, batch)
             if self.reads_batch_once:
                 self.write(rows, batch)
