@@ -32,7 +32,8 @@ def unwrap(
         .when(writes_row & doc.is_object(after), "unwrapped")
         .when(doc.is_object("parsed") & doc.member("parsed", "op").isNull(), "flat"),
     )
-    kind, after_text = F.col("kind"), doc.member_texts("envelope", ["after"])["after"]
+    kind = F.col("kind")
+    after_text = doc.keeping_numbers(F.col("envelope"), lambda text: doc.member_texts(text, ["after"])["after"])
     reason = (
         F.when(F.col("user_id").isNull(), "no_key")
         .when(kind.isNotNull(), None)

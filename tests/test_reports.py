@@ -50,6 +50,12 @@ def test_changes_that_cannot_be_published_are_quarantined(spark, workspace, tmp_
     assert_same_rows(CaptureRouter(workspace, None).quarantine.read().select("change_seq", "reason"), UNPUBLISHABLE)
 
 
+def test_an_extreme_number_is_no_reason_to_alter_or_reject_a_change(spark, tmp_path):
+    envelopes = [(1, "public.user_profile", 7, '{"op": "c", "after": {"n": 1e400}}')]
+    published = source_tables.change_capture_unwrap(spark, write_tables(tmp_path, change_envelopes=envelopes))
+    assert_same_rows(published.select("payload"), [('{"n":1e400}',)])
+
+
 def test_changes_that_cannot_be_mirrored_are_quarantined(spark, workspace, tmp_path):
     source_tables.facet_tables_merge_changes(spark, write_tables(tmp_path, change_envelopes=ENVELOPES), workspace.root)
     quarantined = TableMirror(workspace).quarantine.read().select("change_seq", "reason")
