@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,11 +56,17 @@ class EventBuilder(Service):
             "facet string, shard int, log_offset bigint, user_id bigint, payload string",
             PLACE,
         )
-        self._zipcodes = ZipcodeEnricher(address_lines, city).prepare_for_batches()
+        self._index_addresses = lambda: ZipcodeEnricher(address_lines, city).prepare_for_batches()
+        self._zipcodes: ZipcodeEnricher | None = None
+        self._indexing = Lock()
         self._events = events
         self._policy = policy
         self._strict = strict
 
+    def warm_up(self) -> None:
+        with self._indexing:
+            self._zipcodes = self._zipcodes or self._index_addresses()
+
     def plan(self, records: DataFrame) -> DataFrame:
         triaged = changelog.triage(records, strict=self._strict)
         is_rejected = F.col("handling") == QUARANTINE

@@ -22,7 +22,7 @@ from facetloom.operators.relational import latest_per_key
 from facetloom.sources import files
 from facetloom.sources.inputs import read_table, spread_for_parsing, table_path
 from facetloom.sources.topics import EARLIEST, FileTopic
-from facetloom.sources.workspace import concurrently
+from facetloom.sources.workspace import alongside, concurrently
 from facetloom.streaming.service import Service
 
 AnyService = TypeVar("AnyService", bound=Service)
@@ -89,12 +89,14 @@ class RetainedLog:
                 catch_up()
 
         claims = self._claims(service.progress)
-        if self._last_delivery(claims):
-            catch_up()
-        if interrupted := files.last_name_in(self._spark, service.progress, "planned-*"):
-            deliver(f"{service.progress}/{interrupted}")
-        if plan := self._plan(claims, service.progress):
-            deliver(plan)
+        with alongside(self._spark) as start:
+            start(service.warm_up)
+            if self._last_delivery(claims):
+                catch_up()
+            if interrupted := files.last_name_in(self._spark, service.progress, "planned-*"):
+                deliver(f"{service.progress}/{interrupted}")
+            if plan := self._plan(claims, service.progress):
+                deliver(plan)
 
     def stream(self, progress: str, start_at: str = EARLIEST) -> DataFrame:
         """The records of the last delivery, which is the only one that the service can have left undone."""

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from facetloom.session import enabled
 from facetloom.sources.tables import Generations, KeyedTable
 from facetloom.sources.topics import EARLIEST, LATEST, Source
 from facetloom.sources.workspace import Workspace, alongside, cached, temporary_scratch
@@ -63,6 +63,9 @@ class Service(ABC):
         """The folder with the progress and state that were saved since the last reset."""
         return self._progress.current()
 
+    def warm_up(self) -> None:
+        """Load what the first batch will need. Calling this early, from any thread, takes that off its path."""
+
     def plan(self, records: DataFrame) -> DataFrame:
         """The streaming part of the work, including any state that Spark keeps."""
         return records
@@ -77,6 +80,7 @@ class Service(ABC):
 
     def start(self, topic: Source) -> StreamingQuery:
         """Run in the background until stopped."""
+        self.warm_up()
         return self._start(topic, processingTime=self.settings.interval)
 
     def catch_up(self, topic: Source) -> None:
@@ -130,10 +134,13 @@ class Service(ABC):
         )
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
+        self.warm_up()
         # Batch numbers start over after a reset, and the query's id changes with them.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch = f"{query_id[:8]}-{number}"
-        with _adaptive(rows.sparkSession), temporary_scratch(self.spark), alongside(self.spark) as start:
+        # Spark turns adaptive execution off for a stateful stream, but a batch's writes need its skew joins.
+        adaptive = enabled(rows.sparkSession, "spark.sql.adaptive.enabled")
+        with adaptive, temporary_scratch(self.spark), alongside(self.spark) as start:
             self._alongside_batch = start
             rows = self.prepare(rows, batch)
             if self.reads_batch_once:
@@ -166,15 +173,3 @@ class AggregateService(Service):
 
     def read(self) -> DataFrame:
         return self._table.read()
-
-
-@contextmanager
-def _adaptive(spark: SparkSession) -> Iterator[None]:
-    """Spark turns adaptive execution off for a stateful stream, but a batch's writes need its skew joins."""
-    setting = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
