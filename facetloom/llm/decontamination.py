@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from facetloom.llm.arrays import bounds_of, owners, ranges
 from facetloom.llm.columns import text_or_empty
-from facetloom.llm.simhash import HammingIndex, window_fingerprints
+from facetloom.llm.simhash import MAX_WEIGHT, MAX_WIDTH, HammingIndex, window_fingerprints
 from facetloom.llm.words import Words, over_texts, plain_words
 from facetloom.operators.relational import union_all
 from facetloom.sources.workspace import materialize
@@ -86,14 +86,14 @@ def _searches(benchmark: DataFrame, settings: LeakSettings) -> Iterator[Column]:
 def _window_width(item_words: int) -> int:
     """Round a length down by at most a fifth, so that items of similar length share their windows."""
     width = 1
-    while (wider := width + 1 + width // 4) <= item_words:
+    while (wider := width + 1 + width // 4) <= min(item_words, MAX_WIDTH):
         width = wider
     return width
 
 
 def _vote_weights(words: Words) -> np.ndarray:
     """Short words are the frequent ones, and at full weight they would make all windows look alike."""
-    return np.minimum(words.lengths, 8)
+    return np.minimum(words.lengths, MAX_WEIGHT)
 
 
 def shingle_weights(words: list[bytes], shingle_words: int) -> Counter:
@@ -119,9 +119,13 @@ class _LeakFinder:
     def leaks(self, texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
         found = [[] for _ in range(len(texts))]
-        for (text, item), starts in self._candidates(words).items():
-            passages = (self._compare(words, text, item, start) for start in sorted(starts))
-            best = max(passages, key=lambda passage: passage["similarity"])
+        for (text, item), distances in self._candidates(words).items():
+            passages = []
+            for _, start in sorted((distance, start) for start, distance in distances.items()):
+                passages.append(self._compare(words, text, item, start))
+                if passages[-1]["similarity"] == 1:
+                    break
+            best = max(passages, key=lambda passage: (passage["similarity"], -passage["first_word"]))
             if best["similarity"] >= self._settings.similarity:
                 found[text].append(best)
         return pa.array(found, pa.list_(_LEAK))
@@ -147,9 +151,9 @@ class _LeakFinder:
         radius = self._settings.radius
         return {width: (HammingIndex(np.concatenate(fingerprints[width]), radius), places[width]) for width in places}
 
-    def _candidates(self, words: Words) -> dict[tuple[int, int], set[int]]:
-        """For pairs of a text and an item, the words at which the item may start."""
-        candidates = defaultdict(set)
+    def _candidates(self, words: Words) -> dict[tuple[int, int], dict[int, int]]:
+        """For pairs of a text and an item, the words at which the item may start, each with its least distance."""
+        candidates = defaultdict(dict)
         if not self._indexes:
             return candidates
         # Short texts are filled up with weightless words, so that most of an item still makes a window.
@@ -161,11 +165,12 @@ class _LeakFinder:
 
         for width, first, fingerprints in window_fingerprints(hashes, weights, list(self._indexes)):
             index, places = self._indexes[width]
-            windows, entries = index.neighbours(fingerprints)
-            for start, entry in zip((windows + first).tolist(), entries.tolist()):
-                text, (item, offset) = int(text_at[start]), places[entry]
-                if start + width <= bounds[text + 1]:
-                    candidates[text, item].add(start - int(bounds[text]) - offset)
+            for query, entry, distance in index.neighbours(fingerprints):
+                window = first + query
+                text, (item, offset) = int(text_at[window]), places[entry]
+                if window + width <= bounds[text + 1]:
+                    starts, start = candidates[text, item], window - int(bounds[text]) - offset
+                    starts[start] = min(distance, starts.get(start, distance))
         return candidates
 
     def _compare(self, words: Words, text: int, item: int, start: int) -> dict:

@@ -6,11 +6,21 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from facetloom.llm.arrays import bounds_of, ranges
+from facetloom.llm.arrays import bounds_of, portions, ranges
+
+# Within these limits, the votes of a window on one bit fit 16 bits.
+MAX_WEIGHT, MAX_WIDTH = 8, 4095
 
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
-_WINDOWS_AT_ONCE = 4096
+# Sizes at which first the votes, and then one index's tables, stay in the processor's cache.
+_WINDOWS_AT_ONCE, _WINDOWS_PER_RESULT = 1 << 10, 1 << 15
+_PAIRS_AT_ONCE = 1 << 18
+
+# The eight votes of every byte value at every weight, raised so that none is negative. Four of them can then
+# be added as one 64-bit number: what spills over between them in a running total, a difference takes back.
+_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)).astype(np.int16) * 2 - 1
+_VOTES = (np.outer(np.arange(MAX_WEIGHT + 1), _SIGNS) + MAX_WEIGHT).astype(np.uint16).view(np.uint64).reshape(-1, 2)
 
 
 def window_fingerprints(
@@ -21,16 +31,23 @@ def window_fingerprints(
     Each 64-bit feature votes on all bits with its weight (Charikar, 2002). A window's votes are the
     difference of two running totals, so its cost does not depend on its width.
     """
-    for first in range(0, len(features), _WINDOWS_AT_ONCE):
-        reach = slice(first, first + _WINDOWS_AT_ONCE + max(widths) - 1)
-        signs = np.unpackbits(features[reach].view(np.uint8)).view(np.int8).reshape(-1, 64) * 2 - 1
-        totals = np.zeros((len(signs) + 1, 64), np.int16)
-        # The totals may wrap around, which their differences undo.
-        np.cumsum(signs * weights[reach, None].astype(np.int16), axis=0, dtype=np.int16, out=totals[1:])
+    for first in range(0, len(features), _WINDOWS_PER_RESULT):
+        parts = {width: [] for width in widths}
+        for start in range(first, min(first + _WINDOWS_PER_RESULT, len(features)), _WINDOWS_AT_ONCE):
+            reach = slice(start, start + _WINDOWS_AT_ONCE + max(widths) - 1)
+            totals = _running_votes(features[reach], weights[reach])
+            for width in widths:
+                ends = totals[width : width + _WINDOWS_AT_ONCE]
+                parts[width].append(np.packbits((ends - totals[: len(ends)]).view(np.uint16) > MAX_WEIGHT * width))
         for width in widths:
-            ends = totals[width : width + _WINDOWS_AT_ONCE]
-            if len(ends):
-                yield width, first, np.packbits(ends - totals[: len(ends)] > 0).view(np.uint64)
+            yield width, first, np.concatenate(parts[width]).view(np.uint64)
+
+
+def _running_votes(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    votes = _VOTES.take(np.repeat(weights * 256, 8) + features.view(np.uint8), axis=0).reshape(-1, 16)
+    totals = np.zeros((len(votes) + 1, 16), np.uint64)
+    np.cumsum(votes, axis=0, out=totals[1:])
+    return totals
 
 
 class HammingIndex:
@@ -42,23 +59,28 @@ class HammingIndex:
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius = fingerprints, radius
+        self._fingerprints, self._radius, self._tables = fingerprints, radius, []
         flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
-        cells = (self._cells(fingerprints)[:, None] ^ flips).ravel()
-        sizes = np.bincount(cells, minlength=_BLOCKS * _BLOCK_VALUES)
-        self._occupied, self._bounds = sizes > 0, bounds_of(sizes).astype(np.int32)
-        self._filed = (np.argsort(cells) // (_BLOCKS * len(flips))).astype(np.int32)
-
-    def neighbours(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of all pairs of a query and a fingerprint within the radius. A pair may repeat."""
-        cells = self._cells(queries)
-        hits = np.flatnonzero(self._occupied[cells])
-        starts = self._bounds[cells[hits]]
-        sizes = self._bounds[cells[hits] + 1] - starts
-        query, entry = np.repeat(hits // _BLOCKS, sizes), self._filed[ranges(starts, sizes)]
-        near = np.bitwise_count(queries[query] ^ self._fingerprints[entry]) <= self._radius
-        return query[near], entry[near]
-
-    @staticmethod
-    def _cells(fingerprints: np.ndarray) -> np.ndarray:
-        return fingerprints.view(np.uint16) + np.tile(np.arange(_BLOCKS) * _BLOCK_VALUES, len(fingerprints))
+        for values in _blocks(fingerprints):
+            cells = (values[:, None] ^ flips).ravel()
+            sizes = np.bincount(cells, minlength=_BLOCK_VALUES)
+            filed = np.argsort(cells) // len(flips)
+            self._tables.append((sizes > 0, bounds_of(sizes).astype(np.int32), filed.astype(np.int32)))
+
+    def neighbours(self, queries: np.ndarray) -> set[tuple[int, int, int]]:
+        """All pairs of a query and a fingerprint within the radius: both positions, and their distance."""
+        found = set()
+        for values, (occupied, bounds, filed) in zip(_blocks(queries), self._tables):
+            hits = np.flatnonzero(occupied.take(values))
+            starts = bounds.take(cells := values.take(hits))
+            sizes = bounds.take(cells + 1) - starts
+            for some in portions(sizes, _PAIRS_AT_ONCE):
+                query, entry = np.repeat(hits[some], sizes[some]), filed.take(ranges(starts[some], sizes[some]))
+                distances = np.bitwise_count(queries.take(query) ^ self._fingerprints.take(entry))
+                near = np.flatnonzero(distances <= self._radius)
+                found.update(zip(query[near].tolist(), entry[near].tolist(), distances[near].tolist()))
+        return found
+
+
+def _blocks(fingerprints: np.ndarray) -> Iterator[np.ndarray]:
+    return (fingerprints.view(np.uint16)[block::_BLOCKS].astype(np.int64) for block in range(_BLOCKS))

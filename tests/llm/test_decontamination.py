@@ -46,8 +46,9 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     stored = random.integers(2**64, size=60, dtype=np.uint64)
     flips = np.packbits(random.random((3000, 64)) < (radius + 1) / 64).view(np.uint64)
     queries = random.choice(stored, 3000) ^ flips
-    expected = np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius)
-    assert set(zip(*HammingIndex(stored, radius).neighbours(queries))) == set(zip(*expected))
+    distances = np.bitwise_count(queries[:, None] ^ stored)
+    near = np.nonzero(distances <= radius)
+    assert HammingIndex(stored, radius).neighbours(queries) == set(zip(*near, distances[near]))
 
 
 def test_similarity_weighs_shingles_by_length_and_occurrences():
