@@ -5,9 +5,9 @@ related sets. Two blocks meet only if their prefixes share a shingle early enoug
 bounded size, each of which one task joins by set-relation skipping (``set_skipping``). A tile reports
 groups and counts instead of pairs.
 
-A family of near copies that fills many tiles is measured against one of its members, the pivot. Those
-close enough to it are certain to link with each other, so their answers follow from the pivot's and no
-tile compares them. The rest of such a family is compared tile by tile, at quadratic cost.
+A family of near copies that fills many tiles is measured against its pivot: the shingles that most of its
+sets have. Those close enough to it are certain to link with each other, so their answers follow from that
+one comparison, and no tile pairs them. The rest of such a family is compared tile by tile, at quadratic cost.
 """
 
 from __future__ import annotations
@@ -97,13 +97,11 @@ def _join_sets(sets: DataFrame, threshold: Threshold, capacity: int) -> DataFram
     members = _sort_into_blocks(sets, threshold, capacity)
     totals = F.ceil(F.sum("weight") / capacity).alias("slices"), F.sum("copies").alias("all_copies")
     blocks = materialize(members.groupBy("block").agg(F.min("set").alias("group"), *totals))
-    members = members.join(blocks, "block")
-
-    tiles = _deal_into_tiles(members, _partner_blocks(members, threshold))
+    tiles = _deal_into_tiles(members, blocks.select("block", "slices"), _partner_blocks(members, threshold))
     joined = tiles.groupBy("tile").applyInArrow(
         lambda tile: join_tile(tile, threshold), "set bigint, group bigint, links bigint"
     )
-    core = members.where(F.col("block.band") == _CORE_BAND)
+    core = members.where(F.col("block.band") == _CORE_BAND).join(blocks, "block")
     return materialize(joined.union(core.select("set", "group", F.col("all_copies") - F.col("copies"))))
 
 
@@ -141,10 +139,11 @@ def _core_sets(members: DataFrame, threshold: Threshold, capacity: int) -> DataF
     Two sets share at least the pivot less what each lacks of it, and their union is at most the pivot plus
     what each adds. So it is enough that each would link with a set as far off as itself, in other shingles.
     """
-    least_unshared = F.struct(F.col("size") - F.size("shingles"), "set")
-    families = members.groupBy("family").agg(F.min_by("set", least_unshared).alias("set"), F.sum("weight").alias("sum"))
-    chosen = lookup(members, families.where(F.col("sum") > capacity), "set", "left_semi")
-    measured = lookup(members, chosen.select("family", F.col("shingles").alias("pivot")), "family", "inner")
+    families = members.groupBy("family").agg(F.count("*").alias("sets"), F.sum("weight").alias("total"))
+    crowded = lookup(members, families.where(F.col("total") > capacity), "family", "inner")
+    holders = crowded.select("family", "sets", F.explode("shingles").alias("shingle"))
+    usual = holders.groupBy(*holders.columns).count().where(2 * F.col("count") > F.col("sets"))
+    measured = lookup(members, usual.groupBy("family").agg(F.collect_list("shingle").alias("pivot")), "family", "inner")
     common = F.size(F.array_intersect("shingles", "pivot")).cast("bigint")
     in_core = threshold.links(2 * common - F.size("pivot"), F.col("size"), F.col("size"))
     return materialize(measured.where(in_core).select("set", F.lit(True).alias("in_core")))
@@ -156,17 +155,17 @@ def _partner_blocks(members: DataFrame, threshold: Threshold) -> DataFrame:
     A block's entries in an index list are summed up by their best position, so that they are skipped as one.
     """
     reach = F.max(threshold.largest_partner(F.col("remaining"), F.col("size"))).alias("reach")
-    entries = _prefixes(members, threshold).groupBy("shingle", "block", "slices")
+    entries = _prefixes(members, threshold).groupBy("shingle", "block")
     lists = materialize(entries.agg(F.min("size").alias("size"), reach))
-    others = lists.toDF("shingle", "other", "other_slices", "other_size", "other_reach")
+    others = lists.toDF("shingle", "other", "other_size", "other_reach")
     in_reach = (F.col("other_size") <= F.col("reach")) & (F.col("size") <= F.col("other_reach"))
     is_settled = (F.col("block") == F.col("other")) & (F.col("block.band") == _CORE_BAND)
-    meetings = lists.join(others, "shingle").where(in_reach & ~is_settled)
-    return meetings.select("block", "other", "other_slices").distinct()
+    return lists.join(others, "shingle").where(in_reach & ~is_settled).select("block", "other").distinct()
 
 
-def _deal_into_tiles(members: DataFrame, partners: DataFrame) -> DataFrame:
+def _deal_into_tiles(members: DataFrame, slices: DataFrame, partners: DataFrame) -> DataFrame:
     """Send each set to one tile for every slice of every partner of its block."""
+    partners = materialize(partners).join(slices, "block").join(slices.toDF("other", "other_slices"), "other")
     visits = lookup(members, partners, "block", "inner")
     visits = visits.withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("other_slices") - 1)))
     home = F.struct("block", F.pmod(F.xxhash64("set"), F.col("slices")).alias("slice"))
