@@ -22,6 +22,7 @@ from facetloom.llm.set_skipping import Threshold, join_tile
 from facetloom.llm.shingle_sets import ROW_KEY, describe_rows, distinct_sets, linkable_sets, text_key
 from facetloom.operators.graph import components
 from facetloom.operators.relational import first_per_key, lookup
+from facetloom.session import enabled
 from facetloom.sources.workspace import distil, materialize
 
 # Even a small set costs a probe, so in a tile it takes the room of this many shingles.
@@ -72,9 +73,11 @@ def _surplus(classified: DataFrame) -> DataFrame:
 
 
 def _classify(documents: DataFrame, shingle_words: int, threshold: Threshold, capacity: int) -> DataFrame:
-    rows = describe_rows(documents, shingle_words, threshold)
-    sets = distinct_sets(rows)
-    answers = _join_sets(linkable_sets(documents, rows, sets, shingle_words, threshold), threshold, capacity)
+    # Every step is stored, so its shuffle files can go at once instead of at some later garbage collection.
+    with enabled(documents.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"):
+        rows = describe_rows(documents, shingle_words, threshold)
+        sets = distinct_sets(rows)
+        answers = _join_sets(linkable_sets(documents, rows, sets, shingle_words, threshold), threshold, capacity)
 
     labels = components(answers.select(F.col("set").alias("node"), "group")).toDF("set", "component")
     links = answers.groupBy("set").agg(F.sum("links").alias("links"))
