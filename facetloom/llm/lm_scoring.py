@@ -4,7 +4,7 @@ The scores of an existing vocabulary weigh every segmentation of a text, and a f
 space adds them all up. Given training texts, the scores are first adapted to them. A smoothed unigram
 model of whole words stands beside it as a baseline.
 
-The corpus's words are counted exactly. The most frequent ones, a fixed number, are looked up inside the
+The corpus's words are counted exactly. The most frequent ones, a bounded number, are looked up inside the
 tasks, and all others by a join. So the join is small and has no hot keys.
 """
 
@@ -100,10 +100,20 @@ def score_texts(
     )
 
 
+def _most_frequent(word_counts: DataFrame, most: int) -> pa.Table:
+    """At most so many short words. A histogram of their counts finds the cut, so that no task has to rank them."""
+    words = word_counts.where(F.length("word") <= 64).withColumn("level", F.floor(8 * F.log2("count")))
+    taken, too_low = 0, -1
+    for level, size in sorted(words.groupBy("level").count().collect(), reverse=True):
+        if (taken := taken + size) > most:
+            too_low = level
+            break
+    return words.where(F.col("level") > too_low).select("word", "count").toArrow().combine_chunks()
+
+
 def _scored_in_task(model: TextModel, smoothing: float, frequent_words: int) -> Column:
     """The score of the pieces, what frequent words gain over unknown ones in the baseline, and the other words."""
-    short = model.word_counts.where(F.length("word") <= 64)
-    frequent = short.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow().combine_chunks()
+    frequent = _most_frequent(model.word_counts, frequent_words)
     frequent_counts = np.append(frequent["count"].to_numpy(), 0)
     vocabulary, log_end = model.vocabulary, math.log(model.end_probability)
     log_probabilities = model.log_probabilities + math.log1p(-model.end_probability)
