@@ -1,7 +1,9 @@
 """The lattice of all ways to spell words with a fixed vocabulary of pieces, and sums over its paths.
 
 Pieces are byte strings. Every single byte is one, so every word has a path. No piece reaches across white
-space, so a text's sum over segmentations is the product of its words' sums.
+space, so a text's sum over segmentations is the product of its words' sums. Likewise, a word falls into
+*stretches* wherever two bytes meet that no piece has side by side. This changes no sum, and it keeps the lattices
+small in text without spaces, such as Chinese or encoded data.
 """
 
 from __future__ import annotations
@@ -53,6 +55,15 @@ class Vocabulary:
                 scores[kind] = -np.log(np.argsort(np.argsort(-scores[kind], kind="stable")) + 1 + _ZIPF_OFFSET)
         return cls(dict(zip(map(str.encode, pieces), np.exp(scores))))
 
+    @cached_property
+    def bridged(self) -> np.ndarray:
+        """For every two bytes, whether some piece has the second right after the first."""
+        data, bounds = bytes_of(pa.array(self.pieces))
+        inner = ranges(bounds[:-1] + 1, np.diff(bounds) - 1)
+        pairs = np.zeros((256, 256), bool)
+        pairs[data[inner - 1], data[inner]] = True
+        return pairs
+
     @cached_property
     def backward_trie(self) -> tuple[np.ndarray, np.ndarray]:
         """The pieces read from their ends: each node's child by byte, 0 for none, and its piece, -1 for none."""
@@ -72,40 +83,40 @@ class Vocabulary:
 
 
 class Lattice:
-    """The lattices of many words, laid out so that one step advances all of them by a byte.
+    """The lattices of many stretches, laid out so that one step advances all of them by a byte.
 
     There is a cell for the end of each byte: first those of all first bytes, then of all second bytes, and so
-    on, with the words from longest to shortest. A last cell stands for the start of every word. An edge is a
-    piece that leads from one cell to another. Memory and the number of steps grow with the longest word.
+    on, with the stretches from longest to shortest. A last cell stands for the start of them all. An edge is a
+    piece that leads from one cell to another. Memory and the number of steps grow with the longest stretch.
     """
 
-    def __init__(self, vocabulary: Vocabulary, words: pa.Array):
-        letters, bounds = bytes_of(words)
-        data, lengths = np.insert(letters, bounds[:-1], ord(" ")), np.diff(bounds) + 1
+    def __init__(self, vocabulary: Vocabulary, stretches: pa.Array):
+        data, bounds = bytes_of(stretches)
+        lengths = np.diff(bounds)
         longest_first = np.argsort(-lengths, kind="stable")
-        words_at = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
-        self._steps = bounds_of(words_at)
+        stretches_at = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
+        self._steps = bounds_of(stretches_at)
         self._last_cells = self._steps[lengths - 1] + np.argsort(longest_first)
 
-        step, word = owners(words_at), ranges(0, words_at)
-        byte = data[bounds_of(lengths)[longest_first[word]] + step]
-        previous = np.where(step > 0, self._steps[step - 1] + word, -1).astype(np.int32)
+        step, stretch = owners(stretches_at), ranges(0, stretches_at)
+        byte = data[bounds[longest_first[stretch]] + step]
+        previous = np.where(step > 0, self._steps[step - 1] + stretch, -1).astype(np.int32)
         targets, self._sources, self._pieces = _edges(vocabulary, byte, previous)
         self._edge_counts = np.bincount(targets)
         self._edge_bounds = bounds_of(self._edge_counts)
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
-        """Each word's log of the sum over its segmentations; given a column per model, one per model."""
+        """Each stretch's log of the sum over its segmentations; given a column per model, one per model."""
         return self._forward(log_probabilities)[self._last_cells]
 
-    def expected_counts(self, log_probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+    def expected_counts(self, log_probabilities: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
         """How often each piece is used, averaged over all segmentations by their probability under one model."""
         forward = self._forward(log_probabilities)
         targets = owners(self._edge_counts)
-        # First each edge's share of the paths into its cell; then, going backward, how many words take it.
+        # First each edge's share of the paths into its cell; then, going backward, how often it is taken.
         flow = np.exp(forward[self._sources] + log_probabilities[self._pieces] - forward[targets])
         visits = np.zeros(len(forward))
-        visits[self._last_cells] = word_counts
+        visits[self._last_cells] = occurrences
         limits = self._edge_bounds[self._steps[::-1]].tolist()
         for stop, start in zip(limits, limits[1:]):
             flow[start:stop] *= visits[targets[start:stop]]
@@ -121,18 +132,42 @@ class Lattice:
         return forward
 
 
-def lattices(vocabulary: Vocabulary, words: pa.Array, models: int = 1) -> Iterator[tuple[slice, Lattice]]:
-    """The lattices of words, in portions that bound the memory that so many models need."""
-    for rows in portions(pc.binary_length(words).to_numpy() + 1, _VALUES_AT_ONCE // (models + 3)):
-        yield rows, Lattice(vocabulary, words[rows])
-
-
 def word_log_likelihoods(vocabulary: Vocabulary, words: pa.Array, log_probabilities: np.ndarray) -> np.ndarray:
     """A row per word and a column per model, from ``log_probabilities`` with a row per piece."""
-    likelihoods = np.zeros((len(words), log_probabilities.shape[1]))
-    for rows, lattice in lattices(vocabulary, words, log_probabilities.shape[1]):
+    stretches, bounds = cut_into_stretches(vocabulary, words)
+    likelihoods = np.zeros((len(stretches), log_probabilities.shape[1]))
+    for rows, lattice in _lattices(vocabulary, stretches, log_probabilities.shape[1]):
         likelihoods[rows] = lattice.log_likelihoods(log_probabilities)
-    return likelihoods
+    return np.add.reduceat(likelihoods, bounds[:-1])
+
+
+def expected_piece_counts(
+    vocabulary: Vocabulary, words: pa.Array, word_counts: np.ndarray, log_probabilities: np.ndarray
+) -> np.ndarray:
+    """How often words with these counts use each piece, on average over their segmentations under one model."""
+    stretches, bounds = cut_into_stretches(vocabulary, words)
+    occurrences, counts = np.repeat(word_counts, np.diff(bounds)), np.zeros(len(log_probabilities))
+    for rows, lattice in _lattices(vocabulary, stretches):
+        counts += lattice.expected_counts(log_probabilities, occurrences[rows])
+    return counts
+
+
+def cut_into_stretches(vocabulary: Vocabulary, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The stretches of words that each follow a space. Word ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``."""
+    letters, bounds = bytes_of(words)
+    data, word_bounds = np.insert(letters, bounds[:-1], ord(" ")), bounds + np.arange(len(bounds))
+    is_cut = np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = ~vocabulary.bridged[data[:-1], data[1:]]
+    is_cut[word_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return stretches, np.searchsorted(cuts, word_bounds)
+
+
+def _lattices(vocabulary: Vocabulary, stretches: pa.Array, models: int = 1) -> Iterator[tuple[slice, Lattice]]:
+    """The lattices of stretches, in portions that bound the memory that so many models need."""
+    for rows in portions(pc.binary_length(stretches).to_numpy(), _VALUES_AT_ONCE // (models + 3)):
+        yield rows, Lattice(vocabulary, stretches[rows])
 
 
 def _edges(vocabulary: Vocabulary, byte: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetloom.llm.lattice import Vocabulary, lattices
+from facetloom.llm.lattice import Vocabulary, expected_piece_counts
 
 
 def fit_piece_models(
@@ -41,8 +41,7 @@ def _expected_counts(word_counts: DataFrame, vocabulary: Vocabulary, log_probabi
             groups = batch["group"].to_numpy()
             for group in np.unique(groups):
                 words, model = batch.filter(groups == group), log_probabilities[:, group].copy()
-                for rows, lattice in lattices(vocabulary, words["word"]):
-                    counts[:, group] += lattice.expected_counts(model, words["count"][rows].to_numpy())
+                counts[:, group] += expected_piece_counts(vocabulary, words["word"], words["count"].to_numpy(), model)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"cell": used, "count": counts.flat[used]})
 

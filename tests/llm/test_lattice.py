@@ -1,4 +1,5 @@
 import math
+import struct
 from collections import Counter
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from facetloom.llm.lattice import Lattice, Vocabulary, word_log_likelihoods
+from facetloom.llm.lattice import Lattice, Vocabulary, cut_into_stretches, expected_piece_counts, word_log_likelihoods
 
 TINY = Vocabulary({b"a": 0.3, b"b": 0.2, b" a": 0.1, b"ab": 0.1, b"aa": 0.05, b" bab": 0.05, "é".encode(): 0.01})
 PROBABILITY = dict(zip(TINY.pieces, np.exp(TINY.log_probabilities)))
@@ -43,7 +44,7 @@ def test_expected_counts_average_over_all_segmentations(words):
         for pieces in ways:
             for piece in pieces:
                 expected[piece] += count * probability(pieces) / sum(map(probability, ways))
-    found = Lattice(TINY, pa.array(words)).expected_counts(TINY.log_probabilities, np.arange(len(words)) + 1)
+    found = expected_piece_counts(TINY, pa.array(words), np.arange(len(words)) + 1, TINY.log_probabilities)
     assert found == pytest.approx([expected[piece] for piece in TINY.pieces])
 
 
@@ -56,3 +57,42 @@ def test_a_loaded_vocabulary_is_a_distribution_that_follows_the_ranks(vocabulary
     scores = dict(zip(vocabulary.pieces, vocabulary.log_probabilities))
     assert np.exp(vocabulary.log_probabilities).sum() == pytest.approx(1)
     assert scores[b" the"] > scores[b" theory"] > scores[b"\xff"]
+
+
+def test_a_long_word_that_cannot_be_cut_does_not_underflow():
+    word = pa.array([b"a" * 3000])
+    assert len(cut_into_stretches(TINY, word)[0]) == 1
+    found = word_log_likelihoods(TINY, word, TINY.log_probabilities[:, None])[0, 0]
+    assert math.log(PROBABILITY[b" a"]) + 2999 * math.log(PROBABILITY[b"a"]) < found < math.log(np.finfo(float).tiny)
+
+
+def test_text_without_spaces_falls_into_short_stretches_with_the_same_sum(vocabulary, rng):
+    word = "".join(rng.choice([chr(0x4E00 + rng.randrange(3000)), "the", "7"]) for _ in range(2000)).encode()
+    stretches = cut_into_stretches(vocabulary, pa.array([word]))[0].to_pylist()
+    assert b"".join(stretches) == b" " + word
+    assert max(map(len, stretches)) < 50
+    model = vocabulary.log_probabilities[:, None]
+    uncut = Lattice(vocabulary, pa.array([b" " + word])).log_likelihoods(model)
+    assert word_log_likelihoods(vocabulary, pa.array([word]), model) == pytest.approx(uncut, rel=1e-12)
+
+
+def test_no_words_have_no_likelihoods_and_use_no_pieces():
+    words = pa.array([], pa.binary())
+    assert word_log_likelihoods(TINY, words, TINY.log_probabilities[:, None]).shape == (0, 1)
+    assert not expected_piece_counts(TINY, words, np.zeros(0), TINY.log_probabilities).any()
+
+
+def test_the_scores_of_a_unigram_file_are_taken_as_log_probabilities(tmp_path):
+    def entry(piece: str, probability: float, kind: int = 1) -> bytes:
+        """A piece as a protocol buffer message of its text, score and kind."""
+        text = piece.encode()
+        fields = bytes([0x0A, len(text)]) + text + struct.pack("<BfBB", 0x15, math.log(probability), 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    # A model file that is made up for the test.
+    model_file = tmp_path / "unigram.model"
+    model_file.write_bytes(entry("<unk>", 1, kind=2) + entry("\N{LOWER ONE EIGHTH BLOCK}a", 0.7) + entry("b", 0.1))
+    loaded = Vocabulary.load(str(model_file))
+    scores = dict(zip(loaded.pieces, loaded.log_probabilities))
+    assert b"<unk>" not in scores
+    assert math.exp(scores[b" a"] - scores[b"b"]) == pytest.approx(7)
