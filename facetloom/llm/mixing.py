@@ -27,10 +27,19 @@ _DOCUMENT = ["doc_id", "row_key"]
 
 
 def cycling_weights(documents: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
-    """Give the sources, in code point order with null last, the weights of ``cycle`` over and over."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    """Give the sources, in code point order with null last, the weights of ``cycle`` over and over.
+
+    There may be as many sources as web hosts, so they are numbered range by range. Only the ranges' sizes meet in
+    one task.
+    """
+    order = F.col("source").asc_nulls_last()
+    sources = materialize(documents.select("source").distinct())
+    ranged = materialize(sources.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
+    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    starts = ranged.groupBy("range").count().select("range", before.alias("start"))
+    place = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
     weights = F.lit([float(weight) for weight in cycle])
-    return documents.select("source").distinct().withColumn("weight", weights[place % len(cycle)])
+    return ranged.join(starts, "range").select("source", weights[place % len(cycle)].alias("weight"))
 
 
 def plan_mix(
