@@ -35,6 +35,9 @@ _EXPONENT_NUMBER = r"\d\.\d+E-?\d+"
 # A number with a long exponent or many digits, which neither a double nor a decimal is sure to hold.
 _UNWIELDY_NUMBER = r"-?(?:\d[\d.]*+[eE][+-]?\d{3,}+|\d[\d.]{16,}+[eE][+-]?\d++|\d[\d.]{37,}+)"
 _NUMBER_MARK = "kept-number-7f3a9c:"
+_JSON_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+# The depth of nesting at which ``parse`` gives up.
+_TOO_DEEP = 1000
 _JSON_TOKEN = rf'"(?:[^"\\]++|\\.)*+"|{_EXPONENT_NUMBER}|(?s:.)'
 
 
@@ -50,6 +53,27 @@ def parse(text: Column | str) -> Column:
     return F.get(items, F.when(F.get(items, 1).try_cast("bigint") == seal, 0))
 
 
+def exceeds_parser(text: Column) -> Column:
+    """Whether a text that does not ``parse`` is too much for the parser, rather than broken.
+
+    It is if it parses once its strings are emptied and its numbers shortened, or if it nests too deeply to be
+    checked and closes as many brackets as it opens.
+    """
+
+    def nested(levels: Column, bracket: Column) -> Column:
+        depth = levels["depth"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.struct(depth.alias("depth"), F.greatest(depth, levels["deepest"]).alias("deepest"))
+
+    skeleton = F.regexp_replace(F.regexp_replace(text, _JSON_STRING, '""'), r"(\d\d)\d++", "$1")
+    is_too_deep = F.aggregate(
+        F.regexp_extract_all(skeleton, F.lit(r"[\[\]{}]"), 0),
+        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("deepest")),
+        nested,
+        lambda levels: (levels["depth"] == 0) & (levels["deepest"] >= _TOO_DEEP),
+    )
+    return parse(skeleton).isNotNull() | is_too_deep
+
+
 def member_texts(text: Column | str, names: Sequence[str]) -> Column:
     """A struct of the named members of a whole JSON object, read in one pass; null for any other text.
 
@@ -58,6 +82,12 @@ def member_texts(text: Column | str, names: Sequence[str]) -> Column:
     return _whole_object(text, ", ".join(f"`{name}`: string" for name in names))
 
 
+def without_overflow(found: Column, text: Column, name: str) -> Column:
+    """A member that ``member_texts`` has ``found``, read again if a number such as 1e400 may have become a string."""
+    exact = keeping_numbers(text, lambda marked: member_texts(marked, [name])[name])
+    return F.when(found.contains('Infinity"'), exact).otherwise(found)
+
+
 def list_items(text: Column | str, name: str) -> Column:
     """The items of an array member of a whole JSON object, each as a variant of its own; otherwise null.
 
@@ -197,9 +227,24 @@ def keeping_numbers(text: Column, rewrite: Callable[[Column], Column]) -> Column
 
     Such numbers pass through as marked strings, and so come out as they were written.
     """
+    return unmark_numbers(rewrite(mark_numbers(text)))
+
+
+def may_need_marks(text: Column) -> Column:
+    """False if ``mark_numbers`` has nothing to do, either in a JSON text or in JSON that its strings spell out."""
+    return text.rlike(_UNWIELDY_NUMBER)
+
+
+def mark_numbers(text: Column) -> Column:
+    """Turn the numbers of a JSON text that the parser would alter into marked strings."""
     up_to_number = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_UNWIELDY_NUMBER})[\d-][\d.eE+-]*+)*+)'
-    marked = F.regexp_replace(text, rf"{up_to_number}({_UNWIELDY_NUMBER})", f'$1"{_NUMBER_MARK}$2"')
-    return F.regexp_replace(rewrite(marked), rf'"{_NUMBER_MARK}({_UNWIELDY_NUMBER})"', "$1")
+    return F.regexp_replace(text, rf"{up_to_number}({_UNWIELDY_NUMBER})", f'$1"{_NUMBER_MARK}$2"')
+
+
+def unmark_numbers(text: Column) -> Column:
+    """Turn marked strings back into numbers, in a JSON text or where the text is the content of one."""
+    marked = f"{_NUMBER_MARK}({_UNWIELDY_NUMBER})"
+    return F.regexp_replace(text, rf'"{marked}"|\A{marked}\z', "$1$2")
 
 
 def canonical_json(rendered: Column) -> Column:

@@ -114,6 +114,18 @@ def triage(changes: DataFrame, *, strict: bool = False) -> DataFrame:
     return bind(records, handling=handling).withColumn("reason", reason)
 
 
+def with_limit_reasons(malformed: DataFrame) -> DataFrame:
+    """Give the reason 'payload_over_limit' or 'document_over_limit' where ``triage`` met too much for the parser.
+
+    Telling these from broken text is costly, so it is a step of its own, for the few records that are reported.
+    """
+    reason = F.col("reason")
+    unparsed = F.when(reason == "payload_not_json", F.col("payload")).otherwise(F.col("member_text"))
+    is_over_limit = reason.endswith("not_json") & doc.exceeds_parser(unparsed)
+    renamed = F.replace(reason, F.lit("not_json"), F.lit("over_limit"))
+    return malformed.withColumn("reason", F.when(is_over_limit, renamed).otherwise(reason))
+
+
 def usable_records(changes: DataFrame, *, strict: bool = False) -> DataFrame:
     """The records that merged events are built from, with ``document``."""
     return triage(changes, strict=strict).where(F.col("handling") != QUARANTINE)
@@ -139,15 +151,16 @@ def compact(changes: DataFrame) -> DataFrame:
 
 
 def restructure_profiles(changes: DataFrame) -> DataFrame:
-    """Profile rows with ``id`` renamed to ``user_id`` and the profile nested as an object."""
-    records = documents(changes, ["profile"]).where(~is_tombstone())
+    """Profile rows with ``id`` renamed to ``user_id`` and the profile nested. Extreme numbers stay as written."""
+    records = _with_marked_numbers(documents(changes, ["profile"]).where(~is_tombstone()), "profile")
     renamed = doc.member("row", "id").isNotNull()
     row_user_id = F.when(renamed, doc.id_member("row", "id")).otherwise(doc.id_member("row", "user_id"))
-    nested = F.when(F.col("form") != "whole_row", doc.with_member("row", "profile", F.col("document")))
+    nested = F.when(F.col("form") != "whole_row", doc.with_member("marked_row", "profile", F.col("marked_document")))
     records = records.withColumns(
-        {"renamed": renamed, "row_user_id": row_user_id, "nested": nested.otherwise(F.col("row"))}
+        {"renamed": renamed, "row_user_id": row_user_id, "nested": nested.otherwise(F.col("marked_row"))}
     )
     rekeyed = doc.with_member("nested", "user_id", F.col("row_user_id"), replacing="id")
+    restructured = F.to_json(F.when(F.col("renamed"), rekeyed).otherwise(F.col("nested")))
     return records.select(
         "shard",
         "log_offset",
@@ -156,10 +169,25 @@ def restructure_profiles(changes: DataFrame) -> DataFrame:
         F.col("row_user_id").eqNullSafe(F.col("user_id")).alias("key_matches"),
         doc.is_object("document").alias("structured"),
         typed("address", "document").alias("address"),
-        F.to_json(F.when(F.col("renamed"), rekeyed).otherwise(F.col("nested"))).alias("restructured"),
+        doc.unmark_numbers(restructured).alias("restructured"),
     ).distinct()
 
 
+def _with_marked_numbers(records: DataFrame, facet: str) -> DataFrame:
+    """Add ``marked_row`` and ``marked_document``, for writing out. Only extreme numbers need a second parse."""
+
+    def marked(text: str) -> Column:
+        return F.try_parse_json(doc.mark_numbers(F.col(text)))
+
+    is_plain = ~doc.may_need_marks(F.col("payload"))
+    document = F.when(F.col("form") == "parsed", marked("member_text")).otherwise(doc.member(marked("payload"), facet))
+    return bind(
+        records,
+        marked_row=F.when(is_plain, F.col("row")).otherwise(marked("payload")),
+        marked_document=F.when(is_plain, F.col("document")).otherwise(document),
+    )
+
+
 def merge_forms(changes: DataFrame) -> DataFrame:
     """What each preferences, privacy or compliance record puts into a merged event, and from which form."""
     records = documents(changes, [facet for facet in FACETS if facet != "profile"])

@@ -22,9 +22,9 @@ PLACE = ["shard", "log_offset"]
 
 def with_user(records: DataFrame, facets: Sequence[str] = ()) -> DataFrame:
     """Add ``user_id`` and any ``facets`` as text: a string member's content, any other member's JSON."""
-    names = ["user_id", *facets]
-    read = bind(records, members=doc.member_texts("payload", names))
-    return read.withColumns({name: F.col("members")[name] for name in names}).drop("members")
+    read = bind(records, members=doc.member_texts("payload", ["user_id", *facets]))
+    texts = {facet: doc.without_overflow(F.col("members")[facet], F.col("payload"), facet) for facet in facets}
+    return read.withColumns({"user_id": F.col("members.user_id"), **texts}).drop("members")
 
 
 def with_event_documents(records: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame:

@@ -56,7 +56,7 @@ def malformed_record_triage(
     With ``strict``, the job fails on a record that would be quarantined.
     """
     records = changelog.triage(read_for_parsing(spark, data_dir, "facet_changes"), strict=strict)
-    malformed = records.where(F.col("reason").isNotNull())
+    malformed = changelog.with_limit_reasons(records.where(F.col("reason").isNotNull()))
     columns = malformed.select(*changelog.PLACE, "user_id", "reason", "handling", "payload")
     return Workspace(spark, output).save("malformed_records", columns.distinct(), ["handling"])
 

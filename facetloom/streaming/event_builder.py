@@ -72,7 +72,7 @@ class EventBuilder(Service):
         is_rejected = F.col("handling") == QUARANTINE
         # Rejected records bypass the state. Naming the suspects spares that branch most document parsing.
         suspects = triaged.where(F.isnull("user_id") | ~F.col("is_readable") | (F.col("facet") == "profile"))
-        rejected = suspects.where(is_rejected).select(*self.quarantine.columns)
+        rejected = changelog.with_limit_reasons(suspects.where(is_rejected)).select(*self.quarantine.columns)
         return union_all([_changed_users(triaged.where(~is_rejected)), rejected])
 
     def write(self, rows: DataFrame, batch: str) -> None:

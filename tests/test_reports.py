@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 import pytest
 
-from facetloom.plans import addresses, marketing, quality, source_tables
+from facetloom.plans import addresses, facet_topics, marketing, merged_events, quality, source_tables
 from facetloom.streaming.capture import CaptureRouter, TableMirror
 from facetloom.streaming.feed_monitors import SchemaGate
 from tests.support.data import DAY, HOUR, assert_same_rows, write_tables
@@ -56,6 +57,33 @@ def test_an_extreme_number_is_no_reason_to_alter_or_reject_a_change(spark, tmp_p
     assert_same_rows(published.select("payload"), [('{"n":1e400}',)])
 
 
+def test_the_history_table_keeps_a_number_beyond_any_double(spark, tmp_path):
+    payload = '{"user_id": 7, "profile": {"a": [-1e400], "b": "Infinity"}, "privacy": 2E999}'
+    data_dir = write_tables(tmp_path, business_events=[(1, 0, START, None, payload)])
+    stored = merged_events.profile_snapshot_append(spark, data_dir).select("profile", "privacy", "compliance")
+    assert_same_rows(stored, [('{"a":[-1e400],"b":"Infinity"}', "2E999", None)])
+
+
+def test_restructuring_keeps_extreme_numbers_as_written(spark, tmp_path):
+    document = f'{{"address":1e400,"b":0.{"123456789" * 6}}}'
+    payloads = [f'{{"id":7,"n":2e-999,"profile":{member}}}' for member in (document, json.dumps(document))]
+    changes = [change(offset, 7, "profile", payload) for offset, payload in enumerate([*payloads, document])]
+    found = facet_topics.profile_record_restructure(spark, write_tables(tmp_path, facet_changes=changes))
+    nested = f'{{"n":2e-999,"profile":{document},"user_id":7}}'
+    assert_same_rows(found.select("address", "restructured"), [(None, nested), (None, nested), (None, document)])
+
+
+def test_json_beyond_the_parser_is_not_reported_as_broken(spark, tmp_path):
+    deep = '{"a":' * 1000 + "1" + "}" * 1000
+    beyond = [deep, f'{{"a": {"9" * 1200}}}', json.dumps({"é\n" * 30_000: 1})]
+    broken = [*(text[:-1] for text in beyond), '{"a": "\\q"}', '{"a": "\n"}', '{"a": 0123}', "[" + "{}" * 1000 + "]"]
+    payloads = [*beyond, json.dumps({"privacy": deep}), *broken]
+    changes = [change(offset, 7, "privacy", payload) for offset, payload in enumerate(payloads)]
+    found = quality.malformed_record_triage(spark, write_tables(tmp_path, facet_changes=changes))
+    reasons = ["payload_over_limit"] * len(beyond) + ["document_over_limit"] + ["payload_not_json"] * len(broken)
+    assert_same_rows(found.select("log_offset", "reason"), enumerate(reasons))
+
+
 def test_changes_that_cannot_be_mirrored_are_quarantined(spark, workspace, tmp_path):
     source_tables.facet_tables_merge_changes(spark, write_tables(tmp_path, change_envelopes=ENVELOPES), workspace.root)
     quarantined = TableMirror(workspace).quarantine.read().select("change_seq", "reason")
